@@ -5,7 +5,9 @@ A plain floating-point sum depends on the order of its terms, so 0.7 + 0.6 + 0.7
 roll-up about three times slower. Instead each value is split into two whole numbers: its ten-thousandths and the
 trillionths left over. Doubles add whole numbers without error up to 2**53, so sums are exact and independent of
 order for values with up to twelve decimals and totals with up to fifteen digits. Beyond that they lose precision
-as any floating-point sum does, and they never overflow.
+as any floating-point sum does, rather than fail.
+
+Operands are column names or SQL expressions.
 """
 
 from __future__ import annotations
@@ -13,55 +15,57 @@ from __future__ import annotations
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
-_COARSE = 1e4
-_FINE = 1e12
-_WHOLE = "decimal(38,0)"
-
 
 def finite(value: Column) -> Column:
     """The value, or null for NaN and the infinities. Spark orders NaN above infinity."""
     return F.when(F.abs(value) < float("inf"), value)
 
 
-def exact_sum(value: Column, over: WindowSpec | None = None) -> Column:
+def exact_sum(value: str, over: WindowSpec | None = None) -> Column:
     """Aggregate to the decimal sum of the non-null values, or to null without any. Sums of sums stay exact."""
-    coarse, fine = (F.sum(part) if over is None else F.sum(part).over(over) for part in _split(value))
-    return _ten_thousandths(coarse, fine) / _COARSE
+    if over is None:
+        return F.expr(f"{_summed_ten_thousandths(value)} / 1e4")
+    coarse, fine = (F.expr(f"sum({part})").over(over) for part in _split(value))
+    return (coarse + fine / 1e8) / 1e4
+
 
+def exact_mean(value: str) -> Column:
+    """Aggregate to the unrounded mean of the non-null values, whatever their order."""
+    return F.try_divide(exact_sum(value), F.count(F.expr(value)))
 
-def rounded_mean(total: Column, count: Column, places: int, *, half_even: bool = False) -> Column:
+
+def rounded_mean(total: str, count: str, places: int, *, half_even: bool = False) -> Column:
     """``total / count`` to at most four places, with halves away from zero unless ``half_even``.
 
     Both sides of the division are exact, so a true half comes out as exactly one half.
     """
-    scaled = F.try_divide(_ten_thousandths(*_split(total)), count * (_COARSE / 10**places))
-    return _without_negative_zero((F.rint(scaled) if half_even else F.round(scaled)) / 10**places)
+    coarse, fine = _split(total)
+    return _rounded(f"({coarse} + {fine} / 1e8)", count, places, half_even)
 
 
-def rounded_avg(value: Column, places: int) -> Column:
+def rounded_avg(value: str, places: int) -> Column:
     """Aggregate to the decimal mean of the non-null values, with halves rounded away from zero."""
-    return rounded_mean(exact_sum(value), F.count(value), places)
+    return _rounded(_summed_ten_thousandths(value), f"count({value})", places, half_even=False)
 
 
-def whole_sum(count: Column) -> Column:
+def whole_sum(count: str) -> Column:
     """Aggregate whole numbers to a 38-digit total, which bigint terms cannot overflow."""
-    return F.sum(count.cast(_WHOLE))
+    return F.expr(f"sum(CAST({count} AS decimal(38, 0)))")
 
 
-def ten_billionths(value: Column) -> Column:
+def ten_billionths(value: str) -> Column:
     """A double as a 38-digit count of ten-billionths, for cross-multiplying two means without error."""
-    return (value.cast("decimal(26,10)") * 10**10).cast(_WHOLE)
+    return F.expr(f"CAST(CAST({value} AS decimal(26, 10)) * 10000000000 AS decimal(38, 0))")
 
 
-def rounded_ratio(numerator: Column, denominator: Column, places: int, *, half_even: bool = False) -> Column:
-    """The ratio of two whole numbers of any size, rounded once. The denominator must not be zero."""
-    scaled, divisor = F.abs(numerator) * 10**places, F.abs(denominator)
-    quotient = F.call_function("div", scaled, divisor)
-    twice_remainder = (scaled % divisor) * 2
-    half_goes_up = quotient % 2 == 1 if half_even else F.lit(True)
-    goes_up = (twice_remainder > divisor) | ((twice_remainder == divisor) & half_goes_up)
-    sign = F.signum(numerator) * F.signum(denominator)
-    return _without_negative_zero(sign * (quotient + goes_up.cast("int")) / 10**places)
+def rounded_ratio(numerator: str, denominator: str, places: int, *, half_even: bool = False) -> Column:
+    """The ratio of two whole numbers of up to 38 digits, rounded once. The denominator must not be zero."""
+    scaled, divisor = f"(abs({numerator}) * {10**places})", f"abs({denominator})"
+    quotient = f"({scaled} div {divisor})"
+    # Adding 1 to the doubled remainder lifts an exact half, and nothing less, above the divisor.
+    lifts_half = f"{quotient} % 2" if half_even else "1"
+    magnitude = f"({quotient} + int({scaled} % {divisor} * 2 + {lifts_half} > {divisor}))"
+    return _shifted(f"sign({numerator}) * sign({denominator}) * {magnitude}", places)
 
 
 def percent_text(percent: Column) -> Column:
@@ -69,14 +73,21 @@ def percent_text(percent: Column) -> Column:
     return F.concat(percent.cast("decimal(38,1)").cast("string"), F.lit("%"))
 
 
-def _split(value: Column) -> tuple[Column, Column]:
-    coarse = F.rint(value * _COARSE)
-    return coarse, F.rint((value - coarse / _COARSE) * _FINE)
+def _split(value: str) -> tuple[str, str]:
+    coarse = f"rint(({value}) * 1e4)"
+    return coarse, f"rint((({value}) - {coarse} / 1e4) * 1e12)"
+
+
+def _summed_ten_thousandths(value: str) -> str:
+    coarse, fine = _split(value)
+    return f"(sum({coarse}) + sum({fine}) / 1e8)"
 
 
-def _ten_thousandths(coarse: Column, fine: Column) -> Column:
-    return coarse + fine / (_FINE / _COARSE)
+def _rounded(ten_thousandths: str, count: str, places: int, half_even: bool) -> Column:
+    to_whole = "rint" if half_even else "round"
+    return _shifted(f"{to_whole}(try_divide({ten_thousandths}, ({count}) * 1e{4 - places}))", places)
 
 
-def _without_negative_zero(value: Column) -> Column:
-    return value + 0.0
+def _shifted(whole: str, places: int) -> Column:
+    """Move the decimal point back to the left. Adding zero turns -0.0 into 0.0."""
+    return F.expr(f"{whole} / 1e{places} + 0")

@@ -19,12 +19,13 @@ CODE_RANGES = (
 CODE_LABELS = tuple(dict.fromkeys(label for _, _, label in CODE_RANGES))
 
 
-def code_label(code: Column) -> Column:
-    """The label of a WMO code, or null for a missing or unassigned one."""
-    return F.coalesce(*(F.when(code.between(first, last), label) for first, last, label in CODE_RANGES))
+def code_label(code: str) -> Column:
+    """The label of the WMO code in the named column, or null for a missing or unassigned one."""
+    cases = " ".join(f"WHEN {code} BETWEEN {first} AND {last} THEN '{label}'" for first, last, label in CODE_RANGES)
+    return F.expr(f"CASE {cases} END")
 
 
-def day_label(code: Column, precipitation_mm: Column, rain_threshold_mm: float) -> Column:
+def day_label(code: str, precipitation_mm: Column, rain_threshold_mm: float) -> Column:
     """The label of a day: that of a telling code, else what its precipitation suggests, else whatever is known."""
     by_code = code_label(code)
     by_precipitation = (

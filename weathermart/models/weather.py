@@ -7,7 +7,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from weathermart.functions.decimals import exact_sum
+from weathermart.functions.decimals import exact_mean
 from weathermart.functions.labels import CODE_LABELS, code_label
 from weathermart.models.fitting import (
     is_before_holdout,
@@ -95,7 +95,7 @@ def imputed_labels(hours: DataFrame, holdout_days: int = 7, settings: Settings =
     banded = hours.select(
         "id",
         "date",
-        code_label(F.col("weathercode")).alias("known_label"),
+        code_label("weathercode").alias("known_label"),
         *(F.coalesce(band, F.lit(missing_band)).alias(name) for name, band in bands.items()),
     )
     is_training = known.isNotNull() & is_before_holdout(F.col("date"), hours, holdout_days)
@@ -119,8 +119,8 @@ def city_climates(hours: DataFrame, climates: int = 5, settings: Settings = DEFA
         "cloud_pct": F.col("cloudcover_pct"),
         "wet_share": (F.col("precipitation_mm") > 0).cast("double"),
     }
-    means = (F.try_divide(exact_sum(trait), F.count(trait)).alias(name) for name, trait in traits.items())
-    cities = materialize(hours.groupBy("city").agg(*means).dropna())
+    means = (exact_mean(name).alias(name) for name in traits)
+    cities = materialize(hours.withColumns(traits).groupBy("city").agg(*means).dropna())
     count, *spreads = cities.agg(F.count("*"), *map(F.stddev_pop, traits)).first()
     if not count:
         return cities.withColumn("climate", F.lit(0))

@@ -20,6 +20,10 @@ from weathermart.sources.scratch import materialize
 
 _STAGED_FROM = ("app", "category", "rating", "reviews", "installs", "type", "price")
 
+# The install index as a ratio of whole numbers.
+_INDEX_NUMERATOR = "total_installs * catalogue.apps"
+_INDEX_DENOMINATOR = "catalogue.total_installs * apps"
+
 
 def clean_category(category: Column) -> Column:
     """The category without surrounding spaces and with a-z in upper case."""
@@ -61,16 +65,15 @@ def category_index(apps: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     totals = (
         _with_installs(apps)
         .groupBy(*by, "category")
-        .agg(*_install_totals(), exact_sum(F.col("rating")).alias("rating_sum"), F.count("rating").alias("ratings"))
+        .agg(*_install_totals(), exact_sum("rating").alias("rating_sum"), F.count("rating").alias("ratings"))
     )
-    numerator, denominator = _index_terms()
     return _with_catalogue_totals(totals, by).select(
         *by,
         "category",
-        rounded_mean(F.col("rating_sum"), F.col("ratings"), 3).alias("category_avg_rating"),
+        rounded_mean("rating_sum", "ratings", 3).alias("category_avg_rating"),
         F.col("total_installs").try_cast("bigint").alias("category_total_installs"),
         F.col("apps").alias("category_app_count"),
-        rounded_ratio(numerator, denominator, 4, half_even=True).alias("install_index"),
+        rounded_ratio(_INDEX_NUMERATOR, _INDEX_DENOMINATOR, 4, half_even=True).alias("install_index"),
     )
 
 
@@ -112,7 +115,7 @@ def genre_index(listings: DataFrame, settings: Settings = DEFAULTS) -> DataFrame
 def leading_apps(apps: DataFrame, limit: int = 10) -> DataFrame:
     """The most installed apps of each category, with their own and their cumulative share of its installs."""
     apps = _with_installs(apps).where(F.col("category").isNotNull())
-    totals = apps.groupBy("category").agg(whole_sum(F.col("installs")).cast("double").alias("category_installs"))
+    totals = apps.groupBy("category").agg(whole_sum("installs").cast("double").alias("category_installs"))
     ranking = Window.partitionBy("category").orderBy(F.desc("installs"), F.desc_nulls_last("reviews"), "app")
     installs = F.col("installs").cast("double")
     # Spark applies the rank filter before the shuffle too, so a category sends at most ``limit`` rows per task.
@@ -151,7 +154,7 @@ def _with_installs(apps: DataFrame) -> DataFrame:
 
 
 def _install_totals() -> list[Column]:
-    return [F.count("*").alias("apps"), whole_sum(F.col("installs")).alias("total_installs")]
+    return [F.count("*").alias("apps"), whole_sum("installs").alias("total_installs")]
 
 
 def _summed_totals() -> list[Column]:
@@ -167,15 +170,9 @@ def _with_catalogue_totals(totals: DataFrame, by: Sequence[str] = ()) -> DataFra
     return categories.withColumn("catalogue", overall(totals, *_summed_totals()))
 
 
-def _index_terms() -> tuple[Column, Column]:
-    """Numerator and denominator of the install index, as whole numbers."""
-    return F.col("total_installs") * F.col("catalogue.apps"), F.col("catalogue.total_installs") * F.col("apps")
-
-
 def _reach() -> list[Column]:
-    numerator, denominator = _index_terms()
     return [
         F.col("apps"),
         F.col("total_installs").try_cast("bigint").alias("total_installs"),
-        (numerator.cast("double") / denominator.cast("double")).alias("install_index"),
+        F.expr(f"double({_INDEX_NUMERATOR}) / double({_INDEX_DENOMINATOR})").alias("install_index"),
     ]

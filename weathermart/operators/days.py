@@ -12,13 +12,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from weathermart.functions.decimals import exact_sum, rounded_mean
+from weathermart.functions.decimals import exact_mean, exact_sum, rounded_mean
 from weathermart.functions.labels import day_label, is_rainy, is_sunny
 from weathermart.schemas import DAY_COLUMNS, DAY_KEY, READINGS
 from weathermart.settings import DEFAULTS, Settings
 
 _DAILY_MEANS = {"avg_temp_c": "temperature_c", "avg_windspeed": "windspeed_kmh", "avg_cloudcover": "cloudcover_pct"}
 
+_TOTALS_KEY = (*DAY_KEY, "weathercode")
 TOTAL_COLUMNS = {
     "city": "string",
     "date": "date",
@@ -36,9 +37,9 @@ def daily_weather(hours: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
 
 def code_totals(hours: DataFrame, *also_by: Column) -> DataFrame:
     """Sums and counts of the readings per city, date and weather code."""
-    return hours.groupBy(*DAY_KEY, "weathercode", *also_by).agg(
+    return hours.groupBy(*_TOTALS_KEY, *also_by).agg(
         F.count("*").alias("hourly_rows"),
-        *(exact_sum(F.col(name)).alias(f"{name}_sum") for name in READINGS),
+        *(exact_sum(name).alias(f"{name}_sum") for name in READINGS),
         *(F.count(name).alias(f"{name}_count") for name in _DAILY_MEANS.values()),
     )
 
@@ -48,23 +49,23 @@ def days_from_totals(totals: DataFrame, settings: Settings = DEFAULTS, also_by:
 
     Measures are rounded half-even to two places, but the label rests on the unrounded precipitation.
     """
-    code, precipitation, label = F.col("weathercode"), F.col("precipitation"), F.col("weather_label")
+    code, label = F.col("weathercode"), F.col("weather_label")
     # One number that sorts by frequency and then by the lower code; a struct would force a sort-based aggregate.
     precedence = F.col("hourly_rows") * 2**32 - code
-
-    def mean(name: str) -> Column:
-        return rounded_mean(exact_sum(F.col(f"{name}_sum")), F.sum(f"{name}_count"), 2, half_even=True)
-
+    means = {
+        name: rounded_mean(f"{reading}_sum", f"{reading}_count", 2, half_even=True)
+        for name, reading in _DAILY_MEANS.items()
+    }
     return (
         totals.groupBy(*DAY_KEY, *also_by)
-        .agg(
-            *(mean(reading).alias(name) for name, reading in _DAILY_MEANS.items()),
-            exact_sum(F.col("precipitation_mm_sum")).alias("precipitation"),
-            F.max_by(code, precedence).alias("dominant_code"),
-            F.sum("hourly_rows").alias("hourly_rows"),
+        .agg(F.max_by(code, precedence).alias("dominant_code"), *_summed_totals())
+        .withColumns(
+            {
+                **means,
+                "total_precip_mm": rounded_mean("precipitation_mm_sum", "1", 2, half_even=True),
+                "weather_label": day_label("dominant_code", F.col("precipitation_mm_sum"), settings.rain_threshold_mm),
+            }
         )
-        .withColumn("total_precip_mm", rounded_mean(precipitation, F.lit(1), 2, half_even=True))
-        .withColumn("weather_label", day_label(F.col("dominant_code"), precipitation, settings.rain_threshold_mm))
         .withColumns({"is_rainy": is_rainy(label), "is_sunny": is_sunny(label)})
         .select(*DAY_COLUMNS, "hourly_rows", *also_by)
     )
@@ -72,13 +73,7 @@ def days_from_totals(totals: DataFrame, settings: Settings = DEFAULTS, also_by:
 
 def add_up_totals(totals: DataFrame) -> DataFrame:
     """Combine totals from several batches into one row per day and code."""
-    key = (*DAY_KEY, "weathercode")
-    sums = (
-        (exact_sum(F.col(name)) if kind == "double" else F.sum(name)).alias(name)
-        for name, kind in TOTAL_COLUMNS.items()
-        if name not in key
-    )
-    return totals.groupBy(*key).agg(*sums)
+    return totals.groupBy(*_TOTALS_KEY).agg(*_summed_totals())
 
 
 def days_as_first_loaded(hours: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -119,5 +114,13 @@ def daily_temperatures(hours: DataFrame, settings: Settings = DEFAULTS) -> DataF
     return (
         hours.where(F.col("temperature_c").between(*settings.temperature_range_c))
         .groupBy(*DAY_KEY)
-        .agg((exact_sum(F.col("temperature_c")) / F.count("*")).alias("temp_c"))
+        .agg(exact_mean("temperature_c").alias("temp_c"))
     )
+
+
+def _summed_totals() -> list[Column]:
+    return [
+        (exact_sum(name) if kind == "double" else F.sum(name)).alias(name)
+        for name, kind in TOTAL_COLUMNS.items()
+        if name not in _TOTALS_KEY
+    ]

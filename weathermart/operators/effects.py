@@ -32,7 +32,7 @@ def weather_lift(facts: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
         .groupBy("category", "weather_label")
         .agg(
             F.count("*").alias("record_count"),
-            exact_sum(F.col("install_index")).alias("index_sum"),
+            exact_sum("install_index").alias("index_sum"),
             F.stddev_samp("install_index").alias("deviation"),
         )
         .select(
@@ -40,7 +40,7 @@ def weather_lift(facts: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
             "weather_label",
             count,
             (total / count).alias("avg_install_index"),
-            (exact_sum(total, over=category) / F.sum(count).over(category)).alias("category_baseline"),
+            (exact_sum("index_sum", over=category) / F.sum(count).over(category)).alias("category_baseline"),
             (F.col("deviation") / F.sqrt(count)).alias("std_error"),
         )
         .where(F.col("weather_label").isNotNull() & (count >= settings.min_group_rows))

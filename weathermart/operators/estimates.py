@@ -112,5 +112,5 @@ def mart_preview(sample: DataFrame) -> DataFrame:
     """Each mart group's mean index as estimated from a stratified sample."""
     return sample.groupBy(*MART_KEY, "record_count").agg(
         F.count("*").alias("sample_rows"),
-        (exact_sum(F.col("install_index")) / F.count("*")).alias("est_install_index"),
+        (exact_sum("install_index") / F.count("*")).alias("est_install_index"),
     )

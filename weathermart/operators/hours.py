@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weathermart.functions.clock import HOURS_PER_DAY, hour_start, is_clock_hour, seconds_between
-from weathermart.functions.decimals import exact_sum, rounded_mean
+from weathermart.functions.decimals import exact_mean, rounded_mean
 from weathermart.operators.picking import first_per_key, last_per_key
 from weathermart.schemas import DAY_KEY, HOUR_KEY, MEASURES
 from weathermart.settings import DEFAULTS, Settings
@@ -102,13 +102,12 @@ def interpolated_hours(hours: DataFrame, longest_gap: int = 5, settings: Setting
         .withColumns({"to_c": F.lead("from_c").over(in_time), "span": F.lead("hour_no").over(in_time) - F.col("hour_no")})
         .where(F.col("span").between(2, longest_gap + 1))
     )
-    span, step = F.col("span"), F.col("step")
-    filled_no = F.col("hour_no") + step
+    span, filled_no = F.col("span"), F.col("hour_no") + F.col("step")
     return gaps.withColumn("step", F.explode(F.sequence(F.lit(1), span - 1))).select(
         "city",
         F.date_from_unix_date(F.floor(filled_no / HOURS_PER_DAY)).alias("date"),
         F.pmod(filled_no, F.lit(HOURS_PER_DAY)).cast("int").alias("hour"),
-        rounded_mean(F.col("from_c") * (span - step) + F.col("to_c") * step, span, 4).alias("temperature_c"),
+        rounded_mean("from_c * (span - step) + to_c * step", "span", 4).alias("temperature_c"),
         (span - 1).cast("int").alias("gap_hours"),
     )
 
@@ -131,16 +130,15 @@ def forecast_errors(fetched: DataFrame, settings: Settings = DEFAULTS) -> DataFr
         .drop("forecast_id")
     )
     observed = values.where(F.col("lead_hours").isNull()).select(*site_hour, F.col("temperature_c").alias("observed_c"))
-    error = F.col("temperature_c") - F.col("observed_c")
-    pairs = F.count("*")
     return (
         values.where(F.col("lead_hours").isNotNull())
         .join(observed, site_hour)
+        .withColumn("error", F.col("temperature_c") - F.col("observed_c"))
         .groupBy("lead_hours")
         .agg(
-            pairs.alias("pairs"),
-            (exact_sum(error) / pairs).alias("bias_c"),
-            F.avg(F.abs(error)).alias("mae_c"),
-            F.sqrt(F.avg(error * error)).alias("rmse_c"),
+            F.count("*").alias("pairs"),
+            exact_mean("error").alias("bias_c"),
+            exact_mean("abs(error)").alias("mae_c"),
+            F.sqrt(exact_mean("error * error")).alias("rmse_c"),
         )
     )

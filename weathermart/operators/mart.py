@@ -40,9 +40,9 @@ def fact_totals(facts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         .groupBy(*by, *MART_KEY)
         .agg(
             F.count_if(is_complete).alias("record_count"),
-            exact_sum(F.col("install_index")).alias("index_sum"),
+            exact_sum("install_index").alias("index_sum"),
             F.count("*").alias("index_count"),
-            exact_sum(F.col("category_avg_rating")).alias("rating_sum"),
+            exact_sum("category_avg_rating").alias("rating_sum"),
             F.count("category_avg_rating").alias("rating_count"),
         )
     )
@@ -63,7 +63,7 @@ def city_winners(facts: DataFrame, limit: int = 3, settings: Settings = DEFAULTS
     """The leading categories for every city and kind of weather, measured against that city's own baseline."""
     city = Window.partitionBy("city")
     baseline = F.struct(
-        exact_sum(F.col("index_sum"), over=city).alias("index_sum"),
+        exact_sum("index_sum", over=city).alias("index_sum"),
         F.sum("index_count").over(city).alias("index_count"),
     )
     ranking = Window.partitionBy("city", "weather_label").orderBy(F.desc("pct_vs_baseline"), "category")
@@ -77,7 +77,7 @@ def city_winners(facts: DataFrame, limit: int = 3, settings: Settings = DEFAULTS
 
 def _summed_totals() -> list[Column]:
     return [
-        (exact_sum(F.col(name)) if kind == "double" else F.sum(name)).alias(name)
+        (exact_sum(name) if kind == "double" else F.sum(name)).alias(name)
         for name, kind in TOTAL_COLUMNS.items()
         if name not in MART_KEY
     ]
@@ -86,18 +86,19 @@ def _summed_totals() -> list[Column]:
 def _against_baseline(totals: DataFrame, by: Sequence[str], settings: Settings) -> DataFrame:
     """Finish the groups that are large enough, given the ``baseline`` totals on each row."""
     # A baseline of 0 cannot be divided by and counts as 1.
-    baseline_sum, baseline_count = F.col("baseline.index_sum"), F.col("baseline.index_count")
-    baseline_sum = F.when(baseline_sum != 0, baseline_sum).otherwise(baseline_count)
+    baseline_sum = "coalesce(nullif(baseline.index_sum, 0), baseline.index_count)"
     # Both means as whole numbers over one common denominator, so that no comparison or rounding can be off.
     groups = totals.where(F.col("record_count") >= max(settings.min_group_rows, 1)).withColumns(
         {
-            "group_mean": ten_billionths(F.col("index_sum")) * baseline_count,
+            "group_mean": ten_billionths("index_sum") * F.col("baseline.index_count"),
             "baseline_mean": ten_billionths(baseline_sum) * F.col("index_count"),
         }
     )
-    mean, baseline = F.col("group_mean"), F.col("baseline_mean")
-    excess_pct = (mean - baseline) * 100
-    whole_pct = percent_text(rounded_ratio(excess_pct, baseline, 0))
+
+    def deviation_pct(places: int) -> Column:
+        return rounded_ratio("100 * (group_mean - baseline_mean)", "baseline_mean", places)
+
+    mean, baseline, whole_pct = F.col("group_mean"), F.col("baseline_mean"), percent_text(deviation_pct(0))
     low, high = (Fraction(str(multiple)) for multiple in settings.baseline_band)
     standing = (
         F.when(mean * high.denominator > baseline * high.numerator, F.concat(F.lit("+"), whole_pct))
@@ -107,9 +108,9 @@ def _against_baseline(totals: DataFrame, by: Sequence[str], settings: Settings)
     return groups.select(
         *by,
         *MART_KEY,
-        rounded_mean(F.col("rating_sum"), F.col("rating_count"), 2).alias("avg_rating"),
-        rounded_mean(F.col("index_sum"), F.col("index_count"), 4).alias("avg_install_index"),
+        rounded_mean("rating_sum", "rating_count", 2).alias("avg_rating"),
+        rounded_mean("index_sum", "index_count", 4).alias("avg_install_index"),
         "record_count",
-        rounded_ratio(excess_pct, baseline, 1).alias("pct_vs_baseline"),
+        deviation_pct(1).alias("pct_vs_baseline"),
         F.format_string("%s days → %s %s", "weather_label", standing, "category").alias("insight_label"),
     )

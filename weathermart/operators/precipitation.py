@@ -39,7 +39,7 @@ def episodes(wet_hours: DataFrame) -> DataFrame:
             F.min("starts_at").alias("started_at"),
             (F.max("starts_at") + hours_long(1)).alias("ended_at"),
             F.count("*").alias("wet_hours"),
-            exact_sum(F.col("amount_mm")).alias("total_mm"),
+            exact_sum("amount_mm").alias("total_mm"),
             F.max("amount_mm").alias("peak_mm"),
         )
         .drop("session_window")
@@ -50,11 +50,11 @@ def rainy_windows(amounts: DataFrame, settings: Settings = DEFAULTS) -> DataFram
     """The 24-hour windows, one every six hours, in which a city's distinct hours pass the rain threshold."""
     # Adding up six-hour blocks first spares copying every single hour into its four windows.
     blocks = amounts.groupBy("city", F.window("starts_at", "6 hours")["start"].alias("block_start")).agg(
-        F.count("*").alias("hours_seen"), exact_sum(F.col("amount_mm")).alias("total_mm")
+        F.count("*").alias("hours_seen"), exact_sum("amount_mm").alias("total_mm")
     )
     return (
         blocks.groupBy("city", F.window("block_start", "24 hours", "6 hours"))
-        .agg(F.sum("hours_seen").alias("hours_seen"), exact_sum(F.col("total_mm")).alias("total_mm"))
+        .agg(F.sum("hours_seen").alias("hours_seen"), exact_sum("total_mm").alias("total_mm"))
         .where(F.col("total_mm") > settings.rain_threshold_mm)
         .select(
             "city",

@@ -81,8 +81,8 @@ def weather_distribution(days: DataFrame) -> DataFrame:
         days.groupBy("city", "weather_label")
         .agg(
             F.count("*").alias("days"),
-            rounded_avg(F.col("avg_temp_c"), 1).alias("avg_temp_c"),
-            rounded_avg(F.col("total_precip_mm"), 2).alias("avg_precip_mm"),
+            rounded_avg("avg_temp_c", 1).alias("avg_temp_c"),
+            rounded_avg("total_precip_mm", 2).alias("avg_precip_mm"),
         )
         .withColumn("rank_no", F.row_number().over(most_frequent_first))
         .select("city", "weather_label", "rank_no", "days", "avg_temp_c", "avg_precip_mm")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from weathermart.functions.decimals import exact_sum
+from weathermart.functions.decimals import exact_mean, exact_sum
 from weathermart.functions.linear import linear_steps
 from weathermart.schemas import DAY_KEY
 
@@ -28,7 +28,7 @@ def spells(days: DataFrame) -> DataFrame:
         .agg(
             F.max("date").alias("end_date"),
             F.count("*").alias("days"),
-            exact_sum(F.col("total_precip_mm")).alias("total_precip_mm"),
+            exact_sum("total_precip_mm").alias("total_precip_mm"),
             F.max_by("next_label", "date").alias("next_label"),
         )
         .select("city", "start_date", "end_date", "weather_label", "days", "total_precip_mm", "next_label")
@@ -41,8 +41,8 @@ def trailing_week(days: DataFrame) -> DataFrame:
     return days.select(
         *DAY_KEY,
         F.count("*").over(week).alias("days_present"),
-        F.try_divide(exact_sum(F.col("avg_temp_c"), over=week), F.count("avg_temp_c").over(week)).alias("week_temp_c"),
-        exact_sum(F.col("total_precip_mm"), over=week).alias("week_precip_mm"),
+        F.try_divide(exact_sum("avg_temp_c", over=week), F.count("avg_temp_c").over(week)).alias("week_temp_c"),
+        exact_sum("total_precip_mm", over=week).alias("week_precip_mm"),
         F.sum("is_rainy").over(week).alias("rainy_days"),
         F.sum("is_sunny").over(week).alias("sunny_days"),
     )
@@ -55,10 +55,10 @@ def monthly_cube(days: DataFrame) -> DataFrame:
         "city_days": F.count("*"),
         "rainy_days": F.sum("is_rainy"),
         "sunny_days": F.sum("is_sunny"),
-        "avg_temp_c": _exact_mean("avg_temp_c"),
+        "avg_temp_c": exact_mean("avg_temp_c"),
         "min_temp_c": F.min("avg_temp_c"),
         "max_temp_c": F.max("avg_temp_c"),
-        "avg_precip_mm": _exact_mean("total_precip_mm"),
+        "avg_precip_mm": exact_mean("total_precip_mm"),
     }
     return (
         days.withColumn("month_start", F.trunc("date", "month"))
@@ -99,7 +99,3 @@ def label_outlook(days: DataFrame, horizon: int = 7) -> DataFrame:
         .select("*", F.explode("chances").alias("weather_label", "chance"))
         .select("city", "days_ahead", "weather_label", F.date_add("date", "days_ahead").alias("date"), "chance")
     )
-
-
-def _exact_mean(name: str) -> Column:
-    return F.try_divide(exact_sum(F.col(name)), F.count(name))

@@ -4,3 +4,24 @@ Every public function in the modules of this package takes ``(spark, data_dir)``
 write do so in a new warehouse in scratch space and return what they stored; the input folder is never changed.
 ``sql/`` states the same results in DuckDB SQL, which the tests hold them against.
 """
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from weathermart.queries import analysis, catalogue, facts, ingestion, quality, refreshes, reports, streams, weather
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def by_name() -> dict[str, Query]:
+    """All queries, under the names of their functions."""
+    return {
+        name: function
+        for module in (refreshes, ingestion, weather, catalogue, facts, quality, reports, analysis, streams)
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
+from pathlib import Path
 
 
 @dataclass(frozen=True)
@@ -44,5 +46,11 @@ class Settings:
         "TRAVEL_AND_LOCAL",
     )
 
+    @classmethod
+    def from_file(cls, path: str) -> Settings:
+        """The defaults, with the fields that a local file's JSON object names changed."""
+        changes = json.loads(Path(path).read_text(encoding="utf-8"))
+        return cls(**{name: tuple(value) if isinstance(value, list) else value for name, value in changes.items()})
+
 
 DEFAULTS = Settings()
