@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import UTC, datetime
 
-from pyspark.sql import Column
+from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
 
 HOURS_PER_DAY = 24
@@ -30,6 +30,11 @@ def is_clock_hour(hour: Column) -> Column:
     return hour.between(0, HOURS_PER_DAY - 1)
 
 
+def hour_bit(hour: Column) -> Column:
+    """An integer with only the hour's bit set, or 0 if it is not a clock hour."""
+    return F.when(is_clock_hour(hour), F.call_function("shiftleft", F.lit(1), hour)).otherwise(0)
+
+
 def hour_start(date: Column, hour: Column) -> Column:
     """The instant at which an hour of a date begins."""
     return date.cast("timestamp_ntz") + hours_long(hour)
@@ -38,3 +43,10 @@ def hour_start(date: Column, hour: Column) -> Column:
 def seconds_between(start: Column, end: Column) -> Column:
     """The time from ``start`` to ``end`` in seconds, as a decimal that keeps the microseconds."""
     return (end - start).cast("decimal(18,6)")
+
+
+def on_date(value: Column | str, days_later: int) -> Column:
+    """Among city-days, the city's value on the next (1) or previous (-1) calendar date; null if that has no row."""
+    in_time = Window.partitionBy("city").orderBy("date")
+    is_adjacent = F.lead("date", days_later).over(in_time) == F.date_add("date", days_later)
+    return F.when(is_adjacent, F.lead(value, days_later).over(in_time))

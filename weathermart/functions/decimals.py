@@ -3,16 +3,16 @@
 A plain floating-point sum depends on the order of its terms, so 0.7 + 0.6 + 0.7 mm of rain may or may not pass a
 2.0 mm threshold depending on how the rows were partitioned. Spark's decimal type fixes that, but makes the daily
 roll-up about three times slower. Instead each value is split into two whole numbers: its ten-thousandths and the
-trillionths left over. Doubles add whole numbers without error up to 2**53, so sums are exact and independent of
-order for values with up to twelve decimals and totals with up to fifteen digits. Beyond that they lose precision
-as any floating-point sum does, rather than fail.
+trillionths left over. Doubles add whole numbers without error up to 2**53, so sums do not depend on order. They
+are exact for numbers of up to four decimals below 10**11, and for numbers of up to twelve decimals below 2,000.
+Beyond that they lose their last digits as any floating-point sum does, rather than fail.
 
 Operands are column names or SQL expressions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, WindowSpec
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
@@ -21,12 +21,13 @@ def finite(value: Column) -> Column:
     return F.when(F.abs(value) < float("inf"), value)
 
 
-def exact_sum(value: str, over: WindowSpec | None = None) -> Column:
-    """Aggregate to the decimal sum of the non-null values, or to null without any. Sums of sums stay exact."""
-    if over is None:
-        return F.expr(f"{_summed_ten_thousandths(value)} / 1e4")
-    coarse, fine = (F.expr(f"sum({part})").over(over) for part in _split(value))
-    return (coarse + fine / 1e8) / 1e4
+def exact_sum(value: str, over: str | None = None) -> Column:
+    """Aggregate to the decimal sum of the non-null values, or to null without any. Sums of sums stay exact.
+
+    With a SQL window definition as ``over``, this is a window function.
+    """
+    coarse, fine = (f"sum({part})" + (f" OVER ({over})" if over else "") for part in _split(value))
+    return F.expr(f"if({fine} = 0, {coarse} / 1e4, ({coarse} * 1e8 + {fine}) / 1e12)")
 
 
 def exact_mean(value: str) -> Column:

@@ -9,7 +9,6 @@ from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,21 +39,23 @@ def with_features(rows: DataFrame, features: Sequence[Column]) -> DataFrame:
 
 def linear_estimates(examples: DataFrame, features: Sequence[Column]) -> DataFrame:
     """The rows that are not for training, with a least-squares ``prediction`` of their label, or 0 by default."""
-    training, others = _split(examples, features)
-    if training.isEmpty():
-        return others.withColumn("prediction", F.lit(0.0))
-    return LinearRegression(solver="normal", regParam=_REGULARISATION).fit(training).transform(others)
+    estimator = LinearRegression(solver="normal", regParam=_REGULARISATION)
+    return _scored(examples, features, estimator).withColumnRenamed("score", "prediction")
 
 
 def logistic_chances(examples: DataFrame, features: Sequence[Column]) -> DataFrame:
     """The rows that are not for training, with the ``chance`` that their label is 1, or one half by default."""
-    training, others = _split(examples, features)
-    if training.isEmpty():
-        return others.withColumn("chance", F.lit(0.5))
-    model = LogisticRegression(family="binomial", regParam=_REGULARISATION, maxIter=30, tol=1e-4).fit(training)
-    return model.transform(others).withColumn("chance", vector_to_array(F.col("probability"))[1])
+    estimator = LogisticRegression(family="binomial", regParam=_REGULARISATION, maxIter=30, tol=1e-4)
+    return _scored(examples, features, estimator).withColumn("chance", 1 / (1 + F.exp(-F.col("score"))))
 
 
-def _split(examples: DataFrame, features: Sequence[Column]) -> tuple[DataFrame, DataFrame]:
-    examples = with_features(materialize(examples), features)
-    return examples.where(F.col("is_training")), examples.where(~F.col("is_training"))
+def _scored(examples: DataFrame, features: Sequence[Column], estimator: LinearRegression | LogisticRegression) -> DataFrame:
+    examples = materialize(examples)
+    training, others = examples.where(F.col("is_training")), examples.where(~F.col("is_training"))
+    if training.isEmpty():
+        return others.withColumn("score", F.lit(0.0))
+    model = estimator.fit(with_features(training, features))
+    # ``model.transform`` would ship the training summary and with it the session, which Spark 4.1 cannot serialise
+    # once it has observed a write. A plain expression is also faster.
+    terms = (feature.cast("double") * float(weight) for feature, weight in zip(features, model.coefficients, strict=True))
+    return others.withColumn("score", sum(terms, F.lit(model.intercept)))

@@ -7,6 +7,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from weathermart.functions.clock import on_date
 from weathermart.functions.decimals import exact_mean
 from weathermart.functions.labels import CODE_LABELS, code_label
 from weathermart.models.fitting import (
@@ -18,7 +19,6 @@ from weathermart.models.fitting import (
 )
 from weathermart.operators.days import daily_temperatures, daily_weather
 from weathermart.operators.hours import plausible_temperature
-from weathermart.operators.trends import on_date
 from weathermart.schemas import DAY_KEY
 from weathermart.settings import DEFAULTS, Settings
 from weathermart.sources.scratch import materialize
@@ -121,12 +121,12 @@ def city_climates(hours: DataFrame, climates: int = 5, settings: Settings = DEFA
     }
     means = (exact_mean(name).alias(name) for name in traits)
     cities = materialize(hours.withColumns(traits).groupBy("city").agg(*means).dropna())
-    count, *spreads = cities.agg(F.count("*"), *map(F.stddev_pop, traits)).first()
-    if not count:
+    spreads = cities.agg(*map(F.stddev_pop, traits)).first()
+    if not any(spreads):
         return cities.withColumn("climate", F.lit(0))
     # Shifting a feature moves no point relative to another, so scaling is all the standardising that k-means needs.
     scaled = with_features(cities, [F.col(name) / (spread or 1) for name, spread in zip(traits, spreads, strict=True)])
-    model = KMeans(k=climates, predictionCol="climate", maxIter=100, tol=0.01, seed=0).fit(scaled)
+    model = KMeans(k=climates, predictionCol="climate", solver="row", maxIter=100, tol=0.01, seed=0).fit(scaled)
     return model.transform(scaled).drop("features")
 
 

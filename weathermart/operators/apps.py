@@ -163,7 +163,6 @@ def _summed_totals() -> list[Column]:
 
 def _with_catalogue_totals(totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The totals of the real categories, each with those of its whole ``catalogue``."""
-    totals = materialize(totals)
     categories = totals.where(F.col("category").isNotNull())
     if by:
         return categories.join(totals.groupBy(*by).agg(F.struct(*_summed_totals()).alias("catalogue")), list(by))

@@ -25,8 +25,8 @@ _COLLINEAR = 1e-12
 
 def weather_lift(facts: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Each category's mean index under each label, with its standard error, against the category's own mean."""
-    category = Window.partitionBy("category")
     count, total = F.col("record_count"), F.col("index_sum")
+    baseline = exact_sum("index_sum", over="PARTITION BY category") / F.sum(count).over(Window.partitionBy("category"))
     return (
         sound_facts(facts, "weather_label")
         .groupBy("category", "weather_label")
@@ -40,7 +40,7 @@ def weather_lift(facts: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
             "weather_label",
             count,
             (total / count).alias("avg_install_index"),
-            (exact_sum("index_sum", over=category) / F.sum(count).over(category)).alias("category_baseline"),
+            baseline.alias("category_baseline"),
             (F.col("deviation") / F.sqrt(count)).alias("std_error"),
         )
         .where(F.col("weather_label").isNotNull() & (count >= settings.min_group_rows))

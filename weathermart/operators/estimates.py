@@ -10,7 +10,10 @@ from weathermart.operators.joins import broadcast_if_small, overall
 from weathermart.schemas import HOUR_KEY, MART_KEY, READINGS
 from weathermart.settings import DEFAULTS, Settings
 
-# A quantile's sorted position is off by at most the group's size over this number.
+# A KLL sketch of this size places a quantile within about 0.3 percent of its true sorted position.
+QUANTILE_SKETCH_SIZE = 1000
+
+# For ``percentile_approx``, which is slower but repeatable: the position is off by at most 1 part in this many.
 QUANTILE_ACCURACY = 500
 
 # 2**15 registers take 32 KB at most and give a standard error of about 0.6 percent.
@@ -25,18 +28,21 @@ def reading_quantiles(hours: DataFrame) -> DataFrame:
         F.struct(
             F.count(name).alias("readings"),
             F.min(name).alias("min_value"),
-            F.percentile_approx(name, [0.05, 0.5, 0.95], QUANTILE_ACCURACY).alias("quantiles"),
+            F.kll_sketch_agg_double(name, QUANTILE_SKETCH_SIZE).alias("sketch"),
             F.max(name).alias("max_value"),
         ).alias(name)
         for name in READINGS
     )
-    quantiles = (F.col("summary.quantiles")[place].alias(name) for place, name in enumerate(("p05", "p50", "p95")))
+    quantiles = (
+        F.kll_sketch_get_quantile_double("summary.sketch", F.lit(percent / 100)).alias(f"p{percent:02d}")
+        for percent in (5, 50, 95)
+    )
     return (
         hours.groupBy("date")
         .agg(*summaries)
         .unpivot("date", list(READINGS), "measure", "summary")
+        .where(F.col("summary.readings") > 0)
         .select("date", "measure", "summary.readings", "summary.min_value", *quantiles, "summary.max_value")
-        .where(F.col("readings") > 0)
     )
 
 

@@ -1,22 +1,19 @@
-"""The hourly weather table: new hours, repeats, corrections and holes.
+"""The stored hourly table: which hours it has, its repeats and its holes.
 
-Many sites can share a city name, so one city may hold a large part of the table. Everything here first reduces
-the rows to one per hour or day. After that the calendar limits a city's rows, and windows over it are safe.
+Many sites can share a city name, so one city, or even one of its hours, may hold a large part of the table.
+Everything here first aggregates to one row per day or hour. After that the calendar limits a city's rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weathermart.functions.clock import HOURS_PER_DAY, hour_start, is_clock_hour, seconds_between
-from weathermart.functions.decimals import exact_mean, rounded_mean
-from weathermart.operators.picking import first_per_key, last_per_key
+from weathermart.functions.clock import HOURS_PER_DAY, hour_bit, on_date
+from weathermart.functions.decimals import rounded_mean
+from weathermart.operators.joins import measured
 from weathermart.schemas import DAY_KEY, HOUR_KEY, MEASURES
 from weathermart.settings import DEFAULTS, Settings
-from weathermart.sources.scratch import materialize
-
-_SECONDS_PER_HOUR = 3600
 
 
 def plausible_temperature(settings: Settings = DEFAULTS) -> Column:
@@ -24,50 +21,23 @@ def plausible_temperature(settings: Settings = DEFAULTS) -> Column:
     return F.when(F.col("temperature_c").between(*settings.temperature_range_c), F.col("temperature_c"))
 
 
-def hours_present(hours: DataFrame) -> DataFrame:
-    """One row per city-day, with bit ``h`` of ``present`` set if hour ``h`` is stored."""
-    bit = F.call_function("shiftleft", F.lit(1), F.col("hour"))
-    return hours.where(is_clock_hour(F.col("hour"))).groupBy(*DAY_KEY).agg(F.bit_or(bit).alias("present"))
-
-
-def unseen_hours(fetched: DataFrame, stored: DataFrame) -> DataFrame:
-    """The fetched rows for hours that are not stored, each hour taken from the first payload that has it.
-
-    An hour that this payload lists twice is kept twice. The stored side joins as one row per day, not per hour.
-    """
-    known = hours_present(stored).toDF("known_city", "known_date", "present")
-    is_stored = [
-        F.col("city") == F.col("known_city"),
-        F.col("date") == F.col("known_date"),
-        F.bit_get("present", "hour") == 1,
-    ]
-    # Spark applies the rank filter before the shuffle too, so a hot city sends one payload per hour and task.
-    rivals = Window.partitionBy("city", hour_start(F.col("date"), F.col("hour"))).orderBy("fetched_at", "payload_id")
-    return (
-        fetched.join(known, is_stored, "left_anti")
-        .withColumn("arrival", F.rank().over(rivals))
-        .where(F.col("arrival") == 1)
-        .drop("arrival")
-        .withColumnRenamed("fetched_at", "ingested_at")
+def hours_present(hours: DataFrame, *also_by: str) -> DataFrame:
+    """One row per city-day, with its number of ``rows`` and with bit ``h`` of ``present`` set if it has hour ``h``."""
+    return hours.groupBy(*DAY_KEY, *also_by).agg(
+        F.count("*").alias("rows"), F.bit_or(hour_bit(F.col("hour"))).alias("present")
     )
 
 
 def distinct_hours(hours: DataFrame) -> DataFrame:
-    """The first stored row of every hour, with its number of ``copies`` and whether they are ``conflicting``."""
-    # Measures are finite, so infinity can stand in for null and make it differ from every value.
-    comparable = [F.coalesce(F.col(name).cast("double"), F.lit(float("inf"))) for name in MEASURES]
-    others = [name for name in hours.columns if name not in (*HOUR_KEY, "id")]
-    return hours.groupBy(*HOUR_KEY).agg(
-        F.min("id").alias("id"),
-        *(F.min_by(name, "id").alias(name) for name in others),
-        F.count("*").alias("copies"),
-        F.greatest(*(F.min(value) != F.max(value) for value in comparable)).alias("conflicting"),
-    )
-
+    """The first stored row of every hour, with its number of ``copies`` and whether they are ``conflicting``.
 
-def newest_hours(fetched: DataFrame) -> DataFrame:
-    """The row of each hour that was fetched last."""
-    return last_per_key(fetched, HOUR_KEY, ["fetched_at", "payload_id", "pos"])
+    Only a day with more rows than hours can hold repeats. If such days are few, all others pass through unshuffled.
+    """
+    crowded, are_few = measured(hours_present(hours).where(F.col("rows") > F.bit_count("present")).select(*DAY_KEY))
+    if not are_few:
+        return _merge_copies(hours)
+    repeats, singles = (hours.join(F.broadcast(crowded), list(DAY_KEY), how) for how in ("left_semi", "left_anti"))
+    return _merge_copies(repeats).unionByName(singles.withColumns({"copies": F.lit(1), "conflicting": F.lit(False)}))
 
 
 def hour_corrections(fetched: DataFrame, stored: DataFrame) -> DataFrame:
@@ -87,58 +57,44 @@ def hour_corrections(fetched: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def interpolated_hours(hours: DataFrame, longest_gap: int = 5, settings: Settings = DEFAULTS) -> DataFrame:
-    """Temperatures for the missing hours of short gaps, on the line between the readings at either end.
+    """Temperatures for the missing hours of gaps shorter than a day, on the line between the readings around them.
 
-    The first stored row of an hour speaks for it, and a null or implausible temperature counts as missing.
+    The first stored row of an hour speaks for it, and a null or implausible temperature counts as missing. A day
+    travels as one array, followed by that of the next day, so no shuffle or sort handles single hours.
     """
-    hour_no = F.unix_date("date").cast("bigint") * HOURS_PER_DAY + F.col("hour")
-    rows = hours.where(is_clock_hour(F.col("hour"))).select(
-        "id", "city", hour_no.alias("hour_no"), plausible_temperature(settings).alias("from_c")
-    )
-    in_time = Window.partitionBy("city").orderBy("hour_no")
-    gaps = (
-        first_per_key(rows, ["city", "hour_no"], ["id"])
-        .where(F.col("from_c").isNotNull())
-        .withColumns({"to_c": F.lead("from_c").over(in_time), "span": F.lead("hour_no").over(in_time) - F.col("hour_no")})
-        .where(F.col("span").between(2, longest_gap + 1))
+    by_hour = F.array([F.expr(f"min_by(reading, if(hour = {hour}, id, NULL))") for hour in range(HOURS_PER_DAY)])
+    two_days, start, span, step = map(F.col, ("two_days", "start", "span", "step"))
+    opens_gap = F.filter(
+        F.sequence(F.lit(0), F.lit(HOURS_PER_DAY - 1)),
+        lambda hour: two_days[hour].isNotNull() & F.get(two_days, hour + 1).isNull(),
     )
-    span, filled_no = F.col("span"), F.col("hour_no") + F.col("step")
-    return gaps.withColumn("step", F.explode(F.sequence(F.lit(1), span - 1))).select(
-        "city",
-        F.date_from_unix_date(F.floor(filled_no / HOURS_PER_DAY)).alias("date"),
-        F.pmod(filled_no, F.lit(HOURS_PER_DAY)).cast("int").alias("hour"),
-        rounded_mean("from_c * (span - step) + to_c * step", "span", 4).alias("temperature_c"),
-        (span - 1).cast("int").alias("gap_hours"),
+    to_next_reading = F.array_position(F.transform(F.slice(two_days, start + 2, longest_gap + 1), F.isnotnull), True)
+    on_the_line = "two_days[start] * (span - step) + two_days[start + span] * step"
+    return (
+        hours.withColumn("reading", plausible_temperature(settings))
+        .groupBy(*DAY_KEY)
+        .agg(by_hour.alias("readings"))
+        .select(*DAY_KEY, F.concat("readings", F.coalesce(on_date("readings", 1), F.array())).alias("two_days"))
+        .withColumn("start", F.explode(opens_gap))
+        .withColumn("span", to_next_reading.cast("int"))
+        .withColumn("step", F.explode(F.when(span > 0, F.sequence(F.lit(1), span - 1))))
+        .select(
+            "city",
+            F.date_add("date", (start + step >= HOURS_PER_DAY).cast("int")).alias("date"),
+            ((start + step) % HOURS_PER_DAY).alias("hour"),
+            rounded_mean(on_the_line, "span", 4).alias("temperature_c"),
+            (span - 1).alias("gap_hours"),
+        )
     )
 
 
-def forecast_errors(fetched: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """How far temperatures fetched ahead of time lie from the site's last value fetched afterwards, by lead time."""
-    starts_at = hour_start(F.col("date"), F.col("hour"))
-    is_forecast = starts_at > F.col("fetched_at")
-    lead_hours = F.ceil(seconds_between(F.col("fetched_at"), starts_at) / _SECONDS_PER_HOUR).cast("int")
-    site_hour = ["location_id", "date", "hour"]
-    # One pass picks both an hour's observation and each payload's forecast for it.
-    values = materialize(
-        fetched.where(plausible_temperature(settings).isNotNull())
-        .groupBy(
-            *site_hour,
-            F.when(is_forecast, F.col("payload_id")).alias("forecast_id"),
-            F.when(is_forecast, lead_hours).alias("lead_hours"),
-        )
-        .agg(F.max_by("temperature_c", F.struct("fetched_at", "payload_id", -F.col("pos"))).alias("temperature_c"))
-        .drop("forecast_id")
-    )
-    observed = values.where(F.col("lead_hours").isNull()).select(*site_hour, F.col("temperature_c").alias("observed_c"))
-    return (
-        values.where(F.col("lead_hours").isNotNull())
-        .join(observed, site_hour)
-        .withColumn("error", F.col("temperature_c") - F.col("observed_c"))
-        .groupBy("lead_hours")
-        .agg(
-            F.count("*").alias("pairs"),
-            exact_mean("error").alias("bias_c"),
-            exact_mean("abs(error)").alias("mae_c"),
-            F.sqrt(exact_mean("error * error")).alias("rmse_c"),
-        )
+def _merge_copies(hours: DataFrame) -> DataFrame:
+    # Measures are finite, so infinity can stand in for null and make it differ from every value.
+    comparable = [F.coalesce(name, F.lit(float("inf"))) for name in MEASURES]
+    others = [name for name in hours.columns if name not in (*HOUR_KEY, "id")]
+    return hours.groupBy(*HOUR_KEY).agg(
+        F.min("id").alias("id"),
+        *(F.min_by(name, "id").alias(name) for name in others),
+        F.count("*").alias("copies"),
+        F.greatest(*(F.min(value) != F.max(value) for value in comparable)).alias("conflicting"),
     )

@@ -6,13 +6,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from weathermart.sources.scratch import materialize
 
 BROADCAST_BYTES = 32 * 1024 * 1024
 
-# A list that is embedded in the plan is shipped with every stage, so it has to be much smaller than a broadcast.
-LIST_BYTES = 1024 * 1024
+# A list that is written into the plan is shipped with every stage, so it has to be much smaller than a broadcast.
+LIST_ITEMS = 1000
+_LIST_ITEM_BYTES = 1024
 
 
 def overall(rows: DataFrame, *aggregates: Column) -> Column:
@@ -20,40 +22,53 @@ def overall(rows: DataFrame, *aggregates: Column) -> Column:
     return rows.agg(aggregates[0] if len(aggregates) == 1 else F.struct(*aggregates)).scalar()
 
 
-def broadcast_if_small(side: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
+def measured(side: DataFrame) -> tuple[DataFrame, bool]:
+    """Compute a frame of flat rows once, and tell whether it is small enough to broadcast.
+
+    The rows are measured as they are written, because the size of compressed files would understate them.
+    """
+    texts = [f"coalesce(octet_length({name}), 0)" for name, kind in side.dtypes if kind == "string"]
+    row_bytes = " + ".join([f"{8 * (len(side.columns) + 1)}L", *texts])
+    seen = Observation()
+    stored = materialize(side.observe(seen, F.expr(f"coalesce(sum({row_bytes}), 0) AS bytes")))
+    return stored, seen.get["bytes"] <= BROADCAST_BYTES
+
+
+def broadcast_if_small(side: DataFrame) -> DataFrame:
     """Compute one side of a join once, and broadcast it if its measured size allows.
 
     The other side is then never shuffled, whatever its skew. Beyond the limit the join is an ordinary shuffled
     one, in which adaptive execution splits the partitions of hot keys.
     """
-    stored, size = _measured(side)
-    return F.broadcast(stored) if size <= limit else stored
+    stored, is_small = measured(side)
+    return F.broadcast(stored) if is_small else stored
 
 
-def fan_out(rows: DataFrame, items: DataFrame, on: Sequence[str] = (), limit: int = LIST_BYTES) -> DataFrame:
+def fan_out(rows: DataFrame, items: DataFrame, on: Sequence[str] = ()) -> DataFrame:
     """Repeat every row once for each item, or for each item that agrees with it in the ``on`` columns.
 
     This is for tables whose grain is defined that way, such as one fact per day and category: every combination
     made is a row of the result. A short list of items is unrolled beside each row, with no shuffle. A long one is
     joined in lanes: each row takes one lane and each item all of them, which gives every task an equal share.
     """
-    items, size = _measured(items)
-    if size <= limit and on:
-        return rows.join(F.broadcast(items), list(on))
-    if size <= limit:
-        listed = rows.withColumn("items", overall(items, F.collect_list(F.struct(*items.columns))))
-        return listed.select(*rows.columns, F.inline("items"))
-
-    lanes = rows.sparkSession.sparkContext.defaultParallelism * 4
-    in_one_lane = rows.withColumn("lane", F.pmod(F.hash(*rows.columns), F.lit(lanes)))
+    spark, listed = rows.sparkSession, _short_list(items)
+    if listed is not None and on:
+        return rows.join(F.broadcast(spark.range(1, numPartitions=1).select(F.inline(listed))), list(on))
+    if listed is not None:
+        return rows.select("*", F.inline(listed))
+
+    tasks = spark.sparkContext.defaultParallelism
+    lanes = 4 * tasks
+    in_one_lane = rows.withColumn("lane", F.pmod(F.hash("*"), F.lit(lanes)))
     in_all_lanes = items.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
-    return in_one_lane.join(in_all_lanes.hint("merge"), [*on, "lane"]).drop("lane")
+    return in_one_lane.repartition(tasks, *on, "lane").join(in_all_lanes.hint("merge"), [*on, "lane"]).drop("lane")
 
 
-def _measured(frame: DataFrame) -> tuple[DataFrame, int]:
-    """A frame of flat rows, materialised, and their size in memory. File sizes would understate it."""
-    texts = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in frame.dtypes if kind == "string"]
-    row_bytes = sum(texts, F.lit(8 * (len(frame.columns) + 1)).cast("bigint"))
-    seen = Observation()
-    stored = materialize(frame.observe(seen, F.sum(row_bytes).alias("bytes")))
-    return stored, seen.get["bytes"] or 0
+def _short_list(items: DataFrame) -> Column | None:
+    """All items as an array literal, or None if they are too many or too wide. At most a megabyte is fetched."""
+    text = F.to_json(F.struct("*"))
+    fetched = items.select(F.when(F.octet_length(text) <= _LIST_ITEM_BYTES, text)).take(LIST_ITEMS + 1)
+    texts = [text for (text,) in fetched]
+    if len(texts) > LIST_ITEMS or None in texts:
+        return None
+    return F.from_json(F.lit(f"[{','.join(texts)}]"), ArrayType(items.schema))

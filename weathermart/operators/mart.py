@@ -61,10 +61,9 @@ def insights_from_totals(totals: DataFrame, settings: Settings = DEFAULTS) -> Da
 
 def city_winners(facts: DataFrame, limit: int = 3, settings: Settings = DEFAULTS) -> DataFrame:
     """The leading categories for every city and kind of weather, measured against that city's own baseline."""
-    city = Window.partitionBy("city")
     baseline = F.struct(
-        exact_sum("index_sum", over=city).alias("index_sum"),
-        F.sum("index_count").over(city).alias("index_count"),
+        exact_sum("index_sum", over="PARTITION BY city").alias("index_sum"),
+        F.sum("index_count").over(Window.partitionBy("city")).alias("index_count"),
     )
     ranking = Window.partitionBy("city", "weather_label").orderBy(F.desc("pct_vs_baseline"), "category")
     return (

@@ -6,13 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weathermart.functions.decimals import finite
-from weathermart.functions.text import decimal_number, strip
+from weathermart.functions.text import decimal_number
 from weathermart.operators.joins import fan_out
 from weathermart.schemas import HOURLY_VARIABLES, MEASURES, PAYLOADS
 from weathermart.settings import DEFAULTS, Settings
 
 _FIRST_ERROR_STATUS = 400
-_TIME_SHAPE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(?::[0-9]{2})?\z"
+
+# All times of a payload, separated by commas. Matching them in one go is much cheaper than one by one.
+_TIME_LIST = r"\A(?:(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d(?::\d\d)?+(?:,|\z))*+\z"
 
 
 def lookback_windows(locations: DataFrame, run_dates: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -49,7 +51,7 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
     """Parse each distinct payload once.
 
     Adds the array ``times``, one array per measure, and the ``reason`` why the payload cannot be loaded, which is
-    null for a good one. An answer without any times is good: it simply has no hours.
+    null for a good one. An answer without any times is good: it simply has no hours. Only a bad one keeps its body.
     """
     answer = F.col("answer")
     hourly = answer["hourly"]
@@ -58,16 +60,19 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
         name: F.coalesce(hourly[variable], F.array(F.lit(None).cast("double")))
         for variable, name in HOURLY_VARIABLES.items()
     }
-    times = F.transform(hourly["time"], lambda text: F.when(text.rlike(_TIME_SHAPE), text.try_cast("timestamp_ntz")))
+    # The cast knows the calendar but accepts many formats; the pattern pins the format down.
+    times = hourly["time"].try_cast("array<timestamp_ntz>")
+    has_bad_time = F.exists("times", F.isnull) | ~F.array_join(hourly["time"], ",").rlike(_TIME_LIST)
     content_failure = (
         F.when(answer.isNull(), "bad_json")
-        .when(F.exists("times", F.isnull), "bad_time")
+        .when(has_bad_time, "bad_time")
         .when(F.least(*map(F.array_size, measures)) < F.array_size("times"), "short_array")
     )
     return (
         _with_answer(payloads.dropDuplicates(["payload_id"]))
         .withColumns({"times": times, **measures})
         .withColumn("reason", F.coalesce(transport_failure(F.col("http_status")), content_failure))
+        .withColumn("body", F.when(F.col("reason").isNotNull(), F.col("body")))
         .select(*PAYLOADS.columns, "times", *measures, "reason")
     )
 
@@ -77,23 +82,35 @@ def rejected_payloads(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNotNull()).select(*PAYLOADS.columns, "reason")
 
 
-def payload_hours(parsed: DataFrame) -> DataFrame:
+def payload_hours(parsed: DataFrame, *also: str) -> DataFrame:
     """One typed row for each time in a good payload; ``pos`` is its place in the payload's arrays."""
     entries = F.slice(F.arrays_zip("times", *MEASURES), 1, F.array_size("times"))
-    source = ("location_id", "city", "latitude", "longitude", "fetched_at")
+    source = ("location_id", "city", "latitude", "longitude", "fetched_at", *also)
     entry = F.col("entry")
-    return parsed.select(
-        "payload_id", *source, F.posexplode(F.when(F.col("reason").isNull(), entries)).alias("pos", "entry")
-    ).select(
+    return parsed.select("payload_id", *source, F.posexplode(_if_good(entries)).alias("pos", "entry")).select(
         "payload_id",
         "pos",
         *source,
-        entry["times"].cast("date").alias("date"),
-        F.hour(entry["times"]).alias("hour"),
+        *_date_and_hour(entry["times"]),
         *(finite(entry[name]).try_cast(kind).alias(name) for name, kind in MEASURES.items()),
     )
 
 
+def payload_times(parsed: DataFrame) -> DataFrame:
+    """Just the city, date and hour of the rows of ``payload_hours``, with their payload and its fetch time."""
+    source = ("payload_id", "city", "fetched_at")
+    times = parsed.select(*source, F.explode(_if_good(F.col("times"))).alias("time"))
+    return times.select(*source, *_date_and_hour(F.col("time")))
+
+
+def _if_good(value: Column) -> Column:
+    return F.when(F.col("reason").isNull(), value)
+
+
+def _date_and_hour(time: Column) -> list[Column]:
+    return [time.cast("date").alias("date"), F.hour(time).alias("hour")]
+
+
 def _with_answer(payloads: DataFrame) -> DataFrame:
     """Add the body as the struct ``answer``, which is null unless the body is exactly one JSON object.
 
@@ -112,10 +129,7 @@ def _with_answer(payloads: DataFrame) -> DataFrame:
 
     def with_numbers(answer: Column) -> Column:
         hourly = answer["hourly"]
-        arrays = (
-            F.transform(hourly[variable], lambda text: decimal_number(strip(text))).alias(variable)
-            for variable in HOURLY_VARIABLES
-        )
+        arrays = (F.transform(hourly[variable], decimal_number).alias(variable) for variable in HOURLY_VARIABLES)
         return F.struct(F.struct(hourly["time"].alias("time"), *arrays).alias("hourly"))
 
     # Spark recovers from broken syntax in the fields it converts, so soundness is judged by skipping them all.

@@ -7,12 +7,12 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from weathermart.functions.clock import on_date
 from weathermart.functions.geo import AXES, cells_around, chord_km, grid_cell, is_within, nearest_in_box, point
 from weathermart.operators.components import connected_components
 from weathermart.operators.joins import broadcast_if_small
 from weathermart.operators.ordering import running_total, values_at
 from weathermart.operators.picking import first_per_key
-from weathermart.operators.trends import on_date
 from weathermart.schemas import DAY_KEY
 from weathermart.settings import DEFAULTS, Settings
 from weathermart.sources.scratch import materialize

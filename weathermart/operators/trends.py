@@ -5,18 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from weathermart.functions.clock import on_date
 from weathermart.functions.decimals import exact_mean, exact_sum
 from weathermart.functions.linear import linear_steps
 from weathermart.schemas import DAY_KEY
 
 
-def on_date(value: Column | str, days_later: int) -> Column:
-    """The city's value on the next (1) or the previous (-1) calendar date, or null if that date has no row."""
-    in_time = Window.partitionBy("city").orderBy("date")
-    is_adjacent = F.lead("date", days_later).over(in_time) == F.date_add("date", days_later)
-    return F.when(is_adjacent, F.lead(value, days_later).over(in_time))
-
-
 def spells(days: DataFrame) -> DataFrame:
     """Each city's runs of consecutive dates with one label, and the label of the date that follows."""
     in_time = Window.partitionBy("city").orderBy("date")
@@ -37,14 +31,18 @@ def spells(days: DataFrame) -> DataFrame:
 
 def trailing_week(days: DataFrame) -> DataFrame:
     """For every city-day, the weather of the seven calendar dates that end with it."""
-    week = Window.partitionBy("city").orderBy(F.unix_date("date")).rangeBetween(-6, 0)
+    week = "PARTITION BY city ORDER BY date RANGE 6 PRECEDING"
+
+    def in_week(aggregate: str) -> Column:
+        return F.expr(f"{aggregate} OVER ({week})")
+
     return days.select(
         *DAY_KEY,
-        F.count("*").over(week).alias("days_present"),
-        F.try_divide(exact_sum("avg_temp_c", over=week), F.count("avg_temp_c").over(week)).alias("week_temp_c"),
+        in_week("count(*)").alias("days_present"),
+        F.try_divide(exact_sum("avg_temp_c", over=week), in_week("count(avg_temp_c)")).alias("week_temp_c"),
         exact_sum("total_precip_mm", over=week).alias("week_precip_mm"),
-        F.sum("is_rainy").over(week).alias("rainy_days"),
-        F.sum("is_sunny").over(week).alias("sunny_days"),
+        in_week("sum(is_rainy)").alias("rainy_days"),
+        in_week("sum(is_sunny)").alias("sunny_days"),
     )
 
 

@@ -12,10 +12,10 @@ from weathermart.functions.clock import moment
 from weathermart.operators.apps import category_index, staged_apps
 from weathermart.operators.days import daily_weather
 from weathermart.operators.facts import daily_facts, days_without_facts
-from weathermart.operators.hours import unseen_hours
 from weathermart.operators.listings import first_listings, typed_listings
 from weathermart.operators.mart import insights
-from weathermart.operators.payloads import parse_payloads, payload_hours, rejected_payloads
+from weathermart.operators.overlaps import unseen_hours
+from weathermart.operators.payloads import parse_payloads, rejected_payloads
 from weathermart.operators.quality import fact_checks
 from weathermart.settings import DEFAULTS, Settings
 from weathermart.sources.exports import read_export
@@ -37,7 +37,7 @@ def ingest_payloads(payloads: DataFrame, hours: Table, rejects: Table) -> int:
             rejects.insert_missing(rejected_payloads(parsed))
         if first is None:
             return 0
-        return hours.append(unseen_hours(payload_hours(parsed), hours.read(DateRange(first, last))))
+        return hours.append(unseen_hours(parsed, hours.read(DateRange(first, last))))
 
 
 def seed_catalogue(export_paths: Iterable[str], listings: Table, settings: Settings = DEFAULTS) -> int:

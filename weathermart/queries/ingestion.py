@@ -7,8 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weathermart.operators import coverage, hours, payloads
-from weathermart.operators.picking import first_per_key
+from weathermart.operators import coverage, hours, overlaps, payloads
 from weathermart.plans.fetch import fetch_recent_weather, fetch_weather
 from weathermart.plans.stages import ingest_payloads
 from weathermart.plans.upkeep import correct_hours
@@ -79,7 +78,7 @@ def merge_corrected_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the newest fetched values into a copy of the history with one row per hour, and return the changes."""
     history = load(spark, data_dir, HOUR_HISTORY).where(F.col("hour").isNotNull())
     stored = new_warehouse(spark).table(TableSpec("current_weather", HOUR_COLUMNS, HOUR_KEY, "date"))
-    stored.seed(first_per_key(history, HOUR_KEY, ["id"]))
+    stored.seed(hours.distinct_hours(history))
     changes = correct_hours(load(spark, data_dir, PAYLOADS), stored)
     return changes.select(*HOUR_KEY, "action", "payload_id", *MEASURES, "ingested_at")
 
@@ -99,7 +98,7 @@ def fill_hourly_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_error_by_lead(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how wrong the temperatures were that were fetched ahead of their hour."""
-    return hours.forecast_errors(flatten_weather_payloads(spark, data_dir))
+    return overlaps.forecast_errors(load(spark, data_dir, PAYLOADS))
 
 
 def plan_weather_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

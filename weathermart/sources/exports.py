@@ -41,15 +41,17 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def write_exports(exports: DataFrame, records: DataFrame, folder: str) -> list[str]:
+def write_exports(exports: DataFrame, records: DataFrame, folder: str, parts: int | None = None) -> list[str]:
     """Turn archived headers and records back into CSV exports. Returns their paths, oldest first.
 
-    The records are cut into ranges of equal size, and each range of an export becomes one of its files.
+    The records are cut into ``parts`` ranges of equal size, by default as many as Spark finds right for their
+    volume. Each range of an export becomes one of its files.
     """
+    ranges = [parts] if parts else []
     in_file = Window.partitionBy("export_id", "part").orderBy("record_id")
     header_line = F.when(F.row_number().over(in_file) == 1, F.col("header"))
     (
-        records.repartitionByRange("export_id", "record_id")
+        records.repartitionByRange(*ranges, "export_id", "record_id")
         .withColumn("part", F.format_string("%09d", F.spark_partition_id()))
         .join(exports, "export_id")
         .withColumn("text", F.concat_ws("\n", header_line, "csv_text"))

@@ -174,8 +174,8 @@ class Table:
 
     def _scan(self, folders: Sequence[_Folder]) -> DataFrame:
         if not folders:
-            nulls = [F.lit(None).cast(kind).alias(name) for name, kind in self.spec.columns.items()]
-            return self.spark.range(1).select(nulls).limit(0)
+            nulls = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in self.spec.columns.items())
+            return self.spark.sql(f"SELECT {nulls} LIMIT 0")
         paths = [
             folder.name if folder.is_borrowed else f"{self._version_path(folder.version)}/{folder.name}"
             for folder in folders
@@ -184,8 +184,12 @@ class Table:
         return with_finite_numbers(rows) if any(folder.is_borrowed for folder in folders) else rows
 
     def _without_keys(self, rows: DataFrame, others: DataFrame) -> DataFrame:
-        keys = others.select([F.col(name).alias(f"other_{name}") for name in self.spec.key]).distinct()
-        return rows.join(keys, [F.col(name).eqNullSafe(F.col(f"other_{name}")) for name in self.spec.key], "left_anti")
+        keys = others.selectExpr(*(f"{name} AS other_{name}" for name in self.spec.key))
+        if any(folder.is_borrowed for folder in self._folders):
+            # Nothing has enforced the key on borrowed files, so one key may fill a large part of them.
+            keys = keys.distinct()
+        same_key = " AND ".join(f"{name} <=> other_{name}" for name in self.spec.key)
+        return rows.join(keys, F.expr(same_key), "left_anti")
 
     def _write(self, rows: DataFrame, draft: str, name: str) -> tuple[int, list[_Folder]]:
         seen, path, version = Observation(), f"{draft}/{name}", self.version + 1
