@@ -6,13 +6,15 @@ with their distance over the surface, and a grid of cubes has no seam at longitu
 
 from __future__ import annotations
 
+import itertools
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 EARTH_RADIUS_KM = 6371.0
-AXES = ("x", "y", "z")
+_AXES = ("x", "y", "z")
 
 
 def chord_km(surface_km: float) -> float:
@@ -33,26 +35,47 @@ def point(lat: Column, lon: Column) -> Column:
 
 def is_within(one: Column, other: Column, chord: float) -> Column:
     """Whether the straight line between two points is at most ``chord`` long."""
-    gaps = [one[axis] - other[axis] for axis in AXES]
-    return sum(gap * gap for gap in gaps) <= chord * chord
+    x, y, z = ((one[axis] - other[axis]) ** 2 for axis in _AXES)
+    return x + y + z <= chord**2
 
 
-def nearest_in_box(target: Column, low: Column, high: Column) -> Column:
-    """The point closest to ``target`` in the box with corners ``low`` and ``high``."""
-    return F.struct(*(F.greatest(low[axis], F.least(target[axis], high[axis])).alias(axis) for axis in AXES))
+def bounding_box(position: Column) -> Column:
+    """Aggregate points to the ``low`` and ``high`` corner of the box around them."""
+    low, high = _by_axis(lambda axis: F.min(position[axis])), _by_axis(lambda axis: F.max(position[axis]))
+    return F.struct(low.alias("low"), high.alias("high"))
+
+
+def nearest_in_box(position: Column, box: Column) -> Column:
+    """The point of the box that is closest to the position."""
+    return _by_axis(lambda axis: F.greatest(box["low"][axis], F.least(position[axis], box["high"][axis])))
+
+
+def farthest_in_box(position: Column, box: Column) -> Column:
+    """The corner of the box that is farthest from the position."""
+
+    def far_side(axis: str) -> Column:
+        low, high = box["low"][axis], box["high"][axis]
+        return F.when(position[axis] * 2 > low + high, low).otherwise(high)
+
+    return _by_axis(far_side)
 
 
 def grid_cell(position: Column, side_km: float) -> Column:
     """The cube of a grid that holds the point, as a struct of whole coordinates."""
-    return F.struct(*(F.floor(position[axis] / side_km).alias(axis) for axis in AXES))
+    return _by_axis(lambda axis: F.floor(position[axis] / side_km))
+
+
+def grid_steps(reach: int) -> Column:
+    """The array of all moves of at most ``reach`` cells along every axis, standing still included."""
+    moves = itertools.product(range(-reach, reach + 1), repeat=len(_AXES))
+    structs = ", ".join(f"struct({x} AS x, {y} AS y, {z} AS z)" for x, y, z in moves)
+    return F.expr(f"array({structs})")
 
 
-def cells_around(cell: Column, steps: int) -> Column:
-    """The array of cells at most ``steps`` from this one along every axis, the cell itself included."""
-    width = 2 * steps + 1
+def moved(cell: Column, step: Column) -> Column:
+    """The cell that a move leads to."""
+    return _by_axis(lambda axis: cell[axis] + step[axis])
 
-    def shifted(number: Column) -> Column:
-        shifts = (F.floor(number / width**digit) % width - steps for digit in range(len(AXES)))
-        return F.struct(*((cell[axis] + shift).alias(axis) for axis, shift in zip(AXES, shifts, strict=True)))
 
-    return F.transform(F.sequence(F.lit(0), F.lit(width ** len(AXES) - 1)), shifted)
+def _by_axis(coordinate: Callable[[str], Column]) -> Column:
+    return F.struct(*(coordinate(axis).alias(axis) for axis in _AXES))

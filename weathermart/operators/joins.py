@@ -48,20 +48,20 @@ def fan_out(rows: DataFrame, items: DataFrame, on: Sequence[str] = ()) -> DataFr
     """Repeat every row once for each item, or for each item that agrees with it in the ``on`` columns.
 
     This is for tables whose grain is defined that way, such as one fact per day and category: every combination
-    made is a row of the result. A short list of items is unrolled beside each row, with no shuffle. A long one is
-    joined in lanes: each row takes one lane and each item all of them, which gives every task an equal share.
+    made is a row of the result. The rows are spread over the cores while they are still few, and never shuffled
+    afterwards. A short list of items is unrolled beside each row. A long one is joined in lanes: each row takes
+    one lane and each item all of them, which gives every task an equal share.
     """
     spark, listed = rows.sparkSession, _short_list(items)
-    if listed is not None and on:
-        return rows.join(F.broadcast(spark.range(1, numPartitions=1).select(F.inline(listed))), list(on))
-    if listed is not None:
-        return rows.select("*", F.inline(listed))
-
     tasks = spark.sparkContext.defaultParallelism
-    lanes = 4 * tasks
-    in_one_lane = rows.withColumn("lane", F.pmod(F.hash("*"), F.lit(lanes)))
-    in_all_lanes = items.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
-    return in_one_lane.repartition(tasks, *on, "lane").join(in_all_lanes.hint("merge"), [*on, "lane"]).drop("lane")
+    if listed is None:
+        lanes = 4 * tasks
+        in_one_lane = rows.withColumn("lane", F.pmod(F.hash("*"), F.lit(lanes))).repartition(tasks, *on, "lane")
+        in_all_lanes = items.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
+        return in_one_lane.join(in_all_lanes.hint("merge"), [*on, "lane"]).drop("lane")
+    if on:
+        return rows.repartition(tasks).join(F.broadcast(spark.range(1).select(F.inline(listed))), list(on))
+    return rows.repartition(tasks).select("*", F.inline(listed))
 
 
 def _short_list(items: DataFrame) -> Column | None:

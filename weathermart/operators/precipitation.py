@@ -1,40 +1,45 @@
-"""Precipitation by the clock instead of by calendar day: episodes and sliding windows."""
+"""Precipitation by the clock instead of by calendar day: episodes and sliding windows.
+
+An hour that is reported several times counts once, with its highest plausible amount. ``wet_hours`` and
+``rain_blocks`` digest hourly rows, and the digests of any number of batches can be passed on together.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weathermart.functions.clock import hour_start, hours_long, is_clock_hour
+from weathermart.functions.clock import HOURS_PER_DAY, hour_start, hours_long, is_clock_hour
 from weathermart.functions.decimals import exact_sum
 from weathermart.settings import DEFAULTS, Settings
 
 EPISODE_GAP_HOURS = 3
+WINDOW_HOURS = HOURS_PER_DAY
+BLOCK_HOURS = 6
 
-
-def hourly_amounts(hours: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The highest plausible ``amount_mm`` reported for each city and hour, which ``starts_at`` a timestamp."""
-    is_usable = is_clock_hour(F.col("hour")) & F.col("precipitation_mm").between(0, settings.max_precipitation_mm)
-    return highest_amounts(
-        hours.where(is_usable).select(
-            "city",
-            hour_start(F.col("date"), F.col("hour")).alias("starts_at"),
-            F.col("precipitation_mm").alias("amount_mm"),
-        )
-    )
+_BLOCK_AMOUNTS = tuple(f"hour_{place}_mm" for place in range(BLOCK_HOURS))
+WET_HOUR_COLUMNS = {"city": "string", "starts_at": "timestamp_ntz", "amount_mm": "double"}
+BLOCK_COLUMNS = {"city": "string", "starts_at": "timestamp_ntz", **dict.fromkeys(_BLOCK_AMOUNTS, "double")}
 
 
-def highest_amounts(amounts: DataFrame) -> DataFrame:
-    """Reduce amounts that repeat an hour to the highest one."""
-    return amounts.groupBy("city", "starts_at").agg(F.max("amount_mm").alias("amount_mm"))
+def wet_hours(hours: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The ``amount_mm`` of each city's hours with precipitation, and when each ``starts_at``."""
+    return (
+        _plausible(hours, settings)
+        .where(F.col("precipitation_mm") > 0)
+        .groupBy("city", hour_start(F.col("date"), F.col("hour")).alias("starts_at"))
+        .agg(F.max("precipitation_mm").alias("amount_mm"))
+    )
 
 
-def episodes(wet_hours: DataFrame) -> DataFrame:
-    """Group a city's distinct wet hours into episodes, in which each starts at most three hours after the last."""
+def episodes(wet: DataFrame) -> DataFrame:
+    """Group a city's wet hours into episodes, in which each hour starts at most three hours after the last."""
     # Hours start on the hour, so the extra minutes only keep the limit itself inside the session.
     session = F.session_window("starts_at", f"{EPISODE_GAP_HOURS} hours 30 minutes")
     return (
-        wet_hours.groupBy("city", session)
+        wet.groupBy("city", "starts_at")
+        .agg(F.max("amount_mm").alias("amount_mm"))
+        .groupBy("city", session)
         .agg(
             F.min("starts_at").alias("started_at"),
             (F.max("starts_at") + hours_long(1)).alias("ended_at"),
@@ -46,21 +51,35 @@ def episodes(wet_hours: DataFrame) -> DataFrame:
     )
 
 
-def rainy_windows(amounts: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The 24-hour windows, one every six hours, in which a city's distinct hours pass the rain threshold."""
-    # Adding up six-hour blocks first spares copying every single hour into its four windows.
-    blocks = amounts.groupBy("city", F.window("starts_at", "6 hours")["start"].alias("block_start")).agg(
-        F.count("*").alias("hours_seen"), exact_sum("amount_mm").alias("total_mm")
+def rain_blocks(hours: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """One row per city and quarter of a day, with the amount of each of its hours. Unseen hours are null."""
+    hour = F.col("hour")
+    amounts = (
+        F.max(F.when(hour % BLOCK_HOURS == place, F.col("precipitation_mm"))).alias(name)
+        for place, name in enumerate(_BLOCK_AMOUNTS)
     )
     return (
-        blocks.groupBy("city", F.window("block_start", "24 hours", "6 hours"))
-        .agg(F.sum("hours_seen").alias("hours_seen"), exact_sum("total_mm").alias("total_mm"))
+        _plausible(hours, settings)
+        .groupBy("city", "date", (hour - hour % BLOCK_HOURS).alias("first_hour"))
+        .agg(*amounts)
+        .select("city", hour_start(F.col("date"), F.col("first_hour")).alias("starts_at"), *_BLOCK_AMOUNTS)
+    )
+
+
+def rainy_windows(blocks: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The 24-hour windows, one starting with every block, in which a city passes the rain threshold."""
+    hours_seen = sum(F.count(name) for name in _BLOCK_AMOUNTS)
+    block_total = " + ".join(f"zeroifnull({name})" for name in _BLOCK_AMOUNTS)
+    return (
+        blocks.groupBy("city", "starts_at")
+        .agg(*(F.max(name).alias(name) for name in _BLOCK_AMOUNTS))
+        .groupBy("city", F.window("starts_at", f"{WINDOW_HOURS} hours", f"{BLOCK_HOURS} hours"))
+        .agg(hours_seen.alias("hours_seen"), exact_sum(block_total).alias("total_mm"))
         .where(F.col("total_mm") > settings.rain_threshold_mm)
-        .select(
-            "city",
-            F.col("window.start").alias("window_start"),
-            F.col("window.end").alias("window_end"),
-            "hours_seen",
-            "total_mm",
-        )
+        .selectExpr("city", "window.start AS window_start", "window.end AS window_end", "hours_seen", "total_mm")
     )
+
+
+def _plausible(hours: DataFrame, settings: Settings) -> DataFrame:
+    is_possible = F.col("precipitation_mm").between(0, settings.max_precipitation_mm)
+    return hours.where(is_clock_hour(F.col("hour")) & is_possible)

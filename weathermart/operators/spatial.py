@@ -1,4 +1,7 @@
-"""Comparing and connecting the weather of nearby cities."""
+"""Comparing and connecting the weather of nearby cities.
+
+A large share of all cities may crowd into one small area, so neither job makes a row per pair of neighbours.
+"""
 
 from __future__ import annotations
 
@@ -7,47 +10,17 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from weathermart.functions import geo
 from weathermart.functions.clock import on_date
-from weathermart.functions.geo import AXES, cells_around, chord_km, grid_cell, is_within, nearest_in_box, point
 from weathermart.operators.components import connected_components
 from weathermart.operators.joins import broadcast_if_small
-from weathermart.operators.ordering import running_total, values_at
+from weathermart.operators.ordering import running_total
 from weathermart.operators.picking import first_per_key
 from weathermart.schemas import DAY_KEY
 from weathermart.settings import DEFAULTS, Settings
 from weathermart.sources.scratch import materialize
 
-_POINTS_PER_LANE = 256
-
-
-def city_points(locations: DataFrame) -> DataFrame:
-    """Each ``city`` with the ``point`` of its first site."""
-    first_sites = first_per_key(locations, ["name"], ["location_id"])
-    return first_sites.select(F.col("name").alias("city"), point(F.col("lat"), F.col("lon")).alias("point"))
-
-
-def points_in_reach(points: DataFrame, radius_km: float, points_per_lane: int = _POINTS_PER_LANE) -> DataFrame:
-    """For each distinct ``point``, the points ``near`` it, itself included.
-
-    Points are only compared with those in the grid cells around their own. A crowded cell is split into lanes,
-    so that its comparisons are shared between tasks.
-    """
-    chord = chord_km(radius_km)
-    placed = points.select("point").distinct().withColumn("cell", grid_cell(F.col("point"), chord))
-    cells = placed.groupBy("cell").agg(F.ceil(F.count("*") / points_per_lane).cast("int").alias("lanes"))
-    residents = placed.join(cells, "cell").select(
-        F.col("point").alias("near"), "cell", F.pmod(F.hash("point"), "lanes").alias("lane")
-    )
-    visitors = (
-        placed.withColumn("cell", F.explode(cells_around(F.col("cell"), 1)))
-        .join(cells, "cell")
-        .select("point", "cell", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)).alias("lane"))
-    )
-    return (
-        visitors.join(residents, ["cell", "lane"])
-        .where(is_within(F.col("point"), F.col("near"), chord))
-        .select("point", "near")
-    )
+_BLOCK_SIZE = 128
 
 
 def neighbour_comparison(
@@ -57,47 +30,47 @@ def neighbour_comparison(
     min_neighbours: int = 2,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """Set each city-day's ``temp_c`` beside the median of its neighbours, and flag it if they are far apart.
+    """Set each city-day's ``temp_c`` beside the exact median of its neighbours, and flag it if they are far apart.
 
-    Cities at one point share a pool of everyone in reach, themselves included, held as counts per temperature.
-    Leaving a city out moves the pool's middle by at most one place, so three values of the pool answer for all.
+    The readings around a grid cell are sorted by temperature and packed into blocks. A city counts its neighbours
+    in each block, which shows the block that its median lies in, and then looks into that one. A block that lies
+    wholly within reach, as in a crowd, needs no distances at all.
     """
-    cities = materialize(city_points(locations))
-    readings = materialize(temperatures.join(cities, "city"))
-    offered = readings.groupBy(F.col("point").alias("near"), "date", "temp_c").agg(F.count("*").alias("cities"))
-    pooled = (
-        points_in_reach(cities, settings.neighbour_radius_km)
-        .join(offered, "near")
-        .groupBy("point", "date", "temp_c")
-        .agg(F.sum("cities").alias("cities"))
-    )
-    own, neighbours, middle = F.col("temp_c"), F.col("neighbours"), F.col("middle")
-    lower_middle = F.floor(F.col("group_weight") / 2) - 1
-    pools = (
-        running_total(pooled, ["point", "date"], ["temp_c"], "cities")
-        .groupBy("point", "date")
-        .agg(
-            (F.sum("cities") - 1).alias("neighbours"),
-            F.array(values_at(own, "cities", [lower_middle + step for step in range(3)])).alias("middle"),
-        )
-        .where(neighbours >= max(min_neighbours, 1))
+    chord = geo.chord_km(settings.neighbour_radius_km)
+    blocks = materialize(_temperature_blocks(temperatures, _placed_cities(locations, chord)))
+    # The cities of each block meet their cell's blocks in a lane of their own, so a crowd is shared between tasks.
+    lane = ["cell", "date", "lane"]
+    cities = (
+        blocks.select("cell", "date", F.col("block").alias("lane"), F.posexplode("members").alias("seat", "own"))
+        .where("own.is_local")
+        .select(*lane, "seat", "own.city", "own.temp_c", "own.point")
+        .repartition(blocks.sparkSession.sparkContext.defaultParallelism, *lane)
     )
+    blocks = blocks.withColumn("lane", F.explode(F.sequence(F.lit(0), "last_block")))
 
-    def without_own(step: int) -> Column:
-        return F.when(middle[step] < own, middle[step]).otherwise(middle[step + 1])
-
-    median = F.when(neighbours % 2 == 1, without_own(0)).otherwise((without_own(0) + without_own(1)) / 2)
+    count, neighbours, place = F.col("in_block"), F.col("neighbours"), F.col("place")
+    neighbours_in_block, temperature_at_place = _block_lookups(chord, place)
+    own_blocks = Window.partitionBy(*lane, "city")
+    earlier = F.sum(count).over(own_blocks.orderBy("block")) - count
     return (
-        readings.join(pools, ["point", "date"])
-        .select(*DAY_KEY, own, neighbours, median.alias("neighbour_temp_c"))
-        .withColumn("suspect", F.round(F.abs(own - F.col("neighbour_temp_c")), 6) > tolerance_c)
+        cities.join(blocks, lane)
+        .select(*cities.columns, "block", neighbours_in_block.alias("in_block"))
+        .withColumn("neighbours", F.sum(count).over(own_blocks))
+        .withColumn("middle", F.array(F.floor((neighbours - 1) / 2) - earlier, F.floor(neighbours / 2) - earlier))
+        .withColumn("place", F.explode(F.array_distinct("middle")))
+        .where((neighbours >= min_neighbours) & place.between(0, count - 1))
+        .join(blocks, [*lane, "block"])
+        .groupBy(*lane, "city", "temp_c", neighbours)
+        .agg(F.avg(temperature_at_place).alias("neighbour_temp_c"))
+        .select(*DAY_KEY, "temp_c", neighbours, "neighbour_temp_c")
+        .withColumn("suspect", F.round(F.abs(F.col("temp_c") - F.col("neighbour_temp_c")), 6) > tolerance_c)
     )
 
 
 def weather_systems(days: DataFrame, locations: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Group the rainy city-days into systems, linked through consecutive dates and through nearby cities.
 
-    A city's run of rainy dates becomes a single node up front, so only links across space need iterating.
+    A city's run of rainy dates becomes a single node up front, so only the links across space need iterating.
     """
     in_time = Window.partitionBy("city").orderBy("date")
     rainy = materialize(
@@ -106,7 +79,7 @@ def weather_systems(days: DataFrame, locations: DataFrame, settings: Settings =
         .withColumn("spell", F.when(F.col("opens_spell"), F.monotonically_increasing_id()))
         .select(*DAY_KEY, F.last("spell", ignorenulls=True).over(in_time).alias("spell"))
     )
-    links = _spell_links(rainy.join(city_points(locations), "city"), chord_km(settings.neighbour_radius_km))
+    links = _spell_links(rainy, locations, geo.chord_km(settings.neighbour_radius_km))
     roots = connected_components(links).withColumnRenamed("node", "spell")
     members = rainy.join(roots, "spell", "left").select(*DAY_KEY, F.coalesce("root", "spell").alias("system"))
     first_member = F.min(F.struct("date", "city"))
@@ -120,29 +93,72 @@ def weather_systems(days: DataFrame, locations: DataFrame, settings: Settings =
     return members.join(broadcast_if_small(systems), "system").drop("system")
 
 
-def _spell_links(rainy: DataFrame, chord: float) -> DataFrame:
+def _placed_cities(locations: DataFrame, cell_km: float) -> DataFrame:
+    """Each ``city`` with the ``point`` of its first site and the grid cell that is its ``home``."""
+    point = geo.point(F.col("lat"), F.col("lon"))
+    first_sites = first_per_key(locations, ["name"], ["location_id"])
+    return materialize(
+        first_sites.select(F.col("name").alias("city"), point.alias("point"), geo.grid_cell(point, cell_km).alias("home"))
+    )
+
+
+def _adjacent_cells(cities: DataFrame, steps: int) -> DataFrame:
+    """Each inhabited ``home`` with every inhabited ``cell`` at most ``steps`` away on all axes, itself included."""
+    homes = cities.select("home").distinct()
+    around = homes.select("home", F.explode(geo.grid_steps(steps)).alias("step"))
+    around = around.select("home", geo.moved(F.col("home"), F.col("step")).alias("cell"))
+    return around.join(homes.toDF("cell"), "cell", "left_semi")
+
+
+def _temperature_blocks(temperatures: DataFrame, cities: DataFrame) -> DataFrame:
+    """For each inhabited cell and date, the readings in and around it as numbered blocks, coldest first."""
+    member = F.struct("temp_c", "city", "point", (F.col("home") == F.col("cell")).alias("is_local"))
+    audiences = cities.join(_adjacent_cells(cities, 1), "home")
+    offered = temperatures.join(audiences, "city").select("cell", "date", member.alias("member"), F.lit(1).alias("one"))
+    return (
+        running_total(offered, ["cell", "date"], ["member.temp_c", "member.city"], "one")
+        .groupBy("cell", "date", F.floor(F.col("weight_before") / _BLOCK_SIZE).alias("block"))
+        .agg(
+            F.sort_array(F.collect_list("member")).alias("members"),
+            geo.bounding_box(F.col("member.point")).alias("box"),
+            F.floor((F.max("group_weight") - 1) / _BLOCK_SIZE).alias("last_block"),
+        )
+    )
+
+
+def _block_lookups(chord: float, place: Column) -> tuple[Column, Column]:
+    """For a city beside a block: how many of its neighbours are in it, and the temperature of the one at a place."""
+    here, members, seat = F.col("point"), F.col("members"), F.col("seat")
+    is_own_block = F.col("block") == F.col("lane")
+    all_in_reach = geo.is_within(here, geo.farthest_in_box(here, F.col("box")), chord)
+    in_reach = F.filter(members, lambda other, at: geo.is_within(here, other["point"], chord) & ~((at == seat) & is_own_block))
+    count = F.when(all_in_reach, F.array_size(members) - is_own_block.cast("int")).otherwise(F.array_size(in_reach))
+    skipping_self = place + (is_own_block & (place >= seat)).cast("int")
+    return count, F.when(all_in_reach, members[skipping_self]).otherwise(in_reach[place])["temp_c"]
+
+
+def _spell_links(rainy: DataFrame, locations: DataFrame, chord: float) -> DataFrame:
     """Few links between spells that connect the same spells as all links between nearby city-days would.
 
     The grid is so fine that the cities of one cell all reach each other. Those that are rainy on a date form a
     patch, for which one spell can stand. A city-day needs just one link per patch that it touches, and a
     semi-join stops at the first member in reach.
     """
-    position, cell = F.col("point"), F.col("cell")
-    rainy = materialize(rainy.select("spell", "date", position, grid_cell(position, chord / math.sqrt(3)).alias("cell")))
-    patches = rainy.groupBy(cell.alias("patch"), "date").agg(
-        F.min("spell").alias("patch_spell"),
-        F.struct(*(F.min(position[axis]).alias(axis) for axis in AXES)).alias("low"),
-        F.struct(*(F.max(position[axis]).alias(axis) for axis in AXES)).alias("high"),
+    cities = _placed_cities(locations, chord / math.sqrt(3))
+    rainy, here = rainy.join(cities, "city"), F.col("point")
+    patches = rainy.groupBy(F.col("home").alias("cell"), "date").agg(
+        F.min("spell").alias("patch_spell"), geo.bounding_box(here).alias("box")
     )
     # Touching is mutual, so of two cells only the lower one has to look at the other.
-    surroundings = patches.withColumn("cell", F.explode(cells_around(F.col("patch"), 2))).where(cell <= F.col("patch"))
-    candidates = rainy.join(surroundings, ["cell", "date"]).where(
-        is_within(position, nearest_in_box(position, F.col("low"), F.col("high")), chord)
+    candidates = (
+        rainy.join(_adjacent_cells(cities, 2).where(F.col("home") <= F.col("cell")), "home")
+        .join(patches, ["cell", "date"])
+        .where(geo.is_within(here, geo.nearest_in_box(here, F.col("box")), chord))
     )
-    members = rainy.select(cell, "date", position).distinct().toDF("member_cell", "member_date", "member_point")
+    members = rainy.select("home", "date", here).distinct().toDF("member_cell", "member_date", "member_point")
     touches = [
-        F.col("patch") == F.col("member_cell"),
+        F.col("cell") == F.col("member_cell"),
         F.col("date") == F.col("member_date"),
-        is_within(position, F.col("member_point"), chord),
+        geo.is_within(here, F.col("member_point"), chord),
     ]
     return candidates.join(members, touches, "left_semi").select("spell", "patch_spell")

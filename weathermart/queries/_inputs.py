@@ -8,7 +8,7 @@ from weathermart.operators.apps import staged_apps
 from weathermart.operators.days import daily_weather
 from weathermart.operators.listings import split_records
 from weathermart.schemas import APP_HISTORY, EXPORT_RECORDS, EXPORTS, HOUR_HISTORY, PAYLOADS
-from weathermart.sources.dataset import load
+from weathermart.sources.dataset import load, on_all_cores
 from weathermart.sources.exports import write_exports
 from weathermart.sources.landing import land_payloads, read_payloads
 from weathermart.sources.scratch import scratch_path
@@ -32,7 +32,7 @@ def history_apps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived export records, split into the catalogue's text fields."""
-    return split_records(load(spark, data_dir, EXPORT_RECORDS), load(spark, data_dir, EXPORTS))
+    return split_records(on_all_cores(load(spark, data_dir, EXPORT_RECORDS)), load(spark, data_dir, EXPORTS))
 
 
 def export_files(spark: SparkSession, data_dir: str) -> list[str]:

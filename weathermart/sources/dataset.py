@@ -19,6 +19,12 @@ def load(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
     return with_finite_numbers(spark.read.schema(spec.schema).parquet(input_path(data_dir, spec)))
 
 
+def on_all_cores(scan: DataFrame) -> DataFrame:
+    """Spread a scan that is costly per row if it has fewer splits than there are cores. A large one is left alone."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+
+
 def with_finite_numbers(rows: DataFrame) -> DataFrame:
     """Turn NaN and the infinities, which stand for missing values, into null.
 

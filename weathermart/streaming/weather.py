@@ -22,10 +22,8 @@ from weathermart.streaming.batches import append_once, for_each_batch
 
 LATE_HOURS = HOUR_HISTORY.variant("late_hours")
 DAY_TOTALS = TableSpec("day_totals", days.TOTAL_COLUMNS, date_column="date")
-HOURLY_AMOUNTS = TableSpec(
-    "hourly_amounts", {"city": "string", "starts_at": "timestamp_ntz", "amount_mm": "double"}, date_column="starts_at"
-)
-WET_HOURS = HOURLY_AMOUNTS.variant("wet_hours")
+RAIN_BLOCKS = TableSpec("rain_blocks", precipitation.BLOCK_COLUMNS, date_column="starts_at")
+WET_HOURS = TableSpec("wet_hours", precipitation.WET_HOUR_COLUMNS, date_column="starts_at")
 RAIN_EPISODES = TableSpec(
     "rain_episodes",
     {
@@ -73,14 +71,14 @@ def keep_rainy_windows(hours: DataFrame, warehouse: Warehouse, settings: Setting
     """Keep the table of rainy 24-hour windows current. Amounts only ever rise, so no window leaves it."""
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        windows, amounts = warehouse.table(RAINY_WINDOWS), warehouse.table(HOURLY_AMOUNTS)
-        append_once(amounts, precipitation.hourly_amounts(batch, settings), batch_id)
-        if news := amounts.news_for(windows):
-            # A window with a new hour starts less than a day before the first one and ends within a day of the last.
-            start, end = F.col("first") - hours_long(24), F.col("last") + hours_long(24)
-            spans = _city_spans(news.rows).select("city", start.alias("first"), end.alias("last"))
-            nearby = _within_spans(amounts.read(news.dates.widened(1)), spans, "starts_at", "starts_at")
-            rainy = precipitation.rainy_windows(precipitation.highest_amounts(nearby), settings)
+        windows, blocks = warehouse.table(RAINY_WINDOWS), warehouse.table(RAIN_BLOCKS)
+        append_once(blocks, precipitation.rain_blocks(batch, settings), batch_id)
+        if news := blocks.news_for(windows):
+            # Every window with a new block lies inside these spans. Those that stick out are cut off and not kept.
+            margin = hours_long(precipitation.WINDOW_HOURS)
+            spans = _city_spans(news.rows).withColumns({"first": F.col("first") - margin, "last": F.col("last") + margin})
+            nearby = _within_spans(blocks.read(news.dates.widened(1)), spans, "starts_at", "starts_at")
+            rainy = precipitation.rainy_windows(nearby, settings)
             windows.upsert(_within_spans(rainy, spans, "window_start", "window_end"), news.bookmarks)
 
     return for_each_batch(hours, warehouse, "rainy_windows", update)
@@ -91,7 +89,7 @@ def keep_rain_episodes(hours: DataFrame, warehouse: Warehouse, settings: Setting
 
     def update(batch: DataFrame, batch_id: int) -> None:
         episodes, wet_hours = warehouse.table(RAIN_EPISODES), warehouse.table(WET_HOURS)
-        append_once(wet_hours, precipitation.hourly_amounts(batch.where(F.col("precipitation_mm") > 0), settings), batch_id)
+        append_once(wet_hours, precipitation.wet_hours(batch, settings), batch_id)
         _redo_episodes(wet_hours, episodes)
 
     return for_each_batch(hours, warehouse, "rain_episodes", update)
@@ -112,8 +110,7 @@ def _redo_episodes(wet_hours: Table, episodes: Table) -> None:
     with cached(_city_spans(edges.unionByName(news.rows.select("city", "starts_at")))) as spans:
         redone = _within_spans(wet_hours.read(DateRange.of(spans, "first", "last")), spans, "starts_at", "starts_at")
         untouched = _within_spans(stored, spans, "started_at", "last_hour", "left_anti").drop("last_hour")
-        current = precipitation.episodes(precipitation.highest_amounts(redone))
-        episodes.replace(current.unionByName(untouched), open_dates, news.bookmarks)
+        episodes.replace(precipitation.episodes(redone).unionByName(untouched), open_dates, news.bookmarks)
 
 
 def _city_spans(amounts: DataFrame) -> DataFrame:
