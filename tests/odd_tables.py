@@ -44,7 +44,7 @@ def write(folder: Path, seed: int = 0) -> None:
         (schemas.PAYLOADS, _payloads(chance)),
         (schemas.EXPORTS, _exports()),
         (schemas.EXPORT_RECORDS, _records(chance)),
-        (schemas.HOUR_HISTORY, _hours(chance)),
+        (schemas.HOUR_HISTORY, [*_hours(chance), *_stuck_hours()]),
         (schemas.APP_HISTORY, _listings(chance)),
         (schemas.FACT_HISTORY, _facts(chance)),
         (schemas.RUN_HISTORY, _audit_rows(chance)),
@@ -89,7 +89,8 @@ def _payloads(chance: random.Random) -> Iterator[Row]:
         site, fetched_on = chance.choice([0, 0, 1, *range(len(SITES))]), chance.choice([9, 10, 12])
         times = clock_times(fetched_on - 2, 3, chance.randint(2, 9))
         elements = [0, 0.25, 3.7, -1.5, 61, 99, None, " 2.5", "n/a", "", True, [1], 1e12][: chance.choice([7, 13])]
-        noisy = body(times, **{name: chance.choices(elements, k=len(times)) for name in ("temperature_2m", "weathercode")})
+        temperatures, codes = chance.choices(elements, k=len(times)), chance.choices(elements, k=len(times))
+        noisy = body(times, temperature_2m=temperatures, weathercode=codes)
         row = {
             "payload_id": payload_id - 3,
             "location_id": site if payload_id % 20 else 99,
@@ -143,7 +144,7 @@ def _hours(chance: random.Random) -> Iterator[Row]:
     for city in CITIES:
         for offset in chance.sample(range(-8, 11), 16):
             codes = chance.choices([0, 2, 2, 45, 61, 61, 61, 73, 95, 4, -1, None], k=2)
-            amounts = chance.choice([[0.0], [None], [0.0, 0.0, 0.0, 0.1, 0.2], [0.005, 0.7, -0.1, NAN], [0.0] * 9 + [501]])
+            amounts = chance.choice([[0], [None], [0, 0, 0, 0.1, 0.2], [0.005, 0.7, -0.1, NAN], [0] * 9 + [501]])
             clock = chance.sample(range(24), chance.choice([1, 2, 8, 20, 24, 24]))
             for hour in clock * (4 if city == "Hot" else 1) + chance.choice([[], [], [None, None], [24, -1]]):
                 yield {
@@ -161,6 +162,12 @@ def _hours(chance: random.Random) -> Iterator[Row]:
                 }
 
 
+def _stuck_hours() -> Iterator[Row]:
+    site = {"city": "Stuck", "latitude": 0.0, "longitude": 0.0, "ingested_at": _at(0)}
+    for offset, clock, temperature in [(0, 24, 5.0), (1, 12, 5.0), (2, 24, 6.0), (3, 11, 6.0), (4, 24, 6.0)]:
+        yield from ({**site, "date": day(offset), "hour": hour, "temperature_c": temperature} for hour in range(clock))
+
+
 def _listings(chance: random.Random) -> Iterator[Row]:
     names = [None, "", " ", "APP 1", " app\t1 ", "App\N{IDEOGRAPHIC SPACE}1", "Écho", "écho", *["App 0"] * 20]
     for _ in range(200):

@@ -10,7 +10,7 @@ from typing import Any
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from weathermart.schemas import APP_HISTORY, FACT_HISTORY, HOUR_HISTORY, PAYLOADS, TableSpec
+from weathermart.schemas import APP_HISTORY, FACT_HISTORY, HOUR_HISTORY, HOURLY_VARIABLES, PAYLOADS, TableSpec
 
 Row = Mapping[str, Any]
 
@@ -75,7 +75,7 @@ def clock_times(first_day: int, days: int = 1, hours_a_day: int = 2) -> list[str
 
 def body(times: list, temperature: float = 10.0, **arrays: Any) -> str:
     """An answer of the weather service with steady rain. An array given as ``...`` is left out."""
-    steady = {"temperature_2m": temperature, "precipitation": 2, "weathercode": 61, "windspeed_10m": 5, "cloudcover": 90}
+    steady = dict(zip(HOURLY_VARIABLES, (temperature, 2, 61, 5, 90), strict=True))
     hourly = {"time": times, **{name: [value] * len(times) for name, value in steady.items()}, **arrays}
     return json.dumps({"hourly": {name: array for name, array in hourly.items() if array is not ...}})
 

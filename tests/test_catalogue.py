@@ -28,7 +28,7 @@ def test_records_split_as_pythons_csv_module_splits_them(spark):
 
     for line, actual in tuples(spark, zip(lines), line="string").select("line", fields).collect():
         expected = next(csv.reader([line])) if len(line) < 100 else ['long "field", ' * 20_000, "end"]
-        assert actual in (expected, [*expected, ""]), line
+        assert actual == expected, line
 
 
 def test_numbers_are_read_leniently(spark):
@@ -61,7 +61,7 @@ def test_an_export_written_in_parts_reads_back_in_order(spark, tmp_path):
     assert [(row.app, row.reviews) for row in restored.orderBy("record_id").collect()] == rows
 
 
-def test_the_first_export_with_an_app_seeds_the_first_record_of_each_name(spark, warehouse, tmp_path):
+def test_the_first_export_with_an_app_seeds_the_first_record_of_each_name(warehouse, tmp_path):
     contents = {
         "empty.csv": b"",
         "nameless.csv": b"App,Installs\n ,5\n",
@@ -95,7 +95,11 @@ def test_staging_keeps_the_most_installed_listing_and_runs_once(spark, warehouse
     staged = warehouse.table(STAGED_APPS)
     assert stage_catalogue(listings(spark, rows), staged) == 3
     assert stage_catalogue(listings(spark, [{"app": "New"}]), staged) == 0
-    assert values(staged.read(), "app", "installs", "reviews") == [("Grown", 99, 1), ("Same", 100, 10), ("Zero", None, 10)]
+    assert values(staged.read(), "app", "installs", "reviews") == [
+        ("Grown", 99, 1),
+        ("Same", 100, 10),
+        ("Zero", None, 10),
+    ]
 
 
 def test_an_app_is_free_by_its_type_or_a_known_price_of_zero(spark):

@@ -64,5 +64,7 @@ def test_a_staged_day_is_frozen_until_it_is_restated(spark, warehouse):
     assert values(staged.read(), *DAY_COLUMNS) == values(days_as_first_loaded(history), *DAY_COLUMNS)
 
     changes = restate_days(history, staged)
-    assert values(changes, "city", "old_weather_label", "weather_label", "late_rows") == [("Aston", "Sunny", "Rainy", 1)]
+    assert values(changes, "city", "old_weather_label", "weather_label", "late_rows") == [
+        ("Aston", "Sunny", "Rainy", 1)
+    ]
     assert values(staged.read(), *DAY_COLUMNS) == values(daily_weather(history), *DAY_COLUMNS)

@@ -39,7 +39,7 @@ def test_sums_and_rounded_means_are_exact(spark, half_even):
 @pytest.mark.parametrize("half_even", [True, False])
 def test_ratios_beyond_double_precision_are_rounded_once(spark, half_even):
     big = 10**16
-    pairs = [(sign * (tenths * 100 + 50) * big + nudge, 900 * big) for sign in (1, -1) for tenths in range(9) for nudge in (-1, 0, 1)]
+    pairs = [(n * 50 * big + nudge, 900 * big) for n in range(-17, 18, 2) for nudge in (-1, 0, 1)]
     pairs += [(45 * big + nudge, divisor * big) for nudge in (-1, 0, 1) for divisor in (100, -100, 300)]
     ratios = tuples(spark, pairs, a="bigint", b="bigint").selectExpr("a::decimal(38, 0) a", "b::decimal(38, 0) b")
 

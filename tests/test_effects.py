@@ -26,7 +26,8 @@ def test_a_plane_is_recovered_and_degenerate_fits_are_null(spark):
 
 
 def test_correlations_are_null_without_three_pairs_that_vary(spark):
-    rows = points("curve", (1, None, 1.0), (2, None, 2.0), (3, None, 9.0)) + points("flat", (1, 1, 0.1), (2, 2, 0.1), (3, 3, 0.1))
+    rows = points("curve", (1, None, 1.0), (2, None, 2.0), (3, None, 9.0))
+    rows += points("flat", (1, 1, 0.1), (2, 2, 0.1), (3, 3, 0.1))
     assert values(index_correlations(facts(spark, rows))) == [
         ("curve", "avg_temp_c", 3, pytest.approx(0.9176629), pytest.approx(1.0)),
         ("curve", "total_precip_mm", 0, None, None),

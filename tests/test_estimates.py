@@ -2,7 +2,6 @@
 
 import bisect
 import math
-import random
 import statistics
 
 import pytest
@@ -36,7 +35,7 @@ def test_reading_quantiles_are_near_their_positions(spark, tables):
     for row in analysis.approx_weather_quantiles(spark, tables).collect():
         ordered = exact.pop((row.date, row.measure))
         assert (row.readings, row.min_value, row.max_value) == (len(ordered), ordered[0], ordered[-1])
-        assert all(is_quantile(row[name], ordered, share) for name, share in {"p05": 0.05, "p50": 0.5, "p95": 0.95}.items())
+        assert all(is_quantile(row[f"p{percent:02d}"], ordered, percent / 100) for percent in (5, 50, 95))
         assert row.p05 <= row.p50 <= row.p95
     assert not exact
 

@@ -74,7 +74,8 @@ def test_the_first_value_of_an_hour_wins_and_a_rerun_adds_nothing(spark, warehou
 def test_later_fetches_correct_stored_hours_once(spark, warehouse):
     stored = warehouse.table(RAW_WEATHER)
     correct_hours(payloads(spark, [{"body": body(clock_times(-30) + TWO_HOURS, 1.0)}]), stored)
-    later = payloads(spark, [{"body": body(clock_times(0, 1, 3), temperature_2m=[1.0, None, 3.0])}], fetched_at=NEXT_MORNING)
+    corrected = body(clock_times(0, 1, 3), temperature_2m=[1.0, None, 3.0])
+    later = payloads(spark, [{"body": corrected}], fetched_at=NEXT_MORNING)
 
     assert values(correct_hours(later, stored), "hour", "action") == [(1, "update"), (2, "insert")]
     assert correct_hours(later, stored).isEmpty()
@@ -95,12 +96,16 @@ def test_copies_conflict_when_a_measure_differs_and_null_is_a_value(spark):
 def test_short_gaps_are_filled_across_midnight_and_long_ones_are_not(spark):
     readings = [(0, 22, 0.0), (0, 23, -999.0), (0, 23, 5.0), (1, 1, 1.0), (1, 8, 9.0)]
     rows = [{"date": day(offset), "hour": hour, "temperature_c": value} for offset, hour, value in readings]
-    assert values(interpolated_hours(hours(spark, rows))) == [("Aston", DAY, 23, 0.3333, 2), ("Aston", day(1), 0, 0.6667, 2)]
+    assert values(interpolated_hours(hours(spark, rows))) == [
+        ("Aston", DAY, 23, 0.3333, 2),
+        ("Aston", day(1), 0, 0.6667, 2),
+    ]
 
 
 def test_gaps_are_cut_into_requests_of_eight_dates(spark):
     sites = tuples(spark, [(5, "Aston", 0.0, 0.0), (4, "Aston", 0.0, 0.0)], **LOCATIONS.columns)
-    rows = [{"date": day(1), "hour": hour} for hour in range(24)] + [{"date": day(0)}, {"city": "Gone", "date": day(11)}]
+    rows = [{"date": day(1), "hour": hour} for hour in range(24)]
+    rows += [{"date": day(0)}, {"city": "Gone", "date": day(11)}]
     assert values(backfill_windows(sites, hours(spark, rows))) == [
         ("Aston", day(0), day(0), 4, 23),
         ("Aston", day(2), day(9), 4, 192),

@@ -46,7 +46,8 @@ def test_the_edges_of_the_band_still_read_as_baseline(spark):
 
 
 def test_facts_that_get_no_row_still_count_towards_the_baseline(spark):
-    rows = group("A", 4.0) + group("A", None) + group("Rare", 1.0, 2) + group(None, 1.0) + group("A", 1.0, weather_label=None)
+    rows = group("A", 4.0) + group("A", None)
+    rows += group("Rare", 1.0, 2) + group(None, 1.0) + group("A", 1.0, weather_label=None)
     assert values(insights(facts(spark, rows)), "category", "record_count", "pct_vs_baseline") == [("A", 3, 120.0)]
 
 

@@ -44,7 +44,8 @@ def test_imputed_labels_halve_the_errors_of_the_commonest_label(spark, medium_ta
 
     assert result.id.is_unique
     assert result.predicted_label.notna().all()
-    assert (test.predicted_label != test.known_label).sum() <= 0.5 * (test.known_label != test.known_label.mode()[0]).sum()
+    errors = (test.predicted_label != test.known_label).sum()
+    assert errors <= 0.5 * (test.known_label != test.known_label.mode()[0]).sum()
 
 
 def test_climates_are_tight_and_cities_are_nearest_to_their_own(spark, medium_tables):
@@ -119,7 +120,8 @@ def test_models_answer_with_little_or_nothing_to_learn_from(spark):
 
 def test_models_answer_when_all_training_rows_are_alike(spark):
     alike = hours(spark, [{"date": day(n)} for n in (0, 1, 30, 31)], temperature_c=3.0, weathercode=61)
-    apps = listings(spark, [{"app": "!", "ingested_at": MORNING - timedelta(1)}, {"app": "B", "installs": None, "category": None}])
+    blank = {"app": "B", "installs": None, "category": None}
+    apps = listings(spark, [{"app": "!", "ingested_at": MORNING - timedelta(1)}, blank])
 
     assert values(weather.next_day_rain(alike), "rain_chance") == [pytest.approx(1, abs=0.01)]
     assert values(weather.next_day_temperature(alike), "forecast_c") == [3.0]

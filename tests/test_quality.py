@@ -55,7 +55,8 @@ def test_every_fact_of_a_load_goes_to_the_same_table(spark, warehouse):
 
 
 def test_repaired_facts_are_unchanged_and_pass_the_gate(spark, warehouse):
-    broken = facts(spark, [{"city": "A", "install_index": -1.0}, {"city": "A"}, {"city": "A"}, {"category": None}] + GOOD * 4)
+    one_key = [{"city": "A", "install_index": index} for index in (-1.0, 1.0, 2.0)]
+    broken = facts(spark, [*one_key, {"category": None}, *GOOD * 4])
     kept = warehouse.table(FACT_HISTORY)
     quarantine = warehouse.table(FACT_HISTORY.variant("quarantine", verdict="string", kept_id="bigint"))
     repair_facts(broken, kept, quarantine)

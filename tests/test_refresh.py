@@ -46,7 +46,7 @@ def test_the_refresh_of_the_sample_tables_matches_its_statement(spark, small_tab
     assert_same_result(refresh_warehouse(spark, small_tables), run_sql(statement("refresh_warehouse"), small_tables))
 
 
-def test_only_the_catalogue_stage_may_fail_and_a_repeat_mends_the_audit_trail(warehouse, five_days, export, monkeypatch):
+def test_only_the_catalogue_stage_may_fail_and_a_repeat_mends_the_log(warehouse, five_days, export, monkeypatch):
     with monkeypatch.context() as patch:
         break_stage(patch, "seed_catalogue")
         break_stage(patch, "stage_days")
@@ -89,26 +89,26 @@ def test_a_run_that_is_overtaken_starts_the_stage_again_and_doubles_nothing(ware
     assert [warehouse.read(spec).count() for spec in (RAW_WEATHER, STAGED_WEATHER, FACTS, AUDIT_LOG)] == [10, 5, 10, 10]
 
 
-def test_the_command_line_refreshes_checks_and_reports(warehouse, five_days, export, tmp_path, capsys):
-    landing, strict = str(tmp_path / "landing"), tmp_path / "strict.json"
+def test_a_warehouse_is_run_and_maintained_from_the_command_line(spark, warehouse, five_days, export, tmp_path, capsys):
+    landing, archive, output = (str(tmp_path / name) for name in ("landing", "archive", "output"))
+    (strict := tmp_path / "strict.json").write_text(json.dumps({"min_fact_rows": 11, "rating_range": [0, 10]}))
+    (newer := tmp_path / "newer.csv").write_text("App,Category,Installs\nA,TOOLS,5+\n")
+
+    def expect(arguments, text="", exit_code=0):
+        assert main([*arguments, "--warehouse", warehouse.root]) == exit_code
+        assert text in capsys.readouterr().out
+
     land_payloads(five_days, landing)
-    strict.write_text(json.dumps({"min_fact_rows": 11, "rating_range": [0, 10]}))
-
-    def run(*arguments):
-        return main([*arguments, "--warehouse", warehouse.root]), capsys.readouterr().out
-
-    assert run("refresh", "--landing", landing) == (1, "")
-    for arguments, exit_code, text in [
-        (["refresh", "--landing", landing, "--export", export], 0, "+50.0%"),
-        (["check", "--settings", str(strict)], 1, "FAILED Minimum row count: 10 rows (min: 11)"),
-        (["report", "weather_distribution"], 0, "Aston"),
-        (["sql", "SELECT concat('apps: ', count(*)) FROM stg_apps"], 0, "apps: 4"),
-    ]:
-        outcome, printed = run(*arguments)
-        assert outcome == exit_code
-        assert text in printed
-
-
-def test_the_command_line_runs_a_query_by_name(spark, small_tables, tmp_path):
-    assert main(["query", "check_fact_quality", "--data", small_tables, "--output", str(tmp_path / "out")]) == 0
-    assert spark.read.parquet(str(tmp_path / "out")).count() == 5
+    expect(["refresh", "--landing", landing, "--export", export], "+50.0%")
+    land_payloads(payloads(spark, [{"payload_id": 2, "body": body(clock_times(4, 1, 3))}]), landing)
+    expect(["refresh", "--landing", landing, "--settings", str(strict)], exit_code=1)
+    expect(["check", "--settings", str(strict)], "FAILED Minimum row count: 10 rows (min: 11)", exit_code=1)
+    expect(["restate", "--since", "2024-03-03"], "Restated 1 days")
+    expect(["merge-export", "--export", str(newer), "--backfill"], "Merged 1 apps\nAdded 5 facts")
+    expect(["compact"])
+    expect(["report", "weather_distribution"], "Aston")
+    expect(["sql", "SELECT concat('facts: ', count(*)) FROM fct_weather_app_daily"], "facts: 15")
+    expect(["archive", "--data", archive])
+
+    assert main(["query", "run_outcomes", "--data", archive, "--output", output]) == 0
+    assert values(spark.read.parquet(output), "outcome") == ["failed", "success"]

@@ -42,7 +42,8 @@ def locations(spark, positions):
 
 def test_neighbour_medians_leave_the_city_itself_out(spark, locations, neighbours):
     chance = random.Random(7)
-    temps = {(city, day(n)): chance.randint(0, 400) / 16 for city in neighbours for n in range(2) if chance.random() < 0.8}
+    reported = [(city, day(n)) for city in neighbours for n in range(2) if chance.random() < 0.8]
+    temps = {key: chance.randint(0, 400) / 16 for key in reported}
     expected = []
     for (city, date), own in sorted(temps.items()):
         around = [temps[other, date] for other in neighbours[city] if (other, date) in temps]
@@ -50,7 +51,7 @@ def test_neighbour_medians_leave_the_city_itself_out(spark, locations, neighbour
             median = statistics.median(around)
             expected.append((city, date, own, len(around), median, abs(own - median) > 8))
 
-    temperatures = tuples(spark, [(*key, temp) for key, temp in temps.items()], city="string", date="date", temp_c="double")
+    temperatures = tuples(spark, [(*key, temps[key]) for key in reported], city="string", date="date", temp_c="double")
     assert values(neighbour_comparison(temperatures, locations)) == expected
 
 
@@ -64,7 +65,8 @@ def test_systems_are_the_rainy_days_that_a_chain_of_links_joins(spark, locations
             linked = unvisited & {(n - 1, city), (n + 1, city), *((n, other) for other in neighbours.get(city, []))}
             unvisited -= linked
             system += linked
-        summary = (day(min(system)[0]), min(system)[1], len(system), len({city for _, city in system}), day(max(system)[0]))
+        (first_day, first_city), (last_day, _) = min(system), max(system)
+        summary = (day(first_day), first_city, len(system), len({city for _, city in system}), day(last_day))
         expected += [(city, day(n), *summary) for n, city in system]
 
     days = tuples(spark, [(city, day(n), 1) for n, city in rainy], city="string", date="date", is_rainy="int")

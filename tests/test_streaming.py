@@ -77,15 +77,25 @@ def test_a_repeated_hour_counts_once_with_its_highest_amount(spark, warehouse):
     rows = hours(spark, [{"date": day(offset), "hour": hour, "precipitation_mm": mm} for offset, hour, mm in amounts])
     replay(rows, (F.col("id") == 3).cast("int"), lambda stream: keep_rainy_windows(stream, warehouse))
 
-    assert values(warehouse.read(RAINY_WINDOWS)) == [("Aston", datetime(2024, 3, 1, 18), datetime(2024, 3, 2, 18), 2, 2.1)]
+    assert values(warehouse.read(RAINY_WINDOWS)) == [
+        ("Aston", datetime(2024, 3, 1, 18), datetime(2024, 3, 2, 18), 2, 2.1)
+    ]
 
 
-def test_a_group_without_new_facts_follows_the_new_baseline(spark, warehouse):
+def test_a_group_without_new_facts_follows_the_new_baseline_across_a_compaction(spark, warehouse, tmp_path):
     first = [{"city": city, "install_index": 1.0} for city in "ABC"]
-    second = [{"category": "SOCIAL", "install_index": 3.0}] * 3 + [{"city": "A", "install_index": 9.0}, {"category": None}]
-    replay(facts(spark, first + second), (F.col("id") > 3).cast("int"), lambda stream: keep_mart(stream, warehouse))
-
-    assert values(warehouse.read(MART), "category", "record_count", "pct_vs_baseline") == [("GAME", 3, -50.0), ("SOCIAL", 3, 50.0)]
+    second = [{"category": "SOCIAL", "install_index": 3.0}] * 3
+    second += [{"city": "A", "install_index": 9.0}, {"category": None}]
+    arrivals, folder = facts(spark, first + second), str(tmp_path / "facts")
+    for delivery in ("id <= 3", "id > 3"):
+        arrivals.where(delivery).write.mode("append").parquet(folder)
+        keep_mart(spark.readStream.schema(arrivals.schema).parquet(folder), warehouse).start().awaitTermination()
+        warehouse.table(FACTS).compact()
+
+    assert values(warehouse.read(MART), "category", "record_count", "pct_vs_baseline") == [
+        ("GAME", 3, -50.0),
+        ("SOCIAL", 3, 50.0),
+    ]
     assert values(warehouse.read(REJECTED_FACTS), "id", "verdict") == [(8, "null_category")]
 
 

@@ -51,7 +51,12 @@ def test_an_upsert_rewrites_only_the_weeks_it_touches(warehouse, readings):
     far_week = table.read(DateRange(day(30), day(30))).inputFiles()
 
     assert table.upsert(readings(("A", 0, None), ("C", 1, 2))) == 2
-    assert values(warehouse.read(READINGS)) == [("A", day(0), None), ("A", day(30), 1), ("B", day(0), 1), ("C", day(1), 2)]
+    assert values(warehouse.read(READINGS)) == [
+        ("A", day(0), None),
+        ("A", day(30), 1),
+        ("B", day(0), 1),
+        ("C", day(1), 2),
+    ]
     assert table.read(DateRange(day(30), day(30))).inputFiles() == far_week
 
 
@@ -82,13 +87,14 @@ def test_a_reader_is_not_disturbed_by_later_writes(warehouse, readings):
 
 
 def test_a_write_from_stale_contents_is_refused_and_can_be_retried(warehouse, readings):
-    handles = [warehouse.table(READINGS)]
+    stale = warehouse.table(READINGS)
     warehouse.table(READINGS).append(readings(("A", 0, 1)))
     incoming = readings(("A", 0, 2), ("B", 0, 2))
 
     with pytest.raises(WriteConflict):
-        handles[0].insert_missing(incoming)
-    assert retry_on_conflict(lambda: (handles.pop() if handles else warehouse.table(READINGS)).insert_missing(incoming)) == 1
+        stale.insert_missing(incoming)
+    attempts = iter([stale, warehouse.table(READINGS)])
+    assert retry_on_conflict(lambda: next(attempts).insert_missing(incoming)) == 1
     assert values(warehouse.read(READINGS), "city", "value") == [("A", 1), ("B", 2)]
 
 
@@ -115,7 +121,17 @@ def test_bookmarks_tell_a_reader_what_is_new(warehouse, readings):
     source.append(readings(("B", 2, 1), ("B", 11, 1)))
     second = source.news_for(warehouse.table(reader.spec))
     assert values(second.rows, "city") == ["B", "B"]
-    assert second.dates == (day(2), day(11))
+    assert (second.dates, second.only_additions) == ((day(2), day(11)), True)
+
+
+def test_compaction_keeps_the_rows_and_is_no_addition_to_a_reader(warehouse, readings):
+    table = warehouse.table(READINGS)
+    for city in "ABC":
+        table.append(readings((city, 0, 1)))
+
+    assert table.compact() == 3
+    assert (len(table.read().inputFiles()), values(table.read(), "city")) == (1, ["A", "B", "C"])
+    assert not table.news_for(warehouse.table(READINGS.variant("copy"))).only_additions
 
 
 def test_a_clone_can_be_changed_without_touching_its_source(spark, warehouse, readings, tmp_path):

@@ -11,15 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from weathermart import queries
 from weathermart.operators import quality, reports
+from weathermart.plans import upkeep
+from weathermart.plans.archive import archive_warehouse
 from weathermart.plans.fetch import fetch_recent_weather
 from weathermart.plans.refresh import refresh
-from weathermart.schemas import AUDIT_LOG, FACTS, MART, STAGED_WEATHER
+from weathermart.schemas import AUDIT_LOG, FACTS, MART, RAW_WEATHER, STAGED_APPS, STAGED_WEATHER
 from weathermart.session import build_session
 from weathermart.settings import DEFAULTS, Settings
 from weathermart.sources.landing import read_payloads, stream_payloads
 from weathermart.sources.service import PUBLIC_ENDPOINT, http_service
 from weathermart.sources.sites import default_sites, read_sites
-from weathermart.sources.tables import Warehouse
+from weathermart.sources.tables import DateRange, Warehouse
 from weathermart.streaming.payloads import keep_warehouse
 
 Command = Callable[[SparkSession, argparse.Namespace], bool]
@@ -71,6 +73,41 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> bool:
     return True
 
 
+def _restate(spark: SparkSession, options: argparse.Namespace) -> bool:
+    """Recompute the staged days that have received hours since they were staged."""
+    warehouse = Warehouse(spark, options.warehouse)
+    days = warehouse.table(STAGED_WEATHER)
+    hours = warehouse.table(RAW_WEATHER).read(DateRange(options.since, date.max))
+    print(f"Restated {upkeep.restate_days(hours, days, options.settings).count()} days")
+    return True
+
+
+def _merge_export(spark: SparkSession, options: argparse.Namespace) -> bool:
+    """Update the staged catalogue from newer exports, and optionally give stored days the new categories."""
+    warehouse = Warehouse(spark, options.warehouse)
+    for path in options.export:
+        print(f"Merged {upkeep.merge_export_file(path, warehouse.table(STAGED_APPS), options.settings)} apps")
+    if options.backfill:
+        facts = warehouse.table(FACTS)
+        print(f"Added {upkeep.backfill_categories(warehouse.read(STAGED_APPS), facts)} facts")
+    return True
+
+
+def _compact(spark: SparkSession, options: argparse.Namespace) -> bool:
+    """Merge the small files that daily runs leave in the growing tables."""
+    warehouse = Warehouse(spark, options.warehouse)
+    for spec in (RAW_WEATHER, STAGED_WEATHER, FACTS):
+        warehouse.table(spec).compact(DateRange(options.since, date.max))
+    warehouse.table(AUDIT_LOG).compact()
+    return True
+
+
+def _archive(spark: SparkSession, options: argparse.Namespace) -> bool:
+    """Copy a warehouse's history to a folder of input tables for the ready-made queries."""
+    archive_warehouse(Warehouse(spark, options.warehouse), options.data)
+    return True
+
+
 def _check(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Run the five quality checks on the stored facts."""
     results = quality.fact_checks(Warehouse(spark, options.warehouse).read(FACTS), options.settings).collect()
@@ -81,7 +118,7 @@ def _check(spark: SparkSession, options: argparse.Namespace) -> bool:
 
 def _report(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Run one of the standard reports on a warehouse."""
-    report, source = REPORTS[options.name]
+    report, source = REPORTS[options.report]
     rows = report(Warehouse(spark, options.warehouse).read(source))
     return _deliver(rows.orderBy([name for name in ("city", "rank_no") if name in rows.columns]), options)
 
@@ -94,7 +131,7 @@ def _sql(spark: SparkSession, options: argparse.Namespace) -> bool:
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Run one of the ready-made queries on a folder of input tables."""
-    return _deliver(queries.by_name()[options.name](spark, options.data), options)
+    return _deliver(queries.by_name()[options.query](spark, options.data), options)
 
 
 def _deliver(rows: DataFrame, options: argparse.Namespace) -> bool:
@@ -106,34 +143,43 @@ def _deliver(rows: DataFrame, options: argparse.Namespace) -> bool:
 
 
 def _parser() -> argparse.ArgumentParser:
-    rules, warehouse, landing, exports, output = (argparse.ArgumentParser(add_help=False) for _ in range(5))
-    rules.add_argument("--settings", type=Settings.from_file, default=DEFAULTS, help="JSON file of changed settings")
-    warehouse.add_argument("--warehouse", required=True, help="folder of the warehouse")
-    landing.add_argument("--landing", required=True, help="folder of landed payloads")
-    exports.add_argument("--export", action="append", default=[], help="catalogue CSV; repeat it, oldest first")
-    output.add_argument("--output", help="new folder to write the whole result to, as Parquet")
-    output.add_argument("--show", type=int, default=50, help="rows to print when there is no --output")
-
+    arguments = {
+        "--warehouse": {"required": True, "help": "folder of the warehouse"},
+        "--landing": {"required": True, "help": "folder of landed payloads"},
+        "--data": {"required": True, "help": "folder of input tables"},
+        "--export": {"action": "append", "default": [], "help": "catalogue CSV; repeat it, oldest first"},
+        "--settings": {"type": Settings.from_file, "default": DEFAULTS, "help": "JSON file of changed settings"},
+        "--sites": {"help": "CSV or Parquet with location_id, name, lat and lon"},
+        "--endpoint": {"default": PUBLIC_ENDPOINT, "help": "URL of the weather service"},
+        "--run-date": {"type": date.fromisoformat, "help": "last date to fetch; today by default"},
+        "--every": {"help": "keep running and look for deliveries this often, such as '10 minutes'"},
+        "--since": {"type": date.fromisoformat, "default": date.min, "help": "leave earlier dates alone"},
+        "--backfill": {"action": "store_true", "help": "also add the facts that stored days now lack"},
+        "--output": {"help": "new folder to write the whole result to, as Parquet"},
+        "--show": {"type": int, "default": 50, "help": "rows to print when there is no --output"},
+        "report": {"choices": list(REPORTS)},
+        "query": {"choices": sorted(queries.by_name()), "metavar": "query", "help": "one of: %(choices)s"},
+        "statement": {},
+    }
+    commands: list[tuple[str, Command, list[str]]] = [
+        ("fetch", _fetch, ["--landing", "--sites", "--endpoint", "--run-date", "--settings"]),
+        ("refresh", _refresh, ["--warehouse", "--landing", "--export", "--settings"]),
+        ("stream", _stream, ["--warehouse", "--landing", "--export", "--every", "--settings"]),
+        ("restate", _restate, ["--warehouse", "--since", "--settings"]),
+        ("merge-export", _merge_export, ["--warehouse", "--export", "--backfill", "--settings"]),
+        ("compact", _compact, ["--warehouse", "--since"]),
+        ("archive", _archive, ["--warehouse", "--data"]),
+        ("check", _check, ["--warehouse", "--settings"]),
+        ("report", _report, ["report", "--warehouse", "--output", "--show"]),
+        ("sql", _sql, ["statement", "--warehouse", "--output", "--show"]),
+        ("query", _query, ["query", "--data", "--output", "--show"]),
+    ]
     parser = argparse.ArgumentParser(prog="weathermart", description=__doc__)
     parser.add_argument("--log-level", default="INFO")
-    commands = parser.add_subparsers(required=True, metavar="command")
-
-    def command(name: str, run: Command, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        subparser = commands.add_parser(name, help=run.__doc__, description=run.__doc__, parents=shared)
+    subparsers = parser.add_subparsers(required=True, metavar="command")
+    for name, run, accepted in commands:
+        subparser = subparsers.add_parser(name, help=run.__doc__, description=run.__doc__)
         subparser.set_defaults(run=run)
-        return subparser
-
-    fetch = command("fetch", _fetch, landing, rules)
-    fetch.add_argument("--sites", help="CSV or Parquet with location_id, name, lat and lon")
-    fetch.add_argument("--endpoint", default=PUBLIC_ENDPOINT)
-    fetch.add_argument("--run-date", type=date.fromisoformat, help="last date to fetch; today by default")
-    command("refresh", _refresh, warehouse, landing, exports, rules)
-    stream = command("stream", _stream, warehouse, landing, exports, rules)
-    stream.add_argument("--every", help="keep running and look for deliveries this often, such as '10 minutes'")
-    command("check", _check, warehouse, rules)
-    command("report", _report, warehouse, output).add_argument("name", choices=REPORTS)
-    command("sql", _sql, warehouse, output).add_argument("statement")
-    query = command("query", _query, output)
-    query.add_argument("name", choices=sorted(queries.by_name()), metavar="name", help="one of: %(choices)s")
-    query.add_argument("--data", required=True, help="folder of input tables")
+        for argument in accepted:
+            subparser.add_argument(argument, **arguments[argument])
     return parser

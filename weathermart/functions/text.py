@@ -8,15 +8,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The characters with Unicode's White_Space property.
-WHITE_SPACE = "".join(
-    map(chr, [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000])
+WHITE_SPACE = (
+    "\t\n\v\f\r \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
 )
 
 _DECIMAL_NUMBER = r"\A\s*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*+\z"
 
 # Possessive quantifiers keep the matcher from backtracking or recursing on fields of any length.
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
-_FIELD_AND_COMMA = rf'\G((?:"{_QUOTED_TEXT}"?+)?+[^,]*+)(?:,|\z)'
+_COMMA_AND_FIELD = rf'\G,((?:"{_QUOTED_TEXT}"?+)?+[^,]*+)'
 
 
 def strip(text: Column) -> Column:
@@ -45,11 +47,11 @@ def joined_digits(text: Column) -> Column:
 
 
 def csv_fields(record: Column) -> Column:
-    """The fields of one CSV record, still quoted. The array may end in one extra empty field.
+    """The fields of one CSV record, still quoted.
 
     Unlike ``from_csv`` this needs no schema, so records with different headers can share a DataFrame.
     """
-    return F.regexp_extract_all(record, F.lit(_FIELD_AND_COMMA))
+    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_COMMA_AND_FIELD))
 
 
 def unquote(field: Column) -> Column:

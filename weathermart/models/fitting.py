@@ -49,7 +49,9 @@ def logistic_chances(examples: DataFrame, features: Sequence[Column]) -> DataFra
     return _scored(examples, features, estimator).withColumn("chance", 1 / (1 + F.exp(-F.col("score"))))
 
 
-def _scored(examples: DataFrame, features: Sequence[Column], estimator: LinearRegression | LogisticRegression) -> DataFrame:
+def _scored(
+    examples: DataFrame, features: Sequence[Column], estimator: LinearRegression | LogisticRegression
+) -> DataFrame:
     examples = materialize(examples)
     training, others = examples.where(F.col("is_training")), examples.where(~F.col("is_training"))
     if training.isEmpty():
@@ -57,5 +59,6 @@ def _scored(examples: DataFrame, features: Sequence[Column], estimator: LinearRe
     model = estimator.fit(with_features(training, features))
     # ``model.transform`` would ship the training summary and with it the session, which Spark 4.1 cannot serialise
     # once it has observed a write. A plain expression is also faster.
-    terms = (feature.cast("double") * float(weight) for feature, weight in zip(features, model.coefficients, strict=True))
+    weights = model.coefficients.toArray().tolist()
+    terms = (feature.cast("double") * weight for feature, weight in zip(features, weights, strict=True))
     return others.withColumn("score", sum(terms, F.lit(model.intercept)))

@@ -106,7 +106,8 @@ def imputed_labels(hours: DataFrame, holdout_days: int = 7, settings: Settings =
     if counts.isEmpty():
         predicted = wanted.withColumn("prediction", F.lit(0))
     else:
-        tree = DecisionTreeClassifier(weightCol="count", maxDepth=7, maxBins=64, seed=0)
+        # With this many bins MLlib takes its split points from all rows, not a sample, so the tree is repeatable.
+        tree = DecisionTreeClassifier(weightCol="count", maxDepth=7, maxBins=512)
         predicted = tree.fit(with_features(counts, features)).transform(wanted)
     return predicted.select("id", known, labels[F.col("prediction").cast("int")].alias("predicted_label"))
 

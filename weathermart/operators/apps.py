@@ -109,7 +109,8 @@ def genre_index(listings: DataFrame, settings: Settings = DEFAULTS) -> DataFrame
         .agg(*_install_totals(), F.avg(F.when(rating.between(*settings.rating_range), rating)).alias("avg_rating"))
     )
     catalogue = overall(totals.where(F.col("genre").isNull()), *_summed_totals())
-    return totals.where(F.col("genre").isNotNull()).withColumn("catalogue", catalogue).select("genre", *_reach(), "avg_rating")
+    genre_totals = totals.where(F.col("genre").isNotNull()).withColumn("catalogue", catalogue)
+    return genre_totals.select("genre", *_reach(), "avg_rating")
 
 
 def leading_apps(apps: DataFrame, limit: int = 10) -> DataFrame:

@@ -17,9 +17,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     ``edges`` has two columns of node ids. Roots and nodes without edges get no row.
     """
-    one, other = edges.columns
-    links = edges.where(F.col(one) != F.col(other))
-    links = materialize(links.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root")).distinct())
+    downward = edges.select(F.greatest(*edges.columns).alias("node"), F.least(*edges.columns).alias("root"))
+    links = materialize(downward.where(F.col("node") != F.col("root")).distinct())
     while not _is_star_forest(links):
         links = materialize(_small_star(_large_star(links)))
     return links

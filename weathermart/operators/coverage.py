@@ -68,3 +68,25 @@ def feed_freshness(locations: DataFrame, hours: DataFrame, settings: Settings =
         .withColumn("days_behind", F.datediff(overall(hours, F.max("date")), "last_date"))
         .withColumn("feed_state", state)
     )
+
+
+def fetch_health(locations: DataFrame, parsed: DataFrame) -> DataFrame:
+    """For every site, what became of its parsed payloads and when the last one with any hours was fetched."""
+    is_rejected = F.col("reason").isNotNull()
+    has_hours = ~is_rejected & (F.zeroifnull(F.array_size("times")) > 0)
+    counts = {
+        "loaded_payloads": F.count_if(has_hours),
+        "empty_payloads": F.count_if(~is_rejected & ~has_hours),
+        "rejected_payloads": F.count_if(is_rejected),
+    }
+    outcome = F.coalesce("reason", F.when(has_hours, "loaded").otherwise("empty"))
+    sites = parsed.groupBy("location_id").agg(
+        *(count.alias(name) for name, count in counts.items()),
+        F.max(F.when(has_hours, F.col("fetched_at"))).alias("last_loaded_at"),
+        F.max_by(outcome, F.struct("fetched_at", "payload_id")).alias("last_outcome"),
+    )
+    return (
+        locations.select("location_id", F.col("name").alias("city"))
+        .join(sites, "location_id", "left")
+        .fillna({**dict.fromkeys(counts, 0), "last_outcome": "never_fetched"})
+    )

@@ -62,11 +62,12 @@ def index_correlations(facts: DataFrame) -> DataFrame:
     values = points.unpivot(group, ["x", "y"], "axis", "value").where(F.col("value").isNotNull())
     counted = values.groupBy(*group, "axis", "value").agg(F.count("*").alias("copies"))
     mean_rank = (F.col("weight_before") + (F.col("copies") + 1) / 2).alias("rank")
-    ranks = materialize(running_total(counted, [*group, "axis"], ["value"], "copies").select(*values.columns, mean_rank))
+    ranked = running_total(counted, [*group, "axis"], ["value"], "copies")
+    ranks = materialize(ranked.select(*values.columns, mean_rank))
 
     for axis in ("x", "y"):
-        on_axis = ranks.where(F.col("axis") == axis).drop("axis")
-        points = points.join(on_axis.withColumnsRenamed({"value": axis, "rank": f"{axis}_rank"}), [*group, axis], "left")
+        on_axis = ranks.where(F.col("axis") == axis).selectExpr(*group, f"value AS {axis}", f"rank AS {axis}_rank")
+        points = points.join(on_axis, [*group, axis], "left")
     return points.groupBy(*group).agg(
         F.count("x").alias("pairs"),
         _correlation("x", "y").alias("pearson"),

@@ -45,6 +45,22 @@ def facts_by_export(days: DataFrame, categories: DataFrame, exports: DataFrame)
     return fan_out(dated, categories, on=["export_id"]).select(*FACT_COLUMNS, "export_id")
 
 
+def outdated_fact_days(facts: DataFrame, days: DataFrame) -> DataFrame:
+    """The days with facts that recorded other weather than the day has now, and how many such facts each has.
+
+    Facts copy their day's weather once, so hours that came or were corrected later never reach them.
+    """
+    weather = [name for name in _DAY_IN_FACT if name not in DAY_KEY]
+    recorded = facts.groupBy(*_DAY_IN_FACT).count().select(*DAY_KEY, F.struct(*weather).alias("recorded"), "count")
+    outdated = F.when(~F.struct(*weather).eqNullSafe(F.col("recorded")), F.col("count"))
+    return (
+        days.join(recorded, list(DAY_KEY))
+        .groupBy(*_DAY_IN_FACT)
+        .agg(F.sum("count").alias("facts"), F.sum(outdated).alias("outdated_facts"))
+        .where(F.col("outdated_facts") > 0)
+    )
+
+
 def fact_fault() -> Column:
     """Why a fact is invalid in itself, or null if it is not."""
     return F.when(F.col("category").isNull(), "null_category").when(F.col("install_index") < 0, "negative_index")

@@ -6,7 +6,7 @@ Everything here first aggregates to one row per day or hour. After that the cale
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weathermart.functions.clock import HOURS_PER_DAY, hour_bit, on_date
@@ -88,6 +88,32 @@ def interpolated_hours(hours: DataFrame, longest_gap: int = 5, settings: Setting
     )
 
 
+def stuck_readings(hours: DataFrame, min_hours: int = 12) -> DataFrame:
+    """Each city's runs of consecutive dates on which the temperature never moved from one value.
+
+    Such readings pass the range check. A date counts only with readings for at least ``min_hours`` of its hours.
+    """
+    temperature = F.col("temperature_c")
+    flat_days = (
+        hours.where(temperature.isNotNull())
+        .groupBy(*DAY_KEY)
+        .agg(
+            F.min(temperature).alias("stuck_at_c"),
+            F.max(temperature).alias("highest"),
+            F.bit_count(F.bit_or(hour_bit(F.col("hour")))).alias("hours"),
+        )
+        .where((F.col("stuck_at_c") == F.col("highest")) & (F.col("hours") >= min_hours))
+    )
+    # Along a run the date and the row number rise together, so their difference names the run.
+    run = F.date_sub("date", F.row_number().over(Window.partitionBy("city", "stuck_at_c").orderBy("date")))
+    return (
+        flat_days.withColumn("run", run)
+        .groupBy("city", "stuck_at_c", "run")
+        .agg(F.min("date").alias("start_date"), F.max("date").alias("end_date"), F.sum("hours").alias("hours"))
+        .select("city", "start_date", "end_date", "stuck_at_c", "hours")
+    )
+
+
 def _merge_copies(hours: DataFrame) -> DataFrame:
     # Measures are finite, so infinity can stand in for null and make it differ from every value.
     comparable = [F.coalesce(name, F.lit(float("inf"))) for name in MEASURES]

@@ -12,6 +12,7 @@ from weathermart.schemas import EXPORT_HEADERS
 from weathermart.settings import DEFAULTS, Settings
 
 _PLAIN_COUNT = r"\A[0-9,]*+\+?\z"
+_FATES = ("empty", "lost", "distorted", "clean")
 _VERSIONED = ("category", "rating", "installs", "type", "price")
 
 
@@ -96,7 +97,7 @@ def parse_losses(fields: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
         if name in ("reviews", "installs"):
             fate = fate.when(~F.col(name).rlike(_PLAIN_COUNT), "distorted")
         fates.append(fate.otherwise("clean").alias(EXPORT_HEADERS[name]))
-    counts = (F.count_if(F.col("fate") == fate).alias(f"{fate}_values") for fate in ("empty", "lost", "distorted", "clean"))
+    counts = (F.count_if(F.col("fate") == fate).alias(f"{fate}_values") for fate in _FATES)
     return (
         named_records(fields)
         .select("export_id", *fates)
@@ -106,6 +107,27 @@ def parse_losses(fields: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     )
 
 
+def record_shapes(records: DataFrame, exports: DataFrame) -> DataFrame:
+    """Per export, how many records are blank or have fewer, as many or more fields than the header.
+
+    Reading pads and cuts such records without complaint, though a lost field shifts all values after it.
+    """
+    widths = exports.select("export_id", F.array_size(csv_fields(F.col("header"))).alias("header_fields"))
+    text, fields, expected = F.col("csv_text"), F.col("fields"), F.col("header_fields")
+    shapes = {
+        "blank_records": fields == 0,
+        "short_records": fields.between(1, expected - 1),
+        "complete_records": fields == expected,
+        "long_records": fields > expected,
+    }
+    width = F.when(strip(text) == "", 0).otherwise(F.array_size(csv_fields(text))).alias("fields")
+    return (
+        widths.join(records.groupBy("export_id", width).count(), "export_id", "left")
+        .groupBy("export_id", expected)
+        .agg(*(F.sum(F.when(fits, F.col("count")).otherwise(0)).alias(name) for name, fits in shapes.items()))
+    )
+
+
 def _numbers(settings: Settings) -> dict[str, Column]:
     """What the stripped text of each numeric field reads as, or null."""
     rating = decimal_number(F.col("rating"))

@@ -96,10 +96,8 @@ def weather_systems(days: DataFrame, locations: DataFrame, settings: Settings =
 def _placed_cities(locations: DataFrame, cell_km: float) -> DataFrame:
     """Each ``city`` with the ``point`` of its first site and the grid cell that is its ``home``."""
     point = geo.point(F.col("lat"), F.col("lon"))
-    first_sites = first_per_key(locations, ["name"], ["location_id"])
-    return materialize(
-        first_sites.select(F.col("name").alias("city"), point.alias("point"), geo.grid_cell(point, cell_km).alias("home"))
-    )
+    first_sites = first_per_key(locations, ["name"], ["location_id"]).withColumnRenamed("name", "city")
+    return materialize(first_sites.select("city", point.alias("point"), geo.grid_cell(point, cell_km).alias("home")))
 
 
 def _adjacent_cells(cities: DataFrame, steps: int) -> DataFrame:
@@ -131,7 +129,9 @@ def _block_lookups(chord: float, place: Column) -> tuple[Column, Column]:
     here, members, seat = F.col("point"), F.col("members"), F.col("seat")
     is_own_block = F.col("block") == F.col("lane")
     all_in_reach = geo.is_within(here, geo.farthest_in_box(here, F.col("box")), chord)
-    in_reach = F.filter(members, lambda other, at: geo.is_within(here, other["point"], chord) & ~((at == seat) & is_own_block))
+    in_reach = F.filter(
+        members, lambda other, at: geo.is_within(here, other["point"], chord) & ~((at == seat) & is_own_block)
+    )
     count = F.when(all_in_reach, F.array_size(members) - is_own_block.cast("int")).otherwise(F.array_size(in_reach))
     skipping_self = place + (is_own_block & (place >= seat)).cast("int")
     return count, F.when(all_in_reach, members[skipping_self]).otherwise(in_reach[place])["temp_c"]

@@ -29,7 +29,9 @@ def fetch_recent_weather(
     return fetch_weather(lookback_windows(locations, run_dates, settings), service, landing, settings)
 
 
-def fetch_weather(windows: DataFrame, service: WeatherService, landing: str, settings: Settings = DEFAULTS) -> DataFrame:
+def fetch_weather(
+    windows: DataFrame, service: WeatherService, landing: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Request a window of dates for each site, and land the answers as one delivery.
 
     A site that fails is skipped and does not hold up the others. Returns every request with its ``outcome`` and

@@ -24,20 +24,25 @@ from weathermart.sources.tables import DateRange, News, Table
 
 log = logging.getLogger(__name__)
 
+_PAYLOADS_PER_TASK = 20_000
+
 
 def ingest_payloads(payloads: DataFrame, hours: Table, rejects: Table) -> int:
     """Add the hours that the table lacks and set unusable payloads aside. Returns the number of hours added."""
     with cached(parse_payloads(payloads)) as parsed:
         good_times = F.when(F.col("reason").isNull(), F.col("times"))
-        rejected, first, last = parsed.agg(
-            F.count("reason"), F.min(F.array_min(good_times)).cast("date"), F.max(F.array_max(good_times)).cast("date")
+        received, rejected, first, last = parsed.agg(
+            F.count("*"),
+            F.count("reason"),
+            F.min(F.array_min(good_times)).cast("date"),
+            F.max(F.array_max(good_times)).cast("date"),
         ).first()
         if rejected:
-            log.info("Setting aside %d payloads that cannot be loaded", rejected)
-            rejects.insert_missing(rejected_payloads(parsed))
+            log.info("Setting aside %d of %d payloads", rejected, received)
+            rejects.insert_missing(_in_few_tasks(rejected_payloads(parsed), received))
         if first is None:
             return 0
-        return hours.append(unseen_hours(parsed, hours.read(DateRange(first, last))))
+        return hours.append(_in_few_tasks(unseen_hours(parsed, hours.read(DateRange(first, last))), received))
 
 
 def seed_catalogue(export_paths: Iterable[str], listings: Table, settings: Settings = DEFAULTS) -> int:
@@ -83,3 +88,8 @@ def publish_mart(facts: DataFrame, mart: Table, checks: Table, settings: Setting
         return False
     refresh_mart(facts, mart, settings, **tags)
     return True
+
+
+def _in_few_tasks(rows: DataFrame, payloads: int) -> DataFrame:
+    """Spark does not merge the partitions of a cached frame, so a small delivery would make a file for each."""
+    return rows.coalesce(max(rows.sparkSession.sparkContext.defaultParallelism, payloads // _PAYLOADS_PER_TASK))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from weathermart.operators.apps import staged_apps
@@ -14,10 +16,14 @@ from weathermart.sources.landing import land_payloads, read_payloads
 from weathermart.sources.scratch import scratch_path
 from weathermart.sources.tables import Warehouse
 
+log = logging.getLogger(__name__)
+
 
 def new_warehouse(spark: SparkSession) -> Warehouse:
     """An empty warehouse in scratch space."""
-    return Warehouse(spark, scratch_path(spark, "warehouse"))
+    warehouse = Warehouse(spark, scratch_path(spark, "warehouse"))
+    log.info("Writing tables to %s", warehouse.root)
+    return warehouse
 
 
 def history_days(spark: SparkSession, data_dir: str) -> DataFrame:

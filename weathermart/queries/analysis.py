@@ -11,7 +11,9 @@ from weathermart.queries._inputs import history_apps, new_warehouse
 from weathermart.schemas import APP_HISTORY, FACT_HISTORY, HOUR_HISTORY, TableSpec
 from weathermart.sources.dataset import load
 
-LOAD_SKETCHES = TableSpec("load_sketches", {"load_date": "date", "load_rows": "bigint", "sketch": "binary"}, ("load_date",))
+LOAD_SKETCHES = TableSpec(
+    "load_sketches", {"load_date": "date", "load_rows": "bigint", "sketch": "binary"}, key=("load_date",)
+)
 
 
 def category_weather_lift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -109,3 +109,9 @@ def plan_weather_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 def city_feed_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how current each city's feed is and how much of it came late."""
     return coverage.feed_freshness(load(spark, data_dir, LOCATIONS), load(spark, data_dir, HOUR_HISTORY))
+
+
+def site_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show for every site how many of its answers were usable, and how its last fetch went."""
+    parsed = payloads.parse_payloads(load(spark, data_dir, PAYLOADS))
+    return coverage.fetch_health(load(spark, data_dir, LOCATIONS), parsed)

@@ -6,10 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weathermart.operators import quality
+from weathermart.operators.days import daily_weather
+from weathermart.operators.facts import outdated_fact_days
+from weathermart.operators.hours import stuck_readings
+from weathermart.operators.joins import overall
+from weathermart.operators.listings import record_shapes
 from weathermart.plans import screening
 from weathermart.queries._inputs import history_apps, new_warehouse
 from weathermart.schemas import (
     APP_HISTORY,
+    EXPORT_RECORDS,
+    EXPORTS,
     FACT_HISTORY,
     FACT_KEY,
     HOUR_HISTORY,
@@ -68,3 +75,20 @@ def repair_fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
     screening.repair_facts(load(spark, data_dir, FACT_HISTORY), kept, quarantine)
     survivors = kept.read().withColumns({"verdict": F.lit("kept"), "kept_id": F.col("id")})
     return survivors.unionByName(quarantine.read()).select("id", *FACT_KEY, "verdict", "kept_id")
+
+
+def check_stuck_thermometers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the runs of dates on which a city reported one and the same temperature all day."""
+    return stuck_readings(load(spark, data_dir, HOUR_HISTORY))
+
+
+def check_export_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the records of each export that do not have as many fields as its header."""
+    return record_shapes(load(spark, data_dir, EXPORT_RECORDS), load(spark, data_dir, EXPORTS))
+
+
+def check_fact_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the city-days whose stored facts disagree with the weather that the hourly history now gives."""
+    facts = load(spark, data_dir, FACT_HISTORY)
+    hours = load(spark, data_dir, HOUR_HISTORY).where(F.col("date") <= overall(facts, F.max("date")))
+    return outdated_fact_days(facts, daily_weather(hours))

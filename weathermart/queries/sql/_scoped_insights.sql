@@ -23,7 +23,8 @@ WITH indexed AS (
 )
 SELECT weather_label, category, avg_rating, avg_install_index, record_count, tenths / 10 AS pct_vs_baseline,
     weather_label || ' days → '
-        || CASE WHEN 10 * m > 11 * b THEN '+' || whole || '.0%' WHEN 10 * m < 9 * b THEN whole || '.0%' ELSE 'baseline' END
+        || CASE WHEN 10 * m > 11 * b THEN '+' || whole || '.0%'
+            WHEN 10 * m < 9 * b THEN whole || '.0%' ELSE 'baseline' END
         || ' ' || category AS insight_label,
     scope
 FROM compared

@@ -9,8 +9,8 @@ WITH fields AS (
 )
 SELECT export_id, field_name, count(*) FILTER (text = '') AS empty_values,
     count(*) FILTER (text <> '' AND is_lost) AS lost_values,
-    count(*) FILTER (NOT is_lost AND field_name IN ('Reviews', 'Installs') AND NOT regexp_full_match(text, '[0-9,]*\+?'))
-        AS distorted_values,
+    count(*) FILTER (NOT is_lost AND field_name IN ('Reviews', 'Installs')
+        AND NOT regexp_full_match(text, '[0-9,]*\+?')) AS distorted_values,
     count(*) - empty_values - lost_values - distorted_values AS clean_values
 FROM fields
 GROUP BY export_id, field_name

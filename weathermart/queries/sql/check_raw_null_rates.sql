@@ -12,6 +12,7 @@ WITH cells AS (
     FROM raw_apps
 )
 SELECT table_name, ingested_at::DATE AS load_date, column_name, count(*) AS row_count,
-    count(*) FILTER (is_null) AS null_rows, 100 * null_rows / row_count AS null_pct, null_rows * 10 <= row_count AS passed
+    count(*) FILTER (is_null) AS null_rows, 100 * null_rows / row_count AS null_pct,
+    null_rows * 10 <= row_count AS passed
 FROM cells
 GROUP BY table_name, load_date, column_name

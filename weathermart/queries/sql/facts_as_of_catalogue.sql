@@ -1,6 +1,7 @@
 WITH dated AS (
     SELECT *, (
-        SELECT export_id FROM app_exports WHERE exported_at::DATE <= date ORDER BY exported_at DESC, export_id DESC LIMIT 1
+        SELECT export_id FROM app_exports WHERE exported_at::DATE <= date
+        ORDER BY exported_at DESC, export_id DESC LIMIT 1
     ) AS export_id
     FROM {{stage_weather_days}}
 ), catalogues AS (

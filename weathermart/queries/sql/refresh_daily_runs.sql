@@ -1,5 +1,6 @@
 WITH added AS (
-    SELECT fetched_at::DATE AS run_date, row_number() OVER (PARTITION BY city, date ORDER BY fetched_at) = 1 AS opens_day
+    SELECT fetched_at::DATE AS run_date,
+        row_number() OVER (PARTITION BY city, date ORDER BY fetched_at) = 1 AS opens_day
     FROM {{_first_fetched_hours}}
 ), runs AS (
     SELECT run_date, count(opens_day) AS new_hours, count(*) FILTER (opens_day) AS new_days,

@@ -1,4 +1,5 @@
-SELECT category, (row_number() OVER (ORDER BY rainy_pct DESC NULLS LAST, category))::INT AS rank_no, * EXCLUDE (category)
+SELECT category, (row_number() OVER (ORDER BY rainy_pct DESC NULLS LAST, category))::INT AS rank_no,
+    * EXCLUDE (category)
 FROM (
     SELECT category,
         max(pct_vs_baseline) FILTER (weather_label = 'Sunny') AS sunny_pct,

@@ -26,15 +26,14 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
     ``record_id`` sorts the records into file order. Bytes that are not UTF-8 are replaced, absent columns and
     fields are null, and a missing or empty export has no rows.
     """
-    header = _read_header(spark, path)
+    header, absent = _read_header(spark, path), F.lit(None).cast("string")
     if not header:
         log.warning("No catalogue export at %s", path)
-        return spark.range(0).select([F.lit(None).cast("string").alias(name) for name in ("record_id", *EXPORT_HEADERS)])
+        return spark.range(0).select([absent.alias(name) for name in ("record_id", *EXPORT_HEADERS)])
 
     schema = ", ".join(f"field_{position} string" for position in range(len(header)))
     records = spark.read.csv(path, schema, header=True, multiLine=True, escape='"', recursiveFileLookup=True)
     fields = {title: F.col(f"field_{position}") for position, title in enumerate(header)}
-    absent = F.lit(None).cast("string")
     return records.select(
         F.struct("_metadata.file_path", F.monotonically_increasing_id()).alias("record_id"),
         *(fields.get(title, absent).alias(name) for name, title in EXPORT_HEADERS.items()),

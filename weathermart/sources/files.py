@@ -17,6 +17,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path in a form that does not depend on the working directory or the default file system."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create the folder and its parents, unless they exist."""
     system, location = _locate(spark, path)
@@ -61,6 +67,15 @@ def publish(spark: SparkSession, folder: str, target: str) -> bool:
     return not lost_race
 
 
+def temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
+    """A new folder that is removed when the application ends."""
+    folder = f"{parent}/{prefix}{uuid.uuid4().hex}"
+    system, location = _locate(spark, folder)
+    system.mkdirs(location)
+    system.deleteOnExit(location)
+    return folder
+
+
 @contextmanager
 def draft_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """A new folder that readers of ``parent`` skip. It is removed on exit unless it has been published."""

@@ -1,4 +1,7 @@
-"""Working space for intermediate results, on storage that outlives any executor."""
+"""Working space on storage that outlives any executor: the shared folder that ``spark.checkpoint.dir`` names.
+
+Only a local session may leave the setting out. It gets a temporary folder that lasts as long as the process.
+"""
 
 from __future__ import annotations
 
@@ -8,33 +11,28 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from functools import cache
+from functools import cache, lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from weathermart.sources import files
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder that ``spark.checkpoint.dir`` names.
-
-    Only a local session may leave the setting out. It gets a temporary folder that lasts as long as the process.
-    """
-    root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-        root = _temporary_root()
-    return f"{root.rstrip('/')}/weathermart-{purpose}-{uuid.uuid4().hex}"
+    """An unused path in scratch space. What is written there stays for the user to look at."""
+    return f"{_scratch_root(spark)}/weathermart-{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once into a scratch table and read it back.
 
-    That cuts its lineage, fixes any non-deterministic column and tells the planner its real size.
+    That cuts its lineage, fixes any non-deterministic column and tells the planner its real size. The table
+    lasts until the application ends.
     """
     spark = frame.sparkSession
-    path = scratch_path(spark, "step")
+    path = f"{_steps_folder(spark, _scratch_root(spark))}/{uuid.uuid4().hex}"
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
@@ -49,6 +47,20 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
+def _scratch_root(spark: SparkSession) -> str:
+    root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if root:
+        return root.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
+    return _temporary_root()
+
+
+@lru_cache(maxsize=1)
+def _steps_folder(spark: SparkSession, root: str) -> str:
+    return files.temporary_folder(spark, root, "weathermart-steps-")
+
+
 @cache
 def _temporary_root() -> str:
     folder = tempfile.mkdtemp(prefix="weathermart-")

@@ -31,6 +31,7 @@ Result = TypeVar("Result")
 Bookmarks = Mapping[str, int]
 
 _CONTENTS = "_contents.json"
+_LAST_REWRITE = "last_rewrite"
 
 
 class WriteConflict(Exception):
@@ -55,11 +56,15 @@ class DateRange(NamedTuple):
 
 
 class News(NamedTuple):
-    """Rows that a job has yet to take in, the dates they lie in, and the bookmarks to save once it has."""
+    """Rows that a job has yet to take in, the dates they lie in, and the bookmarks to save once it has.
+
+    After an upsert or a replacement, some of the rows may be ones it has seen before: ``only_additions`` is false.
+    """
 
     rows: DataFrame
     dates: DateRange | None = None
     bookmarks: Bookmarks | None = None
+    only_additions: bool = True
 
 
 class _Folder(NamedTuple):
@@ -101,16 +106,18 @@ class Table:
     def read(self, dates: DateRange | None = None, after: int = 0) -> DataFrame:
         """The rows, or those within ``dates``, or those written or rewritten after a version."""
         rows = self._scan(self._select(dates, after))
-        return rows if dates is None else rows.where(self._row_date().between(*dates))
+        return rows if dates is None else rows.where(self._is_within(dates))
 
     def news_for(self, reader: Table) -> News | None:
         """What this dated table has had written to it since ``reader`` last saved its bookmark, if anything."""
-        folders = self._select(after=reader.bookmarks.get(self.spec.name, 0))
+        seen = reader.bookmarks.get(self.spec.name, 0)
+        folders = self._select(after=seen)
         if not folders:
             return None
         first, last = min(folder.first for folder in folders), max(folder.last for folder in folders)
         dates = DateRange(date.fromisoformat(first), date.fromisoformat(last))
-        return News(self._scan(folders), dates, {self.spec.name: self.version})
+        only_additions = self.bookmarks.get(_LAST_REWRITE, 0) <= seen
+        return News(self._scan(folders), dates, {self.spec.name: self.version}, only_additions)
 
     def clone_from(self, path: str) -> int:
         """Make an empty table a copy of existing Parquet files without moving any data.
@@ -119,11 +126,11 @@ class Table:
         """
         if not self.is_empty:
             raise ValueError(f"{self.path} is not empty")
-        source = _Folder(self.version + 1, path, is_borrowed=True)
-        count, *bounds = self._scan([source]).agg(*self._summary()).first()
-        with files.draft_folder(self.spark, self.path) as draft:
-            if count:
-                self._publish(draft, [source._replace(**dict(zip(("first", "last"), map(str, bounds))))])
+        count, *dates = self.spark.read.schema(self.spec.schema).parquet(path).agg(*self._summary()).first()
+        if count:
+            source = _Folder(self.version + 1, files.qualified(self.spark, path), *map(str, dates), is_borrowed=True)
+            with files.draft_folder(self.spark, self.path) as draft:
+                self._publish(draft, [source])
         return count
 
     def append(self, rows: DataFrame, bookmarks: Bookmarks | None = None) -> int:
@@ -138,7 +145,9 @@ class Table:
         """Add the rows only if the table is empty."""
         return self.append(rows) if self.is_empty else 0
 
-    def insert_missing(self, rows: DataFrame, dates: DateRange | None = None, bookmarks: Bookmarks | None = None) -> int:
+    def insert_missing(
+        self, rows: DataFrame, dates: DateRange | None = None, bookmarks: Bookmarks | None = None
+    ) -> int:
         """Add the rows whose key is not stored. Give the ``dates`` they lie in to look only at those."""
         if self._select(dates):
             rows = self._without_keys(rows, self.read(dates))
@@ -165,10 +174,15 @@ class Table:
             count, written = self._write(rows, draft, "new")
             outdated = self._select(dates)
             if dates and outdated:
-                written += self._write(self._scan(outdated).where(~self._row_date().between(*dates)), draft, "kept")[1]
+                written += self._write(self._scan(outdated).where(~self._is_within(dates)), draft, "kept")[1]
             self._publish(draft, written, outdated, bookmarks)
         return count
 
+    def compact(self, dates: DateRange | None = None) -> int:
+        """Rewrite the rows, or those within ``dates``, from many small files into few large ones."""
+        by_date = [self.spec.date_column] if self.spec.date_column else []
+        return self.replace(self.read(dates).hint("rebalance", *by_date), dates)
+
     def _select(self, dates: DateRange | None = None, after: int = 0) -> list[_Folder]:
         return [folder for folder in self._folders if folder.version > after and (not dates or folder.overlaps(dates))]
 
@@ -214,6 +228,8 @@ class Table:
         version, dropped = self.version + 1, set(outdated)
         folders = [folder for folder in self._folders if folder not in dropped] + written
         bookmarks = {**self.bookmarks, **(bookmarks or {})}
+        if outdated:
+            bookmarks[_LAST_REWRITE] = version
         contents = {"version": version, "folders": folders, "bookmarks": bookmarks}
         files.write_text(self.spark, f"{draft}/{_CONTENTS}", json.dumps(contents))
         if not files.publish(self.spark, draft, self._version_path(version)):
@@ -229,6 +245,9 @@ class Table:
     def _row_date(self) -> Column:
         return F.col(self.spec.date_column).cast("date")
 
+    def _is_within(self, dates: DateRange) -> Column:
+        return self._row_date().between(*(F.lit(bound.isoformat()).cast("date") for bound in dates))
+
     def _version_path(self, version: int) -> str:
         return f"{self.path}/v{version:010d}"
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -23,7 +25,7 @@ def keep_mart(facts: DataFrame, warehouse: Warehouse, settings: Settings = DEFAU
     """Keep the mart current, setting invalid facts aside and ignoring later facts for a key that is stored.
 
     Accepted facts are added to running totals, from which the whole mart follows. So every row reflects the
-    latest baseline, and yet no batch reads the earlier facts again.
+    latest baseline, and yet the earlier facts are only read again if another job has rewritten some of them.
     """
 
     def update(batch: DataFrame, batch_id: int) -> None:
@@ -33,7 +35,8 @@ def keep_mart(facts: DataFrame, warehouse: Warehouse, settings: Settings = DEFAU
         firsts = first_per_key(batch.where(fact_fault().isNull()), FACT_KEY, ["created_at", "id"])
         accepted.insert_missing(firsts, DateRange.of(batch, "date"))
         if news := accepted.news_for(totals):
-            totals.replace(add_up_totals(totals.read().unionByName(fact_totals(news.rows))), bookmarks=news.bookmarks)
+            parts = [totals.read(), fact_totals(news.rows)] if news.only_additions else [fact_totals(accepted.read())]
+            totals.replace(add_up_totals(reduce(DataFrame.unionByName, parts)), bookmarks=news.bookmarks)
         mart.upsert(insights_from_totals(totals.read(), settings).withColumn("refreshed_at", moment()))
 
     return for_each_batch(facts, warehouse, "mart", update)

@@ -19,7 +19,9 @@ def keep_hours(payloads: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep the hourly table current. The first value of an hour stays, however long ago it was stored."""
 
     def ingest(batch: DataFrame, _batch_id: int) -> None:
-        retry_on_conflict(lambda: ingest_payloads(batch, warehouse.table(RAW_WEATHER), warehouse.table(REJECTED_PAYLOADS)))
+        retry_on_conflict(
+            lambda: ingest_payloads(batch, warehouse.table(RAW_WEATHER), warehouse.table(REJECTED_PAYLOADS))
+        )
 
     return for_each_batch(payloads, warehouse, "hours", ingest)
 

@@ -75,8 +75,7 @@ def keep_rainy_windows(hours: DataFrame, warehouse: Warehouse, settings: Setting
         append_once(blocks, precipitation.rain_blocks(batch, settings), batch_id)
         if news := blocks.news_for(windows):
             # Every window with a new block lies inside these spans. Those that stick out are cut off and not kept.
-            margin = hours_long(precipitation.WINDOW_HOURS)
-            spans = _city_spans(news.rows).withColumns({"first": F.col("first") - margin, "last": F.col("last") + margin})
+            spans = _city_spans(news.rows, margin_hours=precipitation.WINDOW_HOURS)
             nearby = _within_spans(blocks.read(news.dates.widened(1)), spans, "starts_at", "starts_at")
             rainy = precipitation.rainy_windows(nearby, settings)
             windows.upsert(_within_spans(rainy, spans, "window_start", "window_end"), news.bookmarks)
@@ -113,8 +112,11 @@ def _redo_episodes(wet_hours: Table, episodes: Table) -> None:
         episodes.replace(precipitation.episodes(redone).unionByName(untouched), open_dates, news.bookmarks)
 
 
-def _city_spans(amounts: DataFrame) -> DataFrame:
-    return amounts.groupBy("city").agg(F.min("starts_at").alias("first"), F.max("starts_at").alias("last"))
+def _city_spans(rows: DataFrame, margin_hours: int = 0) -> DataFrame:
+    """Each city's ``first`` and ``last`` start among the rows, moved apart by a margin."""
+    margin = hours_long(margin_hours)
+    first, last = F.min("starts_at") - margin, F.max("starts_at") + margin
+    return rows.groupBy("city").agg(first.alias("first"), last.alias("last"))
 
 
 def _within_spans(rows: DataFrame, spans: DataFrame, start: str, end: str, how: str = "left_semi") -> DataFrame:
