@@ -48,7 +48,9 @@ def test_a_csv_record_is_split_once(final_plan):
     assert len(re.findall(r"regexp_extract_all\(concat\(,, csv_text", final_plan("type_catalogue_records"))) == 1
 
 
-@pytest.mark.parametrize("name", ["dedupe_weather_hours", "repair_fact_table", "facts_as_of_catalogue"])
+@pytest.mark.parametrize(
+    "name", ["dedupe_weather_hours", "repair_fact_table", "facts_as_of_catalogue", "report_category_heatmap"]
+)
 def test_results_hold_when_nothing_is_small_enough_to_broadcast(spark, odd_tables, monkeypatch, name):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     monkeypatch.setattr(joins, "LIST_ITEMS", 0)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tests.rows import MORNING, body, clock_times, day, facts, frame, hours, payloads, values
+from weathermart.plans.upkeep import compact
 from weathermart.schemas import AUDIT_LOG, FACTS, MART, RAW_WEATHER, RUN_HISTORY, STAGED_WEATHER
 from weathermart.sources.landing import land_payloads, stream_payloads
 from weathermart.sources.tables import Table
@@ -90,7 +91,7 @@ def test_a_group_without_new_facts_follows_the_new_baseline_across_a_compaction(
     for delivery in ("id <= 3", "id > 3"):
         arrivals.where(delivery).write.mode("append").parquet(folder)
         keep_mart(spark.readStream.schema(arrivals.schema).parquet(folder), warehouse).start().awaitTermination()
-        warehouse.table(FACTS).compact()
+        compact(warehouse.table(FACTS))
 
     assert values(warehouse.read(MART), "category", "record_count", "pct_vs_baseline") == [
         ("GAME", 3, -50.0),

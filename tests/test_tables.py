@@ -1,6 +1,5 @@
 """The Parquet sinks and scratch space."""
 
-import math
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from types import SimpleNamespace
@@ -9,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.rows import day, tuples, values
+from weathermart.plans.upkeep import compact
 from weathermart.schemas import LAYER_TABLES, TableSpec
 from weathermart.sources import files
 from weathermart.sources.scratch import scratch_path
@@ -129,21 +129,20 @@ def test_compaction_keeps_the_rows_and_is_no_addition_to_a_reader(warehouse, rea
     for city in "ABC":
         table.append(readings((city, 0, 1)))
 
-    assert table.compact() == 3
+    assert compact(table) == 3
     assert (len(table.read().inputFiles()), values(table.read(), "city")) == (1, ["A", "B", "C"])
     assert not table.news_for(warehouse.table(READINGS.variant("copy"))).only_additions
 
 
-def test_a_clone_can_be_changed_without_touching_its_source(spark, warehouse, readings, tmp_path):
-    source = str(tmp_path / "source")
-    readings(("A", 0, math.nan), ("B", 40, 1)).write.parquet(source)
-    assert warehouse.table(READINGS).clone_from(source) == 2
-    assert warehouse.table(READINGS).insert_missing(readings(("A", 0, 5), ("C", 0, 5))) == 1
-    assert values(warehouse.read(READINGS), "city", "value") == [("A", None), ("B", 1), ("C", 5)]
+def test_a_read_by_dates_opens_only_their_weeks_and_filters_in_the_files(warehouse, readings, capsys):
+    table = warehouse.table(READINGS)
+    table.append(readings(("A", 0, 1), ("A", 1, 1), ("A", 30, 1)))
+    one_day = table.read(DateRange(day(1), day(1)))
+    one_day.explain("formatted")
 
-    warehouse.table(READINGS).upsert(readings(("B", 40, 2)))
-    assert values(warehouse.read(READINGS), "city", "value") == [("A", None), ("B", 2), ("C", 5)]
-    assert values(spark.read.parquet(source).where("city > 'A'"), "value") == [1]
+    assert values(one_day, "date") == [day(1)]
+    assert all("week=2024-02-26" in path for path in one_day.inputFiles())
+    assert "GreaterThanOrEqual(date,2024-03-02)" in capsys.readouterr().out
 
 
 def session_like(master: str, settings: dict[str, str]) -> SimpleNamespace:

@@ -97,8 +97,8 @@ def _compact(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Merge the small files that daily runs leave in the growing tables."""
     warehouse = Warehouse(spark, options.warehouse)
     for spec in (RAW_WEATHER, STAGED_WEATHER, FACTS):
-        warehouse.table(spec).compact(DateRange(options.since, date.max))
-    warehouse.table(AUDIT_LOG).compact()
+        upkeep.compact(warehouse.table(spec), DateRange(options.since, date.max))
+    upkeep.compact(warehouse.table(AUDIT_LOG))
     return True
 
 

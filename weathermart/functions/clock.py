@@ -17,7 +17,7 @@ def utc_now() -> datetime:
 
 def moment(when: datetime | None = None) -> Column:
     """A timestamp literal, by default of the current time."""
-    return F.lit((when or utc_now()).isoformat()).cast("timestamp_ntz")
+    return F.expr(f"TIMESTAMP_NTZ '{when or utc_now()}'")
 
 
 def hours_long(count: Column | int) -> Column:

@@ -62,8 +62,8 @@ def index_correlations(facts: DataFrame) -> DataFrame:
     values = points.unpivot(group, ["x", "y"], "axis", "value").where(F.col("value").isNotNull())
     counted = values.groupBy(*group, "axis", "value").agg(F.count("*").alias("copies"))
     mean_rank = (F.col("weight_before") + (F.col("copies") + 1) / 2).alias("rank")
-    ranked = running_total(counted, [*group, "axis"], ["value"], "copies")
-    ranks = materialize(ranked.select(*values.columns, mean_rank))
+    totals = running_total(counted, [*group, "axis"], ["value"], "copies")
+    ranks = materialize(totals.select(*values.columns, mean_rank))
 
     for axis in ("x", "y"):
         on_axis = ranks.where(F.col("axis") == axis).selectExpr(*group, f"value AS {axis}", f"rank AS {axis}_rank")

@@ -22,9 +22,10 @@ def days_without_facts(days: DataFrame, facts: DataFrame) -> DataFrame:
     return days.join(facts.select(*DAY_KEY).distinct(), list(DAY_KEY), "left_anti")
 
 
-def days_of_facts(facts: DataFrame, order: str = "id") -> DataFrame:
-    """Each day that has facts, with the weather that its first fact recorded."""
-    return first_per_key(facts.select(order, *_DAY_IN_FACT), DAY_KEY, [order]).drop(order)
+def missing_facts(facts: DataFrame, categories: DataFrame, order: str) -> DataFrame:
+    """The facts that stored days lack to have every category. They repeat the weather of the day's first fact."""
+    days = first_per_key(facts.select(order, *_DAY_IN_FACT), DAY_KEY, [order])
+    return daily_facts(days, categories).join(facts.select(*FACT_KEY).distinct(), list(FACT_KEY), "left_anti")
 
 
 def facts_by_export(days: DataFrame, categories: DataFrame, exports: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weathermart.functions.decimals import percent_text, rounded_avg
-from weathermart.operators.ordering import running_total, top_ranked
+from weathermart.operators.ordering import ranked, top_ranked
 from weathermart.schemas import MART_KEY
 
 HEATMAP_LABELS = ("Sunny", "Rainy", "Cloudy", "Snowy", "Stormy")
@@ -68,10 +68,8 @@ def category_heatmap(mart: DataFrame) -> DataFrame:
         F.max(F.when(F.col("weather_label") == label, F.col("pct_vs_baseline"))).alias(name)
         for label, name in names.items()
     )
-    pivoted = mart.groupBy("category").agg(*cells).withColumn("one", F.lit(1))
-    return running_total(pivoted, [], [F.desc_nulls_last("rainy_pct"), "category"], "one").select(
-        "category", (F.col("weight_before") + 1).cast("int").alias("rank_no"), *names.values()
-    )
+    grid = ranked(mart.groupBy("category").agg(*cells), [F.desc_nulls_last("rainy_pct"), "category"])
+    return grid.select("category", "rank_no", *names.values())
 
 
 def weather_distribution(days: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from weathermart.plans.upkeep import backfill_categories
 from weathermart.queries._inputs import export_fields, history_apps, history_days, new_warehouse
 from weathermart.schemas import CHECK_LOG, EXPORTS, FACT_COLUMNS, FACT_HISTORY, FACTS, INSIGHT_COLUMNS, MART
 from weathermart.settings import DEFAULTS
-from weathermart.sources.dataset import input_path, load
+from weathermart.sources.dataset import load
 from weathermart.sources.tables import News
 
 log = logging.getLogger(__name__)
@@ -30,7 +30,7 @@ NEW_YEAR = datetime(2024, 1, 1)
 def build_daily_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extend a copy of the fact archive by the city-days it lacks, and return the added facts."""
     facts = new_warehouse(spark).table(FACTS)
-    facts.clone_from(input_path(data_dir, FACT_HISTORY))
+    facts.seed(load(spark, data_dir, FACT_HISTORY))
     before = facts.version
     log.info("Added %d facts", extend_facts(News(history_days(spark, data_dir)), history_apps(spark, data_dir), facts))
     return facts.read(after=before).select(*FACT_COLUMNS)
@@ -39,7 +39,7 @@ def build_daily_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_missing_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extend a copy of the fact archive by the categories its days lack, and return the added facts."""
     facts = new_warehouse(spark).table(FACTS.variant(id="bigint"))
-    facts.clone_from(input_path(data_dir, FACT_HISTORY))
+    facts.seed(load(spark, data_dir, FACT_HISTORY))
     before = facts.version
     log.info("Added %d facts", backfill_categories(history_apps(spark, data_dir), facts, order="id"))
     return facts.read(after=before).select(*FACT_COLUMNS)

@@ -19,17 +19,17 @@ from weathermart.schemas import (
     LOCATIONS,
     MEASURES,
     PAYLOADS,
-    RAW_WEATHER,
     REJECTED_PAYLOADS,
     TableSpec,
 )
-from weathermart.sources.dataset import input_path, load
+from weathermart.sources.dataset import load
 from weathermart.sources.scratch import scratch_path
 from weathermart.sources.service import PUBLIC_ENDPOINT, http_service, recorded_service
 
 log = logging.getLogger(__name__)
 
 ENDPOINT_SETTING = "spark.weathermart.endpoint"
+_HISTORY_COPY = TableSpec("raw_weather", HOUR_COLUMNS, HOUR_KEY, "date")
 _FETCH_REPORT = ("run_date", "location_id", "city", "start_date", "end_date", "payload_id", "outcome", "body_chars")
 
 
@@ -66,8 +66,8 @@ def quarantine_weather_payloads(spark: SparkSession, data_dir: str) -> DataFrame
 def ingest_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load landed answers into a copy of the hourly history, and return the hours that it lacked."""
     warehouse = new_warehouse(spark)
-    stored = warehouse.table(RAW_WEATHER)
-    stored.clone_from(input_path(data_dir, HOUR_HISTORY))
+    stored = warehouse.table(_HISTORY_COPY)
+    stored.seed(load(spark, data_dir, HOUR_HISTORY))
     before = stored.version
     added = ingest_payloads(landed_payloads(spark, data_dir), stored, warehouse.table(REJECTED_PAYLOADS))
     log.info("Added %d hourly rows", added)
@@ -77,7 +77,7 @@ def ingest_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_corrected_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the newest fetched values into a copy of the history with one row per hour, and return the changes."""
     history = load(spark, data_dir, HOUR_HISTORY).where(F.col("hour").isNotNull())
-    stored = new_warehouse(spark).table(TableSpec("current_weather", HOUR_COLUMNS, HOUR_KEY, "date"))
+    stored = new_warehouse(spark).table(_HISTORY_COPY)
     stored.seed(hours.distinct_hours(history))
     changes = correct_hours(load(spark, data_dir, PAYLOADS), stored)
     return changes.select(*HOUR_KEY, "action", "payload_id", *MEASURES, "ingested_at")

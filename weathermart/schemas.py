@@ -143,7 +143,6 @@ PAYLOADS = TableSpec(
         "body": "string",
     },
     key=("payload_id",),
-    date_column="fetched_at",
 )
 EXPORTS = TableSpec("app_exports", {"export_id": "bigint", "exported_at": "timestamp_ntz", "header": "string"})
 EXPORT_RECORDS = TableSpec("app_csv_records", {"record_id": "bigint", "export_id": "bigint", "csv_text": "string"})

@@ -15,19 +15,16 @@ def input_path(data_dir: str, spec: TableSpec) -> str:
 
 
 def load(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
-    """Read an input table with its declared schema."""
-    return with_finite_numbers(spark.read.schema(spec.schema).parquet(input_path(data_dir, spec)))
+    """Read an input table with its declared schema.
+
+    NaN and the infinities stand for missing values and become null here. The JSON and CSV parsers do the same, so
+    operators can count on finite numbers.
+    """
+    rows = spark.read.schema(spec.schema).parquet(input_path(data_dir, spec))
+    return rows.withColumns({name: finite(F.col(name)) for name, kind in spec.columns.items() if kind == "double"})
 
 
 def on_all_cores(scan: DataFrame) -> DataFrame:
     """Spread a scan that is costly per row if it has fewer splits than there are cores. A large one is left alone."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
-
-
-def with_finite_numbers(rows: DataFrame) -> DataFrame:
-    """Turn NaN and the infinities, which stand for missing values, into null.
-
-    Every source does this with numbers from outside, so operators can count on finite ones.
-    """
-    return rows.withColumns({name: finite(F.col(name)) for name, kind in rows.dtypes if kind == "double"})

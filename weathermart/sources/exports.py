@@ -59,6 +59,7 @@ def write_exports(exports: DataFrame, records: DataFrame, folder: str, parts: in
         .write.partitionBy("export_id", "part")
         .text(folder)
     )
+    # One small row per export, just as listing their folders would give.
     oldest_first = sorted(exports.select("exported_at", "export_id").collect())
     return [f"{folder}/export_id={export.export_id}" for export in oldest_first]
 

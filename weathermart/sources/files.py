@@ -17,12 +17,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def qualified(spark: SparkSession, path: str) -> str:
-    """The path in a form that does not depend on the working directory or the default file system."""
-    system, location = _locate(spark, path)
-    return system.makeQualified(location).toString()
-
-
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create the folder and its parents, unless they exist."""
     system, location = _locate(spark, path)

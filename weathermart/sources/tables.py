@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 
 from weathermart.schemas import LAYER_TABLES, TableSpec
 from weathermart.sources import files
-from weathermart.sources.dataset import with_finite_numbers
 
 log = logging.getLogger(__name__)
 Result = TypeVar("Result")
@@ -74,7 +73,6 @@ class _Folder(NamedTuple):
     name: str
     first: str | None = None
     last: str | None = None
-    is_borrowed: bool = False
 
     def overlaps(self, other: _Folder | DateRange) -> bool:
         return self.first is None or (self.first <= str(other.last) and self.last >= str(other.first))
@@ -119,20 +117,6 @@ class Table:
         only_additions = self.bookmarks.get(_LAST_REWRITE, 0) <= seen
         return News(self._scan(folders), dates, {self.spec.name: self.version}, only_additions)
 
-    def clone_from(self, path: str) -> int:
-        """Make an empty table a copy of existing Parquet files without moving any data.
-
-        The table reads those files until a write replaces their rows, and never changes them.
-        """
-        if not self.is_empty:
-            raise ValueError(f"{self.path} is not empty")
-        count, *dates = self.spark.read.schema(self.spec.schema).parquet(path).agg(*self._summary()).first()
-        if count:
-            source = _Folder(self.version + 1, files.qualified(self.spark, path), *map(str, dates), is_borrowed=True)
-            with files.draft_folder(self.spark, self.path) as draft:
-                self._publish(draft, [source])
-        return count
-
     def append(self, rows: DataFrame, bookmarks: Bookmarks | None = None) -> int:
         """Add the rows. Without any, nothing is written, not even the bookmarks."""
         with files.draft_folder(self.spark, self.path) as draft:
@@ -178,11 +162,6 @@ class Table:
             self._publish(draft, written, outdated, bookmarks)
         return count
 
-    def compact(self, dates: DateRange | None = None) -> int:
-        """Rewrite the rows, or those within ``dates``, from many small files into few large ones."""
-        by_date = [self.spec.date_column] if self.spec.date_column else []
-        return self.replace(self.read(dates).hint("rebalance", *by_date), dates)
-
     def _select(self, dates: DateRange | None = None, after: int = 0) -> list[_Folder]:
         return [folder for folder in self._folders if folder.version > after and (not dates or folder.overlaps(dates))]
 
@@ -190,31 +169,26 @@ class Table:
         if not folders:
             nulls = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in self.spec.columns.items())
             return self.spark.sql(f"SELECT {nulls} LIMIT 0")
-        paths = [
-            folder.name if folder.is_borrowed else f"{self._version_path(folder.version)}/{folder.name}"
-            for folder in folders
-        ]
-        rows = self.spark.read.schema(self.spec.schema).parquet(*paths)
-        return with_finite_numbers(rows) if any(folder.is_borrowed for folder in folders) else rows
+        paths = (f"{self._version_path(folder.version)}/{folder.name}" for folder in folders)
+        return self.spark.read.schema(self.spec.schema).parquet(*paths)
 
     def _without_keys(self, rows: DataFrame, others: DataFrame) -> DataFrame:
         keys = others.selectExpr(*(f"{name} AS other_{name}" for name in self.spec.key))
-        if any(folder.is_borrowed for folder in self._folders):
-            # Nothing has enforced the key on borrowed files, so one key may fill a large part of them.
-            keys = keys.distinct()
         same_key = " AND ".join(f"{name} <=> other_{name}" for name in self.spec.key)
         return rows.join(keys, F.expr(same_key), "left_anti")
 
     def _write(self, rows: DataFrame, draft: str, name: str) -> tuple[int, list[_Folder]]:
+        """Write rows into a draft, counting them on the way. Returns their number and the folders they are in."""
         seen, path, version = Observation(), f"{draft}/{name}", self.version + 1
         rows = rows.selectExpr(*(f"CAST({column} AS {kind})" for column, kind in self.spec.columns.items()))
-        rows = rows.observe(seen, *self._summary())
+        count = F.expr("count(*) AS rows")
         if not self.spec.date_column:
-            rows.write.parquet(path)
-            count = seen.get["rows"]
-            return count, [_Folder(version, name)] if count else []
+            rows.observe(seen, count).write.parquet(path)
+            return seen.get["rows"], [_Folder(version, name)] if seen.get["rows"] else []
 
-        rows.withColumn("week", F.trunc(self._row_date(), "week")).write.partitionBy("week").parquet(path)
+        day = f"date({self.spec.date_column})"
+        rows = rows.observe(seen, count, F.expr(f"min({day}) AS first"), F.expr(f"max({day}) AS last"))
+        rows.selectExpr("*", f"trunc({day}, 'week') AS week").write.partitionBy("week").parquet(path)
         summary, folders = seen.get, []
         for partition in files.list_names(self.spark, path, "week="):
             monday = date.fromisoformat(partition.removeprefix("week="))
@@ -236,17 +210,8 @@ class Table:
             raise WriteConflict(f"{self.path} already has a version {version}")
         self.version, self._folders, self.bookmarks = version, folders, bookmarks
 
-    def _summary(self) -> list[Column]:
-        summary = [F.count("*").alias("rows")]
-        if self.spec.date_column:
-            summary += [F.min(self._row_date()).alias("first"), F.max(self._row_date()).alias("last")]
-        return summary
-
-    def _row_date(self) -> Column:
-        return F.col(self.spec.date_column).cast("date")
-
     def _is_within(self, dates: DateRange) -> Column:
-        return self._row_date().between(*(F.lit(bound.isoformat()).cast("date") for bound in dates))
+        return F.expr(f"date({self.spec.date_column}) BETWEEN DATE '{dates.first}' AND DATE '{dates.last}'")
 
     def _version_path(self, version: int) -> str:
         return f"{self.path}/v{version:010d}"
