@@ -45,22 +45,22 @@ def test_inserting_never_changes_a_stored_row_and_null_keys_match(warehouse, rea
     assert values(table.read(), "city", "value") == [(None, 1), ("A", 1), ("A", 2)]
 
 
-def test_an_upsert_rewrites_only_the_weeks_it_touches(warehouse, readings):
+def test_an_upsert_rewrites_only_the_months_it_touches(warehouse, readings):
     table = warehouse.table(READINGS)
-    table.append(readings(("A", 0, 1), ("B", 0, 1), ("A", 30, 1)))
-    far_week = table.read(DateRange(day(30), day(30))).inputFiles()
+    table.append(readings(("A", 0, 1), ("B", 0, 1), ("A", 31, 1)))
+    far_month = table.read(DateRange(day(31), day(31))).inputFiles()
 
     assert table.upsert(readings(("A", 0, None), ("C", 1, 2))) == 2
     assert values(warehouse.read(READINGS)) == [
         ("A", day(0), None),
-        ("A", day(30), 1),
+        ("A", day(31), 1),
         ("B", day(0), 1),
         ("C", day(1), 2),
     ]
-    assert table.read(DateRange(day(30), day(30))).inputFiles() == far_week
+    assert table.read(DateRange(day(31), day(31))).inputFiles() == far_month
 
 
-def test_replacing_dates_keeps_the_rest_of_their_week(warehouse, readings):
+def test_replacing_dates_keeps_the_rest_of_their_month(warehouse, readings):
     table = warehouse.table(READINGS)
     table.append(readings(("A", 0, 1), ("A", 1, 1), ("A", 9, 1)))
     table.replace(readings(("B", 1, 2)), DateRange(day(1), day(20)))
@@ -134,14 +134,14 @@ def test_compaction_keeps_the_rows_and_is_no_addition_to_a_reader(warehouse, rea
     assert not table.news_for(warehouse.table(READINGS.variant("copy"))).only_additions
 
 
-def test_a_read_by_dates_opens_only_their_weeks_and_filters_in_the_files(warehouse, readings, capsys):
+def test_a_read_by_dates_opens_only_their_months_and_filters_in_the_files(warehouse, readings, capsys):
     table = warehouse.table(READINGS)
-    table.append(readings(("A", 0, 1), ("A", 1, 1), ("A", 30, 1)))
+    table.append(readings(("A", 0, 1), ("A", 1, 1), ("A", 31, 1)))
     one_day = table.read(DateRange(day(1), day(1)))
     one_day.explain("formatted")
 
     assert values(one_day, "date") == [day(1)]
-    assert all("week=2024-02-26" in path for path in one_day.inputFiles())
+    assert all("month=2024-03-01" in path for path in one_day.inputFiles())
     assert "GreaterThanOrEqual(date,2024-03-02)" in capsys.readouterr().out
 
 

@@ -8,7 +8,6 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from weathermart.functions.clock import moment
 from weathermart.operators.apps import category_index, staged_apps
 from weathermart.operators.days import daily_weather
 from weathermart.operators.facts import daily_facts, days_without_facts
@@ -51,38 +50,37 @@ def seed_catalogue(export_paths: Iterable[str], listings: Table, settings: Setti
         return 0
     for path in export_paths:
         first_records = first_listings(typed_listings(read_export(listings.spark, path), settings))
-        if seeded := listings.seed(first_records.withColumn("ingested_at", moment())):
+        if seeded := listings.seed(first_records):
             return seeded
     return 0
 
 
 def stage_days(hours: News, days: Table, settings: Settings = DEFAULTS) -> int:
     """Stage the city-days of these hours that are not staged yet, and return their number."""
-    rolled_up = daily_weather(hours.rows, settings).withColumn("transformed_at", moment())
-    return days.insert_missing(rolled_up, hours.dates, hours.bookmarks)
+    return days.insert_missing(daily_weather(hours.rows, settings), hours.dates, hours.bookmarks)
 
 
 def stage_catalogue(listings: DataFrame, apps: Table, settings: Settings = DEFAULTS) -> int:
     """Fill an empty staging table with one clean row per app, and return their number."""
-    return apps.seed(staged_apps(listings, settings).withColumn("transformed_at", moment()))
+    return apps.seed(staged_apps(listings, settings))
 
 
 def extend_facts(days: News, apps: DataFrame, facts: Table) -> int:
     """Add the facts of those of the days that have none, and return their number."""
     pending = days_without_facts(days.rows, facts.read(days.dates))
-    return facts.append(daily_facts(pending, category_index(apps)).withColumn("created_at", moment()), days.bookmarks)
+    return facts.append(daily_facts(pending, category_index(apps)), days.bookmarks)
 
 
 def refresh_mart(facts: DataFrame, mart: Table, settings: Settings = DEFAULTS, **tags: Column) -> int:
-    """Upsert the insights of these facts, stamped with the time and any ``tags``. Other stored rows stay."""
-    return mart.upsert(insights(facts, settings).withColumns({"refreshed_at": moment(), **tags}))
+    """Upsert the insights of these facts, with any ``tags`` as further columns. Other stored rows stay."""
+    return mart.upsert(insights(facts, settings).withColumns(tags))
 
 
 def publish_mart(facts: DataFrame, mart: Table, checks: Table, settings: Settings = DEFAULTS, **tags: Column) -> bool:
     """Record all five checks on the facts, and refresh the mart only if they pass. Returns whether they did."""
     results = Observation()
     failures = F.collect_list(F.when(~F.col("passed"), F.concat_ws(": ", "check_name", "detail"))).alias("failures")
-    checks.append(fact_checks(facts, settings).observe(results, failures).withColumns({"checked_at": moment(), **tags}))
+    checks.append(fact_checks(facts, settings).observe(results, failures).withColumns(tags))
     if results.get["failures"]:
         log.warning("The mart stays as it is, because checks failed: %s", "; ".join(results.get["failures"]))
         return False

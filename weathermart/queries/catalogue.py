@@ -7,7 +7,6 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weathermart.functions.clock import moment
 from weathermart.operators import apps, listings
 from weathermart.plans.stages import seed_catalogue, stage_catalogue
 from weathermart.plans.upkeep import merge_exports
@@ -62,7 +61,7 @@ def stage_apps(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_catalogue_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the exports into the staged catalogue. ``export_id`` tells which of them last wrote a row."""
     staged = new_warehouse(spark).table(STAGED_APPS.variant(export_id="bigint"))
-    staged.seed(history_apps(spark, data_dir).withColumns({"transformed_at": moment(), "export_id": F.lit(None)}))
+    staged.seed(history_apps(spark, data_dir).withColumn("export_id", F.lit(None)))
     merge_exports(type_catalogue_records(spark, data_dir), load(spark, data_dir, EXPORTS), staged)
     return staged.read().select(*APP_COLUMNS, "export_id")
 

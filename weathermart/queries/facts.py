@@ -51,7 +51,7 @@ def facts_as_of_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
     categories = category_index(clean_apps(first_listings(listings)), by=["export_id"])
     rebuilt = facts_by_export(history_days(spark, data_dir), categories, load(spark, data_dir, EXPORTS))
     facts = new_warehouse(spark).table(FACTS.variant(export_id="bigint"))
-    facts.replace(rebuilt.withColumn("created_at", moment()))
+    facts.replace(rebuilt)
     return facts.read().select(*FACT_COLUMNS, "export_id")
 
 

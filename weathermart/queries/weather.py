@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weathermart.functions.clock import moment
 from weathermart.operators import spatial, trends
 from weathermart.operators.days import daily_temperatures, days_as_first_loaded
 from weathermart.plans.stages import stage_days
@@ -26,8 +25,7 @@ def stage_weather_days(spark: SparkSession, data_dir: str) -> DataFrame:
 def stage_weather_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the history as daily runs would have: each day from its first load only, with the later rows counted."""
     staged = new_warehouse(spark).table(STAGED_WEATHER.variant(staged_on="date", late_rows="bigint"))
-    frozen = days_as_first_loaded(load(spark, data_dir, HOUR_HISTORY))
-    staged.insert_missing(frozen.withColumn("transformed_at", moment()))
+    staged.insert_missing(days_as_first_loaded(load(spark, data_dir, HOUR_HISTORY)))
     return staged.read().select(*DAY_COLUMNS, "staged_on", F.col("hourly_rows").alias("used_rows"), "late_rows")
 
 
@@ -35,7 +33,7 @@ def restate_late_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correct the days that were frozen before all their hours had come, and return the corrections."""
     history = load(spark, data_dir, HOUR_HISTORY)
     staged = new_warehouse(spark).table(STAGED_WEATHER)
-    staged.seed(days_as_first_loaded(history).withColumn("transformed_at", moment()))
+    staged.seed(days_as_first_loaded(history))
     return restate_days(history, staged).select(*DAY_COLUMNS, "old_weather_label", "late_rows")
 
 

@@ -8,12 +8,17 @@ from dataclasses import dataclass, replace
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's name, its column types in order, its key and the never-null column that dates its rows."""
+    """A table's name, its column types in order and its key.
+
+    ``date_column`` is the never-null column that dates a row. ``stamp`` is the column that is given the time of
+    the write, unless the rows bring their own.
+    """
 
     name: str
     columns: Mapping[str, str]
     key: tuple[str, ...] = ()
     date_column: str | None = None
+    stamp: str | None = None
 
     @property
     def schema(self) -> str:
@@ -24,6 +29,10 @@ class TableSpec:
         """The same table under another name, with more columns, or both."""
         return replace(self, name=name or self.name, columns={**self.columns, **extra_columns})
 
+    def stamped(self, column: str) -> TableSpec:
+        """The same table with a ``stamp`` column."""
+        return replace(self, columns={**self.columns, column: "timestamp_ntz"}, stamp=column)
+
 
 DAY_KEY = ("city", "date")
 HOUR_KEY = ("city", "date", "hour")
@@ -118,6 +127,7 @@ INSIGHT_COLUMNS = {
     "pct_vs_baseline": "double",
     "insight_label": "string",
 }
+CHECK_COLUMNS = {"check_name": "string", "passed": "boolean", "detail": "string"}
 AUDIT_COLUMNS = {
     "run_id": "string",
     "stage": "string",
@@ -157,19 +167,16 @@ INPUT_TABLES = (LOCATIONS, PAYLOADS, EXPORTS, EXPORT_RECORDS, HOUR_HISTORY, APP_
 # The layers of a warehouse. ``payload_id`` and ``pos`` trace an hour to the answer it came from, and
 # ``hourly_rows`` says how many hours a staged day rests on.
 RAW_WEATHER = TableSpec("raw_weather", {**HOUR_COLUMNS, "payload_id": "bigint", "pos": "int"}, HOUR_KEY, "date")
-RAW_APPS = TableSpec("raw_apps", {**LISTING_COLUMNS, "ingested_at": "timestamp_ntz"}, ("app",))
-STAGED_WEATHER = TableSpec(
-    "stg_weather", {**DAY_COLUMNS, "hourly_rows": "bigint", "transformed_at": "timestamp_ntz"}, DAY_KEY, "date"
+RAW_APPS = TableSpec("raw_apps", LISTING_COLUMNS, ("app",)).stamped("ingested_at")
+STAGED_WEATHER = (
+    TableSpec("stg_weather", DAY_COLUMNS, DAY_KEY, "date").variant(hourly_rows="bigint").stamped("transformed_at")
 )
-STAGED_APPS = TableSpec("stg_apps", {**APP_COLUMNS, "transformed_at": "timestamp_ntz"}, ("app",))
-FACTS = TableSpec("fct_weather_app_daily", {**FACT_COLUMNS, "created_at": "timestamp_ntz"}, FACT_KEY, "date")
-MART = TableSpec("mart_weather_app_insights", {**INSIGHT_COLUMNS, "refreshed_at": "timestamp_ntz"}, MART_KEY)
+STAGED_APPS = TableSpec("stg_apps", APP_COLUMNS, ("app",)).stamped("transformed_at")
+FACTS = TableSpec("fct_weather_app_daily", FACT_COLUMNS, FACT_KEY, "date").stamped("created_at")
+MART = TableSpec("mart_weather_app_insights", INSIGHT_COLUMNS, MART_KEY).stamped("refreshed_at")
 AUDIT_LOG = TableSpec("pipeline_log", AUDIT_COLUMNS, ("run_id", "stage"))
 LAYER_TABLES = (RAW_WEATHER, RAW_APPS, STAGED_WEATHER, STAGED_APPS, FACTS, MART, AUDIT_LOG)
 
 # Kept beside the layers by every refresh.
 REJECTED_PAYLOADS = PAYLOADS.variant("rejected_payloads", reason="string")
-CHECK_LOG = TableSpec(
-    "check_log",
-    {"check_name": "string", "passed": "boolean", "detail": "string", "checked_at": "timestamp_ntz"},
-)
+CHECK_LOG = TableSpec("check_log", CHECK_COLUMNS).stamped("checked_at")

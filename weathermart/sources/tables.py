@@ -4,7 +4,7 @@ Plain Parquet has no ``MERGE``, and an interrupted ``append`` or ``overwrite`` l
 write goes to a hidden folder that is then renamed to the table's next version::
 
     raw_weather/v0000000007/_contents.json
-    raw_weather/v0000000007/new/week=2024-03-04/part-....parquet
+    raw_weather/v0000000007/new/month=2024-03-01/part-....parquet
 
 ``_contents.json`` of the highest version lists the folders that make up the table. Published files are never
 changed or removed, so readers are not disturbed, and of two writers that want the same version only one gets it.
@@ -12,6 +12,7 @@ changed or removed, so readers are not disturbed, and of two writers that want t
 
 from __future__ import annotations
 
+import calendar
 import json
 import logging
 from collections.abc import Callable, Mapping, Sequence
@@ -22,6 +23,7 @@ from typing import NamedTuple, TypeVar
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from weathermart.functions.clock import moment
 from weathermart.schemas import LAYER_TABLES, TableSpec
 from weathermart.sources import files
 
@@ -140,7 +142,7 @@ class Table:
     def upsert(self, rows: DataFrame, bookmarks: Bookmarks | None = None) -> int:
         """Replace the stored rows that share a key with ``rows`` and add the others.
 
-        Only the weeks that ``rows`` fall in are rewritten.
+        Only the months that ``rows`` fall in are rewritten.
         """
         with files.draft_folder(self.spark, self.path) as draft:
             count, written = self._write(rows, draft, "new")
@@ -180,6 +182,8 @@ class Table:
     def _write(self, rows: DataFrame, draft: str, name: str) -> tuple[int, list[_Folder]]:
         """Write rows into a draft, counting them on the way. Returns their number and the folders they are in."""
         seen, path, version = Observation(), f"{draft}/{name}", self.version + 1
+        if self.spec.stamp and self.spec.stamp not in rows.columns:
+            rows = rows.withColumn(self.spec.stamp, moment())
         rows = rows.selectExpr(*(f"CAST({column} AS {kind})" for column, kind in self.spec.columns.items()))
         count = F.expr("count(*) AS rows")
         if not self.spec.date_column:
@@ -188,11 +192,12 @@ class Table:
 
         day = f"date({self.spec.date_column})"
         rows = rows.observe(seen, count, F.expr(f"min({day}) AS first"), F.expr(f"max({day}) AS last"))
-        rows.selectExpr("*", f"trunc({day}, 'week') AS week").write.partitionBy("week").parquet(path)
+        rows.selectExpr("*", f"trunc({day}, 'month') AS month").write.partitionBy("month").parquet(path)
         summary, folders = seen.get, []
-        for partition in files.list_names(self.spark, path, "week="):
-            monday = date.fromisoformat(partition.removeprefix("week="))
-            first, last = max(monday, summary["first"]), monday + min(summary["last"] - monday, timedelta(6))
+        for partition in files.list_names(self.spark, path, "month="):
+            start = date.fromisoformat(partition.removeprefix("month="))
+            end = start.replace(day=calendar.monthrange(start.year, start.month)[1])
+            first, last = max(start, summary["first"]), min(end, summary["last"])
             folders.append(_Folder(version, f"{name}/{partition}", str(first), str(last)))
         return summary["rows"], folders
 

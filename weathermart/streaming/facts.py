@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from weathermart.functions.clock import moment
 from weathermart.operators.facts import fact_fault
 from weathermart.operators.mart import TOTAL_COLUMNS, add_up_totals, fact_totals, insights_from_totals
 from weathermart.operators.picking import first_per_key
@@ -37,6 +36,6 @@ def keep_mart(facts: DataFrame, warehouse: Warehouse, settings: Settings = DEFAU
         if news := accepted.news_for(totals):
             parts = [totals.read(), fact_totals(news.rows)] if news.only_additions else [fact_totals(accepted.read())]
             totals.replace(add_up_totals(reduce(DataFrame.unionByName, parts)), bookmarks=news.bookmarks)
-        mart.upsert(insights_from_totals(totals.read(), settings).withColumn("refreshed_at", moment()))
+        mart.upsert(insights_from_totals(totals.read(), settings))
 
     return for_each_batch(facts, warehouse, "mart", update)

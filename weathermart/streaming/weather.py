@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from weathermart.functions.clock import hours_long, moment
+from weathermart.functions.clock import hours_long
 from weathermart.operators import days, precipitation
 from weathermart.schemas import DAY_KEY, HOUR_HISTORY, STAGED_WEATHER, TableSpec
 from weathermart.settings import DEFAULTS, Settings
@@ -61,8 +61,7 @@ def keep_days(hours: DataFrame, warehouse: Warehouse, settings: Settings = DEFAU
         append_once(totals, days.code_totals(batch.where(~is_late)), batch_id)
         if news := totals.news_for(staged):
             touched = totals.read(news.dates).join(news.rows, list(DAY_KEY), "left_semi")
-            current = days.days_from_totals(days.add_up_totals(touched), settings)
-            staged.upsert(current.withColumn("transformed_at", moment()), news.bookmarks)
+            staged.upsert(days.days_from_totals(days.add_up_totals(touched), settings), news.bookmarks)
 
     return for_each_batch(hours, warehouse, "days", update)
 
