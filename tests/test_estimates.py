@@ -12,7 +12,6 @@ from tests.rows import facts, values
 from weathermart.operators.estimates import stratified_sample
 from weathermart.queries import analysis
 from weathermart.queries.sql import statement
-from weathermart.schemas import READINGS
 
 
 @pytest.fixture(params=["odd_tables", "medium_tables"])
@@ -28,8 +27,7 @@ def is_quantile(estimate, ordered, share):
 
 
 def test_reading_quantiles_are_near_their_positions(spark, tables):
-    sql = f"""SELECT date, measure, list(value ORDER BY value) AS ordered
-        FROM (UNPIVOT ({statement("_hours")}) ON {", ".join(READINGS)} INTO NAME measure VALUE value) GROUP BY ALL"""
+    sql = statement("_sorted_readings")
     exact = {(row["date"], row["measure"]): row["ordered"] for row in run_sql(sql, tables).to_pylist()}
 
     for row in analysis.approx_weather_quantiles(spark, tables).collect():
@@ -55,8 +53,7 @@ def test_median_installs_are_near_their_positions(spark, tables):
 
 
 def test_distinct_hours_are_within_five_percent(spark, tables):
-    sql = """SELECT ingested_at::DATE AS load_date, list(concat_ws('|', city, date, hour)) AS keys
-        FROM raw_weather GROUP BY ALL ORDER BY 1"""
+    sql = statement("_load_hours")
     estimates = analysis.approx_distinct_hours(spark, tables).orderBy("load_date").collect()
     seen, rows_so_far = set(), 0
 
@@ -68,8 +65,7 @@ def test_distinct_hours_are_within_five_percent(spark, tables):
 
 
 def test_the_preview_is_as_close_as_its_sample_sizes_promise(spark, tables):
-    sql = f"""SELECT weather_label, category, list(install_index) AS indexes FROM ({statement("_facts")})
-        WHERE weather_label || category || install_index IS NOT NULL GROUP BY ALL HAVING count(*) >= 3"""
+    sql = statement("_group_indexes")
     exact = {(row["weather_label"], row["category"]): row["indexes"] for row in run_sql(sql, tables).to_pylist()}
     is_close = []
 

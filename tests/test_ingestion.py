@@ -1,5 +1,7 @@
 """From JSON answers to the hourly table. The answers, broken ones included, are made up."""
 
+import json
+import random
 from datetime import timedelta
 
 from tests.rows import DAY, MORNING, body, clock_times, day, hours, payloads, tuples, values
@@ -43,6 +45,25 @@ def test_a_payload_is_rejected_whole_for_the_first_reason_that_applies(spark):
     assert values(payload_hours(parsed), "payload_id") == [number for number, case in numbered for _ in range(case[2])]
 
 
+def test_a_damaged_body_is_bad_json_exactly_when_pythons_parser_says_so(spark):
+    chance = random.Random(9)
+    sound = body(TWO_HOURS, precipitation=[None, "1"], cloudcover={"a": [True]})
+    bodies = []
+    for text in chance.choices([sound, body(TWO_HOURS)], k=3000):
+        start = chance.randrange(len(text) + 1)
+        splice = "".join(chance.choices('{}[]",:\\ \n0-.ex', k=chance.randint(0, 2)))
+        bodies.append(text[:start] + splice + text[start + chance.randint(0, 2) :])
+
+    def is_object(text):
+        try:
+            return isinstance(json.loads(text), dict)
+        except ValueError:
+            return False
+
+    reasons = values(parse_payloads(payloads(spark, [{"body": text} for text in bodies])), "payload_id", "reason")
+    assert [text for text, (_, reason) in zip(bodies, reasons) if is_object(text) == (reason == "bad_json")] == []
+
+
 def test_an_unreadable_element_alone_becomes_null(spark):
     elements = [1, "2.5", -3.7, None, "x", True, {"a": 1}, "NaN", "4d", 3e9]
     answer = body(clock_times(0, 1, len(elements)), temperature_2m=elements, weathercode=elements)

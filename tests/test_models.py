@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparison import run_sql
+from tests.comparison import assert_same_result, run_sql
 from tests.rows import MORNING, day, hours, listings, values
 from weathermart.models import catalogue, weather
 from weathermart.queries import analysis
@@ -19,10 +19,22 @@ def rmse(errors):
     return np.sqrt(np.mean(np.square(errors.to_numpy())))
 
 
+@pytest.mark.parametrize(
+    ("query", "answer", "rows"),
+    [
+        (analysis.forecast_next_day_temperature, "forecast_c", "_days_to_forecast"),
+        (analysis.impute_weather_labels, "predicted_label", "_hours_to_label"),
+        (analysis.cluster_city_climates, "climate", "_city_traits"),
+        (analysis.estimate_missing_installs, "estimated_installs", "_listings_to_estimate"),
+        (analysis.predict_missing_categories, "predicted_category", "_listings_to_place"),
+    ],
+)
+def test_a_model_answers_for_exactly_the_right_rows(spark, odd_tables, query, answer, rows):
+    assert_same_result(query(spark, odd_tables).drop(answer), run_sql(statement(rows), odd_tables))
+
+
 def test_rain_chances_beat_the_training_share(spark, medium_tables):
-    sql = f"""WITH staged AS ({statement("stage_weather_days")})
-        SELECT city, date, is_rainy, date > (SELECT max(date) - 14 FROM staged) AS is_test
-        FROM staged SEMI JOIN (SELECT city, date + 1 AS date FROM staged) USING (city, date)"""
+    sql = statement("_rain_examples")
     examples = run_sql(sql, medium_tables).to_pandas()
     result = analysis.predict_next_day_rain(spark, medium_tables).toPandas()
 

@@ -1,8 +1,9 @@
 """The results of the queries, stated in DuckDB SQL over views named after the input tables.
 
 The statements favour plainness over speed and share no code with the Spark jobs, so that each checks the other.
-``{{name}}`` stands for the result of another file, and files that start with an underscore are only building
-blocks. A common table expression that is named after an input table gives a building block other input.
+``{{name}}`` stands for the result of another file, and a common table expression that is named after an input
+table gives that file other input. Files that start with an underscore are building blocks, or state the exact
+figures that an estimate or a model is held against.
 """
 
 from __future__ import annotations
