@@ -19,9 +19,10 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return database.sql(sql).to_arrow_table()
 
 
-def assert_same_result(actual: DataFrame, expected: pa.Table) -> None:
+def assert_same_result(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
     """Same column names, types and rows, in any row order. Doubles may differ in their last few digits."""
-    actual = actual.toArrow()
+    if isinstance(actual, DataFrame):
+        actual = actual.toArrow()
     assert [(field.name, field.type) for field in actual.schema] == [
         (field.name, field.type) for field in expected.schema
     ]

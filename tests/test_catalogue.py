@@ -61,6 +61,21 @@ def test_an_export_written_in_parts_reads_back_in_order(spark, tmp_path):
     assert [(row.app, row.reviews) for row in restored.orderBy("record_id").collect()] == rows
 
 
+def test_odd_titles_do_no_harm_and_the_last_of_two_equal_ones_counts(spark, tmp_path):
+    header, line = "App,,v1.0,`x`,app, Type ,App", "first,1,2,3,4,Paid,last"
+    (tmp_path / "apps.csv").write_text(f"{header}\n{line}\n")
+    for fields in (read_export(spark, str(tmp_path / "apps.csv")), split_records(*one_export(spark, header, [line]))):
+        assert values(fields, "app", "type", "price") == [("last", "Paid", None)]
+
+
+def test_a_file_and_its_archived_records_give_the_same_listings(spark, tmp_path):
+    lines = ['"a\r\nb",1', '"a\rb",2', ' "a,3', 'a""b,4', '"""",5', '"a\\",6', "#a,7", "a\0b,8", '"a" ,9', '"",10']
+    records, exports = one_export(spark, "App,Reviews", lines)
+    (path,) = write_exports(exports, records, str(tmp_path / "exports"))
+    from_file, from_records = read_export(spark, path), split_records(records, exports)
+    assert values(typed_listings(from_file), "reviews", "app") == values(typed_listings(from_records), "reviews", "app")
+
+
 def test_the_first_export_with_an_app_seeds_the_first_record_of_each_name(warehouse, tmp_path):
     contents = {
         "empty.csv": b"",

@@ -103,8 +103,9 @@ def test_a_warehouse_is_run_and_maintained_from_the_command_line(spark, warehous
     land_payloads(payloads(spark, [{"payload_id": 2, "body": body(clock_times(4, 1, 3))}]), landing)
     expect(["refresh", "--landing", landing, "--settings", str(strict)], exit_code=1)
     expect(["check", "--settings", str(strict)], "FAILED Minimum row count: 10 rows (min: 11)", exit_code=1)
-    expect(["restate", "--since", "2024-03-03"], "Restated 1 days")
+    expect(["restate", "--since", "2024-03-03"], "Restated 1 days and 2 facts")
     expect(["merge-export", "--export", str(newer), "--backfill"], "Merged 1 apps\nAdded 5 facts")
+    expect(["fetch-gaps", "--landing", landing, "--endpoint", "nowhere://weather"], "|no_response|    5|")
     expect(["compact"])
     expect(["report", "weather_distribution"], "Aston")
     expect(["sql", "SELECT concat('facts: ', count(*)) FROM fct_weather_app_daily"], "facts: 15")

@@ -13,7 +13,7 @@ from weathermart import queries
 from weathermart.operators import quality, reports
 from weathermart.plans import upkeep
 from weathermart.plans.archive import archive_warehouse
-from weathermart.plans.fetch import fetch_recent_weather
+from weathermart.plans.fetch import fetch_missing_weather, fetch_recent_weather
 from weathermart.plans.refresh import refresh
 from weathermart.schemas import AUDIT_LOG, FACTS, MART, RAW_WEATHER, STAGED_APPS, STAGED_WEATHER
 from weathermart.session import build_session
@@ -48,13 +48,20 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _fetch(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Fetch the recent weather of every site into the landing folder."""
-    sites = read_sites(spark, options.sites) if options.sites else default_sites(spark)
-    service = http_service(options.endpoint)
+    sites, service = _sites(spark, options), http_service(options.endpoint)
     outcomes = fetch_recent_weather(sites, service, options.landing, options.run_date, options.settings)
     outcomes.groupBy("outcome").count().show()
     return True
 
 
+def _fetch_gaps(spark: SparkSession, options: argparse.Namespace) -> bool:
+    """Fetch the dates that are incomplete in a warehouse into the landing folder."""
+    hours, service = Warehouse(spark, options.warehouse).read(RAW_WEATHER), http_service(options.endpoint)
+    outcomes = fetch_missing_weather(_sites(spark, options), hours, service, options.landing, options.settings)
+    outcomes.groupBy("outcome").count().show()
+    return True
+
+
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Take a folder of landed payloads and the catalogue through to the mart."""
     warehouse = Warehouse(spark, options.warehouse)
@@ -74,11 +81,12 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> bool:
 
 
 def _restate(spark: SparkSession, options: argparse.Namespace) -> bool:
-    """Recompute the staged days that have received hours since they were staged."""
+    """Recompute the staged days that have received hours since they were staged, and update their facts."""
     warehouse = Warehouse(spark, options.warehouse)
-    days = warehouse.table(STAGED_WEATHER)
-    hours = warehouse.table(RAW_WEATHER).read(DateRange(options.since, date.max))
-    print(f"Restated {upkeep.restate_days(hours, days, options.settings).count()} days")
+    facts, days, dates = warehouse.table(FACTS), warehouse.table(STAGED_WEATHER), DateRange(options.since, date.max)
+    changed_days = upkeep.restate_days(warehouse.table(RAW_WEATHER).read(dates), days, options.settings)
+    changed_facts = upkeep.restate_facts(days.read(dates), facts, dates)
+    print(f"Restated {changed_days.count()} days and {changed_facts.count()} facts")
     return True
 
 
@@ -134,6 +142,10 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> bool:
     return _deliver(queries.by_name()[options.query](spark, options.data), options)
 
 
+def _sites(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return read_sites(spark, options.sites) if options.sites else default_sites(spark)
+
+
 def _deliver(rows: DataFrame, options: argparse.Namespace) -> bool:
     if options.output:
         rows.write.parquet(options.output)
@@ -163,6 +175,7 @@ def _parser() -> argparse.ArgumentParser:
     }
     commands: list[tuple[str, Command, list[str]]] = [
         ("fetch", _fetch, ["--landing", "--sites", "--endpoint", "--run-date", "--settings"]),
+        ("fetch-gaps", _fetch_gaps, ["--warehouse", "--landing", "--sites", "--endpoint", "--settings"]),
         ("refresh", _refresh, ["--warehouse", "--landing", "--export", "--settings"]),
         ("stream", _stream, ["--warehouse", "--landing", "--export", "--every", "--settings"]),
         ("restate", _restate, ["--warehouse", "--since", "--settings"]),

@@ -9,7 +9,8 @@ from weathermart.operators.joins import broadcast_if_small, fan_out, overall
 from weathermart.operators.picking import first_per_key
 from weathermart.schemas import DAY_KEY, FACT_COLUMNS, FACT_KEY
 
-_DAY_IN_FACT = (*DAY_KEY, "weather_label", "avg_temp_c", "total_precip_mm")
+_WEATHER = ("weather_label", "avg_temp_c", "total_precip_mm")
+_DAY_IN_FACT = (*DAY_KEY, *_WEATHER)
 
 
 def daily_facts(days: DataFrame, categories: DataFrame) -> DataFrame:
@@ -51,9 +52,8 @@ def outdated_fact_days(facts: DataFrame, days: DataFrame) -> DataFrame:
 
     Facts copy their day's weather once, so hours that came or were corrected later never reach them.
     """
-    weather = [name for name in _DAY_IN_FACT if name not in DAY_KEY]
-    recorded = facts.groupBy(*_DAY_IN_FACT).count().select(*DAY_KEY, F.struct(*weather).alias("recorded"), "count")
-    outdated = F.when(~F.struct(*weather).eqNullSafe(F.col("recorded")), F.col("count"))
+    recorded = facts.groupBy(*_DAY_IN_FACT).count().select(*DAY_KEY, F.struct(*_WEATHER).alias("recorded"), "count")
+    outdated = F.when(~F.struct(*_WEATHER).eqNullSafe(F.col("recorded")), F.col("count"))
     return (
         days.join(recorded, list(DAY_KEY))
         .groupBy(*_DAY_IN_FACT)
@@ -62,6 +62,18 @@ def outdated_fact_days(facts: DataFrame, days: DataFrame) -> DataFrame:
     )
 
 
+def restated_facts(facts: DataFrame, days: DataFrame) -> DataFrame:
+    """The facts that recorded other weather than their day has now, with that weather and the old label."""
+    current = outdated_fact_days(facts, days).select(*DAY_KEY, *(F.col(name).alias(f"new_{name}") for name in _WEATHER))
+    new_weather = {name: F.col(f"new_{name}") for name in _WEATHER}
+    return (
+        facts.join(broadcast_if_small(current), list(DAY_KEY))
+        .where(~F.struct(*_WEATHER).eqNullSafe(F.struct(*new_weather.values())))
+        .withColumns({"old_weather_label": F.col("weather_label"), **new_weather})
+        .select(*facts.columns, "old_weather_label")
+    )
+
+
 def fact_fault() -> Column:
     """Why a fact is invalid in itself, or null if it is not."""
     return F.when(F.col("category").isNull(), "null_category").when(F.col("install_index") < 0, "negative_index")

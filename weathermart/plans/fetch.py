@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weathermart.functions.clock import utc_now
+from weathermart.operators.coverage import backfill_windows
 from weathermart.operators.payloads import lookback_windows, transport_failure, weather_requests
 from weathermart.settings import DEFAULTS, Settings
 from weathermart.sources.landing import land_payloads
@@ -29,6 +30,14 @@ def fetch_recent_weather(
     return fetch_weather(lookback_windows(locations, run_dates, settings), service, landing, settings)
 
 
+def fetch_missing_weather(
+    locations: DataFrame, hours: DataFrame, service: WeatherService, landing: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Fetch the dates on which a configured city's stored ``hours`` are incomplete."""
+    windows = backfill_windows(locations, hours, settings).drop("city").join(locations, "location_id")
+    return fetch_weather(windows.withColumn("run_date", F.lit(utc_now().date())), service, landing, settings)
+
+
 def fetch_weather(
     windows: DataFrame, service: WeatherService, landing: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -5,11 +5,13 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from weathermart.operators.apps import staged_apps
 from weathermart.operators.days import daily_weather
+from weathermart.operators.joins import overall
 from weathermart.operators.listings import split_records
-from weathermart.schemas import APP_HISTORY, EXPORT_RECORDS, EXPORTS, HOUR_HISTORY, PAYLOADS
+from weathermart.schemas import APP_HISTORY, EXPORT_RECORDS, EXPORTS, FACT_HISTORY, HOUR_HISTORY, PAYLOADS
 from weathermart.sources.dataset import load, on_all_cores
 from weathermart.sources.exports import write_exports
 from weathermart.sources.landing import land_payloads, read_payloads
@@ -31,6 +33,12 @@ def history_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_weather(load(spark, data_dir, HOUR_HISTORY))
 
 
+def archived_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Those of the history's city-days that are old enough for the fact archive to have them."""
+    archive_end = overall(load(spark, data_dir, FACT_HISTORY), F.max("date"))
+    return daily_weather(load(spark, data_dir, HOUR_HISTORY).where(F.col("date") <= archive_end))
+
+
 def history_apps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored catalogue with one clean row per app."""
     return staged_apps(load(spark, data_dir, APP_HISTORY))

@@ -14,9 +14,9 @@ from weathermart.operators.facts import facts_by_export
 from weathermart.operators.listings import first_listings, typed_listings
 from weathermart.operators.mart import insights
 from weathermart.plans.stages import extend_facts, publish_mart, refresh_mart
-from weathermart.plans.upkeep import backfill_categories
-from weathermart.queries._inputs import export_fields, history_apps, history_days, new_warehouse
-from weathermart.schemas import CHECK_LOG, EXPORTS, FACT_COLUMNS, FACT_HISTORY, FACTS, INSIGHT_COLUMNS, MART
+from weathermart.plans.upkeep import backfill_categories, restate_facts
+from weathermart.queries._inputs import archived_days, export_fields, history_apps, history_days, new_warehouse
+from weathermart.schemas import CHECK_LOG, EXPORTS, FACT_COLUMNS, FACT_HISTORY, FACT_KEY, FACTS, INSIGHT_COLUMNS, MART
 from weathermart.settings import DEFAULTS
 from weathermart.sources.dataset import load
 from weathermart.sources.tables import News
@@ -45,6 +45,14 @@ def backfill_missing_categories(spark: SparkSession, data_dir: str) -> DataFrame
     return facts.read(after=before).select(*FACT_COLUMNS)
 
 
+def restate_fact_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correct the weather in a copy of the fact archive from the hourly history, and return the corrected facts."""
+    facts = new_warehouse(spark).table(FACT_HISTORY)
+    facts.seed(load(spark, data_dir, FACT_HISTORY))
+    changes = restate_facts(archived_days(spark, data_dir), facts)
+    return changes.select("id", *FACT_KEY, "weather_label", "avg_temp_c", "total_precip_mm", "old_weather_label")
+
+
 def facts_as_of_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a new fact table in which each day has the categories of the export that was in force on it."""
     listings = typed_listings(export_fields(spark, data_dir)).drop("content_rating", "genres")

@@ -6,13 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weathermart.operators import quality
-from weathermart.operators.days import daily_weather
 from weathermart.operators.facts import outdated_fact_days
 from weathermart.operators.hours import stuck_readings
-from weathermart.operators.joins import overall
 from weathermart.operators.listings import record_shapes
 from weathermart.plans import screening
-from weathermart.queries._inputs import history_apps, new_warehouse
+from weathermart.queries._inputs import archived_days, history_apps, new_warehouse
 from weathermart.schemas import (
     APP_HISTORY,
     EXPORT_RECORDS,
@@ -89,6 +87,4 @@ def check_export_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_fact_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the city-days whose stored facts disagree with the weather that the hourly history now gives."""
-    facts = load(spark, data_dir, FACT_HISTORY)
-    hours = load(spark, data_dir, HOUR_HISTORY).where(F.col("date") <= overall(facts, F.max("date")))
-    return outdated_fact_days(facts, daily_weather(hours))
+    return outdated_fact_days(load(spark, data_dir, FACT_HISTORY), archived_days(spark, data_dir))

@@ -15,6 +15,10 @@ _OPTIONS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split the partition of a hot join key even where that costs a later shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Keep streaming state on disk instead of on the executors' heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     # One refresh compiles more classes than the default cache holds, so every later batch would compile them again.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column expression makes wide plans slow to build.

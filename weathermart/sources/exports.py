@@ -8,9 +8,11 @@ from __future__ import annotations
 
 import csv
 import logging
+from collections import Counter
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from weathermart.schemas import EXPORT_HEADERS
 from weathermart.sources import files
@@ -31,9 +33,9 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
         log.warning("No catalogue export at %s", path)
         return spark.range(0).select([absent.alias(name) for name in ("record_id", *EXPORT_HEADERS)])
 
-    schema = ", ".join(f"field_{position} string" for position in range(len(header)))
-    records = spark.read.csv(path, schema, header=True, multiLine=True, escape='"', recursiveFileLookup=True)
-    fields = {title: F.col(f"field_{position}") for position, title in enumerate(header)}
+    reader = spark.read.options(header=True, multiLine=True, escape='"', recursiveFileLookup=True)
+    records = reader.csv(path, _text_schema(header)).toDF(*(f"field_{position}" for position in range(len(header))))
+    fields = {title.strip(): F.col(name) for title, name in zip(header, records.columns, strict=True)}
     return records.select(
         F.struct("_metadata.file_path", F.monotonically_increasing_id()).alias("record_id"),
         *(fields.get(title, absent).alias(name) for name, title in EXPORT_HEADERS.items()),
@@ -68,4 +70,11 @@ def _read_header(spark: SparkSession, path: str) -> list[str]:
     line = spark.read.text(path, recursiveFileLookup=True).first() if files.exists(spark, path) else None
     if line is None:
         return []
-    return [title.strip() for title in next(csv.reader([line.value.removeprefix(_BYTE_ORDER_MARK)]))]
+    return next(csv.reader([line.value.removeprefix(_BYTE_ORDER_MARK)]))
+
+
+def _text_schema(header: list[str]) -> StructType:
+    """A text column per title. Spark warns of any part whose header differs from these names."""
+    uses = Counter(title.lower() for title in header)
+    names = (title if uses[title.lower()] == 1 else f"{title} ({position})" for position, title in enumerate(header))
+    return StructType([StructField(name, StringType()) for name in names])

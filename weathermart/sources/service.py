@@ -29,11 +29,13 @@ PUBLIC_ENDPOINT = "https://api.open-meteo.com/v1/forecast"
 def http_service(
     endpoint: str = PUBLIC_ENDPOINT,
     *,
+    tasks: int | None = None,
     connections_per_task: int = 4,
     open_url: Callable[..., Any] = urllib.request.urlopen,
 ) -> WeatherService:
     """A service that sends the requests over HTTP from the executors.
 
+    At most ``tasks`` times ``connections_per_task`` requests are open at once; by default there is a task per core.
     ``open_url`` is called like ``urllib.request.urlopen``; pass another to add a proxy, a key or retries.
     Every evaluation of the returned frame sends the requests again, so store it before using it twice.
     """
@@ -60,7 +62,7 @@ def http_service(
     def serve(requests: DataFrame) -> DataFrame:
         answer = F.lit(None).cast("struct<fetched_at: timestamp_ntz, http_status: int, body: string>")
         # Requests are tiny and slow, so they are spread by the cores at hand rather than by their size.
-        spread = requests.repartition(requests.sparkSession.sparkContext.defaultParallelism, "location_id")
+        spread = requests.repartition(tasks or requests.sparkSession.sparkContext.defaultParallelism)
         answered = spread.mapInArrow(ask_all, requests.withColumn("answer", answer).schema)
         payload_id = F.xxhash64("location_id", "query", "answer.fetched_at").alias("payload_id")
         return answered.select(*requests.columns, payload_id, "answer.*")

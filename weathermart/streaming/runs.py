@@ -33,7 +33,7 @@ def keep_stalled_runs(audit_log: DataFrame, warehouse: Warehouse, patience_hours
         with cached(changed):
             runs = watched.read().join(changed, "run_id", "left_anti").unionByName(changed)
             latest_ended = runs.where(F.col("has_ended")).orderBy(F.desc("last_seen_at")).limit(1)
-            watched.replace(runs.where(~F.col("has_ended")).unionByName(latest_ended))
+            watched.replace(runs.where(~F.col("has_ended")).unionByName(latest_ended).hint("rebalance"))
         runs = watched.read()
         stalled.replace(silent_runs(runs, overall(runs, F.max("last_seen_at")), patience_hours))
 
