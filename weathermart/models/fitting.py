@@ -45,7 +45,7 @@ def linear_estimates(examples: DataFrame, features: Sequence[Column]) -> DataFra
 
 def logistic_chances(examples: DataFrame, features: Sequence[Column]) -> DataFrame:
     """The rows that are not for training, with the ``chance`` that their label is 1, or one half by default."""
-    estimator = LogisticRegression(family="binomial", regParam=_REGULARISATION, maxIter=30, tol=1e-3)
+    estimator = LogisticRegression(family="binomial", regParam=_REGULARISATION, maxIter=12)
     return _scored(examples, features, estimator).withColumn("chance", 1 / (1 + F.exp(-F.col("score"))))
 
 

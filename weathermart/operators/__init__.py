@@ -1 +1,5 @@
-"""Transformations from DataFrames to a DataFrame. None of them changes a stored table."""
+"""Transformations from DataFrames to a DataFrame.
+
+None of them changes a stored table. Most are lazy; those that use an intermediate result twice, or need its size,
+compute it at once into scratch space.
+"""

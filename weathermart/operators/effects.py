@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from weathermart.functions.decimals import exact_sum
 from weathermart.functions.linear import linear_steps
 from weathermart.operators.facts import sound_facts
+from weathermart.operators.joins import broadcast_if_small
 from weathermart.operators.ordering import running_total
 from weathermart.settings import DEFAULTS, Settings
 from weathermart.sources.scratch import materialize
@@ -62,12 +63,11 @@ def index_correlations(facts: DataFrame) -> DataFrame:
     values = points.unpivot(group, ["x", "y"], "axis", "value").where(F.col("value").isNotNull())
     counted = values.groupBy(*group, "axis", "value").agg(F.count("*").alias("copies"))
     mean_rank = (F.col("weight_before") + (F.col("copies") + 1) / 2).alias("rank")
-    totals = running_total(counted, [*group, "axis"], ["value"], "copies")
-    ranks = materialize(totals.select(*values.columns, mean_rank))
+    ranks = running_total(counted, [*group, "axis"], ["value"], "copies").select(*values.columns, mean_rank)
 
     for axis in ("x", "y"):
         on_axis = ranks.where(F.col("axis") == axis).selectExpr(*group, f"value AS {axis}", f"rank AS {axis}_rank")
-        points = points.join(on_axis, [*group, axis], "left")
+        points = points.join(broadcast_if_small(on_axis), [*group, axis], "left")
     return points.groupBy(*group).agg(
         F.count("x").alias("pairs"),
         _correlation("x", "y").alias("pearson"),

@@ -35,6 +35,7 @@ def facts_by_export(days: DataFrame, categories: DataFrame, exports: DataFrame)
     ``categories`` has an ``export_id``. The as-of match is an equi-join with a calendar of the export in force,
     which ends at the last export; later days look up that last date.
     """
+    # The window sees one row per date with an export.
     next_date = F.lead("export_date").over(Window.orderBy("export_date"))
     calendar = (
         exports.groupBy(F.col("exported_at").cast("date").alias("export_date"))
@@ -43,7 +44,7 @@ def facts_by_export(days: DataFrame, categories: DataFrame, exports: DataFrame)
         .select("export_id", F.explode(F.sequence("export_date", "in_force_until")).alias("as_of"))
     )
     as_of = F.least(F.col("date"), overall(exports, F.max("exported_at").cast("date")))
-    dated = days.select(*_DAY_IN_FACT, as_of.alias("as_of")).join(calendar, "as_of")
+    dated = days.select(*_DAY_IN_FACT, as_of.alias("as_of")).join(broadcast_if_small(calendar), "as_of")
     return fan_out(dated, categories, on=["export_id"]).select(*FACT_COLUMNS, "export_id")
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from weathermart.functions.decimals import finite
 from weathermart.functions.text import csv_fields, decimal_number, joined_digits, strip, unquote
+from weathermart.operators.joins import broadcast_if_small
 from weathermart.operators.picking import first_per_key, last_per_key
 from weathermart.schemas import EXPORT_HEADERS
 from weathermart.settings import DEFAULTS, Settings
@@ -29,7 +30,7 @@ def split_records(records: DataFrame, exports: DataFrame) -> DataFrame:
     layouts = layouts.select("export_id", *(position(title).alias(name) for name, title in EXPORT_HEADERS.items()))
     return (
         records.select("record_id", "export_id", csv_fields(F.col("csv_text")).alias("fields"))
-        .join(layouts, "export_id")
+        .join(broadcast_if_small(layouts), "export_id")
         .select("record_id", "export_id", *(unquote(F.get("fields", name)).alias(name) for name in EXPORT_HEADERS))
     )
 
@@ -61,12 +62,13 @@ def newest_listings(listings: DataFrame, exports: DataFrame) -> DataFrame:
     Upserting these once has the same effect as upserting the exports one after another.
     """
     usable = first_listings(listings).where(F.col("installs").isNotNull())
-    dated = usable.join(exports.select("export_id", "exported_at"), "export_id")
+    dated = usable.join(broadcast_if_small(exports.select("export_id", "exported_at")), "export_id")
     return last_per_key(dated, ["app"], ["exported_at", "export_id"]).drop("exported_at")
 
 
 def listing_versions(listings: DataFrame, exports: DataFrame) -> DataFrame:
     """A type 2 history: one row for each run of consecutive exports that list an app unchanged."""
+    # This window sees one row per export, and the one below at most that many for an app.
     in_sequence = Window.orderBy("exported_at", "export_id")
     timeline = exports.select(
         "export_id",
@@ -80,7 +82,7 @@ def listing_versions(listings: DataFrame, exports: DataFrame) -> DataFrame:
     continues = follows_on & F.lag(listed).over(history).eqNullSafe(listed)
     return (
         first_listings(listings.select("record_id", "export_id", "app", *_VERSIONED))
-        .join(timeline, "export_id")
+        .join(broadcast_if_small(timeline), "export_id")
         .withColumn("opens_version", F.when(continues, 0).otherwise(1))
         .withColumn("version_no", F.sum("opens_version").over(history).cast("int"))
         .groupBy("app", "version_no", *_VERSIONED)

@@ -105,7 +105,7 @@ def _adjacent_cells(cities: DataFrame, steps: int) -> DataFrame:
     homes = cities.select("home").distinct()
     around = homes.select("home", F.explode(geo.grid_steps(steps)).alias("step"))
     around = around.select("home", geo.moved(F.col("home"), F.col("step")).alias("cell"))
-    return around.join(homes.toDF("cell"), "cell", "left_semi")
+    return broadcast_if_small(around.join(homes.toDF("cell"), "cell", "left_semi"))
 
 
 def _temperature_blocks(temperatures: DataFrame, cities: DataFrame) -> DataFrame:

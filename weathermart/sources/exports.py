@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from weathermart.operators.joins import broadcast_if_small
 from weathermart.schemas import EXPORT_HEADERS
 from weathermart.sources import files
 
@@ -54,7 +55,7 @@ def write_exports(exports: DataFrame, records: DataFrame, folder: str, parts: in
     (
         records.repartitionByRange(*ranges, "export_id", "record_id")
         .withColumn("part", F.format_string("%09d", F.spark_partition_id()))
-        .join(exports, "export_id")
+        .join(broadcast_if_small(exports), "export_id")
         .withColumn("text", F.concat_ws("\n", header_line, "csv_text"))
         .sortWithinPartitions("export_id", "part", "record_id")
         .select("export_id", "part", "text")
