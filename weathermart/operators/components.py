@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weathermart.sources.scratch import materialize
+from weathermart.sources.scratch import discard, materialize
+
+_SALTS = 1024
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -20,21 +22,36 @@ def connected_components(edges: DataFrame) -> DataFrame:
     downward = edges.select(F.greatest(*edges.columns).alias("node"), F.least(*edges.columns).alias("root"))
     links = materialize(downward.where(F.col("node") != F.col("root")).distinct())
     while not _is_star_forest(links):
-        links = materialize(_small_star(_large_star(links)))
+        previous, links = links, materialize(_small_star(_large_star(links)))
+        discard(previous)
     return links
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Move the lower end of every link on to the lowest node that it is linked to."""
-    lowest = links.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("lowest"))
-    return links.join(lowest, "root", "left").select("node", F.coalesce("lowest", "root").alias("root"))
+    salted = _salted(links)
+    offers = links.select(F.col("node").alias("root"), F.col("root").alias("lower"))
+    lowest = _lowest_by_salt(offers.unionByName(salted.drop("node"), allowMissingColumns=True), "root")
+    return salted.join(lowest, ["root", "salt"], "left").select("node", F.coalesce("lowest", "root").alias("root"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link every node and all its lower neighbours to the lowest of them."""
-    lowest = links.groupBy("node").agg(F.min("root").alias("lowest"))
+    salted = _salted(links)
+    joined = salted.join(_lowest_by_salt(salted.withColumnRenamed("root", "lower"), "node"), ["node", "salt"])
     upper_end = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
-    return links.join(lowest, "node").select(upper_end.alias("node"), F.col("lowest").alias("root")).distinct()
+    return joined.select(upper_end.alias("node"), F.col("lowest").alias("root")).distinct()
+
+
+def _salted(links: DataFrame) -> DataFrame:
+    """Joining on the salt as well spreads the links of a hub over many tasks."""
+    return links.withColumn("salt", F.pmod(F.hash("node", "root"), F.lit(_SALTS)))
+
+
+def _lowest_by_salt(rows: DataFrame, end: str) -> DataFrame:
+    """The lowest ``lower`` of each node, once for every salt that its links use."""
+    nodes = rows.groupBy(end).agg(F.min("lower").alias("lowest"), F.collect_set("salt").alias("salts"))
+    return nodes.where(F.col("lowest").isNotNull()).select(end, "lowest", F.explode("salts").alias("salt"))
 
 
 def _is_star_forest(links: DataFrame) -> bool:

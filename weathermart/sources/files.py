@@ -41,10 +41,15 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small UTF-8 file. It is an error if the file exists."""
+    write_bytes(spark, path, text.encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file. It is an error if the file exists."""
     system, location = _locate(spark, path)
     overwrite = False
     with closing(system.create(location, overwrite)) as stream:
-        stream.write(text.encode())
+        stream.write(content)
 
 
 def publish(spark: SparkSession, folder: str, target: str) -> bool:
@@ -79,8 +84,14 @@ def draft_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     try:
         yield folder
     finally:
-        recursive = True
-        system.delete(location, recursive)
+        remove_own_folder(spark, folder)
+
+
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that this application named and made itself."""
+    system, location = _locate(spark, folder)
+    recursive = True
+    system.delete(location, recursive)
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:

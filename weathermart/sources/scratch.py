@@ -12,6 +12,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import cache, lru_cache
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,22 +20,37 @@ from weathermart.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """An unused path in scratch space. What is written there stays for the user to look at."""
     return f"{_scratch_root(spark)}/weathermart-{purpose}-{uuid.uuid4().hex}"
 
 
+def transient_path(spark: SparkSession) -> str:
+    """An unused path in scratch space that is cleared when the application ends."""
+    return f"{_steps_folder(spark, _scratch_root(spark))}/{uuid.uuid4().hex}"
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once into a scratch table and read it back.
 
     That cuts its lineage, fixes any non-deterministic column and tells the planner its real size. The table
-    lasts until the application ends.
+    lasts until it is discarded or the application ends.
     """
     spark = frame.sparkSession
-    path = f"{_steps_folder(spark, _scratch_root(spark))}/{uuid.uuid4().hex}"
+    path = transient_path(spark)
     frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    stored = spark.read.schema(frame.schema).parquet(path)
+    _folders[stored] = path
+    return stored
+
+
+def discard(*tables: DataFrame) -> None:
+    """Free the space of frames that ``materialize`` returned. Nothing may read them afterwards."""
+    for table in tables:
+        files.remove_own_folder(table.sparkSession, _folders.pop(table))
 
 
 @contextmanager
