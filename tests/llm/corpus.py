@@ -30,3 +30,15 @@ def edited(rng: random.Random, text: str, edits: int) -> str:
         at = rng.randrange(len(words))
         words[at : at + rng.randrange(2)] = [f"x{rng.randrange(50)}"] * rng.randrange(len(words) == 1, 2)
     return " ".join(words)
+
+
+def components(ids: list[int | None], links: list[list[int]]) -> list[int | None]:
+    """For each row, the lowest id that can be reached. ``links`` lists every row's neighbours by position."""
+    lowest: dict[int, int | None] = {}
+    for row in range(len(ids)):
+        if row not in lowest:
+            reached = {row}
+            while fresh := {other for member in reached for other in links[member]} - reached:
+                reached |= fresh
+            lowest |= dict.fromkeys(reached, min((ids[at] for at in reached if ids[at] is not None), default=None))
+    return [lowest[row] for row in range(len(ids))]

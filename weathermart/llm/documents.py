@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The id alone is not trusted to be a key: ``variant`` separates different texts that share one.
 KEY = ["doc", "variant"]
+KEY_FIELDS = [("doc", pa.int64()), ("variant", pa.int32())]
 NO_ID = 2**63 - 1
 
 

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weathermart.llm import bpe
+from weathermart.llm.line_dedup import remove_similar_lines
+from weathermart.llm.ngram_join import link_documents
+from weathermart.llm.packing import pack
+from weathermart.llm.quality import MIN_SCORE, fit_quality, score_quality
 from weathermart.llm.suffix_dedup import remove_repeats
 
 
@@ -35,3 +39,40 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.concat_ws(",", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates, on 5-word shingles at a Jaccard similarity of 0.8."""
+    return link_documents(read_table(spark, data_dir, "documents"))
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines that nearly repeat an earlier line of the corpus, and which those were."""
+    return remove_similar_lines(read_table(spark, data_dir, "documents").select("doc_id", "text")).select(
+        "doc_id", F.size("removed_lines").cast("long").alias("n_removed"), "removed_lines", F.col("kept_text").alias("text")
+    )
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 2048 tokens, with a checksum of its ids."""
+    return pack(read_table(spark, data_dir, "documents")).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality, by a model that has not seen the labels of the held-out fifth."""
+    docs = read_table(spark, data_dir, "documents")
+    model = fit_quality(docs, training_labels(spark, data_dir), metadata=["n_chars"])
+    return score_quality(docs, model).select(
+        "doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= MIN_SCORE).cast("int").alias("predicted")
+    )
+
+
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels that models may learn from."""
+    return read_table(spark, data_dir, "labels").where(~_held_out())
+
+
+def _held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0

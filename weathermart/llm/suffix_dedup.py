@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weathermart.llm.arrays import runs
-from weathermart.llm.documents import KEY, keyed, with_finding
+from weathermart.llm.documents import KEY, KEY_FIELDS, keyed, with_finding
 from weathermart.llm.suffix_runs import Entry, common_prefix, front_code, merge_runs, read_run, sort_run
 from weathermart.llm.tasks import Record, chunks, column_function, map_groups, map_rows, part_count, stage
 from weathermart.sources.scratch import discard
@@ -46,13 +46,12 @@ _SAMPLES_PER_RANGE = 8
 _NARROWING = 16
 _TAG = 4
 
-_KEY_FIELDS = [("doc", pa.int64()), ("variant", pa.int32())]
 # ``end`` lies beyond the stretch's own bytes where periodic text repeats the stretch many times in a row.
-_PLACE_FIELDS = [*_KEY_FIELDS, ("start", pa.int32()), ("anchor", pa.int32()), ("end", pa.int32())]
+_PLACE_FIELDS = [*KEY_FIELDS, ("start", pa.int32()), ("anchor", pa.int32()), ("end", pa.int32())]
 _STRETCHES = pa.schema([*_PLACE_FIELDS, ("size", pa.int32()), ("core", pa.int64()), ("content", pa.int32())])
 _EXCERPTS = pa.schema([*_PLACE_FIELDS, ("crowded", pa.bool_()), ("bytes", pa.binary())])
 _RUNS = pa.schema([("part", pa.int32()), ("run", pa.binary()), ("settled", pa.binary())])
-_SPANS = pa.schema([*_KEY_FIELDS, ("start", pa.int32()), ("end", pa.int32())])
+_SPANS = pa.schema([*KEY_FIELDS, ("start", pa.int32()), ("end", pa.int32())])
 # A suffix's payload is the text before its anchor, reversed, and then its stretch as one row of _SPANS.
 _SPAN = struct.Struct("<qiii")
 

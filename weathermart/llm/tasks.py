@@ -6,7 +6,7 @@ import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
-from itertools import groupby
+from itertools import groupby, pairwise
 from operator import itemgetter
 from pathlib import Path
 from typing import Any, TypeVar
@@ -80,10 +80,19 @@ def stage(frame: DataFrame) -> DataFrame:
 
 
 def records(batches: Batches) -> Iterator[Record]:
-    """The rows of the batches, converted a few at a time."""
+    """The rows of the batches, converted a few at a time. Lists of numbers become NumPy arrays."""
+
+    def values(column: pa.Array) -> list:
+        if pa.types.is_list(column.type) and pa.types.is_primitive(column.type.value_type):
+            flat, offsets = column.values.to_numpy(), column.offsets.to_pylist()
+            return [flat[start:end] for start, end in pairwise(offsets)]
+        return column.to_pylist() if column.null_count else column.to_numpy(zero_copy_only=False).tolist()
+
     for batch in batches:
+        names = batch.schema.names
         for start in range(0, len(batch), _ROWS_AT_ONCE):
-            yield from batch.slice(start, _ROWS_AT_ONCE).to_pylist()
+            for row in zip(*map(values, batch.slice(start, _ROWS_AT_ONCE).columns)):
+                yield dict(zip(names, row))
 
 
 def chunks(items: Iterable[Item], size: Callable[[Item], int], limit: int) -> Iterator[list[Item]]:
