@@ -26,3 +26,8 @@ def with_finding(docs: DataFrame, findings: DataFrame, name: str) -> DataFrame:
     """Add the column ``name`` of a frame with one row per key to the documents. It is null for those without a row."""
     joined = keyed(docs, F.struct("*").alias("row")).join(findings, KEY, "left")
     return joined.select(F.col("row").withField(name, F.col(name)).alias("row")).select("row.*")
+
+
+def kept_aside(docs: DataFrame, *also: str) -> DataFrame:
+    """Just what an operator reads, with each whole row in the struct ``given``, where no result can overwrite it."""
+    return docs.select("doc_id", "text", *also, F.struct("*").alias("given"))

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weathermart.llm.arrays import mix, offsets_of, ranges, runs
-from weathermart.llm.documents import KEY, sortable_id
+from weathermart.llm.documents import KEY, keyed
 from weathermart.llm.jaccard import Threshold
 from weathermart.llm.linking import links_at_homes, with_classes
 from weathermart.llm.set_relations import SetIndex
@@ -41,9 +41,20 @@ def link_documents(
 
     ``block_shingles`` bounds what one task holds and does not change the result.
     """
+    return _linked(docs, words, percent, block_shingles).select("doc_id", "n_shingles", "component_id", "n_links")
+
+
+def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """Of each group of linked documents, keep the one with the lowest id. Rows equal in id and text stay once."""
+    later = _linked(docs, words, percent, BLOCK_SHINGLES).where(~F.col("doc_id").eqNullSafe(F.col("component_id")))
+    dropped = later.select("doc", F.col("text_variant").alias("variant"))
+    return keyed(docs, F.struct("*").alias("row")).join(dropped, KEY, "left_anti").dropDuplicates(KEY).select("row.*")
+
+
+def _linked(docs: DataFrame, words: int, percent: int, block_shingles: int) -> DataFrame:
     threshold = Threshold(percent)
-    texts = docs.select(F.col("doc_id").cast("long"), sortable_id("doc_id").alias("doc"), "text")
-    schema = "doc_id long, doc long, n_shingles long, digest binary, variant int"
+    texts = keyed(docs, F.col("doc_id").cast("long"), "text").withColumnRenamed("variant", "text_variant")
+    schema = "doc_id long, doc long, text_variant int, n_shingles long, digest binary, variant int"
     rows = stage(map_batches(texts, partial(_describe, words=words), schema))
     equal_sets = rows.where(F.col("n_shingles") > 0).groupBy("digest", "variant", "n_shingles")
     nodes = stage(equal_sets.agg(F.min("doc").alias("doc"), F.count("*").alias("copies")))
@@ -57,7 +68,7 @@ def link_documents(
     housed = _with_homes(sets, percent)
     links = links_at_homes(housed, partial(_local_join, threshold=threshold), block_shingles)
     discard(shared, sets, housed)
-    return with_classes(rows, nodes, links).select("doc_id", "n_shingles", "component_id", "n_links")
+    return with_classes(rows, nodes, links)
 
 
 def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
@@ -88,8 +99,7 @@ def _describe(batches: Batches, words: int) -> Batches:
         sizes, digests, variants = zip(*((len(own), *_identity(own)) for own in shingle_sets(batch["text"], words)))
         yield pa.record_batch(
             {
-                "doc_id": batch["doc_id"],
-                "doc": batch["doc"],
+                **{name: batch[name] for name in ("doc_id", "doc", "text_variant")},
                 "n_shingles": pa.array(sizes, pa.int64()),
                 "digest": pa.array(digests, pa.binary()),
                 "variant": pa.array(variants, pa.int32()),

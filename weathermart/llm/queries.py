@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weathermart.llm import bpe
+from weathermart.llm.embedding_dedup import link_vectors
 from weathermart.llm.line_dedup import remove_similar_lines
 from weathermart.llm.ngram_join import link_documents
 from weathermart.llm.packing import pack
@@ -46,6 +47,11 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return link_documents(read_table(spark, data_dir, "documents"))
 
 
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's links and group at a cosine of 0.9, and whether it is the one of its group that is kept."""
+    return link_vectors(read_table(spark, data_dir, "embeddings"))
+
+
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the lines that nearly repeat an earlier line of the corpus, and which those were."""
     return remove_similar_lines(read_table(spark, data_dir, "documents").select("doc_id", "text")).select(
