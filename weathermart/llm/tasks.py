@@ -2,13 +2,9 @@
 
 from __future__ import annotations
 
-import io
-import zipfile
 from collections.abc import Callable, Iterable, Iterator
-from functools import lru_cache
 from itertools import groupby, pairwise
 from operator import itemgetter
-from pathlib import Path
 from typing import Any, TypeVar
 
 import numpy as np
@@ -18,8 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from weathermart.llm.arrays import runs
-from weathermart.sources import files
-from weathermart.sources.scratch import materialize, transient_path
+from weathermart.sources.scratch import materialize
+from weathermart.sources.shipping import ship_library
 
 Batches = Iterator[pa.RecordBatch]
 Record = dict[str, Any]
@@ -33,7 +29,7 @@ _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 def map_batches(frame: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` for work that imports this library."""
-    _ship_library(frame.sparkSession)
+    ship_library(frame.sparkSession)
     return frame.mapInArrow(work, schema)
 
 
@@ -69,7 +65,7 @@ def map_groups(
 
 def column_function(spark: SparkSession, work: Callable[..., pa.Array], kind: str) -> Callable[..., Column]:
     """An Arrow UDF for work that imports this library. It is marked so that no filter evaluates it a second time."""
-    _ship_library(spark)
+    ship_library(spark)
     return F.arrow_udf(lambda *columns: work(*columns), kind).asNondeterministic()
 
 
@@ -142,18 +138,3 @@ def dealt(part: pa.Table, name: str, kind: type) -> np.ndarray:
 def part_count(frame: DataFrame, total: int, per_part: int) -> int:
     """Enough parts to keep each within ``per_part``, and to give every shuffle partition one."""
     return max(-(-total // per_part), int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-
-
-@lru_cache(maxsize=1)
-def _ship_library(spark: SparkSession) -> None:
-    """Make this library importable on executors that do not have it installed."""
-    package = Path(__file__).resolve().parents[1]
-    if not package.is_dir():
-        return
-    archive = io.BytesIO()
-    with zipfile.ZipFile(archive, "w") as zipped:
-        for module in package.rglob("*.py"):
-            zipped.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    path = f"{transient_path(spark)}.zip"
-    files.write_bytes(spark, path, archive.getvalue())
-    spark.sparkContext.addPyFile(path)
