@@ -2,8 +2,11 @@
 
 from datetime import timedelta
 
+from pyspark.sql import functions as F
+
 from tests.rows import DAY, MORNING, day, hours, values
-from weathermart.operators.days import daily_weather, days_as_first_loaded
+from weathermart.functions.decimals import weighted_total
+from weathermart.operators.days import code_totals, daily_weather, days_as_first_loaded, days_from_totals
 from weathermart.plans.stages import stage_days
 from weathermart.plans.upkeep import restate_days
 from weathermart.schemas import DAY_COLUMNS, STAGED_WEATHER
@@ -54,6 +57,34 @@ def test_the_rain_threshold_is_met_in_decimal_and_can_be_changed(spark):
     assert values(daily_weather(drizzle, Settings(rain_threshold_mm=1.9)), "weather_label") == ["Rainy"]
 
 
+def test_no_digit_of_a_reading_is_too_small_or_too_large_to_count(spark):
+    cases = [
+        ([0.30000000000000004, 1.7], 2.0, "Rainy"),
+        ([1e-13], 0.0, "Cloudy"),
+        ([0.12500000000000003], 0.13, "Cloudy"),
+        ([-1e305], -1e305, "Cloudy"),
+        ([2.0, 1e-300], 2.0, "Rainy"),
+        ([1e305, 12345.675, -1e305], 12345.68, "Rainy"),
+        ([1e16, 0.1, -1e16, -0.1], 0.0, "Sunny"),
+    ]
+    rows = [{"date": day(n), "precipitation_mm": amount} for n, case in enumerate(cases) for amount in case[0]]
+    assert values(daily_weather(hours(spark, rows, weathercode=2)), "date", "total_precip_mm", "weather_label") == [
+        (day(n), *case[1:]) for n, case in enumerate(cases)
+    ]
+
+
+def test_a_day_may_have_billions_of_rows(spark):
+    totals = code_totals(hours(spark, [{"weathercode": code} for code in (61, 61, 3)], temperature_c=20.125))
+    many = totals.withColumns(
+        {
+            "hourly_rows": F.col("hourly_rows") * 2**31,
+            "temperature_c_count": F.col("temperature_c_count") * 2**31,
+            "temperature_c_sum": weighted_total(("temperature_c_sum", str(2**31))),
+        }
+    )
+    assert values(days_from_totals(many), "dominant_code", "avg_temp_c", "hourly_rows") == [(61, 20.12, 3 * 2**31)]
+
+
 def test_a_staged_day_is_frozen_until_it_is_restated(spark, warehouse):
     late = {"hour": 1, "precipitation_mm": 3.0, "ingested_at": MORNING + timedelta(2)}
     history = hours(spark, [{"precipitation_mm": 0.0}, {"city": "Brix"}, late])

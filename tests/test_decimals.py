@@ -9,7 +9,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.rows import tuples, values
-from weathermart.functions.decimals import exact_sum, finite, percent_text, rounded_mean, rounded_ratio
+from weathermart.functions.decimals import (
+    as_double,
+    exact_total,
+    exceeds,
+    finite,
+    percent_text,
+    rounded_mean,
+    rounded_ratio,
+    total_of,
+)
 
 
 def rounded(exact: Fraction, places: int, half_even: bool) -> float:
@@ -27,10 +36,11 @@ def test_sums_and_rounded_means_are_exact(spark, half_even):
         groups[group].append(Fraction(chance.randint(-2000, 2000) * 5, 10 ** [2, 3, 5, 11][group % 4]))
     rows = [(group, float(term)) for group, terms in groups.items() for term in terms]
     totals = tuples(spark, rows, g="int", x="double").repartition(5).groupBy("g").agg(
-        exact_sum("x").alias("total"), F.count("x").alias("n")
+        exact_total("x").alias("total"), F.count("x").alias("n")
     )
 
-    assert values(totals.withColumn("mean", rounded_mean("total", "n", 2, half_even=half_even)).drop("n")) == [
+    mean = rounded_mean("total", "n", 2, half_even=half_even)
+    assert values(totals.select("g", as_double("total").alias("total"), mean.alias("mean"))) == [
         (group, float(sum(terms)), rounded(sum(terms) / len(terms), 2, half_even))
         for group, terms in sorted(groups.items())
     ]
@@ -48,8 +58,27 @@ def test_ratios_beyond_double_precision_are_rounded_once(spark, half_even):
     )
 
 
+@pytest.mark.parametrize("half_even", [True, False])
+def test_seventeen_digit_doubles_round_and_compare_as_fractions_do(spark, half_even):
+    chance, groups = random.Random(2), []
+    for number in range(3000):
+        # The last term brings each sum to within a few ulps of the limit or of a half in the mean's last place.
+        terms = [chance.uniform(-9, 9) * 10.0 ** chance.randint(-8, 8) for _ in range(chance.randrange(4))]
+        target = 2 if number % 2 else Fraction(2 * chance.randint(-999, 999) + 1, 200) * (len(terms) + 1)
+        last = float(target - sum(Fraction(repr(term)) for term in terms))
+        groups.append([*terms, last + chance.randint(-1, 1) * math.ulp(last)])
+    rows = tuples(spark, [(g, term) for g, terms in enumerate(groups) for term in terms], g="int", x="double")
+    totals = rows.repartition(5).groupBy("g").agg(exact_total("x").alias("total"), F.count("x").alias("n"))
+    found = totals.select("g", rounded_mean("total", "n", 2, half_even=half_even), exceeds("total", 2.0))
+
+    sums = [sum(Fraction(repr(term)) for term in terms) for terms in groups]
+    assert values(found.toDF("g", "mean", "above")) == [
+        (g, rounded(total / len(groups[g]), 2, half_even), total > 2) for g, total in enumerate(sums)
+    ]
+
+
 def test_a_huge_fill_value_costs_precision_but_does_not_fail(spark):
-    total = tuples(spark, [(9.96921e36,), (0.1,)], x="double").agg(exact_sum("x").alias("total"))
+    total = tuples(spark, [(9.96921e36,), (0.1,)], x="double").agg(exact_total("x").alias("total"))
     assert values(total.select(rounded_mean("total", "2", 2).alias("mean"))) == [pytest.approx(4.984605e36)]
 
 
@@ -59,6 +88,6 @@ def test_nan_and_infinities_are_null(spark):
 
 
 def test_percentages_have_no_exponent_and_no_negative_zero(spark):
-    totals = tuples(spark, [(-0.04,), (-16.65,), (2e7,)], x="double")
+    totals = tuples(spark, [(-0.04,), (-16.65,), (2e7,)], x="double").select(total_of("x").alias("x"))
     texts = totals.select(percent_text(rounded_mean("x", "1", 1)).alias("text"))
     assert values(texts) == ["-16.7%", "0.0%", "20000000.0%"]

@@ -3,10 +3,11 @@
 from pyspark.sql import functions as F
 
 from tests.rows import day, facts, hours, listings, values
+from weathermart.functions.decimals import weighted_total
 from weathermart.operators import reports
 from weathermart.operators.apps import staged_apps
 from weathermart.operators.days import daily_weather
-from weathermart.operators.mart import insights
+from weathermart.operators.mart import fact_totals, insights, insights_from_totals
 from weathermart.plans.stages import extend_facts, refresh_mart
 from weathermart.plans.upkeep import backfill_categories
 from weathermart.schemas import FACTS, MART
@@ -56,6 +57,33 @@ def test_a_baseline_of_zero_counts_as_one(spark):
     assert values(insights(facts(spark, rows)), "pct_vs_baseline") == [-130.0, -90.0, -80.0]
 
 
+def test_huge_and_tiny_indexes_are_compared_like_any_others(spark):
+    columns = "avg_install_index", "pct_vs_baseline", "insight_label"
+    assert values(insights(facts(spark, group("A", 1.0) + group("B", 1e16, 1) + group("B", 1.0))), *columns) == [
+        (1.0, -100.0, "Sunny days → -100.0% A"),
+        (2500000000000001.0, 75.0, "Sunny days → +75.0% B"),
+    ]
+    assert values(insights(facts(spark, group("A", 1e-11) + group("B", 3e-11))), *columns) == [
+        (0.0, -50.0, "Sunny days → -50.0% A"),
+        (0.0, 50.0, "Sunny days → +50.0% B"),
+    ]
+
+
+def test_ties_stay_exact_over_ten_trillion_facts(spark):
+    indexes = {"A": 0.9, "B": 1.1, "C": 1.0005, "D": 0.9995, "E": 1.1000000000000003, "F": 0.8999999999999997}
+    totals = fact_totals(facts(spark, [row for category, index in indexes.items() for row in group(category, index)]))
+    counts = {name: F.col(name) * 10**12 for name in ("record_count", "index_count")}
+    many = totals.withColumns({**counts, "index_sum": weighted_total(("index_sum", str(10**12)))})
+    assert values(insights_from_totals(many), "category", "pct_vs_baseline", "insight_label") == [
+        ("A", -10.0, "Sunny days → baseline A"),
+        ("B", 10.0, "Sunny days → baseline B"),
+        ("C", 0.1, "Sunny days → baseline C"),
+        ("D", -0.1, "Sunny days → baseline D"),
+        ("E", 10.0, "Sunny days → +10.0% E"),
+        ("F", -10.0, "Sunny days → -10.0% F"),
+    ]
+
+
 def test_a_refresh_replaces_and_stamps_only_the_rows_it_has(spark, warehouse):
     mart = warehouse.table(MART)
     refresh_mart(facts(spark, group("A", 1.0, category_avg_rating=4.0) + group("B", 1.0)), mart)

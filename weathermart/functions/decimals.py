@@ -1,33 +1,68 @@
 """Sums, means and ratios that treat a double as the decimal it prints as.
 
 A plain floating-point sum depends on the order of its terms, so 0.7 + 0.6 + 0.7 mm of rain may or may not pass a
-2.0 mm threshold depending on how the rows were partitioned. Spark's decimal type fixes that, but makes the daily
-roll-up about three times slower. Instead each value is split into two whole numbers: its ten-thousandths and the
-trillionths left over. Doubles add whole numbers without error up to 2**53, so sums do not depend on order. They
-are exact for numbers of up to four decimals below 10**11, and for numbers of up to twelve decimals below 2,000.
-Beyond that they lose their last digits as any floating-point sum does, rather than fail.
+2.0 mm threshold depending on how the rows were partitioned. Spark's decimal type is slow to add and holds only 38
+digits. So a *total* is a struct of whole numbers instead, one for each group of eight decimal places from 10**19 down
+to 10**-28, which are summed separately and without error. What lies beyond those places is not lost: it is summed as
+a double in ``rest``. Ordinary readings fill a single group, and only the others have to be printed.
 
-Operands are column names or SQL expressions.
+Comparisons and roundings are decided on the whole numbers. Operands are column names or SQL expressions.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from fractions import Fraction
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Each group is named after the power of ten that it counts in.
+_GROUPS = ("e12", "e4", "e_4", "e_12", "e_20", "e_28")
+_FIELDS = (*_GROUPS, "rest")
+_ORDINARY = _GROUPS.index("e_4")
+_WIDE = "decimal(38, 0)"
+# While a number is rounded: the half that it is near, in units of its last place and doubled to a whole number.
+_TWICE_THE_HALF = f"CAST(2 * floor(scaled) + 1 AS {_WIDE})"
+
+TOTAL = f"struct<{','.join(f'{name}:bigint' for name in _GROUPS)},rest:double>"
+# A total can overflow beyond 10**11 terms of many digits. Cast totals to this type before adding up more than that.
+WIDE_TOTAL = TOTAL.replace("bigint", _WIDE)
+
 
 def finite(value: Column) -> Column:
     """The value, or null for NaN and the infinities. Spark orders NaN above infinity."""
     return F.when(F.abs(value) < float("inf"), value)
 
 
-def exact_sum(value: str, over: str | None = None) -> Column:
-    """Aggregate to the decimal sum of the non-null values, or to null without any. Sums of sums stay exact.
+def total_of(value: str) -> Column:
+    """One double as a total."""
+    return F.expr(_struct(_split(value)))
+
+
+def exact_total(value: str) -> Column:
+    """Aggregate the non-null values to a total."""
+    return F.expr(_summed(_split(value)))
+
+
+def add_totals(total: str, over: str | None = None) -> Column:
+    """Aggregate totals to one. With a SQL window definition as ``over``, this is a window function."""
+    return F.expr(_summed([f"{total}.{name}" for name in _FIELDS], over))
+
 
-    With a SQL window definition as ``over``, this is a window function.
-    """
-    coarse, fine = (f"sum({part})" + (f" OVER ({over})" if over else "") for part in _split(value))
-    return F.expr(f"if({fine} = 0, {coarse} / 1e4, ({coarse} * 1e8 + {fine}) / 1e12)")
+def weighted_total(*terms: tuple[str, str]) -> Column:
+    """The sum of several totals, each times a small whole number."""
+    return F.expr(_struct([" + ".join(f"{total}.{name} * ({times})" for total, times in terms) for name in _FIELDS]))
+
+
+def as_double(total: str) -> Column:
+    """The value of a total, which is null without terms and 0 only if it is exactly 0."""
+    return F.expr(_value(total))
+
+
+def exact_sum(value: str, over: str | None = None) -> Column:
+    """Aggregate to the decimal sum of the non-null values as a double, or to null without any."""
+    return F.expr(_value(_summed(_split(value), over)))
 
 
 def exact_mean(value: str) -> Column:
@@ -35,28 +70,45 @@ def exact_mean(value: str) -> Column:
     return F.try_divide(exact_sum(value), F.count(F.expr(value)))
 
 
+def exceeds(total: str, limit: float) -> Column:
+    """Whether a total is above the limit, by however little."""
+    exact = Fraction(str(limit))
+    return F.expr(_sign((total, str(exact.denominator)), less_ten_thousandths=str(exact.numerator * 10**4))) > 0
+
+
 def rounded_mean(total: str, count: str, places: int, *, half_even: bool = False) -> Column:
-    """``total / count`` to at most four places, with halves away from zero unless ``half_even``.
+    """``total / count`` to at most four places, with halves away from zero unless ``half_even``."""
+    side = _sign((total, "2"), less_ten_thousandths=f"{_TWICE_THE_HALF} * ({count}) * {10 ** (4 - places)}")
+    return _rounded(f"try_divide({_value(total)}, {count})", side, places, half_even)
 
-    Both sides of the division are exact, so a true half comes out as exactly one half.
-    """
-    coarse, fine = _split(total)
-    return _rounded(f"({coarse} + {fine} / 1e8)", count, places, half_even)
 
+class MeanRatio:
+    """One mean as a multiple of another, which must not be zero. Each is given by its total and its count."""
 
-def rounded_avg(value: str, places: int) -> Column:
-    """Aggregate to the decimal mean of the non-null values, with halves rounded away from zero."""
-    return _rounded(_summed_ten_thousandths(value), f"count({value})", places, half_even=False)
+    def __init__(self, total: str, count: str, base_total: str, base_count: str) -> None:
+        self._total, self._count, self._base_total, self._base_count = total, count, base_total, base_count
+        self._direction = f"sign({_value(base_total)})"
+        self._estimate = f"try_divide({_value(total)}, {_value(base_total)}) * {base_count} / {count}"
 
+    def side_of(self, multiple: float) -> Column:
+        """1, 0 or -1 as the mean is above, at or below that multiple of the other."""
+        exact = Fraction(str(multiple))
+        return F.expr(self._side(str(exact.numerator), str(exact.denominator)))
 
-def whole_sum(count: str) -> Column:
-    """Aggregate whole numbers to a 38-digit total, which bigint terms cannot overflow."""
-    return F.expr(f"sum(CAST({count} AS decimal(38, 0)))")
+    def deviation_pct(self, places: int) -> Column:
+        """By how many percent the mean deviates from the other, with halves rounded away from zero."""
+        whole = 200 * 10**places
+        side = self._side(f"{_TWICE_THE_HALF} + {whole}", str(whole))
+        return _rounded(f"100 * ({self._estimate} - 1)", f"{self._direction} * {side}", places, half_even=False)
 
+    def _side(self, numerator: str, denominator: str) -> str:
+        own = self._total, f"CAST({denominator} AS {_WIDE}) * {self._base_count}"
+        return _sign(own, (self._base_total, f"-CAST({numerator} AS {_WIDE}) * {self._count}"))
 
-def ten_billionths(value: str) -> Column:
-    """A double as a 38-digit count of ten-billionths, for cross-multiplying two means without error."""
-    return F.expr(f"CAST(CAST({value} AS decimal(26, 10)) * 10000000000 AS decimal(38, 0))")
+
+def whole_sum(count: str) -> Column:
+    """Aggregate whole numbers to a 38-digit total, which bigint terms cannot overflow."""
+    return F.expr(f"sum(CAST({count} AS {_WIDE}))")
 
 
 def rounded_ratio(numerator: str, denominator: str, places: int, *, half_even: bool = False) -> Column:
@@ -66,29 +118,77 @@ def rounded_ratio(numerator: str, denominator: str, places: int, *, half_even: b
     # Adding 1 to the doubled remainder lifts an exact half, and nothing less, above the divisor.
     lifts_half = f"{quotient} % 2" if half_even else "1"
     magnitude = f"({quotient} + int({scaled} % {divisor} * 2 + {lifts_half} > {divisor}))"
-    return _shifted(f"sign({numerator}) * sign({denominator}) * {magnitude}", places)
+    return F.expr(_shifted(f"sign({numerator}) * sign({denominator}) * {magnitude}", places))
 
 
 def percent_text(percent: Column) -> Column:
     """An already rounded percentage as text such as ``-16.7%``, never in scientific notation."""
-    return F.concat(percent.cast("decimal(38,1)").cast("string"), F.lit("%"))
+    return F.when(percent.isNotNull(), F.format_string("%.1f%%", percent))
+
+
+def _split(value: str) -> list[str]:
+    """A double's digits by group, and its rest. All are null for null."""
+    value = f"({value})"
+    is_ordinary = f"rint({value} * 1e4) / 1e4 = {value} AND abs({value}) < 1e4"
+    printed = f"format_string('%+050.28f', {value})"
+
+    def part(ordinary: str, from_print: str, huge: str) -> str:
+        cases = f"WHEN {is_ordinary} THEN {ordinary} WHEN abs({value}) < 1e20 THEN {from_print}"
+        return f"CASE {cases} WHEN {value} IS NOT NULL THEN {huge} END"
+
+    def group(place: int) -> str:
+        digits = f"bigint(regexp_replace(replace({printed}, '.'), '(.).{{{8 * place}}}(.{{8}}).*', '$1$2'))"
+        return part(f"bigint(rint({value} * 1e4))" if place == _ORDINARY else "0L", digits, "0L")
+
+    return [*map(group, range(len(_GROUPS))), part("0D", f"{value} - double({printed})", value)]
+
+
+def _struct(parts: Sequence[str]) -> str:
+    return f"struct({', '.join(f'{part} AS {name}' for part, name in zip(parts, _FIELDS))})"
+
+
+def _summed(parts: Sequence[str], over: str | None = None) -> str:
+    return _struct([f"sum({part})" + (f" OVER ({over})" if over else "") for part in parts])
+
+
+def _let(name: str, value: str, body: str) -> str:
+    """Naming a value, instead of repeating its expression, keeps plans small and quick to compile."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
+def _groups(total: str) -> str:
+    return f"array({', '.join(f'{total}.{name}' for name in _GROUPS)})"
 
 
-def _split(value: str) -> tuple[str, str]:
-    coarse = f"rint(({value}) * 1e4)"
-    return coarse, f"rint((({value}) - {coarse} / 1e4) * 1e12)"
+def _value(total: str) -> str:
+    """Groups are joined from the highest down, so those that cancel each other do so before anything is rounded."""
+    coarse, fine = "((t.e12 * 1e8 + t.e4) * 1e8 + t.e_4) / 1e4", "((t.e_12 * 1e8 + t.e_20) * 1e8 + t.e_28) / 1e28"
+    append = "(high, low) -> try_add(try_multiply(high, 100000000), low)"
+    digits = f"aggregate({_groups('t')}, CAST(0 AS {_WIDE}), {append})"
+    from_digits = f"if({fine} = 0D, NULL, double(concat(string({digits}), 'e-28')))"
+    return _let("t", total, f"coalesce({from_digits}, {coarse} + {fine}) + t.rest")
 
 
-def _summed_ten_thousandths(value: str) -> str:
-    coarse, fine = _split(value)
-    return f"(sum({coarse}) + sum({fine}) / 1e8)"
+def _sign(*terms: tuple[str, str], less_ten_thousandths: str = "0") -> str:
+    """The sign of a sum of totals, each times a whole number. Null if a product has more than 38 digits."""
+    # Once the higher groups come to this much, the lower ones can no longer change the sign.
+    step = f"if(abs(high) > {9 * 10**29}, int(sign(high)) * {9 * 10**29}, high) * 100000000"
+    step = f"{step} - if(place = {_ORDINARY}, {less_ten_thousandths}, 0)"
+    for total, times in terms:
+        step = f"try_add({step}, try_multiply(CAST({_groups(total)}[place] AS {_WIDE}), {times}))"
+    joined = f"aggregate(sequence(0, {len(_GROUPS) - 1}), CAST(0 AS {_WIDE}), (high, place) -> {step})"
+    return f"sign({joined} / 1e28 + ({' + '.join(f'{total}.rest * ({times})' for total, times in terms)}))"
 
 
-def _rounded(ten_thousandths: str, count: str, places: int, half_even: bool) -> Column:
-    to_whole = "rint" if half_even else "round"
-    return _shifted(f"{to_whole}(try_divide({ten_thousandths}, ({count}) * 1e{4 - places}))", places)
+def _rounded(estimate: str, side: str, places: int, half_even: bool) -> Column:
+    """Round by the estimate, except near a half, where ``side`` tells whether the number is above, at or below it."""
+    by_side = f"{'rint' if half_even else 'round'}(floor(scaled) + 5e-1 + {side} / 4)"
+    whole = f"coalesce(if(abs(scaled - rint(scaled)) > 45e-2, {by_side}, NULL), rint(scaled))"
+    # A double beyond the limit has no digits left to round away.
+    rounded = _let("scaled", f"estimate * 1e{places}", f"if(abs(scaled) < 1e15, {_shifted(whole, places)}, estimate)")
+    return F.expr(_let("estimate", estimate, rounded))
 
 
-def _shifted(whole: str, places: int) -> Column:
+def _shifted(whole: str, places: int) -> str:
     """Move the decimal point back to the left. Adding zero turns -0.0 into 0.0."""
-    return F.expr(f"{whole} / 1e{places} + 0")
+    return f"{whole} / 1e{places} + 0"

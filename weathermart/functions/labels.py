@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from weathermart.functions.decimals import as_double, exceeds
+
 # WMO weather interpretation codes: first code, last code and the label they share.
 CODE_RANGES = (
     (0, 0, "Sunny"),
@@ -25,11 +27,11 @@ def code_label(code: str) -> Column:
     return F.expr(f"CASE {cases} END")
 
 
-def day_label(code: str, precipitation_mm: Column, rain_threshold_mm: float) -> Column:
+def day_label(code: str, precipitation_total: str, rain_threshold_mm: float) -> Column:
     """The label of a day: that of a telling code, else what its precipitation suggests, else whatever is known."""
-    by_code = code_label(code)
+    by_code, precipitation_mm = code_label(code), as_double(precipitation_total)
     by_precipitation = (
-        F.when(precipitation_mm > rain_threshold_mm, "Rainy")
+        F.when(exceeds(precipitation_total, rain_threshold_mm), "Rainy")
         .when(precipitation_mm == 0, "Sunny")
         .when(precipitation_mm.isNotNull(), "Cloudy")
     )

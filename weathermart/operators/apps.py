@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from weathermart.functions.decimals import exact_sum, rounded_mean, rounded_ratio, whole_sum
+from weathermart.functions.decimals import exact_total, rounded_mean, rounded_ratio, whole_sum
 from weathermart.functions.text import ascii_upper, fold
 from weathermart.operators.joins import broadcast_if_small, overall
 from weathermart.operators.picking import last_per_key
@@ -65,7 +65,7 @@ def category_index(apps: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     totals = (
         _with_installs(apps)
         .groupBy(*by, "category")
-        .agg(*_install_totals(), exact_sum("rating").alias("rating_sum"), F.count("rating").alias("ratings"))
+        .agg(*_install_totals(), exact_total("rating").alias("rating_sum"), F.count("rating").alias("ratings"))
     )
     return _with_catalogue_totals(totals, by).select(
         *by,

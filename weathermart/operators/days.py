@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from weathermart.functions.decimals import exact_mean, exact_sum, rounded_mean
+from weathermart.functions.decimals import TOTAL, add_totals, exact_mean, exact_total, rounded_mean
 from weathermart.functions.labels import day_label, is_rainy, is_sunny
 from weathermart.schemas import DAY_COLUMNS, DAY_KEY, READINGS
 from weathermart.settings import DEFAULTS, Settings
@@ -25,7 +25,7 @@ TOTAL_COLUMNS = {
     "date": "date",
     "weathercode": "int",
     "hourly_rows": "bigint",
-    **{f"{name}_sum": "double" for name in READINGS},
+    **{f"{name}_sum": TOTAL for name in READINGS},
     **{f"{name}_count": "bigint" for name in _DAILY_MEANS.values()},
 }
 
@@ -39,7 +39,7 @@ def code_totals(hours: DataFrame, *also_by: Column) -> DataFrame:
     """Sums and counts of the readings per city, date and weather code."""
     return hours.groupBy(*_TOTALS_KEY, *also_by).agg(
         F.count("*").alias("hourly_rows"),
-        *(exact_sum(name).alias(f"{name}_sum") for name in READINGS),
+        *(exact_total(name).alias(f"{name}_sum") for name in READINGS),
         *(F.count(name).alias(f"{name}_count") for name in _DAILY_MEANS.values()),
     )
 
@@ -51,7 +51,7 @@ def days_from_totals(totals: DataFrame, settings: Settings = DEFAULTS, also_by:
     """
     code, label = F.col("weathercode"), F.col("weather_label")
     # One number that sorts by frequency and then by the lower code; a struct would force a sort-based aggregate.
-    precedence = F.col("hourly_rows") * 2**32 - code
+    precedence = F.col("hourly_rows").cast("decimal(20, 0)") * 2**32 - code
     means = {
         name: rounded_mean(f"{reading}_sum", f"{reading}_count", 2, half_even=True)
         for name, reading in _DAILY_MEANS.items()
@@ -63,7 +63,7 @@ def days_from_totals(totals: DataFrame, settings: Settings = DEFAULTS, also_by:
             {
                 **means,
                 "total_precip_mm": rounded_mean("precipitation_mm_sum", "1", 2, half_even=True),
-                "weather_label": day_label("dominant_code", F.col("precipitation_mm_sum"), settings.rain_threshold_mm),
+                "weather_label": day_label("dominant_code", "precipitation_mm_sum", settings.rain_threshold_mm),
             }
         )
         .withColumns({"is_rainy": is_rainy(label), "is_sunny": is_sunny(label)})
@@ -120,7 +120,7 @@ def daily_temperatures(hours: DataFrame, settings: Settings = DEFAULTS) -> DataF
 
 def _summed_totals() -> list[Column]:
     return [
-        (exact_sum(name) if kind == "double" else F.sum(name)).alias(name)
+        (add_totals(name) if kind == TOTAL else F.sum(name)).alias(name)
         for name, kind in TOTAL_COLUMNS.items()
         if name not in _TOTALS_KEY
     ]

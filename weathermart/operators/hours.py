@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weathermart.functions.clock import HOURS_PER_DAY, hour_bit, on_date
-from weathermart.functions.decimals import rounded_mean
+from weathermart.functions.decimals import rounded_mean, total_of, weighted_total
 from weathermart.operators.joins import measured
 from weathermart.schemas import DAY_KEY, HOUR_KEY, MEASURES
 from weathermart.settings import DEFAULTS, Settings
@@ -69,7 +69,7 @@ def interpolated_hours(hours: DataFrame, longest_gap: int = 5, settings: Setting
         lambda hour: two_days[hour].isNotNull() & F.get(two_days, hour + 1).isNull(),
     )
     to_next_reading = F.array_position(F.transform(F.slice(two_days, start + 2, longest_gap + 1), F.isnotnull), True)
-    on_the_line = "two_days[start] * (span - step) + two_days[start + span] * step"
+    on_the_line = weighted_total(("before", "span - step"), ("after", "step"))
     return (
         hours.withColumn("reading", plausible_temperature(settings))
         .groupBy(*DAY_KEY)
@@ -77,12 +77,14 @@ def interpolated_hours(hours: DataFrame, longest_gap: int = 5, settings: Setting
         .select(*DAY_KEY, F.concat("readings", F.coalesce(on_date("readings", 1), F.array())).alias("two_days"))
         .withColumn("start", F.explode(opens_gap))
         .withColumn("span", to_next_reading.cast("int"))
+        .withColumns({"before": total_of("two_days[start]"), "after": total_of("two_days[start + span]")})
         .withColumn("step", F.explode(F.when(span > 0, F.sequence(F.lit(1), span - 1))))
+        .withColumn("on_the_line", on_the_line)
         .select(
             "city",
             F.date_add("date", (start + step >= HOURS_PER_DAY).cast("int")).alias("date"),
             ((start + step) % HOURS_PER_DAY).alias("hour"),
-            rounded_mean(on_the_line, "span", 4).alias("temperature_c"),
+            rounded_mean("on_the_line", "span", 4).alias("temperature_c"),
             (span - 1).alias("gap_hours"),
         )
     )

@@ -3,12 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from weathermart.functions.decimals import exact_sum, percent_text, rounded_mean, rounded_ratio, ten_billionths
+from weathermart.functions.decimals import (
+    WIDE_TOTAL,
+    MeanRatio,
+    add_totals,
+    as_double,
+    exact_total,
+    percent_text,
+    rounded_mean,
+    total_of,
+)
 from weathermart.operators.joins import overall
 from weathermart.schemas import MART_KEY
 from weathermart.settings import DEFAULTS, Settings
@@ -17,9 +25,9 @@ TOTAL_COLUMNS = {
     "weather_label": "string",
     "category": "string",
     "record_count": "bigint",
-    "index_sum": "double",
+    "index_sum": WIDE_TOTAL,
     "index_count": "bigint",
-    "rating_sum": "double",
+    "rating_sum": WIDE_TOTAL,
     "rating_count": "bigint",
 }
 
@@ -40,9 +48,9 @@ def fact_totals(facts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         .groupBy(*by, *MART_KEY)
         .agg(
             F.count_if(is_complete).alias("record_count"),
-            exact_sum("install_index").alias("index_sum"),
+            exact_total("install_index").cast(WIDE_TOTAL).alias("index_sum"),
             F.count("*").alias("index_count"),
-            exact_sum("category_avg_rating").alias("rating_sum"),
+            exact_total("category_avg_rating").cast(WIDE_TOTAL).alias("rating_sum"),
             F.count("category_avg_rating").alias("rating_count"),
         )
     )
@@ -62,7 +70,7 @@ def insights_from_totals(totals: DataFrame, settings: Settings = DEFAULTS) -> Da
 def city_winners(facts: DataFrame, limit: int = 3, settings: Settings = DEFAULTS) -> DataFrame:
     """The leading categories for every city and kind of weather, measured against that city's own baseline."""
     baseline = F.struct(
-        exact_sum("index_sum", over="PARTITION BY city").alias("index_sum"),
+        add_totals("index_sum", over="PARTITION BY city").alias("index_sum"),
         F.sum("index_count").over(Window.partitionBy("city")).alias("index_count"),
     )
     ranking = Window.partitionBy("city", "weather_label").orderBy(F.desc("pct_vs_baseline"), "category")
@@ -76,7 +84,7 @@ def city_winners(facts: DataFrame, limit: int = 3, settings: Settings = DEFAULTS
 
 def _summed_totals() -> list[Column]:
     return [
-        (exact_sum(name) if kind == "double" else F.sum(name)).alias(name)
+        (add_totals(name) if kind == WIDE_TOTAL else F.sum(name)).alias(name)
         for name, kind in TOTAL_COLUMNS.items()
         if name not in MART_KEY
     ]
@@ -85,23 +93,20 @@ def _summed_totals() -> list[Column]:
 def _against_baseline(totals: DataFrame, by: Sequence[str], settings: Settings) -> DataFrame:
     """Finish the groups that are large enough, given the ``baseline`` totals on each row."""
     # A baseline of 0 cannot be divided by and counts as 1.
-    baseline_sum = "coalesce(nullif(baseline.index_sum, 0), baseline.index_count)"
-    # Both means as whole numbers over one common denominator, so that no comparison or rounding can be off.
-    groups = totals.where(F.col("record_count") >= max(settings.min_group_rows, 1)).withColumns(
-        {
-            "group_mean": ten_billionths("index_sum") * F.col("baseline.index_count"),
-            "baseline_mean": ten_billionths(baseline_sum) * F.col("index_count"),
-        }
+    is_zero = as_double("baseline.index_sum") == 0
+    baseline = F.struct(
+        F.when(is_zero, total_of("1D").cast(WIDE_TOTAL)).otherwise(F.col("baseline.index_sum")).alias("base_sum"),
+        F.when(is_zero, 1).otherwise(F.col("baseline.index_count")).alias("base_count"),
     )
+    # A generator keeps Spark from pasting the baseline into each of the many places that use it.
+    large = totals.where(F.col("record_count") >= max(settings.min_group_rows, 1))
+    groups = large.select("*", F.inline(F.array(baseline)))
 
-    def deviation_pct(places: int) -> Column:
-        return rounded_ratio("100 * (group_mean - baseline_mean)", "baseline_mean", places)
-
-    mean, baseline, whole_pct = F.col("group_mean"), F.col("baseline_mean"), percent_text(deviation_pct(0))
-    low, high = (Fraction(str(multiple)) for multiple in settings.baseline_band)
+    ratio = MeanRatio("index_sum", "index_count", "base_sum", "base_count")
+    (low, high), whole_pct = settings.baseline_band, percent_text(ratio.deviation_pct(0))
     standing = (
-        F.when(mean * high.denominator > baseline * high.numerator, F.concat(F.lit("+"), whole_pct))
-        .when(mean * low.denominator < baseline * low.numerator, whole_pct)
+        F.when(ratio.side_of(high) > 0, F.concat(F.lit("+"), whole_pct))
+        .when(ratio.side_of(low) < 0, whole_pct)
         .otherwise("baseline")
     )
     return groups.select(
@@ -110,6 +115,6 @@ def _against_baseline(totals: DataFrame, by: Sequence[str], settings: Settings)
         rounded_mean("rating_sum", "rating_count", 2).alias("avg_rating"),
         rounded_mean("index_sum", "index_count", 4).alias("avg_install_index"),
         "record_count",
-        deviation_pct(1).alias("pct_vs_baseline"),
+        ratio.deviation_pct(1).alias("pct_vs_baseline"),
         F.format_string("%s days → %s %s", "weather_label", standing, "category").alias("insight_label"),
     )

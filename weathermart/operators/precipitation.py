@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weathermart.functions.clock import HOURS_PER_DAY, hour_start, hours_long, is_clock_hour
-from weathermart.functions.decimals import exact_sum
+from weathermart.functions.decimals import as_double, exact_sum, exact_total, exceeds
 from weathermart.settings import DEFAULTS, Settings
 
 EPISODE_GAP_HOURS = 3
@@ -68,14 +68,14 @@ def rain_blocks(hours: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
 
 def rainy_windows(blocks: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The 24-hour windows, one starting with every block, in which a city passes the rain threshold."""
-    hours_seen = sum(F.count(name) for name in _BLOCK_AMOUNTS)
-    block_total = " + ".join(f"zeroifnull({name})" for name in _BLOCK_AMOUNTS)
     return (
         blocks.groupBy("city", "starts_at")
         .agg(*(F.max(name).alias(name) for name in _BLOCK_AMOUNTS))
+        .select("city", "starts_at", F.explode(F.array(*_BLOCK_AMOUNTS)).alias("amount_mm"))
         .groupBy("city", F.window("starts_at", f"{WINDOW_HOURS} hours", f"{BLOCK_HOURS} hours"))
-        .agg(hours_seen.alias("hours_seen"), exact_sum(block_total).alias("total_mm"))
-        .where(F.col("total_mm") > settings.rain_threshold_mm)
+        .agg(F.count("amount_mm").alias("hours_seen"), exact_total("amount_mm").alias("total_mm"))
+        .where(exceeds("total_mm", settings.rain_threshold_mm))
+        .withColumn("total_mm", as_double("total_mm"))
         .selectExpr("city", "window.start AS window_start", "window.end AS window_end", "hours_seen", "total_mm")
     )
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from weathermart.functions.decimals import percent_text, rounded_avg
+from weathermart.functions.decimals import exact_total, percent_text, rounded_mean
 from weathermart.operators.ordering import ranked, top_ranked
 from weathermart.schemas import MART_KEY
 
@@ -79,9 +79,13 @@ def weather_distribution(days: DataFrame) -> DataFrame:
         days.groupBy("city", "weather_label")
         .agg(
             F.count("*").alias("days"),
-            rounded_avg("avg_temp_c", 1).alias("avg_temp_c"),
-            rounded_avg("total_precip_mm", 2).alias("avg_precip_mm"),
+            exact_total("avg_temp_c").alias("temp_sum"),
+            F.count("avg_temp_c").alias("temp_count"),
+            exact_total("total_precip_mm").alias("precip_sum"),
+            F.count("total_precip_mm").alias("precip_count"),
         )
+        .withColumn("avg_temp_c", rounded_mean("temp_sum", "temp_count", 1))
+        .withColumn("avg_precip_mm", rounded_mean("precip_sum", "precip_count", 2))
         .withColumn("rank_no", F.row_number().over(most_frequent_first))
         .select("city", "weather_label", "rank_no", "days", "avg_temp_c", "avg_precip_mm")
     )
