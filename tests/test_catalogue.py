@@ -76,6 +76,30 @@ def test_a_file_and_its_archived_records_give_the_same_listings(spark, tmp_path)
     assert values(typed_listings(from_file), "reviews", "app") == values(typed_listings(from_records), "reviews", "app")
 
 
+def test_any_records_with_closed_quotes_read_alike_from_a_file(spark, tmp_path):
+    chance = random.Random(5)
+
+    def field():
+        quoted = '"' + "".join(chance.choices(["a", ",", '""', "\n", "\r\n", " "], k=chance.randrange(6))) + '"'
+        tail = "".join(chance.choices('b" \\', k=chance.randrange(4))).lstrip('"')
+        return chance.choice([quoted, tail, quoted + tail])
+
+    lines = [",".join(field() for _ in range(chance.randint(1, 4))) for _ in range(1500)]
+    records, exports = one_export(spark, "App,Type,Genres", [*lines, '"Best" App,1', "Long" + ",x" * 21_000])
+    (path,) = write_exports(exports, records, str(tmp_path / "exports"), parts=3)
+    from_file, from_records = (
+        typed_listings(fields).orderBy("record_id").select("app", "type", "genres").collect()
+        for fields in (read_export(spark, path), split_records(records, exports))
+    )
+    assert from_file == from_records
+    assert [row.app for row in from_file[-2:]] == ["Best App", "Long"]
+
+
+def test_a_quote_that_is_never_closed_swallows_no_records(spark, tmp_path):
+    (tmp_path / "apps.csv").write_text('App,Reviews\nA,1\n"open,2\nB,3\nC,4\n')
+    assert values(read_export(spark, str(tmp_path / "apps.csv")), "app") == ["A", "B", "C", "open,2"]
+
+
 def test_the_first_export_with_an_app_seeds_the_first_record_of_each_name(warehouse, tmp_path):
     contents = {
         "empty.csv": b"",

@@ -54,6 +54,11 @@ def csv_fields(record: Column) -> Column:
     return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_COMMA_AND_FIELD))
 
 
+def leaves_quote_open(record: Column) -> Column:
+    """Whether the text of a CSV record ends inside a quoted field, and so goes on in the next line."""
+    return record.rlike(rf'\A(?:(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+,)*+"{_QUOTED_TEXT}\z')
+
+
 def unquote(field: Column) -> Column:
     """The content of a CSV field. Quotes are special only in a field that starts with one."""
     parts = rf'(?s)\A"({_QUOTED_TEXT})"?(.*)'

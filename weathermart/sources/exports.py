@@ -1,19 +1,18 @@
 """CSV exports of the app store's catalogue.
 
 An export is one file, or a folder of files that all start with the same header and follow each other in name
-order. Fields may hold line breaks, so a file cannot be split between tasks: deliver a large export in parts.
+order. Fields may hold line breaks, so one task joins up the lines of a file: deliver a large export in parts.
 """
 
 from __future__ import annotations
 
 import csv
 import logging
-from collections import Counter
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
+from weathermart.functions.text import csv_fields, leaves_quote_open, unquote
 from weathermart.operators.joins import broadcast_if_small
 from weathermart.schemas import EXPORT_HEADERS
 from weathermart.sources import files
@@ -27,19 +26,48 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
     """The catalogue columns of an export as untouched text, found by header name.
 
     ``record_id`` sorts the records into file order. Bytes that are not UTF-8 are replaced, absent columns and
-    fields are null, and a missing or empty export has no rows.
+    fields are null, and a missing or empty export has no rows. Fields follow the same rules as in archived records.
     """
     header, absent = _read_header(spark, path), F.lit(None).cast("string")
     if not header:
         log.warning("No catalogue export at %s", path)
         return spark.range(0).select([absent.alias(name) for name in ("record_id", *EXPORT_HEADERS)])
 
-    reader = spark.read.options(header=True, multiLine=True, escape='"', recursiveFileLookup=True)
-    records = reader.csv(path, _text_schema(header)).toDF(*(f"field_{position}" for position in range(len(header))))
-    fields = {title.strip(): F.col(name) for title, name in zip(header, records.columns, strict=True)}
-    return records.select(
-        F.struct("_metadata.file_path", F.monotonically_increasing_id()).alias("record_id"),
-        *(fields.get(title, absent).alias(name) for name, title in EXPORT_HEADERS.items()),
+    fields = {title.strip(): unquote(F.get("fields", position)) for position, title in enumerate(header)}
+    records = _records(spark.read.text(path, lineSep="\n", recursiveFileLookup=True))
+    return records.select("record_id", csv_fields(F.col("csv_text")).alias("fields")).select(
+        "record_id", *(fields.get(title, absent).alias(name) for name, title in EXPORT_HEADERS.items())
+    )
+
+
+def _records(lines: DataFrame) -> DataFrame:
+    """Join the lines that a quoted field spans. A quote that its file never closes reaches only to its line's end.
+
+    Whether a line ends inside quotes is either the same however it starts, or it keeps or flips the state. So the
+    state follows from the last line of the first kind and the number of flips since.
+    """
+    text, file = F.make_valid_utf8("value"), Window.partitionBy("file").orderBy("line")
+    so_far, earlier = (file.rowsBetween(Window.unboundedPreceding, last) for last in (0, -1))
+    whole_file = file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    opens, stays_open, odd_flips, line = map(F.col, ("opens", "stays_open", "odd_flips", "line"))
+    reset = F.last(F.when(opens == stays_open, opens != odd_flips), ignorenulls=True).over(so_far)
+    record_end = F.when(F.coalesce(reset, F.lit(False)) == odd_flips, line)
+    is_closed = line <= F.max("record_end").over(whole_file)
+    return (
+        lines.select(
+            F.col("_metadata.file_path").alias("file"),
+            F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("line"),
+            text.alias("text"),
+            leaves_quote_open(text).alias("opens"),
+            leaves_quote_open(F.concat(F.lit('"'), text)).alias("stays_open"),
+        )
+        .withColumn("odd_flips", F.count_if(opens & ~stays_open).over(so_far) % 2 == 1)
+        .withColumn("record_end", record_end)
+        .withColumn("follows", F.when(is_closed, F.max("record_end").over(earlier)).otherwise(F.lag(line).over(file)))
+        .where(F.col("follows").isNotNull())
+        .groupBy("file", "follows")
+        .agg(F.array_join(F.sort_array(F.collect_list(F.struct(line, "text")))["text"], "\n").alias("csv_text"))
+        .select(F.struct("file", "follows").alias("record_id"), "csv_text")
     )
 
 
@@ -72,10 +100,3 @@ def _read_header(spark: SparkSession, path: str) -> list[str]:
     if line is None:
         return []
     return next(csv.reader([line.value.removeprefix(_BYTE_ORDER_MARK)]))
-
-
-def _text_schema(header: list[str]) -> StructType:
-    """A text column per title. Spark warns of any part whose header differs from these names."""
-    uses = Counter(title.lower() for title in header)
-    names = (title if uses[title.lower()] == 1 else f"{title} ({position})" for position, title in enumerate(header))
-    return StructType([StructField(name, StringType()) for name in names])
