@@ -50,7 +50,8 @@ def test_recall_just_above_the_threshold_and_no_link_just_below(spark):
 
 def test_crowds_chains_and_copies_equal_brute_force(spark):
     rng = np.random.default_rng(2)
-    crowd = at_cosine(rng, units(rng.normal(size=(1, 32))).repeat(300, axis=0), 0.99)
+    centres = units(rng.normal(size=(1, 32))).repeat(200, axis=0)
+    crowd = np.vstack([at_cosine(rng, centres, 0.995), at_cosine(rng, centres, 0.97)])
     chain = np.zeros((12, 32))
     chain[:, 0], chain[:, 1] = np.cos(np.arange(12) / 4), np.sin(np.arange(12) / 4)
     vectors = rng.permutation(np.vstack([crowd, crowd[:20], chain, chain[:1], rng.normal(size=(50, 32))]))

@@ -8,6 +8,7 @@ verified once, in double precision.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
 from itertools import groupby
 
@@ -28,6 +29,7 @@ BLOCK_VECTORS = 2000
 
 # Rounding two unit vectors to half precision moves their dot product by less than this.
 _HALF_PRECISION_SLACK = 2e-3
+_ROUNDING_MARGIN = 1e-9
 _CROWDED_CELL = 128
 _VECTORS_AT_ONCE = 1024
 _ROWS = pa.schema([("vec_id", pa.int64()), *KEY_FIELDS, ("digest", pa.binary()), ("vector", pa.binary())])
@@ -68,7 +70,7 @@ def link_vectors(
     screened = map_groups(in_cells, ["cell"], KEY, partial(_screen_cell, cosine=cosine), _HOMES)
     homes = screened.unionByName(meetings.where(is_crowded).select(*KEY, "home"))
     housed = stage(nodes.join(homes.groupBy(*KEY).agg(F.collect_set("home").alias("homes")), KEY))
-    links = links_at_homes(housed.withColumn("weight", F.lit(1)), partial(_verify, cosine=cosine), block_vectors)
+    links = links_at_homes(housed.withColumn("weight", F.lit(1)), _Cosine(cosine), block_vectors)
     discard(meetings, housed)
     kept = F.col("vec_id").eqNullSafe(F.col("component_id")).alias("kept")
     return with_classes(rows, nodes, links).select("vec_id", "n_links", "component_id", kept)
@@ -130,13 +132,29 @@ def _screen_cell(rows: Iterator[Record], cosine: float) -> Iterator[tuple]:
             yield members[index]["doc"], members[index]["variant"], members[labels[index]]["doc"]
 
 
-def _verify(nodes: list[Record], cosine: float) -> Iterator[tuple[int, np.ndarray]]:
-    lengths = np.array([len(node["vector"]) for node in nodes])
-    for length in np.unique(lengths):
-        alike = np.flatnonzero(lengths == length)
-        vectors = _stacked([nodes[index] for index in alike])
-        norms = np.linalg.norm(vectors, axis=1)
-        for start in range(0, len(alike), _VECTORS_AT_ONCE):
-            some = slice(start, start + _VECTORS_AT_ONCE)
-            for index, close in zip(alike[some], vectors[some] @ vectors.T / np.outer(norms[some], norms) >= cosine):
-                yield index, alike[close & (alike != index)]
+@dataclass(frozen=True)
+class _Cosine:
+    threshold: float
+
+    def matches(self, nodes: list[Record]) -> Iterator[tuple[int, np.ndarray]]:
+        lengths = np.array([len(node["vector"]) for node in nodes])
+        for length in np.unique(lengths):
+            alike = np.flatnonzero(lengths == length)
+            vectors = _stacked([nodes[index] for index in alike])
+            norms = np.linalg.norm(vectors, axis=1)
+            for start in range(0, len(alike), _VECTORS_AT_ONCE):
+                some = slice(start, start + _VECTORS_AT_ONCE)
+                cosines = vectors[some] @ vectors.T / np.outer(norms[some], norms)
+                for index, close in zip(alike[some], cosines >= self.threshold):
+                    yield index, alike[close & (alike != index)]
+
+    def centre(self, nodes: list[Record]) -> bytes:
+        _, units = next(_unit_vectors(iter(nodes)))
+        return np.median(units, axis=0).tobytes()
+
+    def is_central(self, node: Record, centre: bytes) -> bool:
+        if len(node["vector"]) != len(centre):
+            return False
+        own, typical = np.frombuffer(node["vector"]), np.frombuffer(centre)
+        at_half_the_angle = np.sqrt((1 + self.threshold) / 2)
+        return own @ typical > at_half_the_angle * np.linalg.norm(own) * np.linalg.norm(typical) + _ROUNDING_MARGIN

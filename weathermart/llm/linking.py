@@ -3,40 +3,60 @@
 A similarity join collapses equal rows into *nodes* and gives each node a few *homes*, such that two nodes that may be
 similar share one. A node's data travels once per home, and each pair is counted in the lowest home it shares. A home
 too large for one task is cut into blocks, and each pair of blocks is a task of its own.
+
+A crowd of near copies would still cost the square of its size. So the nodes that lie within half the threshold's
+distance of their crowd's centre form a *clique*: by the triangle inequality all of them match, which settles their
+links by a count. Only the nodes outside it are compared with the crowd.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import partial
+from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weathermart.llm.documents import KEY, KEY_FIELDS, NO_ID
-from weathermart.llm.tasks import Record, map_groups, stage
+from weathermart.llm.tasks import Record, map_groups, map_rows, stage
 from weathermart.operators.components import connected_components
-from weathermart.operators.joins import broadcast_if_small
-
-# Takes the nodes of a task, and yields each node's index with the indexes of all other nodes similar to it.
-LocalJoin = Callable[[list[Record]], Iterator[tuple[int, np.ndarray]]]
+from weathermart.operators.joins import broadcast_if_small, look_up
+from weathermart.operators.picking import last_per_key
 
 _FOUND = pa.schema([*KEY_FIELDS, ("links", pa.int64()), ("linked_to", pa.struct(KEY_FIELDS))])
+_CENTRES = pa.schema([("home", pa.int64()), ("centre", pa.binary())])
+_CLIQUES = pa.schema([*KEY_FIELDS, ("copies", pa.int64()), ("clique", pa.int64())])
+
+
+class Similarity(Protocol):
+    """A threshold on a metric, applied to the nodes of one task."""
+
+    def matches(self, nodes: list[Record]) -> Iterator[tuple[int, np.ndarray]]:
+        """Each node's index, with the indexes of all other nodes that match it."""
+
+    def centre(self, nodes: list[Record]) -> bytes:
+        """A point that is typical of most of the nodes. A poor one only costs time."""
 
+    def is_central(self, node: Record, centre: bytes) -> bool:
+        """Whether the node is so close to the centre that it matches every other such node."""
 
-def links_at_homes(nodes: DataFrame, local_join: LocalJoin, block_weight: int) -> DataFrame:
+
+def links_at_homes(nodes: DataFrame, similarity: Similarity, block_weight: int) -> DataFrame:
     """For each node with a link: its key, ``links`` to rows of other nodes, and the ``lowest`` id of its component.
 
     ``nodes`` is a stored table with the key, the number of ``copies``, the list of ``homes``, the ``weight`` that
-    the node adds to a task, and whatever ``local_join`` reads.
+    the node adds to a task, and whatever ``similarity`` reads.
     """
-    members = in_blocks(nodes.withColumn("home", F.explode("homes")), KEY, block_weight)
-    paired = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    tiles = paired.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-    found = stage(map_groups(tiles, ["home", "low", "high"], KEY, partial(_join_tile, local_join=local_join), _FOUND))
+    cliques = _cliques(nodes, similarity, block_weight)
+    tiles = _tiles(_members(nodes.join(cliques.drop("copies"), KEY, "left")), block_weight)
+    in_tiles = map_groups(tiles, ["home", "low", "high"], KEY, partial(_join_tile, similarity=similarity), _FOUND)
+    sizes = cliques.groupBy("clique").agg(F.sum("copies").alias("rows"), F.min(F.struct(*KEY)).alias("linked_to"))
+    in_cliques = look_up(cliques, sizes, ["clique"]).selectExpr(*KEY, "rows - copies AS links", "linked_to")
+    found = stage(in_tiles.unionByName(in_cliques))
     roots = connected_components(found.select(F.struct(*KEY).alias("member"), "linked_to"))
     both = found.drop("linked_to").unionByName(roots.select("node.*", F.col("root.doc").alias("root")), True)
     return both.groupBy(*KEY).agg(F.sum("links").alias("links"), F.min(F.coalesce("root", "doc")).alias("lowest"))
@@ -59,21 +79,77 @@ def with_classes(rows: DataFrame, nodes: DataFrame, links: DataFrame) -> DataFra
 
 def in_blocks(members: DataFrame, key: list[str], block_weight: int) -> DataFrame:
     """Add the number of ``blocks`` that each member's home needs for its total weight, and the member's ``block``."""
-    needed = members.groupBy("home").agg(F.ceil(F.sum(F.least("weight", F.lit(block_weight))) / block_weight))
+    needed = members.groupBy("home").agg(F.ceil(_total_weight(block_weight) / block_weight))
     crowded = broadcast_if_small(needed.toDF("home", "blocks").where(F.col("blocks") > 1))
     counted = members.join(crowded, "home", "left").fillna({"blocks": 1})
     return counted.withColumn("block", F.pmod(F.xxhash64(*key), "blocks"))
 
 
-def _join_tile(rows: Iterator[Record], local_join: LocalJoin) -> Iterator[tuple]:
-    """Count each node's links in one tile, and tie it to one node of its component there."""
+def _members(nodes: DataFrame) -> DataFrame:
+    return nodes.withColumn("home", F.explode("homes"))
+
+
+def _total_weight(block_weight: int) -> Column:
+    return F.sum(F.least("weight", F.lit(block_weight)))
+
+
+def _cliques(nodes: DataFrame, similarity: Similarity, block_weight: int) -> DataFrame:
+    """The nodes that are central to the most crowded of their homes, which names their ``clique``."""
+
+    def find_centre(rows: Iterator[Record]) -> Iterator[tuple]:
+        block = list(rows)
+        yield block[0]["home"], similarity.centre(block)
+
+    def keep_central(rows: Iterator[Record]) -> Iterator[tuple]:
+        for row in rows:
+            if similarity.is_central(row, row["centre"]):
+                yield row["doc"], row["variant"], row["copies"], row["home"]
+
+    crowds = in_blocks(_members(nodes), KEY, block_weight).where(F.col("blocks") > 1)
+    centres = broadcast_if_small(map_groups(crowds.where(F.col("block") == 0), ["home"], KEY, find_centre, _CENTRES))
+    return stage(map_rows(last_per_key(crowds, KEY, ["blocks", "home"]).join(centres, "home"), keep_central, _CLIQUES))
+
+
+def _tiles(members: DataFrame, block_weight: int) -> DataFrame:
+    """Send each member to the pairs of blocks, ``low`` and ``high``, that its own ``block`` is part of.
+
+    The largest clique of a home has blocks to itself, which are paired only with the blocks of the other members.
+    """
+    weights = members.groupBy("home", "clique").agg(_total_weight(block_weight).alias("weight"))
+    total, core = F.sum("weight"), F.max(F.when(F.col("clique").isNotNull(), F.struct("weight", "clique")))
+    core_weight = F.zeroifnull(core["weight"])
+    layouts = weights.groupBy("home").agg(
+        (total > block_weight).alias("is_crowded"),
+        core["clique"].alias("core"),
+        F.ceil(core_weight / block_weight).alias("inner"),
+        F.ceil((total - core_weight) / block_weight).alias("outer"),
+    )
+    placed = members.join(broadcast_if_small(layouts.where("is_crowded")), "home", "left")
+    inner, outer, spot = F.zeroifnull("inner"), F.coalesce("outer", F.lit(1)), F.xxhash64(*KEY)
+    in_core = F.col("clique") == F.col("core")
+    partners = F.when(in_core, outer).otherwise(outer + inner)
+    return (
+        placed.withColumn("block", F.when(in_core, outer + F.pmod(spot, inner)).otherwise(F.pmod(spot, outer)))
+        .withColumn("other", F.explode(F.when(partners > 0, F.sequence(F.lit(0), partners - 1))))
+        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+        .select(*members.columns, "block", "low", "high")
+    )
+
+
+def _join_tile(rows: Iterator[Record], similarity: Similarity) -> Iterator[tuple]:
+    """Count each node's links in one tile, and tie it to one node of its component there.
+
+    A pair is left to another place if both nodes are in it: a lower home, a clique, or just one of the two blocks.
+    """
     nodes = list(rows)
     home, two_blocks = nodes[0]["home"], nodes[0]["low"] != nodes[0]["high"]
     met_before = defaultdict(lambda: np.zeros(len(nodes), bool))
     for index, node in enumerate(nodes):
         node["places"] = [earlier for earlier in node["homes"] if earlier < home]
+        if node["clique"] is not None:
+            node["places"].append(f"clique {node['clique']}")
         if two_blocks:
-            node["places"].append((home, node["block"]))
+            node["places"].append(f"block {node['block']}")
         for place in node["places"]:
             met_before[place][index] = True
     if len(nodes) < 2 or any(present.all() for present in met_before.values()):
@@ -81,7 +157,7 @@ def _join_tile(rows: Iterator[Record], local_join: LocalJoin) -> Iterator[tuple]
 
     copies = np.array([node["copies"] for node in nodes])
     labels, links = np.arange(len(nodes)), np.zeros(len(nodes), np.int64)
-    for index, partners in local_join(nodes):
+    for index, partners in similarity.matches(nodes):
         for place in nodes[index]["places"]:
             partners = partners[~met_before[place][partners]]
         links[index] = copies[partners].sum()

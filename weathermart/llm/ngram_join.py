@@ -8,6 +8,7 @@ same shingle in its prefix, where ``set_relations`` finds the matches.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -52,7 +53,6 @@ def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
 
 
 def _linked(docs: DataFrame, words: int, percent: int, block_shingles: int) -> DataFrame:
-    threshold = Threshold(percent)
     texts = keyed(docs, F.col("doc_id").cast("long"), "text").withColumnRenamed("variant", "text_variant")
     schema = "doc_id long, doc long, text_variant int, n_shingles long, digest binary, variant int"
     rows = stage(map_batches(texts, partial(_describe, words=words), schema))
@@ -66,7 +66,7 @@ def _linked(docs: DataFrame, words: int, percent: int, block_shingles: int) -> D
 
     sets = _ordered_sets(shared, nodes, percent)
     housed = _with_homes(sets, percent)
-    links = links_at_homes(housed, partial(_local_join, threshold=threshold), block_shingles)
+    links = links_at_homes(housed, _Jaccard(Threshold(percent)), block_shingles)
     discard(shared, sets, housed)
     return with_classes(rows, nodes, links)
 
@@ -175,6 +175,19 @@ def _least_overlap(percent: int) -> Column:
     return F.expr(f"(n_shingles * {percent} + 99) div 100")
 
 
-def _local_join(nodes: list[Record], threshold: Threshold) -> Iterator[tuple[int, np.ndarray]]:
-    sizes = np.array([node["n_shingles"] for node in nodes])
-    return SetIndex([node["shingles"] for node in nodes], sizes, threshold).answers()
+@dataclass(frozen=True)
+class _Jaccard:
+    threshold: Threshold
+
+    def matches(self, nodes: list[Record]) -> Iterator[tuple[int, np.ndarray]]:
+        sizes = np.array([node["n_shingles"] for node in nodes])
+        return SetIndex([node["shingles"] for node in nodes], sizes, self.threshold).answers()
+
+    def centre(self, nodes: list[Record]) -> bytes:
+        shingles, holders = np.unique(np.concatenate([node["shingles"] for node in nodes]), return_counts=True)
+        return shingles[2 * holders > len(nodes)].tobytes()
+
+    def is_central(self, node: Record, centre: bytes) -> bool:
+        typical = np.frombuffer(centre, np.int64)
+        common = len(np.intersect1d(node["shingles"], typical, assume_unique=True))
+        return 200 * common >= (100 + self.threshold.percent) * (node["n_shingles"] + len(typical) - common)
