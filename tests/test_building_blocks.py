@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.rows import tuples, values
+from weathermart.operators import joins
 from weathermart.operators.components import connected_components
-from weathermart.operators.joins import LIST_ITEMS, fan_out
+from weathermart.operators.joins import fan_out, look_up
 from weathermart.operators.ordering import running_total, values_at
 from weathermart.operators.picking import first_per_key, last_per_key
 
@@ -23,20 +24,28 @@ def test_the_picked_row_gives_every_column_even_a_null(spark, kind, other):
 
 @pytest.mark.parametrize(
     "texts",
-    [["", 'a "b"', None], ["narrow", "wide" * 500], [str(n) for n in range(LIST_ITEMS + 1)]],
+    [["", 'a "b"', None], ["narrow", "wide" * 500], [str(n) for n in range(1500)]],
     ids=["short list", "wide item", "long list"],
 )
 def test_fan_out_gives_every_combination_once(spark, texts):
     rows, items = [(n % 3, n // 2) for n in range(12)], [(n % 2, text) for n, text in enumerate(texts)]
     left, right = tuples(spark, rows, k="int", n="int"), tuples(spark, items, k="int", item="string")
 
-    assert Counter(values(fan_out(left, right.drop("k")), "k", "n", "item")) == Counter(
+    assert Counter(values(fan_out(left, right.drop("k"), ["n"]), "k", "n", "item")) == Counter(
         (k, n, item) for k, n in rows for _, item in items
     )
-    assert Counter(values(fan_out(left, right, on=["k"]), "k", "n", "item")) == Counter(
+    assert Counter(values(fan_out(left, right, ["n"], on=["k"]), "k", "n", "item")) == Counter(
         (k, n, item) for k, n in rows for item_k, item in items if k == item_k
     )
-    assert fan_out(left, right.drop("k").limit(0)).isEmpty()
+    assert fan_out(left, right.drop("k").limit(0), ["n"]).isEmpty()
+
+
+def test_a_table_too_large_to_broadcast_is_looked_up_by_salt(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    rows = [(n, key) for n, key in enumerate(["hot"] * 3000 + ["rare", "unknown", None])]
+    known = tuples(spark, [("hot", 1), ("rare", 2), ("unused", 3)], key="string", value="int")
+    found = look_up(tuples(spark, rows, n="int", key="string"), known, ["key"], "left")
+    assert values(found, "n", "value") == [(n, {"hot": 1, "rare": 2}.get(key)) for n, key in rows]
 
 
 def test_running_totals_carry_across_the_slices_of_a_hot_group(spark):

@@ -8,8 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import run_sql
-from tests.rows import facts, values
-from weathermart.operators.estimates import stratified_sample
+from tests.rows import facts, tuples, values
+from weathermart.operators.estimates import median_index, stratified_sample
 from weathermart.queries import analysis
 from weathermart.queries.sql import statement
 
@@ -38,6 +38,12 @@ def test_reading_quantiles_are_near_their_positions(spark, tables):
     assert not exact
 
 
+def test_an_estimate_is_one_of_the_values_even_beyond_double_precision(spark):
+    apps = tuples(spark, [("GAME", 2**53 + 1)], category="string", installs="bigint")
+    assert values(median_index(apps)) == [("GAME", 1, *[2**53 + 1] * 3, 1.0)]
+    assert values(median_index(apps.where("installs < 0"))) == []
+
+
 def test_median_installs_are_near_their_positions(spark, tables):
     apps = run_sql(statement("stage_apps"), tables).to_pandas().dropna(subset="installs").sort_values("installs")
     exact = {category: list(group.installs) for category, group in apps.groupby("category")}

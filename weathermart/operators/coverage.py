@@ -10,6 +10,7 @@ from weathermart.operators.hours import hours_present
 from weathermart.operators.joins import overall
 from weathermart.schemas import DAY_KEY
 from weathermart.settings import DEFAULTS, Settings
+from weathermart.sources.scratch import materialize
 
 
 def backfill_windows(locations: DataFrame, hours: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -17,14 +18,15 @@ def backfill_windows(locations: DataFrame, hours: DataFrame, settings: Settings
 
     The period is that of the whole hourly table, and no window is longer than an ordinary request.
     """
+    stored = materialize(hours_present(hours).drop("rows"))
     expected = (
         locations.groupBy(F.col("name").alias("city"))
         .agg(F.min("location_id").alias("location_id"))
-        .withColumn("period", overall(hours, F.min("date").alias("first"), F.max("date").alias("last")))
+        .withColumn("period", overall(stored, F.min("date").alias("first"), F.max("date").alias("last")))
         .select("city", "location_id", F.explode(F.sequence("period.first", "period.last")).alias("date"))
     )
     incomplete = (
-        expected.join(hours_present(hours), list(DAY_KEY), "left")
+        expected.join(stored, list(DAY_KEY), "left")
         .withColumn("missing_hours", HOURS_PER_DAY - F.zeroifnull(F.bit_count("present")))
         .where(F.col("missing_hours") > 0)
     )
@@ -49,10 +51,12 @@ def feed_freshness(locations: DataFrame, hours: DataFrame, settings: Settings =
     A feed is ``behind`` while the next ordinary fetch would still catch it up, and ``stale`` after that.
     """
     sites = locations.groupBy(F.col("name").alias("city")).agg(F.count("*").alias("sites"))
-    feeds = hours.groupBy("city").agg(
-        F.count("*").alias("stored_rows"),
-        F.count_if(F.col("ingested_at").cast("date") > F.col("date")).alias("late_rows"),
-        F.max("date").alias("last_date"),
+    feeds = materialize(
+        hours.groupBy("city").agg(
+            F.count("*").alias("stored_rows"),
+            F.count_if(F.col("ingested_at").cast("date") > F.col("date")).alias("late_rows"),
+            F.max("date").alias("last_date"),
+        )
     )
     days_behind = F.col("days_behind")
     state = (
@@ -65,7 +69,7 @@ def feed_freshness(locations: DataFrame, hours: DataFrame, settings: Settings =
     return (
         sites.join(feeds, "city", "full")
         .fillna(0, ["sites", "stored_rows", "late_rows"])
-        .withColumn("days_behind", F.datediff(overall(hours, F.max("date")), "last_date"))
+        .withColumn("days_behind", F.datediff(overall(feeds, F.max("last_date")), "last_date"))
         .withColumn("feed_state", state)
     )
 

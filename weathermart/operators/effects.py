@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from weathermart.functions.decimals import exact_sum
 from weathermart.functions.linear import linear_steps
 from weathermart.operators.facts import sound_facts
-from weathermart.operators.joins import broadcast_if_small
+from weathermart.operators.joins import look_up
 from weathermart.operators.ordering import running_total
 from weathermart.settings import DEFAULTS, Settings
 from weathermart.sources.scratch import materialize
@@ -67,7 +67,7 @@ def index_correlations(facts: DataFrame) -> DataFrame:
 
     for axis in ("x", "y"):
         on_axis = ranks.where(F.col("axis") == axis).selectExpr(*group, f"value AS {axis}", f"rank AS {axis}_rank")
-        points = points.join(broadcast_if_small(on_axis), [*group, axis], "left")
+        points = look_up(points, on_axis, [*group, axis], "left")
     return points.groupBy(*group).agg(
         F.count("x").alias("pairs"),
         _correlation("x", "y").alias("pearson"),

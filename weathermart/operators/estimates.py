@@ -2,20 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weathermart.functions.decimals import exact_sum
 from weathermart.operators.joins import broadcast_if_small, overall
+from weathermart.operators.ordering import running_total
 from weathermart.schemas import HOUR_KEY, MART_KEY, READINGS
 from weathermart.settings import DEFAULTS, Settings
 
 # A KLL sketch of this size places a quantile within about 0.3 percent of its true sorted position.
 QUANTILE_SKETCH_SIZE = 1000
 
-# For ``percentile_approx``, which is slower but repeatable: the position is off by at most 1 part in this many.
-QUANTILE_ACCURACY = 500
-
 # 2**15 registers take 32 KB at most and give a standard error of about 0.6 percent.
 SKETCH_REGISTER_BITS = 15
 
@@ -49,12 +47,16 @@ def reading_quantiles(hours: DataFrame) -> DataFrame:
 def median_index(apps: DataFrame) -> DataFrame:
     """An install index from estimated medians, which a few giant apps cannot move as they move a mean."""
     apps = apps.where(F.col("installs").isNotNull())
-    quantiles = F.percentile_approx("installs", [0.5, 0.9], QUANTILE_ACCURACY)
+
+    def quantile(share: float) -> Column:
+        sketch = F.kll_sketch_agg_bigint("installs", QUANTILE_SKETCH_SIZE)
+        return F.when(F.count("*") > 0, F.kll_sketch_get_quantile_bigint(sketch, F.lit(share)))
+
     return (
         apps.where(F.col("category").isNotNull())
         .groupBy("category")
-        .agg(F.count("*").alias("apps"), quantiles[0].alias("median_installs"), quantiles[1].alias("p90_installs"))
-        .withColumn("overall_median", overall(apps, F.percentile_approx("installs", 0.5, QUANTILE_ACCURACY)))
+        .agg(F.count("*").alias("apps"), quantile(0.5).alias("median_installs"), quantile(0.9).alias("p90_installs"))
+        .withColumn("overall_median", overall(apps, quantile(0.5)))
         .withColumn("median_index", F.col("median_installs") / F.col("overall_median"))
     )
 
@@ -106,11 +108,8 @@ def stratified_sample(
     )
     entrants = entrants.join(broadcast_if_small(cutoffs), group)
     certain = entrants.where(F.col("bucket") < F.col("last_bucket"))
-    borderline = (
-        entrants.where(F.col("bucket") == F.col("last_bucket"))
-        .withColumn("place", F.row_number().over(buckets.orderBy("lot", "id")))
-        .where(F.col("place") <= open_places)
-    )
+    last_bucket = entrants.where(F.col("bucket") == F.col("last_bucket")).withColumn("one", F.lit(1))
+    borderline = running_total(last_bucket, group, ["lot", "id"], "one").where(F.col("weight_before") < open_places)
     return certain.select(*facts.columns, size).unionByName(borderline.select(*facts.columns, size))
 
 

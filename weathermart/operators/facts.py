@@ -14,8 +14,8 @@ _DAY_IN_FACT = (*DAY_KEY, *_WEATHER)
 
 
 def daily_facts(days: DataFrame, categories: DataFrame) -> DataFrame:
-    """A fact for every day and category, with the weather of the one and the figures of the other."""
-    return fan_out(days.select(*_DAY_IN_FACT), categories).select(*FACT_COLUMNS)
+    """A fact for every day and category, with the weather of the one and the figures of the other, by date."""
+    return fan_out(days.select(*_DAY_IN_FACT), categories, ["date", "city"]).select(*FACT_COLUMNS)
 
 
 def days_without_facts(days: DataFrame, facts: DataFrame) -> DataFrame:
@@ -45,7 +45,7 @@ def facts_by_export(days: DataFrame, categories: DataFrame, exports: DataFrame)
     )
     as_of = F.least(F.col("date"), overall(exports, F.max("exported_at").cast("date")))
     dated = days.select(*_DAY_IN_FACT, as_of.alias("as_of")).join(broadcast_if_small(calendar), "as_of")
-    return fan_out(dated, categories, on=["export_id"]).select(*FACT_COLUMNS, "export_id")
+    return fan_out(dated, categories, ["date", "city"], on=["export_id"]).select(*FACT_COLUMNS, "export_id")
 
 
 def outdated_fact_days(facts: DataFrame, days: DataFrame) -> DataFrame:

@@ -6,15 +6,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from weathermart.sources.scratch import materialize
 
 BROADCAST_BYTES = 32 * 1024 * 1024
 
-# A list that is written into the plan is shipped with every stage, so it has to be much smaller than a broadcast.
-LIST_ITEMS = 1000
-_LIST_ITEM_BYTES = 1024
+_SALTS = 1024
+_MOST_ROWS_PER_TASK = 2_000_000
+_FEWEST_ROWS_PER_TASK = 20_000
 
 
 def overall(rows: DataFrame, *aggregates: Column) -> Column:
@@ -27,11 +26,8 @@ def measured(side: DataFrame) -> tuple[DataFrame, bool]:
 
     The rows are measured as they are written, because the size of compressed files would understate them.
     """
-    texts = [f"coalesce(octet_length({name}), 0)" for name, kind in side.dtypes if kind == "string"]
-    row_bytes = " + ".join([f"{8 * (len(side.columns) + 1)}L", *texts])
-    seen = Observation()
-    stored = materialize(side.observe(seen, F.expr(f"coalesce(sum({row_bytes}), 0) AS bytes")))
-    return stored, seen.get["bytes"] <= BROADCAST_BYTES
+    stored, _, size = _stored(side)
+    return stored, size <= BROADCAST_BYTES
 
 
 def broadcast_if_small(side: DataFrame) -> DataFrame:
@@ -44,31 +40,39 @@ def broadcast_if_small(side: DataFrame) -> DataFrame:
     return F.broadcast(stored) if is_small else stored
 
 
-def fan_out(rows: DataFrame, items: DataFrame, on: Sequence[str] = ()) -> DataFrame:
-    """Repeat every row once for each item, or for each item that agrees with it in the ``on`` columns.
+def look_up(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows, a large share of which may have one key, to a table of any size. ``rows`` may be read twice.
+
+    A table that is too large to broadcast is repeated for each salt that its key has among the rows. That spreads
+    a hot key over many tasks, and leaves a rare one with a single copy.
+    """
+    stored, is_small = measured(table)
+    if is_small:
+        return rows.join(F.broadcast(stored), list(on), how)
+    salted = rows.withColumn("salt", F.pmod(F.hash("*"), F.lit(_SALTS)))
+    copies = salted.select(*on, "salt").distinct().join(stored, list(on))
+    return salted.join(copies, [*on, "salt"], how).drop("salt")
+
+
+def fan_out(rows: DataFrame, items: DataFrame, arrange_by: Sequence[str], on: Sequence[str] = ()) -> DataFrame:
+    """The cross join of rows and items, or their join on the ``on`` columns, in ranges of ``arrange_by``.
 
-    This is for tables whose grain is defined that way, such as one fact per day and category: every combination
-    made is a row of the result. The rows are spread over the cores while they are still few, and never shuffled
-    afterwards. A short list of items is unrolled beside each row. A long one is joined in lanes: each row takes
-    one lane and each item all of them, which gives every task an equal share.
+    This is for tables whose grain is that product, such as one fact per day and category. The rows are cut into
+    as many ranges as the size of the result calls for while they are still few. As long as the items can be
+    broadcast, the result itself is never shuffled.
     """
-    spark, listed = rows.sparkSession, _short_list(items)
-    tasks = spark.sparkContext.defaultParallelism
-    if listed is None:
-        lanes = 4 * tasks
-        in_one_lane = rows.withColumn("lane", F.pmod(F.hash("*"), F.lit(lanes))).repartition(tasks, *on, "lane")
-        in_all_lanes = items.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
-        return in_one_lane.join(in_all_lanes.hint("merge"), [*on, "lane"]).drop("lane")
-    if on:
-        return rows.repartition(tasks).join(F.broadcast(spark.range(1).select(F.inline(listed))), list(on))
-    return rows.repartition(tasks).select("*", F.inline(listed))
-
-
-def _short_list(items: DataFrame) -> Column | None:
-    """All items as an array literal, or None if they are too many or too wide. At most a megabyte is fetched."""
-    text = F.to_json(F.struct("*"))
-    fetched = items.select(F.when(F.octet_length(text) <= _LIST_ITEM_BYTES, text)).take(LIST_ITEMS + 1)
-    texts = [text for (text,) in fetched]
-    if len(texts) > LIST_ITEMS or None in texts:
-        return None
-    return F.from_json(F.lit(f"[{','.join(texts)}]"), ArrayType(items.schema))
+    (rows, row_count, _), (items, item_count, item_bytes) = _stored(rows), _stored(items)
+    product, cores = row_count * item_count, rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(product // _MOST_ROWS_PER_TASK + 1, min(cores, product // _FEWEST_ROWS_PER_TASK))
+    ranges = rows.repartitionByRange(tasks, *arrange_by)
+    side = F.broadcast(items) if item_bytes <= BROADCAST_BYTES else items
+    return ranges.join(side, list(on)) if on else ranges.crossJoin(side)
+
+
+def _stored(frame: DataFrame) -> tuple[DataFrame, int, int]:
+    """A frame of flat rows as a scratch table, with its number of rows and of bytes."""
+    texts = [f"coalesce(octet_length({name}), 0)" for name, kind in frame.dtypes if kind in ("string", "binary")]
+    row_bytes = " + ".join([f"{8 * (len(frame.columns) + 1)}L", *texts])
+    seen = Observation()
+    sizes = F.expr("count(*) AS rows"), F.expr(f"coalesce(sum({row_bytes}), 0) AS bytes")
+    return materialize(frame.observe(seen, *sizes)), seen.get["rows"], seen.get["bytes"]

@@ -12,7 +12,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from weathermart.operators.joins import measured
 from weathermart.sources.scratch import materialize
 
 
@@ -56,14 +55,10 @@ def values_at(value: Column, weight: str, positions: Sequence[Column]) -> list[C
 
 
 def ranked(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """All rows with a ``rank_no`` from 1: in a single task if they measure small, and otherwise in slices."""
-    rows, are_few = measured(rows)
-    if are_few:
-        return rows.withColumn("rank_no", F.row_number().over(Window.orderBy(*order)))
-    counted = running_total(rows.withColumn("one", F.lit(1)), [], order, "one")
-    return counted.select(*rows.columns, (F.col("weight_before") + 1).cast("int").alias("rank_no"))
+    """The rows of a report with a ``rank_no`` from 1. They meet in one task; rank a table with ``running_total``."""
+    return rows.withColumn("rank_no", F.row_number().over(Window.orderBy(*order)))
 
 
 def top_ranked(rows: DataFrame, order: Sequence[Column | str], limit: int) -> DataFrame:
     """The first ``limit`` rows with a ``rank_no`` from 1. Only those few rows meet in one task."""
-    return rows.orderBy(*order).limit(limit).withColumn("rank_no", F.row_number().over(Window.orderBy(*order)))
+    return ranked(rows.orderBy(*order).limit(limit), order)
