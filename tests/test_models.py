@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.comparison import assert_same_result, run_sql
 from tests.rows import MORNING, day, hours, listings, values
 from weathermart.models import catalogue, weather
+from weathermart.models.naive_bayes import likeliest_labels
 from weathermart.queries import analysis
 from weathermart.queries.sql import statement
 from weathermart.schemas import APP_HISTORY, HOUR_HISTORY
@@ -80,6 +81,15 @@ def test_install_estimates_beat_the_mean(spark, medium_tables):
     assert rmse(test.estimated_installs - test.known_installs) <= 0.6 * test.known_installs.std(ddof=0)
 
 
+def test_a_term_seen_once_decides_among_300_000_commoner_ones(spark):
+    common = spark.range(600).selectExpr(
+        "if(id % 2 = 0, 'A', 'B') AS label", "transform(sequence(1, 1000), n -> concat(id div 2, ':', n)) AS terms"
+    )
+    training = common.union(spark.sql("VALUES ('A', array('other')), ('B', array('rare'))"))
+    wanted = spark.sql("VALUES (1, array('0:1', 'rare')), (2, array('0:1', 'unseen'))").toDF("id", "terms")
+    assert values(likeliest_labels(training, wanted)) == [(1, "B"), (2, "A")]
+
+
 def test_most_predicted_categories_are_right(spark, medium_tables):
     result = analysis.predict_missing_categories(spark, medium_tables).toPandas()
     test = result.dropna(subset="known_category")

@@ -6,14 +6,12 @@ every result shows how far it can be trusted.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weathermart.functions.text import ascii_upper
 from weathermart.models.fitting import is_before_holdout, linear_estimates, value_and_gap
+from weathermart.models.naive_bayes import likeliest_labels
 from weathermart.operators.apps import clean_category
 from weathermart.settings import DEFAULTS, Settings
 from weathermart.sources.scratch import materialize
@@ -46,20 +44,12 @@ def predicted_categories(listings: DataFrame) -> DataFrame:
     genres = _terms(F.coalesce("genres", F.lit("")), r"\s*;\s*", "genre")
     examples = materialize(
         _examples(listings, "known_category", F.nullif(clean_category(F.col("category")), F.lit(""))).select(
-            "id", "app", "known_category", "is_training", F.concat(words, genres, F.array(F.lit("any"))).alias("terms")
+            "id", "app", "known_category", "is_training", F.concat(words, genres).alias("terms")
         )
     )
     training, wanted = examples.where(F.col("is_training")), examples.where(~F.col("is_training"))
-    # A term seen only once, as most app names are, says nothing about any other app.
-    min_listings = training.limit(2).count()
-    if not min_listings:
-        return wanted.select("id", "app", "known_category", F.lit(None).cast("string").alias("predicted_category"))
-
-    categories = StringIndexer(inputCol="known_category", outputCol="label").fit(training)
-    vectorizer = CountVectorizer(inputCol="terms", outputCol="features", minDF=min_listings, binary=True)
-    model = Pipeline(stages=[vectorizer, NaiveBayes(smoothing=0.1)]).fit(categories.transform(training))
-    names = IndexToString(inputCol="prediction", outputCol="predicted_category", labels=categories.labels)
-    return names.transform(model.transform(wanted)).select("id", "app", "known_category", "predicted_category")
+    labels = likeliest_labels(training.select(F.col("known_category").alias("label"), "terms"), wanted)
+    return wanted.join(labels, "id", "left").selectExpr("id", "app", "known_category", "label AS predicted_category")
 
 
 def _examples(listings: DataFrame, name: str, truth: Column) -> DataFrame:

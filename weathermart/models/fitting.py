@@ -19,6 +19,10 @@ from weathermart.sources.scratch import materialize
 # Just enough shrinkage to keep constant or duplicated features from making the fit unstable.
 _REGULARISATION = 1e-3
 
+# The loss is strictly convex, so the tolerance alone ends an iterative fit.
+_TOLERANCE = 1e-4
+_NO_LIMIT = 2**31 - 1
+
 
 def is_before_holdout(day: Column, rows: DataFrame, holdout_days: int) -> Column:
     """Whether ``day`` lies before the last ``holdout_days`` calendar dates that it takes in ``rows``."""
@@ -45,7 +49,7 @@ def linear_estimates(examples: DataFrame, features: Sequence[Column]) -> DataFra
 
 def logistic_chances(examples: DataFrame, features: Sequence[Column]) -> DataFrame:
     """The rows that are not for training, with the ``chance`` that their label is 1, or one half by default."""
-    estimator = LogisticRegression(family="binomial", regParam=_REGULARISATION, maxIter=12)
+    estimator = LogisticRegression(family="binomial", regParam=_REGULARISATION, tol=_TOLERANCE, maxIter=_NO_LIMIT)
     return _scored(examples, features, estimator).withColumn("chance", 1 / (1 + F.exp(-F.col("score"))))
 
 
