@@ -7,6 +7,7 @@ import statistics
 import pytest
 
 from tests.rows import day, tuples, values
+from weathermart.operators import spatial
 from weathermart.operators.spatial import neighbour_comparison, weather_systems
 from weathermart.schemas import LOCATIONS
 
@@ -40,6 +41,13 @@ def locations(spark, positions):
     return tuples(spark, [(n, city, *spot) for n, (city, spot) in enumerate(positions.items())], **LOCATIONS.columns)
 
 
+@pytest.fixture(autouse=True)
+def small_lanes_and_slabs(monkeypatch):
+    """The crowd is then divided between tasks, and the loose groups are not."""
+    monkeypatch.setattr(spatial, "LANE_SIZE", 100)
+    monkeypatch.setattr(spatial, "SLAB_SIZE", 120)
+
+
 def test_neighbour_medians_leave_the_city_itself_out(spark, locations, neighbours):
     chance = random.Random(7)
     reported = [(city, day(n)) for city in neighbours for n in range(2) if chance.random() < 0.8]

@@ -50,16 +50,6 @@ def nearest_in_box(position: Column, box: Column) -> Column:
     return _by_axis(lambda axis: F.greatest(box["low"][axis], F.least(position[axis], box["high"][axis])))
 
 
-def farthest_in_box(position: Column, box: Column) -> Column:
-    """The corner of the box that is farthest from the position."""
-
-    def far_side(axis: str) -> Column:
-        low, high = box["low"][axis], box["high"][axis]
-        return F.when(position[axis] * 2 > low + high, low).otherwise(high)
-
-    return _by_axis(far_side)
-
-
 def grid_cell(position: Column, side_km: float) -> Column:
     """The cube of a grid that holds the point, as a struct of whole coordinates."""
     return _by_axis(lambda axis: F.floor(position[axis] / side_km))

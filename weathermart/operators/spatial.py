@@ -6,21 +6,32 @@ A large share of all cities may crowd into one small area, so neither job makes
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from weathermart.functions import geo
 from weathermart.functions.clock import on_date
+from weathermart.functions.reach import count_in_reach, pick_in_reach
 from weathermart.operators.components import connected_components
-from weathermart.operators.joins import broadcast_if_small
+from weathermart.operators.joins import broadcast_if_small, look_up
 from weathermart.operators.ordering import running_total
 from weathermart.operators.picking import first_per_key
 from weathermart.schemas import DAY_KEY
 from weathermart.settings import DEFAULTS, Settings
 from weathermart.sources.scratch import materialize
+from weathermart.sources.shipping import ship_library
 
-_BLOCK_SIZE = 128
+# The most cities of one cell, and the most readings around it, that meet in one row.
+LANE_SIZE = 2048
+SLAB_SIZE = 32_768
+
+_LANE = ["cell", "date", "lane"]
+_MIDDLE = ("lower", "centre", "upper")
 
 
 def neighbour_comparison(
@@ -32,38 +43,33 @@ def neighbour_comparison(
 ) -> DataFrame:
     """Set each city-day's ``temp_c`` beside the exact median of its neighbours, and flag it if they are far apart.
 
-    The readings around a grid cell are sorted by temperature and packed into blocks. A city counts its neighbours
-    in each block, which shows the block that its median lies in, and then looks into that one. A block that lies
-    wholly within reach, as in a crowd, needs no distances at all.
+    The cities of a grid cell are cut into lanes by position, and the readings around it into slabs by temperature.
+    Each lane meets each slab in a row of its own, where distances are tested only on the rim of a city's reach.
+    Where there are several slabs, the cities first count their neighbours in each to see which holds their median.
     """
     chord = geo.chord_km(settings.neighbour_radius_km)
-    blocks = materialize(_temperature_blocks(temperatures, _placed_cities(locations, chord)))
-    # The cities of each block meet their cell's blocks in a lane of their own, so a crowd is shared between tasks.
-    lane = ["cell", "date", "lane"]
-    cities = (
-        blocks.select("cell", "date", F.col("block").alias("lane"), F.posexplode("members").alias("seat", "own"))
-        .where("own.is_local")
-        .select(*lane, "seat", "own.city", "own.temp_c", "own.point")
-        .repartition(blocks.sparkSession.sparkContext.defaultParallelism, *lane)
+    cities = _placed_cities(locations, chord)
+    readings = materialize(temperatures.join(cities, "city"))
+    lanes = readings.groupBy(F.col("home").alias("cell"), "date", "lane").agg(
+        F.sort_array(F.collect_list(F.struct("city", "temp_c", "point"))).alias("cities")
     )
-    blocks = blocks.withColumn("lane", F.explode(F.sequence(F.lit(0), "last_block")))
-
-    count, neighbours, place = F.col("in_block"), F.col("neighbours"), F.col("place")
-    neighbours_in_block, temperature_at_place = _block_lookups(chord, place)
-    own_blocks = Window.partitionBy(*lane, "city")
-    earlier = F.sum(count).over(own_blocks.orderBy("block")) - count
+    tiles = lanes.join(_temperature_slabs(readings, cities), _LANE)
+
+    ship_library(locations.sparkSession)
+    count = F.arrow_udf(lambda own, slab: _count_neighbours(own, slab, chord), "array<bigint>")
+    by_slab = F.flatten(F.sort_array(F.collect_list(F.struct("slab", "counts")))["counts"]).alias("counts")
+    counts = tiles.where("is_divided").withColumn("counts", count("cities", "readings")).groupBy(*_LANE).agg(by_slab)
+    schema = f"city string, date date, temp_c double, neighbours bigint, {' double, '.join(_MIDDLE)} double"
+    picks = tiles.join(counts, _LANE, "left").mapInArrow(partial(_pick_middles, chord=chord), schema)
+
+    # A city is within its own reach. Leaving it out moves every reading that is not colder down by one place.
+    own, (lower, centre, upper) = F.col("temp_c"), map(F.max, _MIDDLE)
+    first, second = F.when(lower < own, lower).otherwise(centre), F.when(centre < own, centre).otherwise(upper)
     return (
-        cities.join(blocks, lane)
-        .select(*cities.columns, "block", neighbours_in_block.alias("in_block"))
-        .withColumn("neighbours", F.sum(count).over(own_blocks))
-        .withColumn("middle", F.array(F.floor((neighbours - 1) / 2) - earlier, F.floor(neighbours / 2) - earlier))
-        .withColumn("place", F.explode(F.array_distinct("middle")))
-        .where((neighbours >= min_neighbours) & place.between(0, count - 1))
-        .join(blocks, [*lane, "block"])
-        .groupBy(*lane, "city", "temp_c", neighbours)
-        .agg(F.avg(temperature_at_place).alias("neighbour_temp_c"))
-        .select(*DAY_KEY, "temp_c", neighbours, "neighbour_temp_c")
-        .withColumn("suspect", F.round(F.abs(F.col("temp_c") - F.col("neighbour_temp_c")), 6) > tolerance_c)
+        picks.where(F.col("neighbours") >= max(min_neighbours, 1))
+        .groupBy(*DAY_KEY, "temp_c", "neighbours")
+        .agg(F.when(F.col("neighbours") % 2 == 1, first).otherwise((first + second) / 2).alias("neighbour_temp_c"))
+        .withColumn("suspect", F.round(F.abs(own - F.col("neighbour_temp_c")), 6) > tolerance_c)
     )
 
 
@@ -90,14 +96,21 @@ def weather_systems(days: DataFrame, locations: DataFrame, settings: Settings =
         F.count_distinct("city").alias("system_cities"),
         F.max("date").alias("system_end"),
     )
-    return members.join(broadcast_if_small(systems), "system").drop("system")
+    return look_up(members, systems, ["system"]).drop("system")
 
 
 def _placed_cities(locations: DataFrame, cell_km: float) -> DataFrame:
-    """Each ``city`` with the ``point`` of its first site and the grid cell that is its ``home``."""
+    """Each ``city`` with the ``point`` of its first site, the grid cell that is its ``home`` and its ``lane`` there."""
     point = geo.point(F.col("lat"), F.col("lon"))
-    first_sites = first_per_key(locations, ["name"], ["location_id"]).withColumnRenamed("name", "city")
-    return materialize(first_sites.select("city", point.alias("point"), geo.grid_cell(point, cell_km).alias("home")))
+    placed = first_per_key(locations, ["name"], ["location_id"]).select(
+        F.col("name").alias("city"),
+        point.alias("point"),
+        geo.grid_cell(point, cell_km).alias("home"),
+        geo.grid_cell(point, cell_km / 16).alias("spot"),
+        F.lit(1).alias("one"),
+    )
+    lane = F.floor(F.col("weight_before") / LANE_SIZE).alias("lane")
+    return materialize(running_total(placed, ["home"], ["spot", "city"], "one").select("city", "point", "home", lane))
 
 
 def _adjacent_cells(cities: DataFrame, steps: int) -> DataFrame:
@@ -108,33 +121,54 @@ def _adjacent_cells(cities: DataFrame, steps: int) -> DataFrame:
     return broadcast_if_small(around.join(homes.toDF("cell"), "cell", "left_semi"))
 
 
-def _temperature_blocks(temperatures: DataFrame, cities: DataFrame) -> DataFrame:
-    """For each inhabited cell and date, the readings in and around it as numbered blocks, coldest first."""
-    member = F.struct("temp_c", "city", "point", (F.col("home") == F.col("cell")).alias("is_local"))
-    audiences = cities.join(_adjacent_cells(cities, 1), "home")
-    offered = temperatures.join(audiences, "city").select("cell", "date", member.alias("member"), F.lit(1).alias("one"))
+def _temperature_slabs(readings: DataFrame, cities: DataFrame) -> DataFrame:
+    """For each lane and date, the readings in and around its cell as numbered slabs, coldest first."""
+    offered = readings.join(_adjacent_cells(cities, 1), "home").select("cell", *DAY_KEY, "temp_c", "point")
+    lanes = cities.select(F.col("home").alias("cell"), "lane").distinct()
     return (
-        running_total(offered, ["cell", "date"], ["member.temp_c", "member.city"], "one")
-        .groupBy("cell", "date", F.floor(F.col("weight_before") / _BLOCK_SIZE).alias("block"))
+        running_total(offered.withColumn("one", F.lit(1)), ["cell", "date"], ["temp_c", "city"], "one")
+        .groupBy("cell", "date", F.floor(F.col("weight_before") / SLAB_SIZE).alias("slab"))
         .agg(
-            F.sort_array(F.collect_list("member")).alias("members"),
-            geo.bounding_box(F.col("member.point")).alias("box"),
-            F.floor((F.max("group_weight") - 1) / _BLOCK_SIZE).alias("last_block"),
+            F.sort_array(F.collect_list(F.struct("temp_c", "point"))).alias("readings"),
+            (F.max("group_weight") > SLAB_SIZE).alias("is_divided"),
         )
+        .join(lanes, "cell")
     )
 
 
-def _block_lookups(chord: float, place: Column) -> tuple[Column, Column]:
-    """For a city beside a block: how many of its neighbours are in it, and the temperature of the one at a place."""
-    here, members, seat = F.col("point"), F.col("members"), F.col("seat")
-    is_own_block = F.col("block") == F.col("lane")
-    all_in_reach = geo.is_within(here, geo.farthest_in_box(here, F.col("box")), chord)
-    in_reach = F.filter(
-        members, lambda other, at: geo.is_within(here, other["point"], chord) & ~((at == seat) & is_own_block)
-    )
-    count = F.when(all_in_reach, F.array_size(members) - is_own_block.cast("int")).otherwise(F.array_size(in_reach))
-    skipping_self = place + (is_own_block & (place >= seat)).cast("int")
-    return count, F.when(all_in_reach, members[skipping_self]).otherwise(in_reach[place])["temp_c"]
+def _points(members: pa.StructArray) -> np.ndarray:
+    return np.column_stack([axis.to_numpy() for axis in members.field("point").flatten()])
+
+
+def _count_neighbours(lanes: pa.ListArray, slabs: pa.ListArray, chord: float) -> pa.ListArray:
+    counts = [count_in_reach(_points(lane.values), _points(slab.values), chord) for lane, slab in zip(lanes, slabs)]
+    return pa.array(counts, pa.list_(pa.int64()))
+
+
+def _pick_middles(batches: Iterator[pa.RecordBatch], chord: float) -> Iterator[pa.RecordBatch]:
+    """For each city and slab, those of the three middle readings in its reach that lie in the slab."""
+    for tiles in filter(len, batches):
+        cities, readings = tiles["cities"].flatten(), tiles["readings"].flatten()
+        sizes, slab_sizes = (tiles[name].value_lengths().to_numpy() for name in ("cities", "readings"))
+        lanes = np.split(_points(cities), sizes.cumsum()[:-1])
+        slabs = np.split(np.column_stack([_points(readings), readings.field("temp_c")]), slab_sizes.cumsum()[:-1])
+        neighbours, middles = [], []
+        for lane, slab, number, counted in zip(lanes, slabs, tiles["slab"].tolist(), tiles["counts"]):
+            points, temperatures = slab[:, :-1], np.append(slab[:, -1], np.nan)
+            counts = counted.values.to_numpy() if counted.is_valid else count_in_reach(lane, points, chord)
+            counts = counts.reshape(-1, len(lane))
+            neighbours.append(counts.sum(axis=0) - 1)
+            first = (neighbours[-1] - 1) // 2 - counts[:number].sum(axis=0)
+            middles.append(temperatures[pick_in_reach(lane, points, chord, first[:, None] + np.arange(len(_MIDDLE)))])
+        yield pa.record_batch(
+            {
+                "city": cities.field("city"),
+                "date": tiles["date"].take(np.arange(len(tiles)).repeat(sizes)),
+                "temp_c": cities.field("temp_c"),
+                "neighbours": np.concatenate(neighbours),
+                **{name: pa.array(found, from_pandas=True) for name, found in zip(_MIDDLE, np.concatenate(middles).T)},
+            }
+        )
 
 
 def _spell_links(rainy: DataFrame, locations: DataFrame, chord: float) -> DataFrame:
@@ -142,7 +176,7 @@ def _spell_links(rainy: DataFrame, locations: DataFrame, chord: float) -> DataFr
 
     The grid is so fine that the cities of one cell all reach each other. Those that are rainy on a date form a
     patch, for which one spell can stand. A city-day needs just one link per patch that it touches, and a
-    semi-join stops at the first member in reach.
+    semi-join stops at the first member in reach. Each lane of cities does so in a task of its own.
     """
     cities = _placed_cities(locations, chord / math.sqrt(3))
     rainy, here = rainy.join(cities, "city"), F.col("point")
@@ -150,15 +184,15 @@ def _spell_links(rainy: DataFrame, locations: DataFrame, chord: float) -> DataFr
         F.min("spell").alias("patch_spell"), geo.bounding_box(here).alias("box")
     )
     # Touching is mutual, so of two cells only the lower one has to look at the other.
+    ahead = _adjacent_cells(cities, 2).where(F.col("home") <= F.col("cell"))
+    visitors = broadcast_if_small(cities.select("home", "lane").join(ahead, "home").select("cell", "lane").distinct())
     candidates = (
-        rainy.join(_adjacent_cells(cities, 2).where(F.col("home") <= F.col("cell")), "home")
-        .join(patches, ["cell", "date"])
+        rainy.join(ahead, "home")
+        .join(patches.join(visitors, "cell"), _LANE)
         .where(geo.is_within(here, geo.nearest_in_box(here, F.col("box")), chord))
     )
-    members = rainy.select("home", "date", here).distinct().toDF("member_cell", "member_date", "member_point")
-    touches = [
-        F.col("cell") == F.col("member_cell"),
-        F.col("date") == F.col("member_date"),
-        geo.is_within(here, F.col("member_point"), chord),
-    ]
+    members = rainy.select(F.col("home").alias("cell"), "date", here).distinct().join(visitors, "cell")
+    members = members.select(*(F.col(name).alias(f"member_{name}") for name in members.columns))
+    touches = [F.col(name) == F.col(f"member_{name}") for name in _LANE]
+    touches.append(geo.is_within(here, F.col("member_point"), chord))
     return candidates.join(members, touches, "left_semi").select("spell", "patch_spell")
