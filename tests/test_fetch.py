@@ -21,15 +21,23 @@ def test_each_site_is_asked_for_eight_dates_and_failing_ones_are_skipped(spark,
             raise TimeoutError
         if "latitude=3.0" in url:
             raise urllib.error.HTTPError(url, 429, "slow down", {}, None)
+        if "latitude=4.0" in url:
+            raise ValueError("no proxy")
         response = io.BytesIO(f"{timeout} {url}".encode())
         response.status = 200
         return response
 
-    sites = tuples(spark, [(1, "A", 0.0001, -74.006), (2, "B", 2.0, 0.0), (3, "B", 3.0, 0.0)], **LOCATIONS.columns)
-    outcomes = fetch_recent_weather(sites, http_service("test://weather", open_url=echo), str(tmp_path), day(7))
+    places = [(1, "A", 0.0001, -74.006), *((number, "B", float(number), 0.0) for number in (2, 3, 4))]
+    service = http_service("test://weather", open_url=echo)
+    fetch = fetch_recent_weather(tuples(spark, places, **LOCATIONS.columns), service, str(tmp_path), day(7))
 
-    assert values(outcomes, "location_id", "outcome") == [(1, "landed"), (2, "no_response"), (3, "http_error")]
-    (landed,) = read_payloads(spark, str(tmp_path)).collect()
+    assert values(fetch.outcomes, "location_id", "outcome", "error") == [
+        (1, "landed", None),
+        (2, "no_response", "TimeoutError()"),
+        (3, "http_error", "HTTP Error 429: slow down"),
+        (4, "no_response", "ValueError('no proxy')"),
+    ]
+    (landed,) = read_payloads(spark, fetch.delivery).collect()
     timeout, url = landed.body.split()
     assert (landed.location_id, landed.city, landed.longitude, timeout) == (1, "A", -74.006, "15.0")
     assert landed.fetched_at is not None

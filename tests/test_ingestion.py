@@ -25,6 +25,11 @@ def test_a_payload_is_rejected_whole_for_the_first_reason_that_applies(spark):
         ({"body": '{"hourly": {"precipitation": [1, oops]}}'}, "bad_json", 0),
         ({"body": "{}, {}"}, "bad_json", 0),
         ({"body": "{}]}"}, "bad_json", 0),
+        ({"body": body(TWO_HOURS) + '],"x":[1'}, "bad_json", 0),
+        ({"body": body(TWO_HOURS) + '],"complete":true} junk'}, "bad_json", 0),
+        *(({"body": other}, "bad_json", 0) for other in ("", "null", "5", "[{}]", '"{}"')),
+        *(({"body": f'{{"x": {bare}}}'}, "bad_json", 0) for bare in ("+INF", "-INF", "+Infinity", "nan", "-NaN")),
+        ({"body": '{"x": [NaN, Infinity, -Infinity, "\\" +INF"]}'}, None, 0),
         ({"body": body(["2024-03-01"], precipitation=[])}, "bad_time", 0),
         ({"body": body([1709251200])}, "bad_time", 0),
         ({"body": body(["2024-03-01T00:00Z"])}, "bad_time", 0),
@@ -98,8 +103,8 @@ def test_later_fetches_correct_stored_hours_once(spark, warehouse):
     corrected = body(clock_times(0, 1, 3), temperature_2m=[1.0, None, 3.0])
     later = payloads(spark, [{"body": corrected}], fetched_at=NEXT_MORNING)
 
-    assert values(correct_hours(later, stored), "hour", "action") == [(1, "update"), (2, "insert")]
-    assert correct_hours(later, stored).isEmpty()
+    assert values(correct_hours(later, stored)[1], "hour", "action") == [(1, "update"), (2, "insert")]
+    assert correct_hours(later, stored)[1].isEmpty()
     assert values(stored.read(), "date", "hour", "temperature_c") == [
         (day(-30), 0, 1.0),
         (day(-30), 1, 1.0),

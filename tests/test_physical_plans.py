@@ -8,7 +8,11 @@ from tests.comparison import assert_same_result, run_sql
 from weathermart import queries
 from weathermart.functions.text import WHITE_SPACE
 from weathermart.operators import joins
+from weathermart.plans.stages import extend_facts
+from weathermart.queries._inputs import history_apps, history_days
 from weathermart.queries.sql import statement
+from weathermart.schemas import FACTS
+from weathermart.sources.tables import News
 
 
 @pytest.fixture
@@ -32,6 +36,14 @@ def test_the_mart_and_its_baseline_share_one_narrow_scan(final_plan):
     assert "TakeOrderedAndProject" in plan
 
 
+def test_facts_are_one_broadcast_product_that_is_never_shuffled(spark, odd_tables, warehouse, capsys):
+    facts = warehouse.table(FACTS)
+    facts.append = lambda rows, _bookmarks: rows.explain()
+    extend_facts(News(history_days(spark, odd_tables)), history_apps(spark, odd_tables), facts)
+    above_the_join, _ = capsys.readouterr().out.split("BroadcastNestedLoopJoin")
+    assert "Exchange" not in above_the_join
+
+
 def test_the_category_filter_reaches_the_files(final_plan):
     assert "PushedFilters: [In(category" in final_plan("tracked_category_insights")
 
@@ -49,11 +61,10 @@ def test_a_csv_record_is_split_once(final_plan):
 
 
 @pytest.mark.parametrize(
-    "name", ["dedupe_weather_hours", "repair_fact_table", "facts_as_of_catalogue", "report_category_heatmap"]
+    "name", ["dedupe_weather_hours", "repair_fact_table", "facts_as_of_catalogue", "weather_index_correlation"]
 )
 def test_results_hold_when_nothing_is_small_enough_to_broadcast(spark, odd_tables, monkeypatch, name):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
-    monkeypatch.setattr(joins, "LIST_ITEMS", 0)
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     assert_same_result(queries.by_name()[name](session, odd_tables), run_sql(statement(name), odd_tables))

@@ -1,17 +1,24 @@
 """The refresh from end to end, and the command line around it. Payloads and exports are made up."""
 
 import json
+from datetime import timedelta
+from pathlib import Path
 
 import pytest
 
 from tests.comparison import assert_same_result, run_sql
-from tests.rows import body, clock_times, payloads, values
+from tests.rows import MORNING, body, clock_times, day, facts, payloads, tuples, values
 from weathermart.cli import main
+from weathermart.operators.mart import insights
+from weathermart.operators.quality import checks_from_profiles, fact_checks
 from weathermart.plans import stages
-from weathermart.plans.refresh import refresh
+from weathermart.plans.corrections import propagate_corrections
+from weathermart.plans.refresh import daily_run, refresh, refresh_from_landing
+from weathermart.plans.summary import current_summary
+from weathermart.plans.upkeep import compact
 from weathermart.queries.refreshes import refresh_warehouse
 from weathermart.queries.sql import statement
-from weathermart.schemas import AUDIT_LOG, FACTS, MART, RAW_WEATHER, STAGED_WEATHER
+from weathermart.schemas import AUDIT_LOG, FACTS, INSIGHT_COLUMNS, LOCATIONS, MART, RAW_WEATHER, STAGED_WEATHER
 from weathermart.sources.landing import land_payloads
 from weathermart.sources.tables import Table
 
@@ -89,6 +96,61 @@ def test_a_run_that_is_overtaken_starts_the_stage_again_and_doubles_nothing(ware
     assert [warehouse.read(spec).count() for spec in (RAW_WEATHER, STAGED_WEATHER, FACTS, AUDIT_LOG)] == [10, 5, 10, 10]
 
 
+def test_a_second_run_opens_no_old_delivery_and_no_untouched_date(spark, warehouse, five_days, export, tmp_path):
+    landing = str(tmp_path / "landing")
+    first_delivery = Path(land_payloads(five_days, landing))
+    assert refresh_from_landing(warehouse, landing, [export]).succeeded
+
+    # Files that must not be opened are damaged on purpose for the length of the run.
+    off_limits = [*first_delivery.glob("*.json"), *Path(warehouse.root).glob(f"*/*/*/day={day(2)}/*.parquet")]
+    contents = {path: path.read_bytes() for path in off_limits}
+    for path, content in contents.items():
+        path.write_bytes(content[::-1])
+    land_payloads(payloads(spark, [{"payload_id": 2, "body": body(clock_times(0) + clock_times(5))}]), landing)
+    assert refresh_from_landing(warehouse, landing, [export]).succeeded
+    for path, content in contents.items():
+        path.write_bytes(content)
+
+    assert len(off_limits) >= 4
+    assert values(warehouse.read(MART), "record_count") == [4, 4]
+    assert values(warehouse.read(MART), *INSIGHT_COLUMNS) == values(insights(warehouse.read(FACTS)))
+
+
+def test_the_summary_follows_appends_upserts_removals_and_compaction(spark, warehouse):
+    table = warehouse.table(FACTS)
+    steps = [
+        lambda: table.append(facts(spark, [{"date": day(n % 3), "weather_label": None} for n in range(9)])),
+        lambda: table.append(facts(spark, [{"install_index": -1.0}, {"category": None}])),
+        lambda: table.upsert(facts(spark, [{}])) and compact(table, {day(1)}),
+        lambda: table.replace(facts(spark, []), {day(2)}),
+    ]
+    for step in steps:
+        step()
+        assert values(checks_from_profiles(current_summary(warehouse))) == values(fact_checks(table.read()))
+
+
+def test_corrections_move_facts_between_groups_once(spark, warehouse, five_days, export):
+    refresh(warehouse, five_days, [export]).raise_error()
+    sunny = body(clock_times(2, 4), weathercode=[0] * 8)
+    later = payloads(spark, [{"payload_id": 2, "body": sunny}], fetched_at=MORNING + timedelta(6))
+
+    runs = [propagate_corrections(warehouse, later) for _ in range(2)]
+    assert [(run.succeeded, run.added_facts.count(), run.restated_facts.count()) for run in runs] == [
+        (True, 2, 2),
+        (True, 0, 0),
+    ]
+    assert values(warehouse.read(MART), "weather_label", "record_count") == [("Sunny", 4)] * 2
+
+
+def test_a_fetch_that_breaks_is_a_failed_first_stage(spark, warehouse, tmp_path):
+    def broken(_requests):
+        raise OSError("no service")
+
+    sites = tuples(spark, [(1, "Aston", 1.0, 2.0)], **LOCATIONS.columns)
+    assert not daily_run(warehouse, sites, broken, str(tmp_path / "landing"), []).succeeded
+    assert audit_trail(warehouse) == [("ingest_weather", "failed", 0, "no service")]
+
+
 def test_a_warehouse_is_run_and_maintained_from_the_command_line(spark, warehouse, five_days, export, tmp_path, capsys):
     landing, archive, output = (str(tmp_path / name) for name in ("landing", "archive", "output"))
     (strict := tmp_path / "strict.json").write_text(json.dumps({"min_fact_rows": 11, "rating_range": [0, 10]}))
@@ -107,9 +169,11 @@ def test_a_warehouse_is_run_and_maintained_from_the_command_line(spark, warehous
     expect(["merge-export", "--export", str(newer), "--backfill"], "Merged 1 apps\nAdded 5 facts")
     expect(["fetch-gaps", "--landing", landing, "--endpoint", "nowhere://weather"], "|no_response|    5|")
     expect(["compact"])
+    expect(["expired", "--keep", "1"], "raw_weather/v0000000001/new/day=2024-03-01")
+    expect(["daily", "--landing", landing, "--endpoint", "nowhere://weather"], "TOOLS")
     expect(["report", "weather_distribution"], "Aston")
     expect(["sql", "SELECT concat('facts: ', count(*)) FROM fct_weather_app_daily"], "facts: 15")
     expect(["archive", "--data", archive])
 
     assert main(["query", "run_outcomes", "--data", archive, "--output", output]) == 0
-    assert values(spark.read.parquet(output), "outcome") == ["failed", "success"]
+    assert values(spark.read.parquet(output), "outcome") == ["failed", "success", "success"]

@@ -15,7 +15,7 @@ from weathermart.sources.tables import Table
 from weathermart.streaming.facts import REJECTED_FACTS, keep_mart
 from weathermart.streaming.payloads import keep_warehouse
 from weathermart.streaming.replay import replay
-from weathermart.streaming.runs import STALLED_RUNS, keep_stalled_runs
+from weathermart.streaming.runs import OPEN_STAGES, STALLED_RUNS, keep_stalled_runs
 from weathermart.streaming.weather import (
     LATE_HOURS,
     RAIN_EPISODES,
@@ -115,6 +115,7 @@ def test_a_late_ending_clears_a_run_and_a_late_start_does_not_reopen_one(spark,
     replay(audit_log, (F.col("id") > 5).cast("int"), lambda stream: keep_stalled_runs(stream, warehouse))
 
     assert values(warehouse.read(STALLED_RUNS), "run_id") == ["silent"]
+    assert values(warehouse.read(OPEN_STAGES), "run_id") == ["patient", "silent"]
 
 
 def test_a_redelivered_batch_leaves_one_audit_row_per_stage(spark, warehouse, tmp_path):

@@ -11,8 +11,8 @@ from tests.rows import day, tuples, values
 from weathermart.plans.upkeep import compact
 from weathermart.schemas import LAYER_TABLES, TableSpec
 from weathermart.sources import files
-from weathermart.sources.scratch import scratch_path
-from weathermart.sources.tables import DateRange, WriteConflict, retry_on_conflict
+from weathermart.sources.scratch import discard, materialize, scratch_path
+from weathermart.sources.tables import DateRange, Table, WriteConflict, retry_on_conflict
 
 READINGS = TableSpec("readings", {"city": "string", "date": "date", "value": "double"}, ("city", "date"), "date")
 
@@ -38,29 +38,39 @@ def test_seeding_writes_only_into_an_empty_table(warehouse, readings):
     assert values(warehouse.read(READINGS), "city") == ["A"]
 
 
-def test_inserting_never_changes_a_stored_row_and_null_keys_match(warehouse, readings):
+def test_inserting_never_changes_a_stored_row(warehouse, readings):
     table = warehouse.table(READINGS)
     table.append(readings(("A", 0, 1), (None, 0, 1)))
     assert table.insert_missing(readings(("A", 0, 2), (None, 0, 2), ("A", 1, 2))) == 1
     assert values(table.read(), "city", "value") == [(None, 1), ("A", 1), ("A", 2)]
 
 
-def test_an_upsert_rewrites_only_the_months_it_touches(warehouse, readings):
+@pytest.mark.parametrize("write", [Table.insert_missing, Table.upsert])
+def test_keyed_writes_drop_null_and_repeated_keys(spark, warehouse, write):
+    rows = [("A", day(0), 1), ("A", day(0), 3), ("A", day(0), 3), ("", day(0), 2), (None, day(0), 4), ("A", None, 5)]
     table = warehouse.table(READINGS)
-    table.append(readings(("A", 0, 1), ("B", 0, 1), ("A", 31, 1)))
-    far_month = table.read(DateRange(day(31), day(31))).inputFiles()
+    assert write(table, tuples(spark, rows, **READINGS.columns), order=[F.desc("value")]) == 2
+    assert values(table.read(), "city", "value") == [("", 2), ("A", 3)]
+
+
+def test_an_upsert_rewrites_only_the_dates_it_touches(warehouse, readings):
+    table = warehouse.table(READINGS)
+    table.append(readings(("A", 0, 1), ("B", 0, 1), ("A", 2, 1)))
+    other_date = table.read({day(2)}).inputFiles()
 
     assert table.upsert(readings(("A", 0, None), ("C", 1, 2))) == 2
     assert values(warehouse.read(READINGS)) == [
         ("A", day(0), None),
-        ("A", day(31), 1),
+        ("A", day(2), 1),
         ("B", day(0), 1),
         ("C", day(1), 2),
     ]
-    assert table.read(DateRange(day(31), day(31))).inputFiles() == far_month
+    assert table.read({day(2)}).inputFiles() == other_date
+    assert table.expired_folders(keep_versions=2) == []
+    assert table.expired_folders(keep_versions=1) == [f"{table.path}/v0000000001/new/day={day(0)}"]
 
 
-def test_replacing_dates_keeps_the_rest_of_their_month(warehouse, readings):
+def test_replacing_dates_keeps_the_other_dates(warehouse, readings):
     table = warehouse.table(READINGS)
     table.append(readings(("A", 0, 1), ("A", 1, 1), ("A", 9, 1)))
     table.replace(readings(("B", 1, 2)), DateRange(day(1), day(20)))
@@ -121,7 +131,7 @@ def test_bookmarks_tell_a_reader_what_is_new(warehouse, readings):
     source.append(readings(("B", 2, 1), ("B", 11, 1)))
     second = source.news_for(warehouse.table(reader.spec))
     assert values(second.rows, "city") == ["B", "B"]
-    assert (second.dates, second.only_additions) == ((day(2), day(11)), True)
+    assert (second.dates, second.only_additions) == ({day(2), day(11)}, True)
 
 
 def test_compaction_keeps_the_rows_and_is_no_addition_to_a_reader(warehouse, readings):
@@ -134,15 +144,20 @@ def test_compaction_keeps_the_rows_and_is_no_addition_to_a_reader(warehouse, rea
     assert not table.news_for(warehouse.table(READINGS.variant("copy"))).only_additions
 
 
-def test_a_read_by_dates_opens_only_their_months_and_filters_in_the_files(warehouse, readings, capsys):
+def test_a_read_by_dates_opens_only_their_files(warehouse, readings):
     table = warehouse.table(READINGS)
     table.append(readings(("A", 0, 1), ("A", 1, 1), ("A", 31, 1)))
     one_day = table.read(DateRange(day(1), day(1)))
-    one_day.explain("formatted")
 
     assert values(one_day, "date") == [day(1)]
-    assert all("month=2024-03-01" in path for path in one_day.inputFiles())
-    assert "GreaterThanOrEqual(date,2024-03-02)" in capsys.readouterr().out
+    assert all("day=2024-03-02" in path for path in one_day.inputFiles())
+
+
+def test_a_discarded_scratch_table_frees_its_files(spark):
+    stored = materialize(spark.range(3, numPartitions=1))
+    (path,) = stored.inputFiles()
+    discard(stored)
+    assert not files.exists(spark, path)
 
 
 def session_like(master: str, settings: dict[str, str]) -> SimpleNamespace:

@@ -13,9 +13,11 @@ from weathermart import queries
 from weathermart.operators import quality, reports
 from weathermart.plans import upkeep
 from weathermart.plans.archive import archive_warehouse
+from weathermart.plans.corrections import propagate_corrections
 from weathermart.plans.fetch import fetch_missing_weather, fetch_recent_weather
-from weathermart.plans.refresh import refresh
-from weathermart.schemas import AUDIT_LOG, FACTS, MART, RAW_WEATHER, STAGED_APPS, STAGED_WEATHER
+from weathermart.plans.refresh import RunResult, daily_run, refresh_from_landing
+from weathermart.plans.summary import FACT_SUMMARY
+from weathermart.schemas import AUDIT_LOG, FACTS, LAYER_TABLES, MART, RAW_WEATHER, STAGED_APPS, STAGED_WEATHER
 from weathermart.session import build_session
 from weathermart.settings import DEFAULTS, Settings
 from weathermart.sources.landing import read_payloads, stream_payloads
@@ -49,23 +51,41 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def _fetch(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Fetch the recent weather of every site into the landing folder."""
     sites, service = _sites(spark, options), http_service(options.endpoint)
-    outcomes = fetch_recent_weather(sites, service, options.landing, options.run_date, options.settings)
-    outcomes.groupBy("outcome").count().show()
+    fetch = fetch_recent_weather(sites, service, options.landing, options.run_date, options.settings)
+    fetch.outcomes.groupBy("outcome").count().show()
     return True
 
 
 def _fetch_gaps(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Fetch the dates that are incomplete in a warehouse into the landing folder."""
     hours, service = Warehouse(spark, options.warehouse).read(RAW_WEATHER), http_service(options.endpoint)
-    outcomes = fetch_missing_weather(_sites(spark, options), hours, service, options.landing, options.settings)
-    outcomes.groupBy("outcome").count().show()
+    fetch = fetch_missing_weather(_sites(spark, options), hours, service, options.landing, options.settings)
+    fetch.outcomes.groupBy("outcome").count().show()
     return True
 
 
+def _daily(spark: SparkSession, options: argparse.Namespace) -> bool:
+    """Fetch the recent weather of every site and take it through to the mart, as one audited run."""
+    warehouse, sites = Warehouse(spark, options.warehouse), _sites(spark, options)
+    sources = http_service(options.endpoint), options.landing, options.export
+    return _conclude(warehouse, daily_run(warehouse, sites, *sources, options.settings, run_date=options.run_date))
+
+
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> bool:
-    """Take a folder of landed payloads and the catalogue through to the mart."""
+    """Take the landed deliveries that are not loaded yet, and the catalogue, through to the mart."""
     warehouse = Warehouse(spark, options.warehouse)
-    result = refresh(warehouse, read_payloads(spark, options.landing), options.export, options.settings)
+    return _conclude(warehouse, refresh_from_landing(warehouse, options.landing, options.export, options.settings))
+
+
+def _correct(spark: SparkSession, options: argparse.Namespace) -> bool:
+    """Replace stored forecasts by a delivery's newer values, and carry those through days and facts to the mart."""
+    payloads = read_payloads(spark, *options.delivery)
+    result = propagate_corrections(Warehouse(spark, options.warehouse), payloads, options.settings)
+    print(f"Restated {result.restated_facts.count()} facts and added {result.added_facts.count()}")
+    return result.succeeded
+
+
+def _conclude(warehouse: Warehouse, result: RunResult) -> bool:
     if result.succeeded:
         summary = reports.insight_summary(warehouse.read(MART)).orderBy("rank_no")
         summary.select("weather_label", "category", "rating_text", "pct_text").show(truncate=False)
@@ -73,7 +93,7 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> bool:
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> bool:
-    """Refresh from only those deliveries that have landed since the last time."""
+    """Refresh from the landing folder as a stream, once or for as long as it runs."""
     payloads = stream_payloads(spark, options.landing)
     writer = keep_warehouse(payloads, Warehouse(spark, options.warehouse), options.export, options.settings)
     (writer.trigger(processingTime=options.every) if options.every else writer).start().awaitTermination()
@@ -110,6 +130,14 @@ def _compact(spark: SparkSession, options: argparse.Namespace) -> bool:
     return True
 
 
+def _expired(spark: SparkSession, options: argparse.Namespace) -> bool:
+    """List the replaced data folders that the latest versions of the tables no longer use."""
+    for spec in (*LAYER_TABLES, FACT_SUMMARY):
+        for folder in Warehouse(spark, options.warehouse).table(spec).expired_folders(options.keep):
+            print(folder)
+    return True
+
+
 def _archive(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Copy a warehouse's history to a folder of input tables for the ready-made queries."""
     archive_warehouse(Warehouse(spark, options.warehouse), options.data)
@@ -158,6 +186,8 @@ def _parser() -> argparse.ArgumentParser:
     arguments = {
         "--warehouse": {"required": True, "help": "folder of the warehouse"},
         "--landing": {"required": True, "help": "folder of landed payloads"},
+        "--delivery": {"action": "append", "required": True, "help": "folder of one delivery; can be repeated"},
+        "--keep": {"type": int, "default": 2, "help": "how many versions of each table must stay readable"},
         "--data": {"required": True, "help": "folder of input tables"},
         "--export": {"action": "append", "default": [], "help": "catalogue CSV; repeat it, oldest first"},
         "--settings": {"type": Settings.from_file, "default": DEFAULTS, "help": "JSON file of changed settings"},
@@ -173,14 +203,18 @@ def _parser() -> argparse.ArgumentParser:
         "query": {"choices": sorted(queries.by_name()), "metavar": "query", "help": "one of: %(choices)s"},
         "statement": {},
     }
+    fetching = ["--landing", "--sites", "--endpoint", "--run-date", "--settings"]
     commands: list[tuple[str, Command, list[str]]] = [
-        ("fetch", _fetch, ["--landing", "--sites", "--endpoint", "--run-date", "--settings"]),
+        ("daily", _daily, ["--warehouse", "--export", *fetching]),
+        ("fetch", _fetch, fetching),
         ("fetch-gaps", _fetch_gaps, ["--warehouse", "--landing", "--sites", "--endpoint", "--settings"]),
         ("refresh", _refresh, ["--warehouse", "--landing", "--export", "--settings"]),
         ("stream", _stream, ["--warehouse", "--landing", "--export", "--every", "--settings"]),
+        ("correct", _correct, ["--warehouse", "--delivery", "--settings"]),
         ("restate", _restate, ["--warehouse", "--since", "--settings"]),
         ("merge-export", _merge_export, ["--warehouse", "--export", "--backfill", "--settings"]),
         ("compact", _compact, ["--warehouse", "--since"]),
+        ("expired", _expired, ["--warehouse", "--keep"]),
         ("archive", _archive, ["--warehouse", "--data"]),
         ("check", _check, ["--warehouse", "--settings"]),
         ("report", _report, ["report", "--warehouse", "--output", "--show"]),

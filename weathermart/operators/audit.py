@@ -109,12 +109,12 @@ def failure_streaks(audit_log: DataFrame, min_failures: int = 2) -> DataFrame:
 
 
 def run_progress(audit_log: DataFrame) -> DataFrame:
-    """How far each run has got and whether it ``has_ended``. Works on a batch and on a stream."""
+    """How far each run has got and whether it ``has_ended``."""
     return audit_log.groupBy("run_id").agg(
         F.max_by("stage", F.struct("completed_at", "id")).alias("last_stage"),
         F.max("completed_at").alias("last_seen_at"),
         F.size(F.collect_set("stage")).cast("bigint").alias("stages_seen"),
-        F.bool_or((F.col("stage") == FINAL_STAGE) | _is_fatal()).alias("has_ended"),
+        F.bool_or(ends_run()).alias("has_ended"),
     )
 
 
@@ -124,5 +124,10 @@ def silent_runs(progress: DataFrame, now: Column, patience_hours: int = 1) -> Da
     return progress.where(~F.col("has_ended") & is_overdue).drop("has_ended")
 
 
+def ends_run() -> Column:
+    """Whether a row of the log is one after which its run does nothing more."""
+    return (F.col("stage") == FINAL_STAGE) | _is_fatal()
+
+
 def _is_fatal() -> Column:
     return (F.col("status") == FAILED) & (F.col("stage") != OPTIONAL_STAGE)

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weathermart.functions.decimals import finite
 from weathermart.functions.text import decimal_number
-from weathermart.operators.joins import fan_out
 from weathermart.schemas import HOURLY_VARIABLES, MEASURES, PAYLOADS
 from weathermart.settings import DEFAULTS, Settings
 
@@ -16,10 +17,16 @@ _FIRST_ERROR_STATUS = 400
 # All times of a payload, separated by commas. Matching them in one go is much cheaper than one by one.
 _TIME_LIST = r"\A(?:(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d(?::\d\d)?+(?:,|\z))*+\z"
 
+# The JSON reader also takes +INF, -INF and +Infinity for numbers. This matches a body without them outside strings.
+_PLAIN_INFINITIES = r'(?s)\A(?:[^"I]++|"(?:[^"\\]++|\\.)*+"|(?<!\+)Infinity)*+\z'
+
+# A field name that no body can know, and so none can imitate the frame that it is parsed in.
+_SEAL = f"seal_{secrets.token_hex(16)}"
+
 
-def lookback_windows(locations: DataFrame, run_dates: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The ``start_date`` and ``end_date`` that each site asks for on each ``run_date``."""
-    return fan_out(locations, run_dates).withColumns(
+def lookback_windows(sites: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The ``start_date`` and ``end_date`` that each site asks for on its ``run_date``."""
+    return sites.withColumns(
         {"start_date": F.date_sub("run_date", settings.lookback_days), "end_date": F.col("run_date")}
     )
 
@@ -103,6 +110,12 @@ def payload_times(parsed: DataFrame) -> DataFrame:
     return times.select(*source, *_date_and_hour(F.col("time")))
 
 
+def payload_days(parsed: DataFrame) -> DataFrame:
+    """The distinct cities and dates that the good payloads have hours for."""
+    dates = F.array_distinct(_if_good(F.col("times")).cast("array<date>"))
+    return parsed.select("city", F.explode(dates).alias("date")).distinct()
+
+
 def _if_good(value: Column) -> Column:
     return F.when(F.col("reason").isNull(), value)
 
@@ -117,31 +130,36 @@ def _with_answer(payloads: DataFrame) -> DataFrame:
     Nearly all bodies are read in one pass, straight into doubles. A single stray element spoils a whole array
     that way, so only the bodies that report damage are read again as text and converted element by element.
     """
-    # ``from_json`` ignores whatever follows the first value. Inside this frame, such a tail is noticed.
-    framed = F.concat(F.lit('{"answers":['), F.col("body"), F.lit('],"complete":true}'))
+    # ``from_json`` ignores whatever follows the first value. Here a sealed element has to follow it instead.
+    body = F.col("body")
+    is_plain = ~(body.contains("INF") | body.contains("+Inf")) | body.rlike(_PLAIN_INFINITIES)
+    framed = F.concat(F.lit(f'{{"{_SEAL}":['), F.when(is_plain, body), F.lit(f',{{"{_SEAL}":true}}]}}'))
 
     def parse(schema: str) -> Column:
         return F.from_json(framed, schema, {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "damage"})
 
     def answers(element_type: str) -> str:
         arrays = ", ".join(f"{variable}: array<{element_type}>" for variable in HOURLY_VARIABLES)
-        return f"answers array<struct<hourly: struct<time: array<string>, {arrays}>>>"
+        return f"{_SEAL} array<struct<hourly: struct<time: array<string>, {arrays}>, {_SEAL}: boolean>>"
 
     def with_numbers(answer: Column) -> Column:
         hourly = answer["hourly"]
         arrays = (F.transform(hourly[variable], decimal_number).alias(variable) for variable in HOURLY_VARIABLES)
-        return F.struct(F.struct(hourly["time"].alias("time"), *arrays).alias("hourly"))
+        return F.struct(F.struct(hourly["time"].alias("time"), *arrays).alias("hourly"), answer[_SEAL].alias(_SEAL))
+
+    def is_sealed(elements: Column) -> Column:
+        return F.array_position(elements[_SEAL], True) == 2
 
     # Spark recovers from broken syntax in the fields it converts, so soundness is judged by skipping them all.
-    is_sound = parse("complete boolean")["complete"]
-    reread = F.when(is_sound, F.transform(parse(answers("string"))["answers"], with_numbers))
-    found = F.when(F.col("damage").isNotNull(), reread).when(F.col("complete"), F.col("answers"))
+    is_sound = is_sealed(parse(f"{_SEAL} array<struct<{_SEAL}: boolean>>")[_SEAL])
+    reread = F.when(is_sound, F.transform(parse(answers("string"))[_SEAL], with_numbers))
+    found = F.when(F.col("damage").isNotNull(), reread).otherwise(F.col(_SEAL))
 
     # Generators make each parse a step of its own; as plain columns they would be repeated in every filter.
-    first_pass = parse(f"{answers('double')}, complete boolean, damage string")
+    first_pass = parse(f"{answers('double')}, damage string")
     return (
         payloads.select("*", F.inline(F.array(first_pass)))
         .select(*payloads.columns, F.explode(F.array(found)).alias("found"))
-        .withColumn("answer", F.when(F.array_size("found") == 1, F.get("found", 0)))
+        .withColumn("answer", F.when(is_sealed(F.col("found")), F.get("found", 0)))
         .drop("found")
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,21 +19,28 @@ from weathermart.sources.service import WeatherService
 LANDED = "landed"
 
 
+class Fetch(NamedTuple):
+    """The path of the delivery that was landed, and every request with its ``outcome`` and ``body_chars``."""
+
+    delivery: str
+    outcomes: DataFrame
+
+
 def fetch_recent_weather(
     locations: DataFrame,
     service: WeatherService,
     landing: str,
     run_date: date | None = None,
     settings: Settings = DEFAULTS,
-) -> DataFrame:
+) -> Fetch:
     """Fetch every site's look-back window, which ends on ``run_date`` or else today."""
-    run_dates = locations.sparkSession.range(1).select(F.lit(run_date or utc_now().date()).alias("run_date"))
-    return fetch_weather(lookback_windows(locations, run_dates, settings), service, landing, settings)
+    today = locations.withColumn("run_date", F.lit(run_date or utc_now().date()))
+    return fetch_weather(lookback_windows(today, settings), service, landing, settings)
 
 
 def fetch_missing_weather(
     locations: DataFrame, hours: DataFrame, service: WeatherService, landing: str, settings: Settings = DEFAULTS
-) -> DataFrame:
+) -> Fetch:
     """Fetch the dates on which a configured city's stored ``hours`` are incomplete."""
     windows = backfill_windows(locations, hours, settings).drop("city").join(locations, "location_id")
     return fetch_weather(windows.withColumn("run_date", F.lit(utc_now().date())), service, landing, settings)
@@ -40,11 +48,10 @@ def fetch_missing_weather(
 
 def fetch_weather(
     windows: DataFrame, service: WeatherService, landing: str, settings: Settings = DEFAULTS
-) -> DataFrame:
+) -> Fetch:
     """Request a window of dates for each site, and land the answers as one delivery.
 
-    A site that fails is skipped and does not hold up the others. Returns every request with its ``outcome`` and
-    the length of the body that landed.
+    A site that fails is skipped and does not hold up the others.
     """
     outcome = F.coalesce(transport_failure(F.col("http_status")), F.lit(LANDED))
     has_landed = F.col("outcome") == LANDED
@@ -53,5 +60,4 @@ def fetch_weather(
         .withColumn("outcome", outcome)
         .withColumn("body_chars", F.when(has_landed, F.length("body")).cast("bigint"))
     )
-    land_payloads(answers.where(has_landed), landing)
-    return answers.drop("body")
+    return Fetch(land_payloads(answers.where(has_landed), landing), answers.drop("body"))

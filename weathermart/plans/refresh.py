@@ -7,10 +7,11 @@ taken in, so a run reads only what is new, and picks up whatever an interrupted
 from __future__ import annotations
 
 import logging
+import posixpath
 import uuid
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from datetime import datetime
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,11 +19,12 @@ from pyspark.sql import functions as F
 from weathermart.functions.clock import moment, utc_now
 from weathermart.operators.audit import FAILED, OPTIONAL_STAGE, SUCCESS
 from weathermart.plans import stages
+from weathermart.plans.fetch import Fetch, fetch_recent_weather
+from weathermart.plans.summary import publish_gated
 from weathermart.schemas import (
     AUDIT_LOG,
-    CHECK_LOG,
     FACTS,
-    MART,
+    LOADED_DELIVERIES,
     RAW_APPS,
     RAW_WEATHER,
     REJECTED_PAYLOADS,
@@ -30,6 +32,8 @@ from weathermart.schemas import (
     STAGED_WEATHER,
 )
 from weathermart.settings import DEFAULTS, Settings
+from weathermart.sources.landing import list_deliveries, read_payloads
+from weathermart.sources.service import WeatherService
 from weathermart.sources.tables import Warehouse, retry_on_conflict
 
 log = logging.getLogger(__name__)
@@ -37,11 +41,16 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class RunResult:
-    """How a run ended. One that the quality gate halted has not succeeded, but has no ``error`` either."""
+    """How a run ended. One that the quality gate halted has not succeeded, but has no ``error`` either.
+
+    ``rows`` has the number of rows that each finished stage stored, and ``fetch`` what the run fetched, if it did.
+    """
 
     run_id: str
     succeeded: bool
+    rows: Mapping[str, int]
     error: Exception | None = None
+    fetch: Fetch | None = None
 
     def raise_error(self) -> None:
         """Raise the error that ended the run, if one did."""
@@ -68,38 +77,93 @@ def refresh(
     repeats that run, and still leaves one audit row per stage. ``stop_after`` names a stage after whose write the
     run ends at once, as if killed, for rehearsing a recovery.
     """
+    return _run(warehouse, lambda: _ingest_weather(warehouse, payloads), export_paths, settings, run_id, stop_after)
+
+
+def refresh_from_landing(
+    warehouse: Warehouse, landing: str, export_paths: Sequence[str], settings: Settings = DEFAULTS
+) -> RunResult:
+    """Refresh from those deliveries of a landing folder that the warehouse has not loaded. No other is opened."""
+
+    def ingest() -> int:
+        loaded = {name for (name,) in warehouse.read(LOADED_DELIVERIES).select("delivery").collect()}
+        waiting = [path for path in list_deliveries(warehouse.spark, landing) if posixpath.basename(path) not in loaded]
+        return _ingest_deliveries(warehouse, waiting) if waiting else 0
+
+    return _run(warehouse, ingest, export_paths, settings)
+
+
+def daily_run(
+    warehouse: Warehouse,
+    locations: DataFrame,
+    service: WeatherService,
+    landing: str,
+    export_paths: Sequence[str],
+    settings: Settings = DEFAULTS,
+    *,
+    run_date: date | None = None,
+) -> RunResult:
+    """Fetch every site's recent weather, land the answers and refresh from them, all as one audited run."""
+    fetch = None
+
+    def ingest() -> int:
+        nonlocal fetch
+        # The stage starts over if another writer gets in first, but the sites are asked only once.
+        fetch = fetch or fetch_recent_weather(locations, service, landing, run_date, settings)
+        return _ingest_deliveries(warehouse, [fetch.delivery])
+
+    return replace(_run(warehouse, ingest, export_paths, settings), fetch=fetch)
+
+
+def _run(
+    warehouse: Warehouse,
+    ingest_weather: Callable[[], int],
+    export_paths: Sequence[str],
+    settings: Settings,
+    run_id: str | None = None,
+    stop_after: str | None = None,
+) -> RunResult:
     work: dict[str, Callable[[], int]] = {
-        "ingest_weather": lambda: _ingest_weather(warehouse, payloads),
+        "ingest_weather": ingest_weather,
         "ingest_apps": lambda: stages.seed_catalogue(export_paths, warehouse.table(RAW_APPS), settings),
         "transform_weather": lambda: _transform_weather(warehouse, settings),
         "transform_apps": lambda: _transform_apps(warehouse, settings),
         "load": lambda: _load(warehouse, settings),
     }
     warehouse.create_tables()
-    trail = _AuditTrail(warehouse, run_id)
+    trail, rows = _AuditTrail(warehouse, run_id), {}
     for stage, job in work.items():
         started_at = utc_now()
         try:
-            rows = retry_on_conflict(job)
+            rows[stage] = retry_on_conflict(job)
         except _GateClosed:
             trail.record(stage, FAILED, started_at)
-            return RunResult(trail.run_id, succeeded=False)
+            return RunResult(trail.run_id, succeeded=False, rows=rows)
         except Exception as error:
             log.exception("Stage %s of run %s failed", stage, trail.run_id)
             trail.record(stage, FAILED, started_at, message=str(error))
             if stage != OPTIONAL_STAGE:
-                return RunResult(trail.run_id, succeeded=False, error=error)
+                return RunResult(trail.run_id, succeeded=False, rows=rows, error=error)
         else:
             if stage == stop_after:
-                return RunResult(trail.run_id, succeeded=False)
-            trail.record(stage, SUCCESS, started_at, rows)
-    return RunResult(trail.run_id, succeeded=True)
+                return RunResult(trail.run_id, succeeded=False, rows=rows)
+            trail.record(stage, SUCCESS, started_at, rows[stage])
+    return RunResult(trail.run_id, succeeded=True, rows=rows)
 
 
 def _ingest_weather(warehouse: Warehouse, payloads: DataFrame) -> int:
     return stages.ingest_payloads(payloads, warehouse.table(RAW_WEATHER), warehouse.table(REJECTED_PAYLOADS))
 
 
+def _ingest_deliveries(warehouse: Warehouse, deliveries: Sequence[str]) -> int:
+    """A delivery is marked after its hours are stored. A stop in between only has it read once more."""
+    added = _ingest_weather(warehouse, read_payloads(warehouse.spark, *deliveries))
+    names = F.explode(F.lit([posixpath.basename(path) for path in deliveries])).alias("delivery")
+    marks = warehouse.spark.range(1, numPartitions=1).select(names)
+    retry_on_conflict(lambda: warehouse.table(LOADED_DELIVERIES).append(marks))
+    return added
+
+
 def _transform_weather(warehouse: Warehouse, settings: Settings) -> int:
     days = warehouse.table(STAGED_WEATHER)
     # Every day with an hour that was taken in earlier is staged, so a pending day has all its hours among the new.
@@ -119,8 +183,7 @@ def _load(warehouse: Warehouse, settings: Settings) -> int:
     facts = warehouse.table(FACTS)
     if new_days := warehouse.table(STAGED_WEATHER).news_for(facts):
         stages.extend_facts(new_days, warehouse.read(STAGED_APPS), facts)
-    mart = warehouse.table(MART)
-    if not stages.publish_mart(warehouse.read(FACTS), mart, warehouse.table(CHECK_LOG), settings):
+    if not publish_gated(warehouse, settings):
         raise _GateClosed
     # The stage only derives rows from others that are already counted.
     return 0

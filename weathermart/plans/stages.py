@@ -11,37 +11,48 @@ from pyspark.sql import functions as F
 from weathermart.operators.apps import category_index, staged_apps
 from weathermart.operators.days import daily_weather
 from weathermart.operators.facts import daily_facts, days_without_facts
+from weathermart.operators.joins import measured
 from weathermart.operators.listings import first_listings, typed_listings
 from weathermart.operators.mart import insights
 from weathermart.operators.overlaps import unseen_hours
-from weathermart.operators.payloads import parse_payloads, rejected_payloads
+from weathermart.operators.payloads import parse_payloads, payload_days, rejected_payloads
 from weathermart.operators.quality import fact_checks
+from weathermart.schemas import DAY_KEY
 from weathermart.settings import DEFAULTS, Settings
 from weathermart.sources.exports import read_export
 from weathermart.sources.scratch import cached
-from weathermart.sources.tables import DateRange, News, Table
+from weathermart.sources.tables import News, Table
 
 log = logging.getLogger(__name__)
 
 _PAYLOADS_PER_TASK = 20_000
 
 
+class CityDays:
+    """Some cities on some dates, for reading just their rows of a dated table."""
+
+    def __init__(self, keys: DataFrame) -> None:
+        seen = Observation()
+        self._keys, self._are_few = measured(keys.observe(seen, F.collect_set("date").alias("dates")))
+        self.dates = frozenset(seen.get["dates"])
+
+    def rows_of(self, table: Table) -> DataFrame:
+        """Their rows. If they are too many to broadcast, the other cities' rows on their dates come along."""
+        rows = table.read(self.dates)
+        return rows.join(F.broadcast(self._keys), list(DAY_KEY), "left_semi") if self._are_few else rows
+
+
 def ingest_payloads(payloads: DataFrame, hours: Table, rejects: Table) -> int:
     """Add the hours that the table lacks and set unusable payloads aside. Returns the number of hours added."""
     with cached(parse_payloads(payloads)) as parsed:
-        good_times = F.when(F.col("reason").isNull(), F.col("times"))
-        received, rejected, first, last = parsed.agg(
-            F.count("*"),
-            F.count("reason"),
-            F.min(F.array_min(good_times)).cast("date"),
-            F.max(F.array_max(good_times)).cast("date"),
-        ).first()
+        received, rejected = parsed.agg(F.count("*"), F.count("reason")).first()
         if rejected:
             log.info("Setting aside %d of %d payloads", rejected, received)
             rejects.insert_missing(_in_few_tasks(rejected_payloads(parsed), received))
-        if first is None:
+        if rejected == received:
             return 0
-        return hours.append(_in_few_tasks(unseen_hours(parsed, hours.read(DateRange(first, last))), received))
+        stored = hours.read() if hours.is_empty else CityDays(payload_days(parsed)).rows_of(hours)
+        return hours.append(_in_few_tasks(unseen_hours(parsed, stored), received))
 
 
 def seed_catalogue(export_paths: Iterable[str], listings: Table, settings: Settings = DEFAULTS) -> int:
@@ -62,13 +73,13 @@ def stage_days(hours: News, days: Table, settings: Settings = DEFAULTS) -> int:
 
 def stage_catalogue(listings: DataFrame, apps: Table, settings: Settings = DEFAULTS) -> int:
     """Fill an empty staging table with one clean row per app, and return their number."""
-    return apps.seed(staged_apps(listings, settings))
+    return apps.insert_missing(staged_apps(listings, settings)) if apps.is_empty else 0
 
 
 def extend_facts(days: News, apps: DataFrame, facts: Table) -> int:
     """Add the facts of those of the days that have none, and return their number."""
     pending = days_without_facts(days.rows, facts.read(days.dates))
-    return facts.append(daily_facts(pending, category_index(apps)), days.bookmarks)
+    return facts.insert_missing(daily_facts(pending, category_index(apps)), days.dates, days.bookmarks, arranged=True)
 
 
 def refresh_mart(facts: DataFrame, mart: Table, settings: Settings = DEFAULTS, **tags: Column) -> int:
@@ -78,14 +89,20 @@ def refresh_mart(facts: DataFrame, mart: Table, settings: Settings = DEFAULTS, *
 
 def publish_mart(facts: DataFrame, mart: Table, checks: Table, settings: Settings = DEFAULTS, **tags: Column) -> bool:
     """Record all five checks on the facts, and refresh the mart only if they pass. Returns whether they did."""
-    results = Observation()
+    passed = record_checks(fact_checks(facts, settings).withColumns(tags), checks)
+    if passed:
+        refresh_mart(facts, mart, settings, **tags)
+    return passed
+
+
+def record_checks(results: DataFrame, checks: Table) -> bool:
+    """Append the results of the five checks to their log, and return whether all passed."""
+    seen = Observation()
     failures = F.collect_list(F.when(~F.col("passed"), F.concat_ws(": ", "check_name", "detail"))).alias("failures")
-    checks.append(fact_checks(facts, settings).observe(results, failures).withColumns(tags))
-    if results.get["failures"]:
-        log.warning("The mart stays as it is, because checks failed: %s", "; ".join(results.get["failures"]))
-        return False
-    refresh_mart(facts, mart, settings, **tags)
-    return True
+    checks.append(results.observe(seen, failures))
+    if seen.get["failures"]:
+        log.warning("The mart stays as it is, because checks failed: %s", "; ".join(seen.get["failures"]))
+    return not seen.get["failures"]
 
 
 def _in_few_tasks(rows: DataFrame, payloads: int) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,18 @@ from weathermart.operators.mart import insights
 from weathermart.plans.stages import extend_facts, publish_mart, refresh_mart
 from weathermart.plans.upkeep import backfill_categories, restate_facts
 from weathermart.queries._inputs import archived_days, export_fields, history_apps, history_days, new_warehouse
-from weathermart.schemas import CHECK_LOG, EXPORTS, FACT_COLUMNS, FACT_HISTORY, FACT_KEY, FACTS, INSIGHT_COLUMNS, MART
+from weathermart.schemas import (
+    CHECK_LOG,
+    DAY_KEY,
+    EXPORTS,
+    FACT_COLUMNS,
+    FACT_HISTORY,
+    FACT_KEY,
+    FACTS,
+    INSIGHT_COLUMNS,
+    MART,
+    TableSpec,
+)
 from weathermart.settings import DEFAULTS
 from weathermart.sources.dataset import load
 from weathermart.sources.tables import News
@@ -95,5 +107,29 @@ def publish_mart_gated(spark: SparkSession, data_dir: str, cutoff: datetime = NE
     return mart.read().select(*INSIGHT_COLUMNS, "attempt")
 
 
+def enforce_table_keys(spark: SparkSession, data_dir: str, cutoff: datetime = NEW_YEAR) -> DataFrame:
+    """Offer the facts before the cutoff and then all facts, uncleaned, to three keyed tables, and return those.
+
+    The writes themselves drop null and repeated keys. ``days`` and ``facts`` keep the first row that they get for a
+    key; ``facts_upsert`` keeps the last.
+    """
+    shown = {name: FACT_HISTORY.columns[name] for name in ("id", *FACT_KEY, "weather_label", "install_index")}
+    keys = {"days": DAY_KEY, "facts": FACT_KEY, "facts_upsert": FACT_KEY}
+    warehouse, archive = new_warehouse(spark), load(spark, data_dir, FACT_HISTORY)
+    tables = [warehouse.table(TableSpec(name, shown | {"batch_no": "int"}, key, "date")) for name, key in keys.items()]
+    days, facts, latest = tables
+    for batch_no, offered in enumerate([archive.where(_created_before(cutoff)), archive], start=1):
+        batch = offered.select(*shown, F.lit(batch_no).alias("batch_no"))
+        as_days = batch.withColumns({name: F.lit(None).cast(shown[name]) for name in ("category", "install_index")})
+        stored = (
+            days.insert_missing(as_days, order=["id"]),
+            facts.insert_missing(batch, order=["id"]),
+            latest.upsert(batch, order=[F.desc("id")]),
+        )
+        log.info("Batch %d stored %d days, %d facts and %d upserts", batch_no, *stored)
+    contents = (table.read().select(F.lit(table.spec.name).alias("target"), "*") for table in tables)
+    return reduce(DataFrame.unionByName, contents)
+
+
 def _created_before(cutoff: datetime) -> Column:
     return F.col("created_at") < moment(cutoff)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weathermart.operators import coverage, hours, overlaps, payloads
+from weathermart.operators.joins import fan_out
 from weathermart.plans.fetch import fetch_recent_weather, fetch_weather
 from weathermart.plans.stages import ingest_payloads
 from weathermart.plans.upkeep import correct_hours
@@ -39,16 +40,17 @@ def fetch_live_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     The session setting ``spark.weathermart.endpoint`` names another service than the public one.
     """
     service = http_service(spark.conf.get(ENDPOINT_SETTING, PUBLIC_ENDPOINT))
-    outcomes = fetch_recent_weather(load(spark, data_dir, LOCATIONS), service, scratch_path(spark, "landing"))
-    return outcomes.select(*_FETCH_REPORT)
+    fetch = fetch_recent_weather(load(spark, data_dir, LOCATIONS), service, scratch_path(spark, "landing"))
+    return fetch.outcomes.select(*_FETCH_REPORT)
 
 
 def fetch_weather_per_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the fetch for every site on every recorded date, with the recorded answers in place of the service."""
     recorded = load(spark, data_dir, PAYLOADS)
     run_dates = recorded.select(F.col("fetched_at").cast("date").alias("run_date")).distinct()
-    windows = payloads.lookback_windows(load(spark, data_dir, LOCATIONS), run_dates)
-    return fetch_weather(windows, recorded_service(recorded), scratch_path(spark, "landing")).select(*_FETCH_REPORT)
+    windows = payloads.lookback_windows(fan_out(load(spark, data_dir, LOCATIONS), run_dates, ["location_id"]))
+    fetch = fetch_weather(windows, recorded_service(recorded), scratch_path(spark, "landing"))
+    return fetch.outcomes.select(*_FETCH_REPORT)
 
 
 def flatten_weather_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +81,7 @@ def merge_corrected_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     history = load(spark, data_dir, HOUR_HISTORY).where(F.col("hour").isNotNull())
     stored = new_warehouse(spark).table(_HISTORY_COPY)
     stored.seed(hours.distinct_hours(history))
-    changes = correct_hours(load(spark, data_dir, PAYLOADS), stored)
+    _, changes = correct_hours(load(spark, data_dir, PAYLOADS), stored)
     return changes.select(*HOUR_KEY, "action", "payload_id", *MEASURES, "ingested_at")
 
 

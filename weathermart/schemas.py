@@ -179,4 +179,5 @@ LAYER_TABLES = (RAW_WEATHER, RAW_APPS, STAGED_WEATHER, STAGED_APPS, FACTS, MART,
 
 # Kept beside the layers by every refresh.
 REJECTED_PAYLOADS = PAYLOADS.variant("rejected_payloads", reason="string")
+LOADED_DELIVERIES = TableSpec("loaded_deliveries", {"delivery": "string"}, ("delivery",)).stamped("loaded_at")
 CHECK_LOG = TableSpec("check_log", CHECK_COLUMNS).stamped("checked_at")

@@ -21,6 +21,8 @@ _OPTIONS = {
     ),
     # One refresh compiles more classes than the default cache holds, so every later batch would compile them again.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # Tables have a folder per date. A year of them is listed faster in place than by a job.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "400",
     # Recording the Python call site of every column expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -30,9 +30,14 @@ def land_payloads(payloads: DataFrame, landing: str) -> str:
     return delivery
 
 
-def read_payloads(spark: SparkSession, folder: str) -> DataFrame:
-    """The payloads of one delivery, or of all deliveries in a landing folder."""
-    return spark.read.schema(PAYLOADS.schema).options(recursiveFileLookup=True, **_FORMAT).json(folder)
+def list_deliveries(spark: SparkSession, landing: str) -> list[str]:
+    """The paths of the finished deliveries in a landing folder."""
+    return [f"{landing}/{name}" for name in files.list_names(spark, landing, "") if not name.startswith(("_", "."))]
+
+
+def read_payloads(spark: SparkSession, *folders: str) -> DataFrame:
+    """The payloads of some deliveries, or of all deliveries in a landing folder."""
+    return spark.read.schema(PAYLOADS.schema).options(recursiveFileLookup=True, **_FORMAT).json(list(folders))
 
 
 def stream_payloads(spark: SparkSession, landing: str) -> DataFrame:

@@ -1,12 +1,12 @@
 """The weather service, live or recorded.
 
-A service is a function that takes a frame of requests and returns it with four more columns: ``payload_id``,
-``fetched_at``, ``http_status`` and ``body``. A request that gets no answer keeps its row, with a null status.
+A service is a function that takes a frame of requests and returns it with five more columns: ``payload_id``,
+``fetched_at``, ``http_status``, ``body`` and ``error``. A request that gets no answer keeps its row, with a null
+status and the text of whatever went wrong.
 """
 
 from __future__ import annotations
 
-import http.client
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
@@ -41,26 +41,28 @@ def http_service(
     """
 
     # Nested functions travel to the executors by value, so those do not need this package installed.
-    def ask(query: str, timeout: float) -> tuple[datetime, int | None, str | None]:
-        status = body = None
+    def ask(query: str, timeout: float) -> tuple[datetime, int | None, str | None, str | None]:
+        status = body = error = None
         try:
             with open_url(f"{endpoint}?{query}", timeout=timeout) as response:
                 status, body = response.status, response.read().decode(errors="replace")
         except urllib.error.HTTPError as refusal:
-            status = refusal.code
-        except (OSError, http.client.HTTPException):
-            status = None
-        return datetime.now(UTC).replace(tzinfo=None), status, body
+            status, error = refusal.code, str(refusal)
+        except Exception as failure:
+            error = repr(failure)
+        return datetime.now(UTC).replace(tzinfo=None), status, body, error
 
     def ask_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        answer_type = pa.struct({"fetched_at": pa.timestamp("us"), "http_status": pa.int32(), "body": pa.string()})
+        answer_type = pa.struct(
+            {"fetched_at": pa.timestamp("us"), "http_status": pa.int32(), "body": pa.string(), "error": pa.string()}
+        )
         with ThreadPoolExecutor(connections_per_task) as pool:
             for batch in batches:
                 answers = pool.map(ask, batch["query"].to_pylist(), batch["timeout_seconds"].to_pylist())
                 yield batch.append_column("answer", pa.array(answers, answer_type))
 
     def serve(requests: DataFrame) -> DataFrame:
-        answer = F.lit(None).cast("struct<fetched_at: timestamp_ntz, http_status: int, body: string>")
+        answer = F.lit(None).cast("struct<fetched_at: timestamp_ntz, http_status: int, body: string, error: string>")
         # Requests are tiny and slow, so they are spread by the cores at hand rather than by their size.
         spread = requests.repartition(tasks or requests.sparkSession.sparkContext.defaultParallelism)
         answered = spread.mapInArrow(ask_all, requests.withColumn("answer", answer).schema)
@@ -81,4 +83,5 @@ def recorded_service(payloads: DataFrame) -> WeatherService:
         "body",
     )
     answers = last_per_key(recorded, ["location_id", "run_date"], ["fetched_at", "payload_id"])
+    answers = answers.withColumn("error", F.lit(None).cast("string"))
     return lambda requests: requests.join(answers, ["location_id", "run_date"], "left")

@@ -4,7 +4,7 @@ Plain Parquet has no ``MERGE``, and an interrupted ``append`` or ``overwrite`` l
 write goes to a hidden folder that is then renamed to the table's next version::
 
     raw_weather/v0000000007/_contents.json
-    raw_weather/v0000000007/new/month=2024-03-01/part-....parquet
+    raw_weather/v0000000007/new/day=2024-03-01/part-....parquet
 
 ``_contents.json`` of the highest version lists the folders that make up the table. Published files are never
 changed or removed, so readers are not disturbed, and of two writers that want the same version only one gets it.
@@ -12,15 +12,14 @@ changed or removed, so readers are not disturbed, and of two writers that want t
 
 from __future__ import annotations
 
-import calendar
 import json
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Container, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 from typing import NamedTuple, TypeVar
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from weathermart.functions.clock import moment
@@ -30,6 +29,8 @@ from weathermart.sources import files
 log = logging.getLogger(__name__)
 Result = TypeVar("Result")
 Bookmarks = Mapping[str, int]
+Dates = Container[date]
+Order = Sequence[Column | str]
 
 _CONTENTS = "_contents.json"
 _LAST_REWRITE = "last_rewrite"
@@ -51,6 +52,9 @@ class DateRange(NamedTuple):
         first, last = rows.agg(F.min(start).cast("date"), F.max(end or start).cast("date")).first()
         return cls(first, last) if first else None
 
+    def __contains__(self, day: object) -> bool:
+        return self.first <= day <= self.last
+
     def widened(self, days: int) -> DateRange:
         """The range with that many more dates at either end."""
         return DateRange(self.first - timedelta(days), self.last + timedelta(days))
@@ -63,21 +67,27 @@ class News(NamedTuple):
     """
 
     rows: DataFrame
-    dates: DateRange | None = None
+    dates: frozenset[date] | None = None
     bookmarks: Bookmarks | None = None
     only_additions: bool = True
 
+    @property
+    def span(self) -> DateRange:
+        """From the first of the dates to the last."""
+        return DateRange(min(self.dates), max(self.dates))
+
 
 class _Folder(NamedTuple):
-    """Files that one version added, and the ISO dates they span if the table is dated."""
+    """Files that one version added, and their ISO date if the table is dated."""
 
     version: int
     name: str
-    first: str | None = None
-    last: str | None = None
+    day: str | None = None
+
 
-    def overlaps(self, other: _Folder | DateRange) -> bool:
-        return self.first is None or (self.first <= str(other.last) and self.last >= str(other.first))
+def dates_of(rows: DataFrame, column: str = "date") -> frozenset[date]:
+    """The distinct dates of a column, whose number the calendar bounds."""
+    return frozenset(day for (day,) in rows.select(column).dropna().distinct().collect())
 
 
 class Table:
@@ -86,6 +96,9 @@ class Table:
     A write raises ``WriteConflict`` if someone else has written since, because its rows were worked out from
     stale contents. Writes return how many of the rows given to them they stored. A write can save ``bookmarks``,
     such as the last input version it covers, in the same step as its rows.
+
+    ``insert_missing`` and ``upsert`` enforce the key: they drop rows with a null in it, and store one row of several
+    that share it. The other writes take rows as they come, except that a dated table drops those without a date.
     """
 
     def __init__(self, spark: SparkSession, path: str, spec: TableSpec) -> None:
@@ -94,7 +107,7 @@ class Table:
         self.bookmarks: dict[str, int] = {}
         self._folders: list[_Folder] = []
         if versions := files.list_names(spark, path, "v"):
-            contents = json.loads(files.read_text(spark, f"{path}/{versions[-1]}/{_CONTENTS}"))
+            contents = self._contents(versions[-1])
             self.version, self.bookmarks = contents["version"], contents["bookmarks"]
             self._folders = [_Folder(*folder) for folder in contents["folders"]]
 
@@ -103,21 +116,30 @@ class Table:
         """Whether the table has no rows."""
         return not self._folders
 
-    def read(self, dates: DateRange | None = None, after: int = 0) -> DataFrame:
+    def read(self, dates: Dates | None = None, after: int = 0) -> DataFrame:
         """The rows, or those within ``dates``, or those written or rewritten after a version."""
-        rows = self._scan(self._select(dates, after))
-        return rows if dates is None else rows.where(self._is_within(dates))
+        return self._scan(self._select(dates, after))
+
+    def dates(self, after: int = 0) -> frozenset[date]:
+        """The dates on which a dated table has rows, or rows that were written after a version."""
+        return frozenset(date.fromisoformat(folder.day) for folder in self._select(after=after))
 
     def news_for(self, reader: Table) -> News | None:
         """What this dated table has had written to it since ``reader`` last saved its bookmark, if anything."""
         seen = reader.bookmarks.get(self.spec.name, 0)
-        folders = self._select(after=seen)
-        if not folders:
+        if not (dates := self.dates(after=seen)):
             return None
-        first, last = min(folder.first for folder in folders), max(folder.last for folder in folders)
-        dates = DateRange(date.fromisoformat(first), date.fromisoformat(last))
         only_additions = self.bookmarks.get(_LAST_REWRITE, 0) <= seen
-        return News(self._scan(folders), dates, {self.spec.name: self.version}, only_additions)
+        return News(self.read(after=seen), dates, {self.spec.name: self.version}, only_additions)
+
+    def expired_folders(self, keep_versions: int = 2) -> list[str]:
+        """The data folders that none of the latest versions uses. They can be deleted once older readers are done."""
+        listed = [
+            {self._folder_path(_Folder(*folder)) for folder in self._contents(name)["folders"]}
+            for name in files.list_names(self.spark, self.path, "v")
+        ]
+        unused = set().union(*listed) - set().union(*listed[-max(keep_versions, 1) :])
+        return sorted(path for path in unused if files.exists(self.spark, path))
 
     def append(self, rows: DataFrame, bookmarks: Bookmarks | None = None) -> int:
         """Add the rows. Without any, nothing is written, not even the bookmarks."""
@@ -132,21 +154,33 @@ class Table:
         return self.append(rows) if self.is_empty else 0
 
     def insert_missing(
-        self, rows: DataFrame, dates: DateRange | None = None, bookmarks: Bookmarks | None = None
+        self,
+        rows: DataFrame,
+        dates: Dates | None = None,
+        bookmarks: Bookmarks | None = None,
+        *,
+        order: Order = (),
+        arranged: bool = False,
     ) -> int:
-        """Add the rows whose key is not stored. Give the ``dates`` they lie in to look only at those."""
+        """Add, for each key that is not stored, the row that comes first by ``order``.
+
+        Give the ``dates`` that the rows lie in to look only at those. Rows that are ``arranged`` in ranges of
+        date and key are written as they lie, without a shuffle.
+        """
+        rows = self._one_per_key(rows, order)
         if self._select(dates):
             rows = self._without_keys(rows, self.read(dates))
-        return self.append(rows, bookmarks)
+        return self.append(rows if arranged else self.by_date(rows), bookmarks)
 
-    def upsert(self, rows: DataFrame, bookmarks: Bookmarks | None = None) -> int:
-        """Replace the stored rows that share a key with ``rows`` and add the others.
+    def upsert(self, rows: DataFrame, bookmarks: Bookmarks | None = None, *, order: Order = ()) -> int:
+        """Store, for each key, the row that comes first by ``order``, in place of any stored one.
 
-        Only the months that ``rows`` fall in are rewritten.
+        Only the dates that ``rows`` fall on are rewritten.
         """
         with files.draft_folder(self.spark, self.path) as draft:
-            count, written = self._write(rows, draft, "new")
-            outdated = [folder for folder in self._folders if any(map(folder.overlaps, written))]
+            count, written = self._write(self.by_date(self._one_per_key(rows, order)), draft, "new")
+            touched = {folder.day for folder in written}
+            outdated = [folder for folder in self._folders if folder.day in touched]
             if outdated:
                 incoming = self.spark.read.schema(self.spec.schema).parquet(f"{draft}/new")
                 written += self._write(self._without_keys(self._scan(outdated), incoming), draft, "kept")[1]
@@ -154,30 +188,41 @@ class Table:
                 self._publish(draft, written, outdated, bookmarks)
         return count
 
-    def replace(self, rows: DataFrame, dates: DateRange | None = None, bookmarks: Bookmarks | None = None) -> int:
+    def replace(self, rows: DataFrame, dates: Dates | None = None, bookmarks: Bookmarks | None = None) -> int:
         """Put the rows in place of all stored rows, or of those within ``dates``."""
         with files.draft_folder(self.spark, self.path) as draft:
             count, written = self._write(rows, draft, "new")
-            outdated = self._select(dates)
-            if dates and outdated:
-                written += self._write(self._scan(outdated).where(~self._is_within(dates)), draft, "kept")[1]
-            self._publish(draft, written, outdated, bookmarks)
+            self._publish(draft, written, self._select(dates), bookmarks)
         return count
 
-    def _select(self, dates: DateRange | None = None, after: int = 0) -> list[_Folder]:
-        return [folder for folder in self._folders if folder.version > after and (not dates or folder.overlaps(dates))]
+    def by_date(self, rows: DataFrame) -> DataFrame:
+        """Rows for a dated table, gathered so that each date gets few files and a large one is still split."""
+        return self._with_day(rows).hint("rebalance", "day") if self.spec.date_column else rows
+
+    def _with_day(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("day", F.col(self.spec.date_column).cast("date")).dropna(subset=["day"])
+
+    def _contents(self, version_name: str) -> dict:
+        return json.loads(files.read_text(self.spark, f"{self.path}/{version_name}/{_CONTENTS}"))
+
+    def _select(self, dates: Dates | None = None, after: int = 0) -> list[_Folder]:
+        newer = (folder for folder in self._folders if folder.version > after)
+        return [folder for folder in newer if dates is None or date.fromisoformat(folder.day) in dates]
 
     def _scan(self, folders: Sequence[_Folder]) -> DataFrame:
         if not folders:
             nulls = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in self.spec.columns.items())
             return self.spark.sql(f"SELECT {nulls} LIMIT 0")
-        paths = (f"{self._version_path(folder.version)}/{folder.name}" for folder in folders)
-        return self.spark.read.schema(self.spec.schema).parquet(*paths)
+        return self.spark.read.schema(self.spec.schema).parquet(*map(self._folder_path, folders))
+
+    def _one_per_key(self, rows: DataFrame, order: Order) -> DataFrame:
+        """Content breaks ties. Spark cuts each task's rows to one per key before any shuffle, so a key may be hot."""
+        in_key = Window.partitionBy(*self.spec.key).orderBy(*order, F.xxhash64(*rows.columns))
+        numbered = rows.dropna(subset=list(self.spec.key)).withColumn("copy_no", F.row_number().over(in_key))
+        return numbered.where(F.col("copy_no") == 1).drop("copy_no")
 
     def _without_keys(self, rows: DataFrame, others: DataFrame) -> DataFrame:
-        keys = others.selectExpr(*(f"{name} AS other_{name}" for name in self.spec.key))
-        same_key = " AND ".join(f"{name} <=> other_{name}" for name in self.spec.key)
-        return rows.join(keys, F.expr(same_key), "left_anti")
+        return rows.join(others.select(*self.spec.key), list(self.spec.key), "left_anti")
 
     def _write(self, rows: DataFrame, draft: str, name: str) -> tuple[int, list[_Folder]]:
         """Write rows into a draft, counting them on the way. Returns their number and the folders they are in."""
@@ -190,16 +235,9 @@ class Table:
             rows.observe(seen, count).write.parquet(path)
             return seen.get["rows"], [_Folder(version, name)] if seen.get["rows"] else []
 
-        day = f"date({self.spec.date_column})"
-        rows = rows.observe(seen, count, F.expr(f"min({day}) AS first"), F.expr(f"max({day}) AS last"))
-        rows.selectExpr("*", f"trunc({day}, 'month') AS month").write.partitionBy("month").parquet(path)
-        summary, folders = seen.get, []
-        for partition in files.list_names(self.spark, path, "month="):
-            start = date.fromisoformat(partition.removeprefix("month="))
-            end = start.replace(day=calendar.monthrange(start.year, start.month)[1])
-            first, last = max(start, summary["first"]), min(end, summary["last"])
-            folders.append(_Folder(version, f"{name}/{partition}", str(first), str(last)))
-        return summary["rows"], folders
+        self._with_day(rows).observe(seen, count).write.partitionBy("day").parquet(path)
+        days = (partition.removeprefix("day=") for partition in files.list_names(self.spark, path, "day="))
+        return seen.get["rows"], [_Folder(version, f"{name}/day={day}", day) for day in days]
 
     def _publish(
         self, draft: str, written: list[_Folder], outdated: Sequence[_Folder] = (), bookmarks: Bookmarks | None = None
@@ -215,8 +253,8 @@ class Table:
             raise WriteConflict(f"{self.path} already has a version {version}")
         self.version, self._folders, self.bookmarks = version, folders, bookmarks
 
-    def _is_within(self, dates: DateRange) -> Column:
-        return F.expr(f"date({self.spec.date_column}) BETWEEN DATE '{dates.first}' AND DATE '{dates.last}'")
+    def _folder_path(self, folder: _Folder) -> str:
+        return f"{self._version_path(folder.version)}/{folder.name}"
 
     def _version_path(self, version: int) -> str:
         return f"{self.path}/v{version:010d}"

@@ -29,4 +29,4 @@ def for_each_batch(
 def append_once(table: Table, rows: DataFrame, batch_id: int) -> None:
     """Append a batch's rows, unless an earlier delivery of that batch already has."""
     if table.bookmarks.get("batch_id", -1) < batch_id:
-        table.append(rows, {"batch_id": batch_id})
+        table.append(table.by_date(rows), {"batch_id": batch_id})

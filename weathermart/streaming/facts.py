@@ -10,10 +10,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from weathermart.operators.facts import fact_fault
 from weathermart.operators.mart import TOTAL_COLUMNS, add_up_totals, fact_totals, insights_from_totals
-from weathermart.operators.picking import first_per_key
-from weathermart.schemas import FACT_HISTORY, FACT_KEY, FACTS, MART, MART_KEY, TableSpec
+from weathermart.schemas import FACT_HISTORY, FACTS, MART, MART_KEY, TableSpec
 from weathermart.settings import DEFAULTS, Settings
-from weathermart.sources.tables import DateRange, Warehouse
+from weathermart.sources.tables import Warehouse, dates_of
 from weathermart.streaming.batches import append_once, for_each_batch
 
 REJECTED_FACTS = FACT_HISTORY.variant("rejected_facts", verdict="string")
@@ -31,8 +30,7 @@ def keep_mart(facts: DataFrame, warehouse: Warehouse, settings: Settings = DEFAU
         mart, totals, accepted = warehouse.table(MART), warehouse.table(MART_TOTALS), warehouse.table(FACTS)
         judged = batch.withColumn("verdict", fact_fault())
         append_once(warehouse.table(REJECTED_FACTS), judged.where(F.col("verdict").isNotNull()), batch_id)
-        firsts = first_per_key(batch.where(fact_fault().isNull()), FACT_KEY, ["created_at", "id"])
-        accepted.insert_missing(firsts, DateRange.of(batch, "date"))
+        accepted.insert_missing(batch.where(fact_fault().isNull()), dates_of(batch), order=["created_at", "id"])
         if news := accepted.news_for(totals):
             parts = [totals.read(), fact_totals(news.rows)] if news.only_additions else [fact_totals(accepted.read())]
             totals.replace(add_up_totals(reduce(DataFrame.unionByName, parts)), bookmarks=news.bookmarks)

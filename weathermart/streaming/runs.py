@@ -6,35 +6,41 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from weathermart.operators.audit import run_progress, silent_runs
+from weathermart.operators.audit import ends_run, run_progress, silent_runs
 from weathermart.operators.joins import overall
+from weathermart.operators.picking import last_per_key
 from weathermart.schemas import TableSpec
-from weathermart.sources.scratch import cached
 from weathermart.sources.tables import Warehouse
-from weathermart.streaming.batches import for_each_batch
+from weathermart.streaming.batches import append_once, for_each_batch
 
 STALLED_RUNS = TableSpec(
     "stalled_runs",
     {"run_id": "string", "last_stage": "string", "last_seen_at": "timestamp_ntz", "stages_seen": "bigint"},
     key=("run_id",),
 )
-WATCHED_RUNS = STALLED_RUNS.variant("watched_runs", has_ended="boolean")
+ENDED_RUNS = TableSpec("ended_runs", {"run_id": "string"})
+OPEN_STAGES = TableSpec(
+    "open_stages",
+    {"id": "bigint", "run_id": "string", "stage": "string", "status": "string", "completed_at": "timestamp_ntz"},
+)
+LOG_CLOCK = TableSpec("log_clock", {"completed_at": "timestamp_ntz"})
 
 
 def keep_stalled_runs(audit_log: DataFrame, warehouse: Warehouse, patience_hours: int = 1) -> DataStreamWriter:
     """Keep a table of the runs that have not ended and have been silent for too long, by the log's own clock.
 
-    Spark's state store holds one small row per run, so that even a very late row cannot reopen an ended one, and
-    passes on the runs that changed. Only the open runs are stored, along with the latest run as the clock.
+    The working state is the latest row of each stage of the open runs. An ended run leaves it; only its id is
+    appended to a table, so that even a very late row cannot reopen it. The stream itself holds no state.
     """
 
-    def update(changed: DataFrame, _batch_id: int) -> None:
-        stalled, watched = warehouse.table(STALLED_RUNS), warehouse.table(WATCHED_RUNS)
-        with cached(changed):
-            runs = watched.read().join(changed, "run_id", "left_anti").unionByName(changed)
-            latest_ended = runs.where(F.col("has_ended")).orderBy(F.desc("last_seen_at")).limit(1)
-            watched.replace(runs.where(~F.col("has_ended")).unionByName(latest_ended).hint("rebalance"))
-        runs = watched.read()
-        stalled.replace(silent_runs(runs, overall(runs, F.max("last_seen_at")), patience_hours))
-
-    return for_each_batch(run_progress(audit_log), warehouse, "stalled_runs", update).outputMode("update")
+    def update(batch: DataFrame, batch_id: int) -> None:
+        stalled, watched, ended, clock = map(warehouse.table, (STALLED_RUNS, OPEN_STAGES, ENDED_RUNS, LOG_CLOCK))
+        append_once(ended, batch.where(ends_run()).select("run_id").distinct(), batch_id)
+        clock.replace(clock.read().union(batch.select("completed_at")).agg(F.max("completed_at").alias("completed_at")))
+        seen = watched.read().unionByName(batch.select(*OPEN_STAGES.columns))
+        latest = last_per_key(seen, ["run_id", "stage"], ["completed_at", "id"])
+        watched.replace(latest.join(ended.read(), "run_id", "left_anti"))
+        now = overall(clock.read(), F.max("completed_at"))
+        stalled.replace(silent_runs(run_progress(watched.read()), now, patience_hours))
+
+    return for_each_batch(audit_log, warehouse, "stalled_runs", update)

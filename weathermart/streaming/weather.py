@@ -75,7 +75,7 @@ def keep_rainy_windows(hours: DataFrame, warehouse: Warehouse, settings: Setting
         if news := blocks.news_for(windows):
             # Every window with a new block lies inside these spans. Those that stick out are cut off and not kept.
             spans = _city_spans(news.rows, margin_hours=precipitation.WINDOW_HOURS)
-            nearby = _within_spans(blocks.read(news.dates.widened(1)), spans, "starts_at", "starts_at")
+            nearby = _within_spans(blocks.read(news.span.widened(1)), spans, "starts_at", "starts_at")
             rainy = precipitation.rainy_windows(nearby, settings)
             windows.upsert(_within_spans(rainy, spans, "window_start", "window_end"), news.bookmarks)
 
@@ -98,7 +98,7 @@ def _redo_episodes(wet_hours: Table, episodes: Table) -> None:
     if not (news := wet_hours.news_for(episodes)):
         return
     # Episodes are dated by their end, and one that ended before the eve of the new hours cannot reach them.
-    open_dates = DateRange(news.dates.widened(1).first, date.max)
+    open_dates = DateRange(news.span.widened(1).first, date.max)
     stored = episodes.read(open_dates).withColumn("last_hour", F.col("ended_at") - hours_long(1))
     gap = hours_long(precipitation.EPISODE_GAP_HOURS)
     touched = stored.join(_city_spans(news.rows), "city").where(
