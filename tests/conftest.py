@@ -3,14 +3,19 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tests import odd_tables
+from tests.rows import USUAL, Row, arrow_table
+from weathermart import queries
+from weathermart.schemas import INPUT_TABLES
 from weathermart.session import build_session
+from weathermart.sources.dataset import input_path
 from weathermart.sources.tables import Warehouse
 
 
@@ -37,6 +42,20 @@ def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
+@pytest.fixture
+def answer(spark: SparkSession, tmp_path: Path) -> Callable[..., DataFrame]:
+    """Runs a query on the tables given as lists of rows. The other input tables are empty."""
+
+    def run(query: str, **tables: list[Row]) -> DataFrame:
+        for spec in INPUT_TABLES:
+            first_column = next(iter(spec.columns))
+            rows = ({first_column: number, **row} for number, row in enumerate(tables.get(spec.name, []), 1))
+            pq.write_table(arrow_table(spec, rows, **USUAL), input_path(str(tmp_path), spec))
+        return queries.by_name()[query](spark, str(tmp_path))
+
+    return run
+
+
 @pytest.fixture(scope="session")
 def small_tables() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")

@@ -17,6 +17,21 @@ Row = Mapping[str, Any]
 DAY = date(2024, 3, 1)
 MORNING = datetime(2024, 3, 1, 6)
 
+# What a row of an input table holds in the columns that a test says nothing about. Other columns are null.
+USUAL = {
+    **dict.fromkeys(("city", "name"), "Aston"),
+    **dict.fromkeys(("latitude", "longitude", "lat", "lon"), 1.0),
+    **dict.fromkeys(("ingested_at", "fetched_at", "created_at", "exported_at", "completed_at"), MORNING),
+    **dict.fromkeys(("location_id", "export_id"), 1),
+    "date": DAY,
+    "hour": 0,
+    "http_status": 200,
+    "category": "GAME",
+    "run_id": "r",
+    "stage": "load",
+    "status": "success",
+}
+
 _ARROW_TYPES = {
     "string": pa.string(),
     "int": pa.int32(),
@@ -32,6 +47,11 @@ def day(offset: int) -> date:
     return DAY + timedelta(offset)
 
 
+def table(columns: str, *rows: tuple, **shared: Any) -> list[Row]:
+    """Rows from column names, separated by spaces, and a tuple of values for each row."""
+    return [shared | dict(zip(columns.split(), row, strict=True)) for row in rows]
+
+
 def arrow_table(spec: TableSpec, rows: Iterable[Row], **defaults: Any) -> pa.Table:
     """Columns that a row leaves out take the default, or null. An ``id`` counts up from 1."""
     schema = pa.schema({name: _ARROW_TYPES[kind] for name, kind in spec.columns.items()})
