@@ -11,6 +11,7 @@ Comparisons and roundings are decided on the whole numbers. Operands are column
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from fractions import Fraction
 
@@ -57,7 +58,7 @@ def weighted_total(*terms: tuple[str, str]) -> Column:
 
 def as_double(total: str) -> Column:
     """The value of a total, which is null without terms and 0 only if it is exactly 0."""
-    return F.expr(_value(total))
+    return F.expr(f"if({_is_plain(total)}, {total}.e_4 / 1e4, {_value(total)})")
 
 
 def exact_sum(value: str, over: str | None = None) -> Column:
@@ -73,13 +74,17 @@ def exact_mean(value: str) -> Column:
 def exceeds(total: str, limit: float) -> Column:
     """Whether a total is above the limit, by however little."""
     exact = Fraction(str(limit))
-    return F.expr(_sign((total, str(exact.denominator)), less_ten_thousandths=str(exact.numerator * 10**4))) > 0
+    side = _sign((total, str(exact.denominator)), less_ten_thousandths=str(exact.numerator * 10**4))
+    return F.expr(f"if({_is_plain(total)}, {total}.e_4 > {math.floor(exact * 10**4)}, {side} > 0)")
 
 
 def rounded_mean(total: str, count: str, places: int, *, half_even: bool = False) -> Column:
     """``total / count`` to at most four places, with halves away from zero unless ``half_even``."""
+    # Both sides of this division are exact, so a true half comes out as exactly one half.
+    plain = f"{'rint' if half_even else 'round'}({total}.e_4 / (({count}) * 1e{4 - places}))"
     side = _sign((total, "2"), less_ten_thousandths=f"{_TWICE_THE_HALF} * ({count}) * {10 ** (4 - places)}")
-    return _rounded(f"try_divide({_value(total)}, {count})", side, places, half_even)
+    general = _rounded(f"try_divide({_value(total)}, {count})", side, places, half_even)
+    return F.expr(f"if({_is_plain(total)}, {_shifted(plain, places)}, {general})")
 
 
 class MeanRatio:
@@ -98,8 +103,8 @@ class MeanRatio:
     def deviation_pct(self, places: int) -> Column:
         """By how many percent the mean deviates from the other, with halves rounded away from zero."""
         whole = 200 * 10**places
-        side = self._side(f"{_TWICE_THE_HALF} + {whole}", str(whole))
-        return _rounded(f"100 * ({self._estimate} - 1)", f"{self._direction} * {side}", places, half_even=False)
+        side = f"{self._direction} * {self._side(f'{_TWICE_THE_HALF} + {whole}', str(whole))}"
+        return F.expr(_rounded(f"100 * ({self._estimate} - 1)", side, places, half_even=False))
 
     def _side(self, numerator: str, denominator: str) -> str:
         own = self._total, f"CAST({denominator} AS {_WIDE}) * {self._base_count}"
@@ -151,6 +156,12 @@ def _summed(parts: Sequence[str], over: str | None = None) -> str:
     return _struct([f"sum({part})" + (f" OVER ({over})" if over else "") for part in parts])
 
 
+def _is_plain(total: str) -> str:
+    """Whether a total is just a modest number of ten-thousandths, as nearly all are. Doubles then suffice."""
+    others = " AND ".join(f"{total}.{name} = 0" for name in _FIELDS if name != "e_4")
+    return f"{others} AND abs({total}.e_4) < {10**15}"
+
+
 def _let(name: str, value: str, body: str) -> str:
     """Naming a value, instead of repeating its expression, keeps plans small and quick to compile."""
     return f"transform(array({value}), {name} -> {body})[0]"
@@ -180,13 +191,13 @@ def _sign(*terms: tuple[str, str], less_ten_thousandths: str = "0") -> str:
     return f"sign({joined} / 1e28 + ({' + '.join(f'{total}.rest * ({times})' for total, times in terms)}))"
 
 
-def _rounded(estimate: str, side: str, places: int, half_even: bool) -> Column:
+def _rounded(estimate: str, side: str, places: int, half_even: bool) -> str:
     """Round by the estimate, except near a half, where ``side`` tells whether the number is above, at or below it."""
     by_side = f"{'rint' if half_even else 'round'}(floor(scaled) + 5e-1 + {side} / 4)"
     whole = f"coalesce(if(abs(scaled - rint(scaled)) > 45e-2, {by_side}, NULL), rint(scaled))"
     # A double beyond the limit has no digits left to round away.
     rounded = _let("scaled", f"estimate * 1e{places}", f"if(abs(scaled) < 1e15, {_shifted(whole, places)}, estimate)")
-    return F.expr(_let("estimate", estimate, rounded))
+    return _let("estimate", estimate, rounded)
 
 
 def _shifted(whole: str, places: int) -> str:

@@ -25,8 +25,6 @@ from weathermart.sources.tables import News, Table
 
 log = logging.getLogger(__name__)
 
-_PAYLOADS_PER_TASK = 20_000
-
 
 class CityDays:
     """Some cities on some dates, for reading just their rows of a dated table."""
@@ -48,11 +46,11 @@ def ingest_payloads(payloads: DataFrame, hours: Table, rejects: Table) -> int:
         received, rejected = parsed.agg(F.count("*"), F.count("reason")).first()
         if rejected:
             log.info("Setting aside %d of %d payloads", rejected, received)
-            rejects.insert_missing(_in_few_tasks(rejected_payloads(parsed), received))
+            rejects.insert_missing(rejected_payloads(parsed))
         if rejected == received:
             return 0
         stored = hours.read() if hours.is_empty else CityDays(payload_days(parsed)).rows_of(hours)
-        return hours.append(_in_few_tasks(unseen_hours(parsed, stored), received))
+        return hours.append(hours.by_date(unseen_hours(parsed, stored)))
 
 
 def seed_catalogue(export_paths: Iterable[str], listings: Table, settings: Settings = DEFAULTS) -> int:
@@ -103,8 +101,3 @@ def record_checks(results: DataFrame, checks: Table) -> bool:
     if seen.get["failures"]:
         log.warning("The mart stays as it is, because checks failed: %s", "; ".join(seen.get["failures"]))
     return not seen.get["failures"]
-
-
-def _in_few_tasks(rows: DataFrame, payloads: int) -> DataFrame:
-    """Spark does not merge the partitions of a cached frame, so a small delivery would make a file for each."""
-    return rows.coalesce(max(rows.sparkSession.sparkContext.defaultParallelism, payloads // _PAYLOADS_PER_TASK))

@@ -151,7 +151,7 @@ class Table:
 
     def seed(self, rows: DataFrame) -> int:
         """Add the rows only if the table is empty."""
-        return self.append(rows) if self.is_empty else 0
+        return self.append(self.by_date(rows)) if self.is_empty else 0
 
     def insert_missing(
         self,
