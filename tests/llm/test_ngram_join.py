@@ -31,7 +31,8 @@ def odd_corpus():
     for _ in range(30):
         texts.append(edited(rng, texts[-1], 1))
     long = prose(rng, 120_000)
-    texts += [long, edited(rng, long, 900), None, None, "", " \n", "One two", "one\tTWO ", "two one", "É", "é", "a " * 50]
+    texts += [long, edited(rng, long, 900), None, None, "", " \n"]
+    texts += ["One two", "one\tTWO ", "two one", "É", "é", "a " * 50]
     rng.shuffle(texts)
     return [*enumerate(texts), (7, texts[7]), (8, texts[100]), (None, texts[9]), (None, "alone here"), (-5, texts[20])]
 

@@ -33,7 +33,8 @@ def test_interactions_learn_what_no_linear_model_can():
 
 
 def test_held_out_documents_are_classified_well(spark, medium_tables):
-    judged = quality_scores(spark, medium_tables).where("held_out").join(read_table(spark, medium_tables, "labels"), "doc_id")
+    labels = read_table(spark, medium_tables, "labels")
+    judged = quality_scores(spark, medium_tables).where("held_out").join(labels, "doc_id")
     accuracy, base_rate = judged.agg(F.avg(F.expr("int(predicted = quality)")), F.avg("quality")).first()
     assert 1 - accuracy < (1 - base_rate) / 2
 

@@ -43,13 +43,15 @@ def resolve(spark, records):
 
 def test_the_as_of_join_equals_brute_force(spark):
     rng = random.Random(0)
-    captures = [(f"{at:04d}", rng.choice([0, rng.randrange(30)]), rng.randrange(200), rng.random() < 0.2) for at in range(900)]
+    pages = [rng.choice([0, rng.randrange(30)]) for _ in range(900)]
+    captures = [(f"{number:04d}", page, rng.randrange(200), rng.random() < 0.2) for number, page in enumerate(pages)]
+    responses = [(page, hours, name.encode()) for name, page, hours, is_full in captures if is_full]
     records, expected = [], {}
     for name, page, hours, is_full in captures:
         url = rng.choice(["http://site.test/%d", "HTTPS://www.Site.test:443/%d#top", "<http://site.test/%d>"]) % page
         records.append(response(name, url, hours, payload=name.encode()) if is_full else revisit(name, url, hours))
         if not is_full:
-            earlier = [(at, other.encode()) for other, same, at, full in captures if full and same == page and at < hours]
+            earlier = [(at, payload) for other, at, payload in responses if other == page and at < hours]
             expected[name] = max(earlier, default=(0, None))[1]
     assert {row.record_id: row.payload for row in resolve(spark, records)} == expected
 
@@ -64,7 +66,7 @@ def test_validators_and_odd_records(spark):
         ({"headers": [date]}, {"headers": ["Last-Modified: Friday"]}, "validator_mismatch"),
         ({"headers": []}, {}, "validator_mismatch"),
         ({}, {"headers": []}, "unverified"),
-        ({"fields": ["WARC-Payload-Digest: sha1:A"]}, {"fields": ["WARC-Payload-Digest: sha1:B"]}, "validator_mismatch"),
+        (*({"fields": [f"WARC-Payload-Digest: sha1:{digest}"]} for digest in "AB"), "validator_mismatch"),
         ({"status": 206}, {}, "no_earlier_response"),
         ({"fields": ["WARC-Truncated: length"]}, {}, "no_earlier_response"),
     ]

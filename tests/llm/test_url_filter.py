@@ -52,8 +52,8 @@ def test_blocks_reach_all_aliases_but_the_allowed_ones(spark):
         None: ('<link rel="canonical" href="http://bad.test/">', "allow"),
         **{f"http://many.test/{number}": ("", "block") for number in range(300)},
     }
-    redirects = [*zip(hops, hops[1:]), (hops[-1], hops[5]), (hops[-1], "http://bad.test/end"), ("http://m.test/c", None)]
-    redirects += [(f"http://many.test/{number}", hops[9]) for number in range(300)]
+    redirects = [*zip(hops, hops[1:]), (hops[-1], hops[5]), (hops[-1], "http://bad.test/end")]
+    redirects += [(f"http://many.test/{number}", hops[9]) for number in range(300)] + [("http://m.test/c", None)]
     rows = judged(spark, [(url, html) for url, (html, _) in pages.items()], redirects)
     assert {url: row.verdict for url, row in rows.items()} == {url: verdict for url, (_, verdict) in pages.items()}
     assert {row.blocked_through for row in rows.values() if row.verdict == "block"} == {"http://bad.test/end"}

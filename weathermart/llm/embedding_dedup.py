@@ -33,6 +33,7 @@ _ROUNDING_MARGIN = 1e-9
 _CROWDED_CELL = 128
 _VECTORS_AT_ONCE = 1024
 _ROWS = pa.schema([("vec_id", pa.int64()), *KEY_FIELDS, ("digest", pa.binary()), ("vector", pa.binary())])
+_VISITS = "doc long, variant int, cell long, own boolean"
 _HOMES = pa.schema([*KEY_FIELDS, ("home", pa.int64())])
 
 
@@ -56,7 +57,7 @@ def link_vectors(
     nodes = stage(equal_vectors.agg(F.min("doc").alias("doc"), F.count("*").alias("copies")))
 
     lattice = LatticeHash.for_recall(cosine, nodes.count(), recall)
-    visits = stage(map_batches(nodes, partial(_visit, lattice=lattice), "doc long, variant int, cell long, own boolean"))
+    visits = stage(map_batches(nodes, partial(_visit, lattice=lattice), _VISITS))
     cells = visits.groupBy("cell").agg(
         F.count("*").alias("visitors"), F.max("own").alias("inhabited"), F.min("doc").alias("home")
     )

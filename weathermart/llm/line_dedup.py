@@ -76,24 +76,17 @@ def remove_similar_lines(
     later = later_matches(docs, Threshold(percent), crowd, counter_bits)
     by_document = later.groupBy(*KEY).agg(F.sort_array(F.collect_set("line")).alias("removed_lines"))
     removed = F.col("removed_lines")
-    numbered = F.transform(F.split("text", "\n"), lambda line, number: F.struct(number, line))
-    # A sort puts each removal, which has no text, just before its line. That avoids searching a list per line.
-    merged = F.sort_array(F.concat(_entries(numbered), _entries(F.transform(removed, lambda n: F.struct(n, F.lit(None))))))
-    kept = let(merged, lambda entries: F.filter(entries, lambda entry, at: _is_first(entries, entry, at)))
-    return with_finding(docs, by_document, "removed_lines").withColumns(
-        {
-            "removed_lines": F.coalesce(removed, F.array()),
-            "kept_text": F.when(removed.isNull(), F.col("text")).otherwise(F.array_join(kept["text"], "\n")),
-        }
-    )
-
+    kept = F.when(removed.isNull(), F.col("text")).otherwise(_without_lines(F.col("text"), removed))
+    found = with_finding(docs, by_document, "removed_lines")
+    return found.withColumns({"removed_lines": F.coalesce(removed, F.array()), "kept_text": kept})
 
-def _entries(pairs: Column) -> Column:
-    return pairs.cast("array<struct<number: int, text: string>>")
 
+def _without_lines(text: Column, numbers: Column) -> Column:
+    def others(lines: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), numbers)
+        return F.array_join(F.transform(kept, lambda number: lines[number]), "\n")
 
-def _is_first(entries: Column, entry: Column, at: Column) -> Column:
-    return ~F.get(entries, at - 1)["number"].eqNullSafe(entry["number"])
+    return let(F.split(text, "\n"), others)
 
 
 def later_matches(docs: DataFrame, threshold: Threshold, crowd: int, counter_bits: int) -> DataFrame:
@@ -152,6 +145,7 @@ def _describe_lines(batches: Batches, levels: Broadcast[np.ndarray], threshold:
             indexed = prefix_levels > 0
             prefix_offsets = offsets_of(np.bincount(prefix_owners[indexed], minlength=len(sizes)))
             common = np.bincount(prefix_owners[indexed & (prefix_levels >= _level(crowd))], minlength=len(sizes))
+            # Each word flips one of 128 bits, so two sets differ in at least as many words as bits.
             bit = hashes >> np.uint64(32) & np.uint64(127)
             documents = owners_of(per_document)[owners[starts]]
             yield pa.record_batch(
@@ -196,6 +190,7 @@ def _candidate_homes(sets: DataFrame, threshold: Threshold, crowd: int) -> DataF
 
 
 def _filter_lists(part: pa.Table, threshold: Threshold) -> pa.Table:
+    """The sets of one part that pass the filters with a partner, each with the lowest set that such pairs lead to."""
     columns = {name: dealt(part, name, kind) for name, kind in _POSTING.items()}
     skips = columns["position"] < 0
     keys = columns["word"].astype(np.int64) << 32 | columns["size"]
@@ -249,7 +244,8 @@ def _verify(texts: DataFrame, threshold: Threshold, crowd: int) -> DataFrame:
     unsettled = divided.join(in_own_block, _PLACE, "left_anti").withColumnsRenamed({"block": "own", "blocks": "all"})
     visitors = in_blocks(stage(unsettled), _PLACE, crowd).withColumnsRenamed({"block": "lane", "blocks": "lanes"})
     hosts = divided.join(broadcast_if_small(visitors.select("home", "lane").distinct()), "home")
-    visits = visitors.withColumn("block", F.explode(F.array_remove(F.sequence(F.lit(0), F.col("all") - 1), F.col("own"))))
+    other_blocks = F.array_remove(F.sequence(F.lit(0), F.col("all") - 1), F.col("own"))
+    visits = visitors.withColumn("block", F.explode(other_blocks))
     asking = visits.withColumns({"asks": F.lit(True), "answers": F.lit(False)})
     answering = hosts.withColumns({"asks": F.lit(False), "answers": F.lit(True)})
     return in_own_block.unionByName(matched(asking.unionByName(answering, allowMissingColumns=True)))

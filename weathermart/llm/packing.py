@@ -50,20 +50,22 @@ def pack(
     end_id: int = END_OF_DOCUMENT,
     shard_bytes: int = SHARD_BYTES,
     query_terms: int = QUERY_TERMS,
+    counter_bits: int = COUNTER_BITS,
 ) -> DataFrame:
     """Cut the ids of every document, followed by ``end_id``, into pieces of sequences of at most ``window`` ids.
 
     Returns a row per piece: ``doc_id``, ``start`` and ``length`` within the document's ``doc_tokens`` ids,
     ``sequence_id`` and ``offset`` there, and the ``ids`` as little-endian 32-bit integers. Every input row is a
     document, even a repeated one; a null or empty text is just ``end_id``. A seed's query is made of its
-    ``query_terms`` weightiest terms that another document of the shard has too.
+    ``query_terms`` weightiest terms that another document of the shard has too. Words are hashed to
+    ``2 ** counter_bits`` terms.
     """
     if window < 1:
         raise ValueError("window must be positive")
     context = docs.sparkSession.sparkContext
     seen = Observation()
     totals = F.count("*").alias("documents"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0)).alias("size")
-    holders = word_counts(docs.select("text").observe(seen, *totals), once_per_text=True)
+    holders = word_counts(docs.select("text").observe(seen, *totals), counter_bits, once_per_text=True)
     corpus = context.broadcast(CorpusStatistics(holders, **seen.get))
     tokenizer = context.broadcast(BulkTokenizer(tokenizer_path or vocabulary_path()))
 
@@ -109,7 +111,7 @@ class CorpusStatistics:
     def weighted_terms(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each text's number of distinct terms, then all those terms and their BM25 weights. Length is in bytes."""
         words = split_words(texts)
-        owners, terms, counts = tally(owners_of(words.per_text), words.slots(COUNTER_BITS))
+        owners, terms, counts = tally(owners_of(words.per_text), words.slots(len(self.holders).bit_length() - 1))
         holders = np.minimum(self.holders[terms], self.documents)
         rarity = np.log1p((self.documents - holders + 0.5) / (holders + 0.5))
         relative_lengths = np.array([len(text) for text in texts], np.float32) * (self.documents / max(self.size, 1))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -10,13 +11,13 @@ import xxhash
 from pyspark.sql import DataFrame
 
 from weathermart.llm.arrays import mix, offsets_of, owners_of, tally
-from weathermart.llm.tasks import Batches, deal, dealt, map_batches, text_chunks
+from weathermart.llm.tasks import Batches, Record, deal, map_batches, map_groups, part_count, text_chunks
 
 COUNTER_BITS = 22
 
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 _LONG_WORD = 32
-_COUNTER_PARTS = 64
+_SUMS = pa.schema([("part", pa.int64()), ("sums", pa.binary())])
 
 
 class Words(NamedTuple):
@@ -64,7 +65,8 @@ def word_counts(docs: DataFrame, bits: int = COUNTER_BITS, *, once_per_text: boo
 
     Words that share a counter add up, so a count is an upper bound. Each task sums its own texts first.
     """
-    per_part = -(-(1 << bits) // _COUNTER_PARTS)
+    parts = part_count(docs, 1 << bits, 1 << 20)
+    per_part = -(-(1 << bits) // parts)
 
     def count(batches: Batches) -> Batches:
         counters = np.zeros(1 << bits, np.int64)
@@ -76,12 +78,14 @@ def word_counts(docs: DataFrame, bits: int = COUNTER_BITS, *, once_per_text: boo
         used = np.flatnonzero(counters)
         yield deal(used // per_part, slots=(used % per_part).astype(np.int32), counts=counters[used])
 
-    def add_up(part):
-        sums = np.bincount(dealt(part, "slots", np.int32), dealt(part, "counts", np.int64), per_part)
-        return pa.table({"part": part["part"][:1], "sums": [sums.astype(np.float32).tobytes()]})
+    def add_up(blocks: Iterator[Record]) -> Iterator[tuple]:
+        sums = np.zeros(per_part, np.int64)
+        for block in blocks:
+            sums[np.frombuffer(block["slots"], np.int32)] += np.frombuffer(block["counts"], np.int64)
+        yield block["part"], sums.astype(np.float32).tobytes()
 
     partial = map_batches(docs.select("text"), count, "part long, slots binary, counts binary")
-    totals = np.zeros((_COUNTER_PARTS, per_part), np.float32)
-    for part, sums in partial.groupBy("part").applyInArrow(add_up, "part long, sums binary").collect():
+    totals = np.zeros((parts, per_part), np.float32)
+    for part, sums in map_groups(partial, ["part"], [], add_up, _SUMS).collect():
         totals[part] = np.frombuffer(sums, np.float32)
     return totals.ravel()[: 1 << bits]
