@@ -9,7 +9,7 @@ from tokenizers import Tokenizer
 from tests.llm.corpus import frame_of, prose
 from weathermart.llm import bpe
 
-TRICKY = [" ", "  ", "\n", "\t", "\xa0", "\x1c", "\x85", " ", "'s", "'ll", "a", "the", "0", "-", "<|endoftext|>"]
+TRICKY = [" ", "  ", "\n", "\t", "\xa0", "\x1c", "\x85", "\u2028", "'s", "'ll", "a", "the", "0", "-", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
@@ -35,14 +35,15 @@ def test_ids_equal_the_library_on_tokens_run_together(library, encoder):
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == library.encode(text).ids
 
 
-def test_documents_survive_the_round_trip(spark, library):
+@pytest.mark.parametrize("there_and_back", [bpe.round_trip, lambda docs: bpe.decode(bpe.encode(docs))])
+def test_documents_survive_the_round_trip(spark, library, there_and_back):
     long = prose(random.Random(0), 30_000)
     docs = [(1, None), (2, ""), (3, long), (4, "a" * 50_001), (None, "日本語 🙂<|endoftext|> x"), (5, "hi"), (5, "hi")]
-    rows = bpe.decode(bpe.encode(frame_of(spark, docs))).collect()
+    rows = there_and_back(frame_of(spark, docs)).collect()
     assert len(rows) == len(docs)
     for row in rows:
         assert (row.token_ids, row.decoded) == (library.encode(row.text or "").ids, row.text or "")
-    assert bpe.decode(bpe.encode(frame_of(spark, []))).collect() == []
+    assert there_and_back(frame_of(spark, [])).collect() == []
 
 
 def test_decoding_tolerates_broken_ids(spark, library):

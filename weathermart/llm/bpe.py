@@ -25,7 +25,7 @@ from tokenizers import Regex
 from tokenizers.pre_tokenizers import Split
 
 from weathermart.llm.arrays import offsets_of
-from weathermart.llm.tasks import column_function
+from weathermart.llm.tasks import with_computed
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
@@ -34,8 +34,9 @@ PIECE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 _PIECE = regex.compile(PIECE_PATTERN)
 _WORD_START = re.compile(r" (?=\S)")
-_BEYOND_EUROPEAN_SCRIPTS = re.compile("[^\x00-ԯ -⁤]")
+_BEYOND_EUROPEAN_SCRIPTS = re.compile(r"[^\x00-\u052f\u2000-\u2064]")
 _REMEMBERED = 1 << 19
+_TOKEN_IDS, _DECODED = ("token_ids", pa.list_(pa.int32())), ("decoded", pa.string())
 
 
 def vocabulary_path(name: str = DEFAULT_VOCABULARY) -> str:
@@ -50,16 +51,7 @@ def encode(docs: DataFrame, path: str | None = None) -> DataFrame:
     are spelled out in a text get their own id; none are added.
     """
     shared = docs.sparkSession.sparkContext.broadcast(Encoder(Vocabulary(path or vocabulary_path())))
-
-    def encode_all(texts: pa.Array) -> pa.Array:
-        packed, lengths = bytearray(), []
-        for text in texts:
-            ids = shared.value.encode(text.as_py() or "")
-            packed += ids
-            lengths.append(len(ids) // 4)
-        return pa.ListArray.from_arrays(offsets_of(np.array(lengths)), np.frombuffer(packed, "<i4"))
-
-    return docs.withColumn("token_ids", column_function(docs.sparkSession, encode_all, "array<int>")("text"))
+    return with_computed(docs, lambda rows: [_encode_all(shared.value, rows["text"])], pa.schema([_TOKEN_IDS]))
 
 
 def decode(rows: DataFrame, path: str | None = None) -> DataFrame:
@@ -68,19 +60,35 @@ def decode(rows: DataFrame, path: str | None = None) -> DataFrame:
     Special tokens are spelled out, ids that are null or unknown are skipped, and bytes that are not UTF-8 become
     U+FFFD.
     """
-    spellings = pa.array(Vocabulary(path or vocabulary_path()).spellings, pa.binary())
-    shared = rows.sparkSession.sparkContext.broadcast(spellings)
+    shared = rows.sparkSession.sparkContext.broadcast(pa.array(Vocabulary(path or vocabulary_path()).spellings))
+    return with_computed(rows, lambda some: [_decode_all(shared.value, some["token_ids"])], pa.schema([_DECODED]))
+
+
+def round_trip(docs: DataFrame, path: str | None = None) -> DataFrame:
+    """``encode`` and then ``decode``, in one Python worker per task instead of two."""
+    vocabulary = Vocabulary(path or vocabulary_path())
+    shared = docs.sparkSession.sparkContext.broadcast((Encoder(vocabulary), pa.array(vocabulary.spellings)))
+
+    def both(rows: pa.RecordBatch) -> list[pa.Array]:
+        encoder, spellings = shared.value
+        ids = _encode_all(encoder, rows["text"])
+        return [ids, _decode_all(spellings, ids)]
+
+    return with_computed(docs, both, pa.schema([_TOKEN_IDS, _DECODED]))
+
 
-    def decode_one(ids: pa.Array) -> bytes:
-        numbers = ids.drop_null().to_numpy()
-        tokens = shared.value.take(numbers[(numbers >= 0) & (numbers < len(shared.value))])
-        joined = pc.binary_join(pa.ListArray.from_arrays([0, len(tokens)], tokens), b"")
-        return joined[0].as_py().decode(errors="replace").encode()
+def _encode_all(encoder: Encoder, texts: pa.Array) -> pa.ListArray:
+    packed = [encoder.encode(text or "") for text in texts.to_pylist()]
+    offsets = offsets_of(np.array([len(ids) // 4 for ids in packed]))
+    return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), "<i4"))
 
-    def decode_all(lists: pa.Array) -> pa.Array:
-        return pa.array((decode_one(ids.values) if ids.is_valid else None for ids in lists), pa.string())
 
-    return rows.withColumn("decoded", column_function(rows.sparkSession, decode_all, "string")("token_ids"))
+def _decode_all(spellings: pa.Array, lists: pa.ListArray) -> pa.Array:
+    ids = lists.flatten().fill_null(-1).to_numpy()
+    tokens = spellings.take(pa.array(ids, mask=(ids < 0) | (ids >= len(spellings)))).fill_null(b"")
+    offsets = offsets_of(lists.value_lengths().fill_null(0).to_numpy())
+    joined = pc.binary_join(pa.ListArray.from_arrays(offsets, tokens, mask=lists.is_null()), b"").to_pylist()
+    return pa.array([None if text is None else text.decode(errors="replace") for text in joined], pa.string())
 
 
 class Vocabulary:

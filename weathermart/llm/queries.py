@@ -33,8 +33,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of BPE tokens, with digests of its ids and of the text that they decode to."""
-    encoded = bpe.encode(read_table(spark, data_dir, "documents")).select("doc_id", "token_ids")
-    return bpe.decode(encoded).select(
+    return bpe.round_trip(read_table(spark, data_dir, "documents").select("doc_id", "text")).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),

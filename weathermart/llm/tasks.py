@@ -63,6 +63,20 @@ def map_groups(
     return map_rows(frame.repartition(*keys).sortWithinPartitions(*keys, *order), by_group, schema)
 
 
+def with_computed(frame: DataFrame, work: Callable[[pa.RecordBatch], list[pa.Array]], added: pa.Schema) -> DataFrame:
+    """Add the columns that ``work`` makes of a few rows at a time. For bulky results, of which a UDF holds too many."""
+    frame = frame.drop(*added.names)
+
+    def in_slices(batches: Batches) -> Batches:
+        for batch in batches:
+            step = max(1, len(batch) * CHUNK_BYTES // max(batch.nbytes, 1))
+            for start in range(0, len(batch), step):
+                rows = batch.slice(start, step)
+                yield pa.record_batch([*rows.columns, *work(rows)], [*rows.schema.names, *added.names])
+
+    return map_batches(frame, in_slices, f"{frame.schema.toDDL()},{from_arrow_schema(added).toDDL()}")
+
+
 def column_function(spark: SparkSession, work: Callable[..., pa.Array], kind: str) -> Callable[..., Column]:
     """An Arrow UDF for work that imports this library. It is marked so that no filter evaluates it a second time."""
     ship_library(spark)
