@@ -54,7 +54,10 @@ def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the lines that nearly repeat an earlier line of the corpus, and which those were."""
     return remove_similar_lines(read_table(spark, data_dir, "documents").select("doc_id", "text")).select(
-        "doc_id", F.size("removed_lines").cast("long").alias("n_removed"), "removed_lines", F.col("kept_text").alias("text")
+        "doc_id",
+        F.size("removed_lines").cast("long").alias("n_removed"),
+        "removed_lines",
+        F.col("kept_text").alias("text"),
     )
 
 
