@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weathermart.llm.arrays import mix, offsets_of, ranges, runs
+from weathermart.llm.arrays import mix, offsets_of, ranges
 from weathermart.llm.documents import KEY, keyed
 from weathermart.llm.jaccard import Threshold
 from weathermart.llm.linking import links_at_homes, with_classes
@@ -62,7 +62,7 @@ def _linked(docs: DataFrame, words: int, percent: int, block_shingles: int) -> D
     parts = part_count(docs, nodes.agg(F.sum("n_shingles")).first()[0] or 0, _SHINGLES_PER_PART)
     schema = "part long, shingle binary, doc binary, variant binary, is_shared binary"
     postings = map_batches(texts, partial(_deal_postings, words=words, parts=parts), schema)
-    shared = stage(postings.groupBy("part").applyInArrow(_keep_shared, "doc long, variant int, shingles array<long>"))
+    shared = stage(postings.groupBy("part").applyInArrow(_keep_shared, "doc long, variant int, shingle long"))
 
     sets = _ordered_sets(shared, nodes, percent)
     housed = _with_homes(sets, percent)
@@ -136,21 +136,19 @@ def _equal_neighbours(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _keep_shared(part: pa.Table) -> pa.Table:
-    """By document, the shingles of one part that another document holds as well."""
+    """The postings of one part whose shingle another document holds as well."""
     shingles, kept = dealt(part, "shingle", np.int64), dealt(part, "is_shared", np.uint8) > 0
     earlier, later = _equal_neighbours(shingles)
     kept[earlier] = kept[later] = True
     ids, variants = dealt(part, "doc", np.int64)[kept], dealt(part, "variant", np.int32)[kept]
-    starts, counts = runs(ids, variants)
-    lists = pa.ListArray.from_arrays(offsets_of(counts), shingles[kept])
-    return pa.table({"doc": ids[starts], "variant": variants[starts], "shingles": lists})
+    return pa.table({"doc": ids, "variant": variants, "shingle": shingles[kept]})
 
 
 def _ordered_sets(shared: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     """The nodes that share enough ``shingles`` with others to match one, with those in order of rarity."""
-    counted = shared.groupBy(*KEY).agg(F.sum(F.size("shingles")).alias("n_shared")).join(nodes, KEY)
+    counted = shared.groupBy(*KEY).agg(F.count("*").alias("n_shared")).join(nodes, KEY)
     hopeful = stage(counted.where(F.col("n_shared") >= _least_overlap(percent)).select(*KEY, "n_shingles", "copies"))
-    postings = shared.join(hopeful, KEY, "left_semi").select(*KEY, F.explode("shingles").alias("shingle"))
+    postings = shared.join(hopeful, KEY, "left_semi")
     holders = stage(postings.groupBy("shingle").count().where(F.col("count") > 1))
     by_rarity = F.sort_array(F.collect_list(F.struct("count", "shingle")))["shingle"]
     ordered = postings.join(holders, "shingle").groupBy(*KEY).agg(F.array_distinct(by_rarity).alias("shingles"))
