@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weathermart.llm.arrays import mix, offsets_of, ranges
+from weathermart.llm.arrays import mix, offsets_of, ranges, runs
 from weathermart.llm.documents import KEY, keyed
 from weathermart.llm.jaccard import Threshold
 from weathermart.llm.linking import links_at_homes, with_classes
@@ -61,7 +61,9 @@ def _linked(docs: DataFrame, words: int, percent: int, block_shingles: int) -> D
 
     parts = part_count(docs, nodes.agg(F.sum("n_shingles")).first()[0] or 0, _SHINGLES_PER_PART)
     schema = "part long, shingle binary, doc binary, variant binary, is_shared binary"
-    postings = map_batches(texts, partial(_deal_postings, words=words, parts=parts), schema)
+    # Where a posting goes depends on the rows beside it, so a task that is run again must see them in the same order.
+    in_order = texts.sortWithinPartitions("doc", "text_variant")
+    postings = map_batches(in_order, partial(_deal_postings, words=words, parts=parts), schema)
     shared = stage(postings.groupBy("part").applyInArrow(_keep_shared, "doc long, variant int, shingle long"))
 
     sets = _ordered_sets(shared, nodes, percent)
@@ -117,9 +119,9 @@ def _deal_postings(batches: Batches, words: int, parts: int) -> Batches:
         shingles, sizes = np.concatenate(sets), [len(own) for own in sets]
         owners = np.repeat(np.array(ids, np.int64), sizes)
 
-        earlier, later = _equal_neighbours(shingles)
+        repeated, later = _repeated(shingles)
         is_shared = np.zeros(len(shingles), np.uint8)
-        is_shared[earlier] = is_shared[later] = 1
+        is_shared[repeated] = 1
         routes = shingles.copy()
         routes[later] = mix(owners[later].view(np.uint64))
         yield deal(
@@ -127,19 +129,19 @@ def _deal_postings(batches: Batches, words: int, parts: int) -> Batches:
         )
 
 
-def _equal_neighbours(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of indexes that chain up all equal values."""
+def _repeated(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The indexes of the values that occur more than once, and those of them that are not their value's first."""
     order = values.argsort()
-    ascending = values[order]
-    equal = np.flatnonzero(ascending[1:] == ascending[:-1])
-    return order[equal], order[equal + 1]
+    starts, counts = runs(values[order])
+    starts, counts = starts[counts > 1], counts[counts > 1]
+    repeated = order[ranges(starts, counts)]
+    return repeated, repeated[repeated != np.minimum.reduceat(repeated, offsets_of(counts)[:-1]).repeat(counts)]
 
 
 def _keep_shared(part: pa.Table) -> pa.Table:
     """The postings of one part whose shingle another document holds as well."""
     shingles, kept = dealt(part, "shingle", np.int64), dealt(part, "is_shared", np.uint8) > 0
-    earlier, later = _equal_neighbours(shingles)
-    kept[earlier] = kept[later] = True
+    kept[_repeated(shingles)[0]] = True
     ids, variants = dealt(part, "doc", np.int64)[kept], dealt(part, "variant", np.int32)[kept]
     return pa.table({"doc": ids, "variant": variants, "shingle": shingles[kept]})
 
