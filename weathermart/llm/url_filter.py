@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from weathermart.llm.expressions import let
 from weathermart.llm.urls import ascii_lower, canonical_url, host_of, path_of, resolved
 from weathermart.operators.components import connected_components
-from weathermart.operators.joins import broadcast_if_small
+from weathermart.operators.joins import broadcast_if_small, look_up
 from weathermart.sources.scratch import discard, materialize
 
 ALLOW, BLOCK = "allow", "block"
@@ -48,7 +48,7 @@ def judge_pages(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None
     blocked = classed.where(F.col("verdict") == BLOCK).groupBy("root").agg(F.min("url").alias("alias"))
     through = F.when(F.col("rule").isNull(), F.col("alias"))
     verdict = F.coalesce("verdict", F.when(through.isNotNull(), BLOCK))
-    found = classed.join(broadcast_if_small(blocked), "root", "left")
+    found = look_up(classed, blocked, ["root"], "left")
     found = found.select("url", "rule", verdict.alias("verdict"), through.alias("blocked_through"))
     decided = broadcast_if_small(found.where(F.col("verdict").isNotNull()))
     discard(links, addresses, ruled, roots, classed)
