@@ -16,7 +16,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weathermart.llm.arrays import mix, offsets_of, owners_of, ranges, runs, tally
@@ -63,10 +63,9 @@ def pack(
     if window < 1:
         raise ValueError("window must be positive")
     context = docs.sparkSession.sparkContext
-    seen = Observation()
-    totals = F.count("*").alias("documents"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0)).alias("size")
-    holders = word_counts(docs.select("text").observe(seen, *totals), counter_bits, once_per_text=True)
-    corpus = context.broadcast(CorpusStatistics(holders, **seen.get))
+    documents, size = docs.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
+    holders = word_counts(docs, counter_bits, once_per_text=True)
+    corpus = context.broadcast(CorpusStatistics(holders, documents, size or 0))
     tokenizer = context.broadcast(BulkTokenizer(tokenizer_path or vocabulary_path()))
 
     text = F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text")

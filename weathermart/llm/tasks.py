@@ -23,6 +23,7 @@ Item = TypeVar("Item")
 
 CHUNK_BYTES = 1 << 19
 _ROWS_AT_ONCE = 1024
+_ROW_BYTES = 1024
 _BATCH_BYTES = 4 << 20
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -35,10 +36,10 @@ def map_batches(frame: DataFrame, work: Callable[[Batches], Batches], schema: st
 
 def map_rows(frame: DataFrame, work: Callable[[Iterator[Record]], Iterator[tuple]], schema: pa.Schema) -> DataFrame:
     """Stream each partition through ``work``, which takes dicts and yields tuples of the given schema."""
-    bulk = max((place for place, kind in enumerate(schema.types) if kind == pa.binary()), default=None)
+    binary_places = [place for place, kind in enumerate(schema.types) if kind == pa.binary()]
 
     def size(row: tuple) -> int:
-        return _BATCH_BYTES // 4096 + (0 if bulk is None else len(row[bulk] or b""))
+        return _ROW_BYTES + sum(len(row[place] or b"") for place in binary_places)
 
     def in_batches(batches: Batches) -> Batches:
         for rows in chunks(work(records(batches)), size, _BATCH_BYTES):
