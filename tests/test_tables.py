@@ -160,6 +160,12 @@ def test_a_discarded_scratch_table_frees_its_files(spark):
     assert not files.exists(spark, path)
 
 
+def test_no_other_folder_can_be_removed(spark, tmp_path):
+    with pytest.raises(ValueError, match="not made by this application"):
+        files.remove_temporary(spark, str(tmp_path))
+    assert tmp_path.exists()
+
+
 def session_like(master: str, settings: dict[str, str]) -> SimpleNamespace:
     return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
 

@@ -10,6 +10,8 @@ from contextlib import closing, contextmanager
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+_temporary_folders: set[str] = set()
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
@@ -72,6 +74,7 @@ def temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     system, location = _locate(spark, folder)
     system.mkdirs(location)
     system.deleteOnExit(location)
+    _temporary_folders.add(folder)
     return folder
 
 
@@ -84,11 +87,15 @@ def draft_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     try:
         yield folder
     finally:
-        remove_own_folder(spark, folder)
+        recursive = True
+        system.delete(location, recursive)
 
 
-def remove_own_folder(spark: SparkSession, folder: str) -> None:
-    """Remove a folder that this application named and made itself."""
+def remove_temporary(spark: SparkSession, folder: str) -> None:
+    """Remove an entry of one of this application's temporary folders ahead of time. Any other path is refused."""
+    parent, name = posixpath.split(folder)
+    if parent not in _temporary_folders or not name.isalnum():
+        raise ValueError(f"{folder} was not made by this application")
     system, location = _locate(spark, folder)
     recursive = True
     system.delete(location, recursive)

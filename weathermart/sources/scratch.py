@@ -50,7 +50,7 @@ def materialize(frame: DataFrame) -> DataFrame:
 def discard(*tables: DataFrame) -> None:
     """Free the space of frames that ``materialize`` returned. Nothing may read them afterwards."""
     for table in tables:
-        files.remove_own_folder(table.sparkSession, _folders.pop(table))
+        files.remove_temporary(table.sparkSession, _folders.pop(table))
 
 
 @contextmanager
