@@ -44,7 +44,8 @@ def test_a_table_too_large_to_broadcast_is_looked_up_by_salt(spark, monkeypatch)
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     rows = [(n, key) for n, key in enumerate(["hot"] * 3000 + ["rare", "unknown", None])]
     known = tuples(spark, [("hot", 1), ("rare", 2), ("unused", 3)], key="string", value="int")
-    found = look_up(tuples(spark, rows, n="int", key="string"), known, ["key"], "left")
+    with_map = tuples(spark, rows, n="int", key="string").withColumn("extra", F.struct(F.create_map("n", "key")))
+    found = look_up(with_map, known, ["key"], "left")
     assert values(found, "n", "value") == [(n, {"hot": 1, "rare": 2}.get(key)) for n, key in rows]
 
 

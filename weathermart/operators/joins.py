@@ -49,7 +49,9 @@ def look_up(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "in
     stored, is_small = measured(table)
     if is_small:
         return rows.join(F.broadcast(stored), list(on), how)
-    salted = rows.withColumn("salt", F.pmod(F.hash("*"), F.lit(_SALTS)))
+    # Spark refuses to hash a map, so a column that holds one is hashed as text.
+    content = (F.col(name).cast("string") if "map<" in kind else name for name, kind in rows.dtypes)
+    salted = rows.withColumn("salt", F.pmod(F.hash(*content), F.lit(_SALTS)))
     copies = salted.select(*on, "salt").distinct().join(stored, list(on))
     return salted.join(copies, [*on, "salt"], how).drop("salt")
 
