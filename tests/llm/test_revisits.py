@@ -2,8 +2,10 @@ import gzip
 import random
 from datetime import datetime, timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
+from weathermart.llm import skew
 from weathermart.llm.revisits import resolve_revisits
 from weathermart.llm.warc import parse_records, read_warc
 
@@ -41,10 +43,15 @@ def resolve(spark, records):
     return resolve_revisits(parsed.withColumns({"url": F.lit(1), "content": F.lit(2)})).collect()
 
 
-def test_the_as_of_join_equals_brute_force(spark):
+@pytest.mark.parametrize(("step_hours", "rows_per_salt"), [(1, skew.ROWS_PER_SALT), (1 / 1024, 1)])
+def test_the_as_of_join_equals_brute_force(spark, monkeypatch, step_hours, rows_per_salt):
+    monkeypatch.setattr(skew, "ROWS_PER_SALT", rows_per_salt)
     rng = random.Random(0)
     pages = [rng.choice([0, rng.randrange(30)]) for _ in range(900)]
-    captures = [(f"{number:04d}", page, rng.randrange(200), rng.random() < 0.2) for number, page in enumerate(pages)]
+    captures = [
+        (f"{number:04d}", page, rng.randrange(200) * step_hours, rng.random() < 0.2)
+        for number, page in enumerate(pages)
+    ]
     responses = [(page, hours, name.encode()) for name, page, hours, is_full in captures if is_full]
     records, expected = [], {}
     for name, page, hours, is_full in captures:

@@ -22,6 +22,7 @@ from weathermart.llm.arrays import unite
 from weathermart.llm.documents import KEY, KEY_FIELDS, sortable_id
 from weathermart.llm.lattice import LatticeHash
 from weathermart.llm.linking import links_at_homes, with_classes
+from weathermart.llm.skew import join_salted
 from weathermart.llm.tasks import Batches, Record, chunks, map_batches, map_groups, map_rows, records, stage
 from weathermart.sources.scratch import discard
 
@@ -62,7 +63,8 @@ def link_vectors(
         F.count("*").alias("visitors"), F.max("own").alias("inhabited"), F.min("doc").alias("home")
     )
     busy = stage(cells.where(F.col("inhabited") & (F.col("visitors") > 1)))
-    meetings, is_crowded = stage(visits.join(busy, "cell")), F.col("visitors") > _CROWDED_CELL
+    rated = busy.select("cell", "home", "visitors", (F.col("visitors") > _CROWDED_CELL).alias("is_crowded"))
+    meetings, is_crowded = stage(join_salted(visits, rated, ["cell"], "visitors")), F.col("is_crowded")
     discard(visits, busy)
 
     # A crowd would be compared again in every table. Sent straight to a home, it is compared there once.
@@ -74,7 +76,7 @@ def link_vectors(
     links = links_at_homes(housed.withColumn("weight", F.lit(1)), _Cosine(cosine), block_vectors)
     discard(meetings, housed)
     kept = F.col("vec_id").eqNullSafe(F.col("component_id")).alias("kept")
-    return with_classes(rows, nodes, links).select("vec_id", "n_links", "component_id", kept)
+    return with_classes(rows.drop("vector"), nodes, links).select("vec_id", "n_links", "component_id", kept)
 
 
 def _describe(rows: Iterator[Record]) -> Iterator[tuple]:

@@ -29,6 +29,7 @@ from weathermart.llm.documents import KEY, KEY_FIELDS, keyed, with_finding
 from weathermart.llm.expressions import let
 from weathermart.llm.jaccard import Threshold
 from weathermart.llm.linking import in_blocks
+from weathermart.llm.skew import join_salted
 from weathermart.llm.tasks import (
     Batches,
     Record,
@@ -41,7 +42,7 @@ from weathermart.llm.tasks import (
     text_chunks,
 )
 from weathermart.llm.words import COUNTER_BITS, slots_of, split_words, word_counts
-from weathermart.operators.joins import broadcast_if_small
+from weathermart.operators.joins import look_up
 from weathermart.sources.scratch import discard
 
 CROWD = 1000
@@ -99,8 +100,9 @@ def later_matches(docs: DataFrame, threshold: Threshold, crowd: int, counter_bit
     place = F.struct(*_PLACE)
     equal_sets = lines.groupBy(*_IDENTITY, "prefix", "n_common")
     sets = stage(equal_sets.agg(F.min(place).alias("first"), F.count("*").alias("copies")))
-    repeated = sets.where(F.col("copies") > 1).select(*_IDENTITY, "first")
-    later_copies = stage(lines.join(repeated, _IDENTITY).where(place != F.col("first")).select(*_PLACE))
+    repeated = sets.where(F.col("copies") > 1).select(*_IDENTITY, "first", "copies")
+    with_first = join_salted(lines.select(*_PLACE, *_IDENTITY), repeated, _IDENTITY, "copies")
+    later_copies = stage(with_first.where(place != F.col("first")).select(*_PLACE))
     discard(lines)
 
     homes = _candidate_homes(sets, threshold, crowd).groupBy("set_id").agg(F.collect_set("home").alias("homes"))
@@ -243,7 +245,7 @@ def _verify(texts: DataFrame, threshold: Threshold, crowd: int) -> DataFrame:
         return in_own_block
     unsettled = divided.join(in_own_block, _PLACE, "left_anti").withColumnsRenamed({"block": "own", "blocks": "all"})
     visitors = in_blocks(stage(unsettled), _PLACE, crowd).withColumnsRenamed({"block": "lane", "blocks": "lanes"})
-    hosts = divided.join(broadcast_if_small(visitors.select("home", "lane").distinct()), "home")
+    hosts = look_up(divided, visitors.select("home", "lane").distinct(), ["home"])
     other_blocks = F.array_remove(F.sequence(F.lit(0), F.col("all") - 1), F.col("own"))
     visits = visitors.withColumn("block", F.explode(other_blocks))
     asking = visits.withColumns({"asks": F.lit(True), "answers": F.lit(False)})

@@ -22,9 +22,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weathermart.llm.documents import KEY, KEY_FIELDS, NO_ID
+from weathermart.llm.skew import join_salted
 from weathermart.llm.tasks import Record, map_groups, map_rows, stage
 from weathermart.operators.components import connected_components
-from weathermart.operators.joins import broadcast_if_small, look_up
+from weathermart.operators.joins import look_up
 from weathermart.operators.picking import last_per_key
 
 _FOUND = pa.schema([*KEY_FIELDS, ("links", pa.int64()), ("linked_to", pa.struct(KEY_FIELDS))])
@@ -66,10 +67,11 @@ def with_classes(rows: DataFrame, nodes: DataFrame, links: DataFrame) -> DataFra
     """Add ``n_links`` and ``component_id`` to rows, which name their node by ``digest``; null stands for none."""
     classes = nodes.join(links, KEY, "left").select(
         "digest",
+        "copies",
         (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         F.coalesce("lowest", "doc").alias("component_id"),
     )
-    return rows.join(stage(classes.where(F.col("n_links") > 0)), "digest", "left").withColumns(
+    return join_salted(rows, stage(classes.where(F.col("n_links") > 0)), ["digest"], "copies", "left").withColumns(
         {
             "n_links": F.coalesce("n_links", F.lit(0)),
             "component_id": F.nullif(F.coalesce("component_id", "doc"), F.lit(NO_ID)),
@@ -80,8 +82,8 @@ def with_classes(rows: DataFrame, nodes: DataFrame, links: DataFrame) -> DataFra
 def in_blocks(members: DataFrame, key: list[str], block_weight: int) -> DataFrame:
     """Add the number of ``blocks`` that each member's home needs for its total weight, and the member's ``block``."""
     needed = members.groupBy("home").agg(F.ceil(_total_weight(block_weight) / block_weight))
-    crowded = broadcast_if_small(needed.toDF("home", "blocks").where(F.col("blocks") > 1))
-    counted = members.join(crowded, "home", "left").fillna({"blocks": 1})
+    crowded = needed.toDF("home", "blocks").where(F.col("blocks") > 1)
+    counted = look_up(members, crowded, ["home"], "left").fillna({"blocks": 1})
     return counted.withColumn("block", F.pmod(F.xxhash64(*key), "blocks"))
 
 
@@ -106,8 +108,9 @@ def _cliques(nodes: DataFrame, similarity: Similarity, block_weight: int) -> Dat
                 yield row["doc"], row["variant"], row["copies"], row["home"]
 
     crowds = in_blocks(_members(nodes), KEY, block_weight).where(F.col("blocks") > 1)
-    centres = broadcast_if_small(map_groups(crowds.where(F.col("block") == 0), ["home"], KEY, find_centre, _CENTRES))
-    return stage(map_rows(last_per_key(crowds, KEY, ["blocks", "home"]).join(centres, "home"), keep_central, _CLIQUES))
+    centres = map_groups(crowds.where(F.col("block") == 0), ["home"], KEY, find_centre, _CENTRES)
+    with_centre = look_up(last_per_key(crowds, KEY, ["blocks", "home"]), centres, ["home"])
+    return stage(map_rows(with_centre, keep_central, _CLIQUES))
 
 
 def _tiles(members: DataFrame, block_weight: int) -> DataFrame:
@@ -124,7 +127,7 @@ def _tiles(members: DataFrame, block_weight: int) -> DataFrame:
         F.ceil(core_weight / block_weight).alias("inner"),
         F.ceil((total - core_weight) / block_weight).alias("outer"),
     )
-    placed = members.join(broadcast_if_small(layouts.where("is_crowded")), "home", "left")
+    placed = look_up(members, layouts.where("is_crowded"), ["home"], "left")
     inner, outer, spot = F.zeroifnull("inner"), F.coalesce("outer", F.lit(1)), F.xxhash64(*KEY)
     in_core = F.col("clique") == F.col("core")
     partners = F.when(in_core, outer).otherwise(outer + inner)

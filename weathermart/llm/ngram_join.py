@@ -22,6 +22,7 @@ from weathermart.llm.documents import KEY, keyed
 from weathermart.llm.jaccard import Threshold
 from weathermart.llm.linking import links_at_homes, with_classes
 from weathermart.llm.set_relations import SetIndex
+from weathermart.llm.skew import join_salted
 from weathermart.llm.tasks import Batches, Record, chunks, deal, dealt, map_batches, part_count, stage, text_chunks
 from weathermart.llm.words import split_words
 from weathermart.sources.scratch import discard
@@ -153,7 +154,8 @@ def _ordered_sets(shared: DataFrame, nodes: DataFrame, percent: int) -> DataFram
     postings = shared.join(hopeful, KEY, "left_semi")
     holders = stage(postings.groupBy("shingle").count().where(F.col("count") > 1))
     by_rarity = F.sort_array(F.collect_list(F.struct("count", "shingle")))["shingle"]
-    ordered = postings.join(holders, "shingle").groupBy(*KEY).agg(F.array_distinct(by_rarity).alias("shingles"))
+    with_rarity = join_salted(postings, holders.withColumn("postings", F.col("count")), ["shingle"], "postings")
+    ordered = with_rarity.groupBy(*KEY).agg(F.array_distinct(by_rarity).alias("shingles"))
     sets = stage(ordered.join(hopeful, KEY).where(F.size("shingles") >= _least_overlap(percent)))
     discard(hopeful, holders)
     return sets
@@ -165,7 +167,8 @@ def _with_homes(sets: DataFrame, percent: int) -> DataFrame:
     postings = sets.select(*KEY, F.explode(prefix).alias("shingle"))
     lists = postings.groupBy("shingle").agg(F.min("doc").alias("home"), F.count("*").alias("holders"))
     meetings = stage(lists.where(F.col("holders") > 1))
-    homes = postings.join(meetings, "shingle").groupBy(*KEY).agg(F.collect_set("home").alias("homes"))
+    invited = join_salted(postings, meetings, ["shingle"], "holders")
+    homes = invited.groupBy(*KEY).agg(F.collect_set("home").alias("homes"))
     housed = stage(sets.join(homes, KEY).withColumn("weight", F.size("shingles") + 50))
     discard(meetings)
     return housed

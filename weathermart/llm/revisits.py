@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weathermart.llm.expressions import let
+from weathermart.llm.skew import join_salted
 from weathermart.llm.tasks import stage
 from weathermart.llm.urls import canonical_url
 from weathermart.sources.scratch import discard
@@ -69,8 +70,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     latest = stage(_latest_responses(heads.dropna(subset=_MOMENT)))
     has_content = F.col("resolution").isin(RESOLVED, UNVERIFIED)
     matched = stage(
-        heads.where("is_revisit")
-        .join(latest, _MOMENT, "left")
+        join_salted(heads.where("is_revisit"), latest, _MOMENT, "revisits", "left")
         .withColumn("resolution", _resolution())
         .select(
             "record_id",
@@ -85,8 +85,8 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     )
     discard(heads, latest)
     payloads = captures.where(~F.col("is_revisit")).select("content", "payload").dropDuplicates(["content"])
-    needed = stage(payloads.join(matched.select("content").distinct(), "content"))
-    return matched.join(needed, "content", "left").drop("content")
+    needed = stage(payloads.join(matched.groupBy("content").count(), "content"))
+    return join_salted(matched, needed, ["content"], "count", "left").drop("content")
 
 
 def merged_headers(stored: Column, fresh: Column) -> Column:
@@ -113,29 +113,29 @@ def _name(field: Column) -> Column:
 
 
 def _latest_responses(heads: DataFrame) -> DataFrame:
-    """The as-of match: for each URL and instant with a revisit, the last ``response`` before it.
+    """The as-of match: for each URL and instant with ``revisits``, the last ``response`` before it.
 
-    Captures shrink to one row per instant before they are shuffled. One window then covers a single day of a URL,
-    and a second carries the last response from day to day, so no task gets the whole history of a busy URL.
+    Captures shrink to one row per instant before they are shuffled. One window then covers a single minute of a URL,
+    and another carries the last response from minute to minute, so no task gets the whole history of a busy URL.
     """
     response = F.struct("captured_at", "record_id", "content", "payload_digest", "headers")
     instants = stage(
         heads.groupBy(*_MOMENT)
-        .agg(F.max(F.when(~F.col("is_revisit"), response)).alias("own"), F.max("is_revisit").alias("is_revisited"))
-        .withColumn("day", F.col("captured_at").cast("date"))
+        .agg(F.max(F.when(~F.col("is_revisit"), response)).alias("own"), F.count_if("is_revisit").alias("revisits"))
+        .withColumn("minute", F.timestamp_diff("MINUTE", F.lit("1970-01-01").cast("timestamp_ntz"), "captured_at"))
     )
 
     def last_before(*group: str, order: str) -> Column:
         earlier = Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
         return F.last("own", ignorenulls=True).over(earlier)
 
-    days = instants.groupBy("url", "day").agg(F.max("own").alias("own"))
-    carried = days.select("url", "day", last_before("url", order="day").alias("from_earlier_days"))
+    minutes = instants.groupBy("url", "minute").agg(F.max("own").alias("own"))
+    carried = minutes.select("url", "minute", last_before("url", order="minute").alias("from_earlier_minutes"))
     return (
-        instants.withColumn("from_same_day", last_before("url", "day", order="captured_at"))
-        .where("is_revisited")
-        .join(carried, ["url", "day"])
-        .select(*_MOMENT, F.coalesce("from_same_day", "from_earlier_days").alias("response"))
+        instants.withColumn("from_same_minute", last_before("url", "minute", order="captured_at"))
+        .where(F.col("revisits") > 0)
+        .join(carried, ["url", "minute"])
+        .select(*_MOMENT, "revisits", F.coalesce("from_same_minute", "from_earlier_minutes").alias("response"))
     )
 
 

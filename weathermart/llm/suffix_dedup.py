@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from weathermart.llm.arrays import runs
 from weathermart.llm.documents import KEY, KEY_FIELDS, keyed, with_finding
+from weathermart.llm.skew import join_salted
 from weathermart.llm.suffix_runs import Entry, common_prefix, front_code, merge_runs, read_run, sort_run
 from weathermart.llm.tasks import Record, chunks, column_function, map_groups, map_rows, part_count, stage
 from weathermart.sources.scratch import discard
@@ -148,7 +149,7 @@ def _with_shared_core(stretches: DataFrame, crowd: int) -> DataFrame:
     occurrences = F.when(F.col("end") - F.col("start") > F.col("size"), 2).otherwise(1)
     contents = stretches.groupBy("core", "content").agg(F.sum(occurrences).alias("occurrences"))
     cores = contents.groupBy("core").agg(F.sum("occurrences").alias("total"), (F.count("*") > crowd).alias("crowded"))
-    return stretches.join(stage(cores.where(F.col("total") > 1).drop("total")), "core")
+    return join_salted(stretches, stage(cores.where(F.col("total") > 1)), ["core"], "total")
 
 
 def _excerpts(rows: Iterator[Record]) -> Iterator[tuple]:

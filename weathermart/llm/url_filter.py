@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from weathermart.llm.expressions import let
 from weathermart.llm.urls import ascii_lower, canonical_url, host_of, path_of, resolved
 from weathermart.operators.components import connected_components
-from weathermart.operators.joins import broadcast_if_small, look_up
+from weathermart.operators.joins import look_up
 from weathermart.sources.scratch import discard, materialize
 
 ALLOW, BLOCK = "allow", "block"
@@ -50,7 +50,8 @@ def judge_pages(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None
     verdict = F.coalesce("verdict", F.when(through.isNotNull(), BLOCK))
     found = look_up(classed, blocked, ["root"], "left")
     found = found.select("url", "rule", verdict.alias("verdict"), through.alias("blocked_through"))
-    decided = broadcast_if_small(found.where(F.col("verdict").isNotNull()))
+    decided = found.where(F.col("verdict").isNotNull())
+    joined = look_up(pages.select("url", F.struct("*").alias("page")), decided, ["url"], "left")
     discard(links, addresses, ruled, roots, classed)
 
     judged = (
@@ -61,7 +62,6 @@ def judge_pages(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None
         .withField("verdict", F.coalesce("verdict", F.lit(ALLOW)))
         .withField("blocked_through", F.col("blocked_through"))
     )
-    joined = pages.select("url", F.struct("*").alias("page")).join(decided, "url", "left")
     return joined.select(judged.alias("page")).select("page.*")
 
 
@@ -87,8 +87,7 @@ def _with_best_rule(addresses: DataFrame, rules: DataFrame) -> DataFrame:
     name = F.concat("domain", "start")
     candidate = F.struct(F.length(name), F.col("verdict") == ALLOW, name.alias("rule"), "verdict")
     return (
-        addresses.withColumn("domain", F.explode(domains))
-        .join(broadcast_if_small(rules), "domain", "left")
+        look_up(addresses.withColumn("domain", F.explode(domains)), rules, ["domain"], "left")
         .groupBy("url", "node")
         .agg(F.max(F.when(F.col("path").startswith(F.col("start")), candidate)).alias("best"))
         .select("url", "node", "best.rule", "best.verdict")
