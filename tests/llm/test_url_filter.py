@@ -1,4 +1,4 @@
-from urllib.parse import urljoin
+from urllib.parse import quote, urljoin
 
 from pyspark.sql import functions as F
 
@@ -76,6 +76,26 @@ def test_canonical_forms(spark):
     assert dict(urls.select("url", canonical_url(F.col("url"))).collect()) == expected
 
 
+def test_escapes_are_written_in_one_way(spark):
+    expected = {f"http://site.test/a%{code:02x}b": f"site.test/a{quote(bytes([code]), '')}b" for code in range(256)}
+    expected |= {
+        "http://%53ite.test/a/%2e%2E/b?%75tm_source=x&q=%3d": "site.test/b?q=%3D",
+        "http://site.test/100%/%zz/%é/%4": "site.test/100%/%zz/%é/%4",
+        "http://site.test/%2541": "site.test/%2541",
+        "%41": None,
+        None: None,
+    }
+    urls = spark.createDataFrame([(url,) for url in expected], "url string")
+    assert dict(urls.select("url", canonical_url(F.col("url"))).collect()) == expected
+
+
+def test_a_block_reaches_an_address_that_hides_behind_escapes(spark):
+    urls = ["http://site.test/ads/1", "http://site.test/%61ds/1", "http://site.test/ads%2F1"]
+    pages = spark.createDataFrame([(url, None) for url in urls], "url string, html string")
+    judged = judge_pages(pages, spark.createDataFrame([("block", "site.test", "/ads/")], RULE_SCHEMA))
+    assert dict(judged.select("url", "verdict").collect()) == dict(zip(urls, ["block", "block", "allow"]))
+
+
 def test_links_resolve_as_in_the_standard_library(spark):
     references = ["g", "./g/", "/g", "//other.test/g", "?y", "#s", "", "..", "../../../g", "https://other.test"]
     bases = ["http://site.test/b/c/d?q", "https://site.test"]

@@ -14,6 +14,10 @@ _PARTS = r"(?s)\A(.*?)://([^/?#]*)([^?#]*)\??([^#]*)"
 # Query parameters that track a visitor and do not select a page.
 _TRACKING = r"(?i)\A(?:utm_\w+|gclid|fbclid|msclkid)(?:=|\z)"
 
+_ESCAPE = r"%\p{XDigit}{2}"
+# The escapes of letters, digits and -._~, which mean the same as the characters (RFC 3986, section 2.3).
+_NEEDLESS_ESCAPE = r"\A%(?:2[DE]|3[0-9]|[46][1-9A-F]|[57][0-9A]|5F|7E)"
+
 
 def ascii_lower(text: Column) -> Column:
     """The text with A-Z in lower case and every other letter left alone."""
@@ -34,8 +38,26 @@ def canonical_url(url: Column) -> Column:
     """One key for the spellings of an address, as web archives use it; null if the URL has no host.
 
     It drops http and https with their default ports, a user name, ``www.``, the fragment, tracking parameters and
-    dot segments, and sorts the query. The case of the path and a slash at its end do count.
+    dot segments, writes percent escapes in one way and sorts the query. The case of the path, a slash at its end and
+    the escaping of a delimiter do count.
     """
+    return let(_with_uniform_escapes(url), _address_key)
+
+
+def _with_uniform_escapes(url: Column) -> Column:
+    """Decode the needless escapes and write the others in upper case. A stray ``%`` stays."""
+
+    def uniform(piece: Column) -> Column:
+        escape, rest = F.upper(F.substring(piece, 1, 3)), F.substr(piece, F.lit(4))
+        decoded = F.unhex(F.substring(piece, 2, 2)).cast("string")
+        start = F.when(escape.rlike(_NEEDLESS_ESCAPE), decoded).otherwise(escape)
+        return F.when(piece.rlike(rf"\A{_ESCAPE}"), F.concat(start, rest)).otherwise(piece)
+
+    pieces = F.split(url, f"(?={_ESCAPE})")
+    return F.when(url.contains("%"), F.array_join(F.transform(pieces, uniform), "")).otherwise(url)
+
+
+def _address_key(url: Column) -> Column:
     scheme = ascii_lower(F.trim(_part(url, 1)))
     default_port = F.when(scheme == "http", r":80\z").when(scheme == "https", r":443\z").otherwise(r":\z")
     host = F.regexp_replace(F.regexp_replace(host_of(url), default_port, F.lit("")), r"\A(?:.*@)?(?:www\.)?|\.\z", "")
