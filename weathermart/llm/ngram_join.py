@@ -30,6 +30,8 @@ from weathermart.sources.scratch import discard
 BLOCK_SHINGLES = 300_000
 
 _SHINGLES_PER_PART = 1 << 20
+# In this layout the bytes that change from one holder to the next lie together, so the shuffle compresses them better.
+_HOLDER = np.dtype([("variant", "<i4"), ("doc", "<i8")])
 
 
 def link_documents(
@@ -61,7 +63,7 @@ def _linked(docs: DataFrame, words: int, percent: int, block_shingles: int) -> D
     nodes = stage(equal_sets.agg(F.min("doc").alias("doc"), F.count("*").alias("copies")))
 
     parts = part_count(docs, nodes.agg(F.sum("n_shingles")).first()[0] or 0, _SHINGLES_PER_PART)
-    schema = "part long, shingle binary, doc binary, variant binary, is_shared binary"
+    schema = "part long, shingle binary, holder binary, is_shared binary"
     # Where a posting goes depends on the rows beside it, so a task that is run again must see them in the same order.
     in_order = texts.sortWithinPartitions("doc", "text_variant")
     postings = map_batches(in_order, partial(_deal_postings, words=words, parts=parts), schema)
@@ -115,19 +117,16 @@ def _deal_postings(batches: Batches, words: int, parts: int) -> Batches:
     documents = (pair for batch in batches for pair in zip(batch["doc"].tolist(), shingle_sets(batch["text"], words)))
     for chunk in chunks(documents, lambda pair: len(pair[1]) + 50, _SHINGLES_PER_PART // 2):
         lowest_of_equals = {_identity(own): (doc, own) for doc, own in sorted(chunk, key=lambda pair: -pair[0])}
-        ids, sets = zip(*lowest_of_equals.values())
-        variants = np.array([variant for _, variant in lowest_of_equals], np.int32)
-        shingles, sizes = np.concatenate(sets), [len(own) for own in sets]
-        owners = np.repeat(np.array(ids, np.int64), sizes)
+        keys = np.array([(variant, doc) for (_, variant), (doc, _) in lowest_of_equals.items()], _HOLDER)
+        sets = [own for _, own in lowest_of_equals.values()]
+        shingles, holders = np.concatenate(sets), keys.repeat([len(own) for own in sets])
 
         repeated, later = _repeated(shingles)
         is_shared = np.zeros(len(shingles), np.uint8)
         is_shared[repeated] = 1
         routes = shingles.copy()
-        routes[later] = mix(owners[later].view(np.uint64))
-        yield deal(
-            routes % np.uint64(parts), shingle=shingles, doc=owners, variant=variants.repeat(sizes), is_shared=is_shared
-        )
+        routes[later] = mix(holders["doc"][later].view(np.uint64))
+        yield deal(routes % np.uint64(parts), shingle=shingles, holder=holders, is_shared=is_shared)
 
 
 def _repeated(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -143,8 +142,8 @@ def _keep_shared(part: pa.Table) -> pa.Table:
     """The postings of one part whose shingle another document holds as well."""
     shingles, kept = dealt(part, "shingle", np.int64), dealt(part, "is_shared", np.uint8) > 0
     kept[_repeated(shingles)[0]] = True
-    ids, variants = dealt(part, "doc", np.int64)[kept], dealt(part, "variant", np.int32)[kept]
-    return pa.table({"doc": ids, "variant": variants, "shingle": shingles[kept]})
+    holders = dealt(part, "holder", _HOLDER)
+    return pa.table({**{name: holders[name][kept] for name in KEY}, "shingle": shingles[kept]})
 
 
 def _ordered_sets(shared: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:

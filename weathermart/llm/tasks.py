@@ -140,12 +140,12 @@ def deal(parts: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
     packed = {"part": pa.array(parts[order[starts]].astype(np.int64))}
     for name, values in columns.items():
         offsets = (np.append(starts, len(order)) * values.itemsize).astype(np.int32)
-        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values[order])]
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values.take(order))]
         packed[name] = pa.Array.from_buffers(pa.binary(), len(starts), buffers)
     return pa.record_batch(packed)
 
 
-def dealt(part: pa.Table, name: str, kind: type) -> np.ndarray:
+def dealt(part: pa.Table, name: str, kind: type | np.dtype) -> np.ndarray:
     """One column of all the records that were dealt to a part."""
     return np.frombuffer(b"".join(part[name].to_pylist()), kind)
 
