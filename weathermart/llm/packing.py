@@ -1,40 +1,62 @@
 """Packing documents into training sequences so that related documents share a window.
 
-The corpus is cut into shards of a few megabytes, with documents routed by their most telling word. Each shard holds
-a BM25 inverted index of its documents, weighted by the statistics of the whole corpus. A window starts with a seed
-document, which queries its shard; the best unused neighbours follow until the window is full. What does not fit of
-the last one seeds the next window, so only the last sequence of a shard needs padding.
+A window starts with a seed document. Its best unused BM25 neighbours in the whole corpus follow until the window is
+full. What does not fit of the last one seeds the next window if its neighbours are at hand. Otherwise it counts as
+unused and is first in line to be a seed. So only the last sequence needs padding.
+
+The work goes in passes. A block of seeds searches all shards of the index, and one task fills their windows, one
+after the other, from lists of document numbers whose total size is bounded. A seed whose list has been used up by
+earlier windows takes nothing and asks again later, so the length of the lists never costs a neighbour.
 """
 
 from __future__ import annotations
 
+import logging
+import math
 import struct
+from collections import defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import partial
+from contextlib import contextmanager
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from weathermart.llm.arrays import mix, offsets_of, owners_of, ranges, runs, tally
+from weathermart.llm.bm25 import LAST_DOC, CorpusStatistics, Queries, ShardIndex, document_frequencies, integers, search
 from weathermart.llm.bpe import vocabulary_path
 from weathermart.llm.bulk_tokens import BulkTokenizer
-from weathermart.llm.tasks import CHUNK_BYTES, Batches, Record, chunks, map_batches, map_groups, text_chunks
-from weathermart.llm.words import COUNTER_BITS, split_words, word_counts
+from weathermart.llm.tasks import Record, chunks, map_groups, map_rows, stage
+from weathermart.operators.joins import BROADCAST_BYTES
+from weathermart.sources.scratch import discard
+
+log = logging.getLogger(__name__)
 
 WINDOW = 2048
 END_OF_DOCUMENT = 1
 SHARD_BYTES = 8 << 20
-QUERY_TERMS = 64
-
-# The usual BM25 constants: how soon a term's count saturates, and how much a document's length discounts it.
-SATURATION, LENGTH_DISCOUNT = 1.2, 0.75
 
 _ID_BYTES = 4
 _BYTES_PER_ROW = 500
+_BYTES_PER_CANDIDATE = 16
+_SHARDS_PER_BLOCK = 4
+_MOST_TABLES = 64
+_TOKENIZED_AT_ONCE = 2 << 20
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+_SHARDS = pa.schema(
+    [
+        *((name, pa.int64()) for name in ("shard", "n_terms")),
+        ("index", pa.binary()),
+        ("key", pa.list_(pa.binary())),
+        *((name, pa.list_(pa.int64())) for name in ("size", "doc_tokens")),
+    ]
+)
+_QUERIES = pa.schema([("doc", pa.int64()), ("terms", pa.binary())])
+_PLACES = pa.schema(
+    [*((name, pa.int64()) for name in ("doc", "left", "length", "sequence_id", "offset")), ("is_seed", pa.bool_())]
+)
 _PIECES = pa.schema(
     [
         *((name, pa.int64()) for name in ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset")),
@@ -49,43 +71,44 @@ def pack(
     window: int = WINDOW,
     end_id: int = END_OF_DOCUMENT,
     shard_bytes: int = SHARD_BYTES,
-    query_terms: int = QUERY_TERMS,
-    counter_bits: int = COUNTER_BITS,
 ) -> DataFrame:
     """Cut the ids of every document, followed by ``end_id``, into pieces of sequences of at most ``window`` ids.
 
     Returns a row per piece: ``doc_id``, ``start`` and ``length`` within the document's ``doc_tokens`` ids,
     ``sequence_id`` and ``offset`` there, and the ``ids`` as little-endian 32-bit integers. Every input row is a
-    document, even a repeated one; a null or empty text is just ``end_id``. A seed's query is made of its
-    ``query_terms`` weightiest terms that another document of the shard has too. Words are hashed to
-    ``2 ** counter_bits`` terms.
+    document, even a repeated one; a null or empty text is just ``end_id``. A seed's query is made of all its
+    distinct words. The low 32 bits of ``sequence_id`` count the windows as they were filled, and the others name
+    the seed's shard. ``shard_bytes`` sizes what a task holds at once, not how far a seed searches.
     """
     if window < 1:
         raise ValueError("window must be positive")
-    context = docs.sparkSession.sparkContext
     documents, size = docs.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
-    holders = word_counts(docs, counter_bits, once_per_text=True)
-    corpus = context.broadcast(CorpusStatistics(holders, documents, size or 0))
-    tokenizer = context.broadcast(BulkTokenizer(tokenizer_path or vocabulary_path()))
+    if documents > LAST_DOC:
+        raise OverflowError("Too many documents to number")
+    corpus = CorpusStatistics(documents, size or 0)
+    tokenizer = docs.sparkSession.sparkContext.broadcast(BulkTokenizer(tokenizer_path or vocabulary_path()))
 
     text = F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text")
-    texts = docs.select(F.col("doc_id").cast("long"), text, F.xxhash64("doc_id", "text").alias("salt"))
-    route = partial(_route, corpus=corpus, shard_bytes=shard_bytes)
-    routed = map_batches(texts, route, "doc_id long, text binary, salt long, shard long")
+    key = F.unhex(F.sha2(F.concat(F.format_string("%d:", "doc_id").cast("binary"), "text"), 256))
+    texts = docs.select(F.col("doc_id").cast("long"), text).withColumn("key", key)
+    with _small_batches(docs.sparkSession):
+        index, members = _index(texts, corpus, tokenizer, shard_bytes)
+        places = _lay_out(index, members, corpus, window, shard_bytes)
+    discard(index)
 
-    def pack_shard(rows: Iterator[Record]) -> Iterator[tuple]:
-        sequence, ending = -1, struct.pack("<I", end_id)
-        for shard in chunks(rows, lambda row: len(row["text"]) + _BYTES_PER_ROW, 3 * shard_bytes // 2):
-            shard_texts = [row["text"] for row in shard]
-            ids = [own + ending for own in tokenizer.value.encode(shard_texts)]
-            lengths = [len(own) // _ID_BYTES for own in ids]
-            index = ShardIndex(shard_texts, corpus.value, query_terms)
-            for member, start, length, offset in fill_windows(index, lengths, window):
-                sequence += offset == 0
-                piece, row = ids[member][start * _ID_BYTES : (start + length) * _ID_BYTES], shard[member]
-                yield row["doc_id"], start, length, lengths[member], row["shard"] << 32 | sequence, offset, piece
+    def cut(rows: Iterator[Record]) -> Iterator[tuple]:
+        for chunk in chunks(rows, _row_bytes, _TOKENIZED_AT_ONCE):
+            for row, own in zip(chunk, tokenizer.value.encode([row["text"] for row in chunk])):
+                ids = own + struct.pack("<I", end_id)
+                doc_tokens = len(ids) // _ID_BYTES
+                for left, length, sequence_id, offset in row["places"].reshape(-1, 4).tolist():
+                    start = doc_tokens - left
+                    piece = ids[start * _ID_BYTES : (start + length) * _ID_BYTES]
+                    yield row["doc_id"], start, length, doc_tokens, sequence_id, offset, piece
 
-    return map_groups(routed, ["shard"], ["doc_id", "salt"], pack_shard, _PIECES)
+    own_places = F.flatten(F.collect_list(F.array("left", "length", "sequence_id", "offset"))).alias("places")
+    by_document = places.groupBy("doc").agg(own_places).join(members, "doc").select("key", "places")
+    return map_rows(by_document.join(texts.dropDuplicates(["key"]), "key"), cut, _PIECES)
 
 
 def sequences(pieces: DataFrame, window: int = WINDOW, pad_id: int = 0) -> DataFrame:
@@ -99,87 +122,160 @@ def sequences(pieces: DataFrame, window: int = WINDOW, pad_id: int = 0) -> DataF
     return joined.withColumn("ids", F.when(F.bit_count("n_tokens") == 1, F.col("ids")).otherwise(padded))
 
 
-@dataclass(frozen=True)
-class CorpusStatistics:
-    """What BM25 needs of the whole corpus. A term is a word's slot in ``holders``, which counts its documents."""
-
-    holders: np.ndarray
-    documents: int
-    size: int
-
-    def weighted_terms(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each text's number of distinct terms, then all those terms and their BM25 weights. Length is in bytes."""
-        words = split_words(texts)
-        owners, terms, counts = tally(owners_of(words.per_text), words.slots(len(self.holders).bit_length() - 1))
-        holders = np.minimum(self.holders[terms], self.documents)
-        rarity = np.log1p((self.documents - holders + 0.5) / (holders + 0.5))
-        relative_lengths = np.array([len(text) for text in texts], np.float32) * (self.documents / max(self.size, 1))
-        damping = SATURATION * (1 - LENGTH_DISCOUNT + LENGTH_DISCOUNT * relative_lengths)
-        counts = counts.astype(np.float32)
-        weights = rarity * counts * (SATURATION + 1) / (counts + damping[owners])
-        return np.bincount(owners, minlength=len(texts)), terms, weights
-
-
-class ShardIndex:
-    """The inverted index of one shard."""
-
-    def __init__(self, texts: list[bytes], corpus: CorpusStatistics, query_terms: int) -> None:
-        parts = [corpus.weighted_terms(chunk) for chunk in chunks(texts, len, CHUNK_BYTES)]
-        per_text, terms, weights = (np.concatenate(column) for column in zip(*parts))
-        by_term = np.sort(terms << 32 | np.arange(len(terms)))
-        self.list_starts, self.list_lengths = runs(by_term >> 32)
-        by_term &= 0xFFFFFFFF
-        self.documents, self.weights = owners_of(per_text)[by_term], weights[by_term]
-        self.lists = np.empty(len(terms), np.int32)
-        self.lists[by_term] = owners_of(self.list_lengths)
-        self.query_weights = np.where((self.list_lengths > 1)[self.lists], weights, 0)
-        self.offsets, self.query_terms = offsets_of(per_text), query_terms
-
-    def scores(self, seed: int) -> np.ndarray:
-        """The BM25 score of every document of the shard for the seed's query."""
-        own = slice(self.offsets[seed], self.offsets[seed + 1])
-        query = self.lists[own]
-        if len(query) > self.query_terms:
-            query = query[self.query_weights[own].argpartition(-self.query_terms)[-self.query_terms :]]
-        postings = ranges(self.list_starts[query], self.list_lengths[query])
-        return np.bincount(self.documents[postings], self.weights[postings], len(self.offsets) - 1)
-
-
-def fill_windows(index: ShardIndex, lengths: list[int], window: int) -> Iterator[tuple[int, int, int, int]]:
-    """Yield pieces as (document, start, length, offset in the window). Ties go to the first document."""
-    unused = np.ones(len(lengths), bool)
-    document, seed, offset, scores = 0, 0, 0, None
-    for _ in lengths:
-        unused[document], start = False, 0
-        while start < lengths[document]:
-            if offset == 0:
-                seed, scores = document, None
-            length = min(lengths[document] - start, window - offset)
-            yield document, start, length, offset
-            start, offset = start + length, (offset + length) % window
-        if scores is None:
-            scores = np.where(unused, index.scores(seed), -1)
-        scores[document] = -1
-        document = int(scores.argmax())
-
-
-def _route(batches: Batches, corpus: Broadcast[CorpusStatistics], shard_bytes: int) -> Batches:
-    """Add each document's shard, by its weightiest term that others have too.
-
-    The documents of a term are salted so that they come to an eighth of a shard at most, if all are of this size.
+def fill_windows(
+    seeds: np.ndarray, lists: np.ndarray, left: np.ndarray, window: int, *, lists_are_whole: bool
+) -> Iterator[tuple[int, int, int, int]]:
+    """Yield pieces as (document, ids it had left, length, offset in the window), and take them off ``left``.
+
+    A seed whose list cannot fill its window is passed over, unless the list names every unused document.
     """
-    statistics = corpus.value
-    shards = (statistics.size + statistics.documents * _BYTES_PER_ROW) // shard_bytes + 1
-    for batch in batches:
-        for rows, texts in text_chunks(batch["text"]):
-            per_text, terms, weights = statistics.weighted_terms(texts)
-            weights[statistics.holders[terms] < 2] = 0
-            worded = np.flatnonzero(per_text)
-            # Non-negative floats order as their bits do, so one maximum finds the best weight and its term.
-            ranked = weights.view(np.int32).astype(np.int64) << 32 | terms
-            topics = np.maximum.reduceat(ranked, offsets_of(per_text)[worded]) & 0xFFFFFFFF
-            sizes = np.array([len(text) + _BYTES_PER_ROW for text in texts])[worded]
-            salts = (8 * sizes * statistics.holders[topics] // shard_bytes + 1).astype(np.int64)
-            routes = batch["salt"][rows].to_numpy().copy()
-            routes[worded] = topics << 32 | routes[worded] % salts
-            yield batch[rows].append_column("shard", pa.array(mix(routes.view(np.uint64)).view(np.int64) % shards))
+
+    def take(document: int, offset: int) -> tuple[int, int, int, int]:
+        before = int(left[document])
+        length = min(before, window - offset)
+        left[document] -= length
+        return document, before, length, offset
+
+    def own_windows(document: int) -> Iterator[tuple[int, int, int, int]]:
+        while left[document] >= window:
+            yield take(document, 0)
+
+    list_of = dict(zip(seeds, lists))
+    for seed in seeds:
+        yield from own_windows(seed)
+        while left[seed] and seed in list_of:
+            neighbours = list_of[seed]
+            line = np.append(seed, neighbours[(left[neighbours] > 0) & (neighbours != seed)])
+            ends = left[line].cumsum()
+            if ends[-1] < window and not lists_are_whole:
+                break
+            offsets = ends - left[line]
+            for document, offset in zip(line, offsets[offsets < window].tolist()):
+                yield take(document, offset)
+            seed = document
+            yield from own_windows(seed)
+
+
+@contextmanager
+def _small_batches(spark: SparkSession) -> Iterator[None]:
+    """Hand a task its shards one at a time, where Spark would gather many of these large rows in a batch."""
+    before = spark.conf.get(_BATCH_BYTES)
+    spark.conf.set(_BATCH_BYTES, "1m")
+    try:
+        yield
+    finally:
+        spark.conf.set(_BATCH_BYTES, before)
+
+
+def _row_bytes(row: Record) -> int:
+    return len(row["text"]) + _BYTES_PER_ROW
+
+
+def _index(
+    texts: DataFrame, corpus: CorpusStatistics, tokenizer: Broadcast[BulkTokenizer], shard_bytes: int
+) -> tuple[DataFrame, DataFrame]:
+    """A stored row per shard of the index, and one per document, which is numbered as ``doc``."""
+    groups = (corpus.size + corpus.documents * _BYTES_PER_ROW) // shard_bytes + 1
+
+    def build(rows: Iterator[Record]) -> Iterator[tuple]:
+        for number, shard in enumerate(chunks(rows, _row_bytes, 3 * shard_bytes // 2)):
+            own = [row["text"] for row in shard]
+            encoded = map(tokenizer.value.encode, chunks(own, len, _TOKENIZED_AT_ONCE))
+            index, lengths = ShardIndex.of(own), [len(ids) // _ID_BYTES + 1 for some in encoded for ids in some]
+            members = [row["key"] for row in shard], index.sizes.tolist(), lengths
+            yield number * groups + shard[0]["group"], len(index.terms), index.to_bytes(), *members
+
+    grouped = texts.withColumn("group", F.pmod(F.xxhash64("key"), F.lit(groups)))
+    shards = stage(map_groups(grouped, ["group"], ["doc_id", "key"], build, _SHARDS))
+    first = F.sum("count").over(Window.orderBy("shard")) - F.col("count")
+    firsts = shards.select("shard", F.size("size").alias("count")).select("shard", first.alias("first"))
+    totals = stage(document_frequencies(shards).join(firsts, "shard"))
+    index = stage(shards.select("shard", "index").join(totals, "shard"))
+    listed = shards.select("shard", F.posexplode(F.arrays_zip("key", "size", "doc_tokens")))
+    doc = (F.col("first") + F.col("pos")).alias("doc")
+    members = stage(listed.join(totals.select("shard", "first"), "shard").select(doc, "shard", "col.*"))
+    discard(shards, totals)
+    return index, members
+
+
+def _lay_out(
+    index: DataFrame, members: DataFrame, corpus: CorpusStatistics, window: int, shard_bytes: int
+) -> DataFrame:
+    """The places of all pieces. Lists grow, and blocks shrink to match, while many seeds have to ask again."""
+    spark, count, windows, hits = index.sparkSession, corpus.documents, 0, shard_bytes // 4 + 1
+    unused = stage(members.drop("key").withColumn("left", F.col("doc_tokens")))
+    tables, depth = [stage(spark.createDataFrame(_PLACES.empty_table()))], math.isqrt(hits) // 4 + 1
+    while count:
+        depth = count if count * count <= hits else min(depth, count)
+        in_line = unused.orderBy(F.col("left") == F.col("doc_tokens"), F.xxhash64("doc", F.lit(windows)), "doc")
+        waiting = in_line.limit(max(hits // depth, 1)).select("doc", "shard", "size", "left").collect()
+        seeds = next(chunks(waiting, lambda seed: seed.size + _BYTES_PER_ROW, _SHARDS_PER_BLOCK * shard_bytes))
+        seeds.sort()
+        queries = spark.sparkContext.broadcast(_queries(index, seeds))
+        lists = search(index.join(_candidates(unused, count), "shard"), queries, corpus, depth)
+
+        fill = partial(_fill, seeds=seeds, window=window, windows=windows, lists_are_whole=depth == count)
+        seen, is_last = Observation(), F.col("left") == F.col("length")
+        tallies = {"windows": F.col("offset") == 0, "documents": is_last, "seeds": is_last & F.col("is_seed")}
+        places = map_rows(lists.repartition(1), fill, _PLACES)
+        tables.append(stage(places.observe(seen, *(F.count_if(own).alias(name) for name, own in tallies.items()))))
+        queries.destroy()
+        count, windows = count - seen.get["documents"], windows + seen.get["windows"]
+        log.info("Placed %d of %d seeds from lists of %d; %d unused", seen.get["seeds"], len(seeds), depth, count)
+        if windows > 1 << 32:
+            raise OverflowError("Too many sequences to number")
+        if seen.get["seeds"] < len(seeds) / 2:
+            depth *= 2
+        elif seen.get["seeds"] > 0.95 * len(seeds):
+            depth = max(depth // 2, math.isqrt(hits) // 8 + 1)
+
+        taken = tables[-1].groupBy("doc").agg(F.sum("length").alias("taken"))
+        rest = unused.join(taken, "doc", "left").withColumn("left", F.col("left") - F.coalesce("taken", F.lit(0)))
+        spent, unused = [unused], stage(rest.where(F.col("left") > 0).drop("taken"))
+        if len(tables) >= _MOST_TABLES:
+            spent, tables = spent + tables, [stage(reduce(DataFrame.union, tables))]
+        discard(*spent)
+    discard(unused)
+    return reduce(DataFrame.union, tables)
+
+
+def _queries(index: DataFrame, seeds: list[Row]) -> Queries:
+    """The terms of a sorted block of seeds, read from their shards."""
+    by_shard = defaultdict(list)
+    for seed in seeds:
+        by_shard[seed.shard].append(seed.doc)
+
+    def read(rows: Iterator[Record]) -> Iterator[tuple]:
+        for row in rows:
+            if own := by_shard.get(row["shard"]):
+                terms = ShardIndex.from_bytes(row["index"]).terms_of([doc - row["first"] for doc in own])
+                yield from zip(own, map(np.ndarray.tobytes, terms))
+
+    shards = index.drop("holders").coalesce(index.sparkSession.sparkContext.defaultParallelism)
+    found = dict(map_rows(shards, read, _QUERIES).collect())
+    return Queries.of([np.frombuffer(found[seed.doc], np.uint64) for seed in seeds])
+
+
+def _candidates(unused: DataFrame, count: int) -> DataFrame:
+    """Each shard's unused ``docs``, with the ids they have left as ``values``. Broadcast if their count allows."""
+    listed = unused.groupBy("shard").agg(F.sort_array(F.collect_list(F.struct("doc", "left"))).alias("own"))
+    candidates = listed.select("shard", F.col("own.doc").alias("docs"), F.col("own.left").alias("values"))
+    return F.broadcast(candidates) if count * _BYTES_PER_CANDIDATE <= BROADCAST_BYTES else candidates
+
+
+def _fill(
+    lists: Iterator[Record], seeds: list[Row], window: int, windows: int, lists_are_whole: bool
+) -> Iterator[tuple]:
+    """The places of the pieces that a block of seeds adds to the ``windows`` filled so far."""
+    rows = sorted(lists, key=lambda row: row["query"])
+    seed_docs, seed_shards, _, seed_left = np.array(seeds).T
+    docs, firsts = np.unique(np.append(integers(rows, "docs"), seed_docs), return_index=True)
+    left = np.append(integers(rows, "values"), seed_left)[firsts]
+    hits = docs.searchsorted(integers(rows, "hits")).reshape(len(seeds), -1)
+    shards, shard = dict(zip(seed_docs.tolist(), seed_shards.tolist())), None
+    pieces = fill_windows(docs.searchsorted(seed_docs), hits, left, window, lists_are_whole=lists_are_whole)
+    for document, before, length, offset in pieces:
+        doc = int(docs[document])
+        if offset == 0:
+            shard, windows = shards.get(doc, shard), windows + 1
+        yield doc, before, length, shard << 32 | windows - 1, offset, doc in shards
