@@ -10,7 +10,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 
-from weathermart.llm.arrays import mix, offsets_of, owners_of, tally
+from weathermart.llm.arrays import mix, offsets_of
 from weathermart.llm.tasks import Batches, Record, deal, map_batches, map_groups, part_count, text_chunks
 
 COUNTER_BITS = 22
@@ -60,7 +60,7 @@ def split_words(texts: list[bytes]) -> Words:
     return Words(hashes, lengths, np.diff(np.searchsorted(starts, text_starts)))
 
 
-def word_counts(docs: DataFrame, bits: int = COUNTER_BITS, *, once_per_text: bool = False) -> np.ndarray:
+def word_counts(docs: DataFrame, bits: int = COUNTER_BITS) -> np.ndarray:
     """Count the words of all texts in ``2 ** bits`` hashed counters, a size that does not depend on the corpus.
 
     Words that share a counter add up, so a count is an upper bound. Each task sums its own texts first.
@@ -72,9 +72,7 @@ def word_counts(docs: DataFrame, bits: int = COUNTER_BITS, *, once_per_text: boo
         counters = np.zeros(1 << bits, np.int64)
         for batch in batches:
             for _, texts in text_chunks(batch["text"]):
-                words = split_words(texts)
-                slots = words.slots(bits)
-                np.add.at(counters, tally(owners_of(words.per_text), slots)[1] if once_per_text else slots, 1)
+                np.add.at(counters, split_words(texts).slots(bits), 1)
         used = np.flatnonzero(counters)
         yield deal(used // per_part, slots=(used % per_part).astype(np.int32), counts=counters[used])
 
