@@ -100,6 +100,27 @@ def test_a_quote_that_is_never_closed_swallows_no_records(spark, tmp_path):
     assert values(read_export(spark, str(tmp_path / "apps.csv")), "app") == ["A", "B", "C", "open,2"]
 
 
+def test_one_file_is_joined_up_by_many_tasks_wherever_its_blocks_end(spark, tmp_path):
+    chance = random.Random(6)
+    names = ["a" + "".join(chance.choices('b,"\n', k=chance.randrange(30))) for _ in range(60)] + ["long\n" * 60]
+    rows = [(name, str(number)) for number, name in enumerate(names)]
+    after_open_quote = [(f"late{number}", "1") for number in range(30)]
+    csv.writer(text := io.StringIO(), lineterminator="\n").writerows([("App", "Reviews"), *rows])
+    (tmp_path / "apps.csv").write_text(text.getvalue() + '"open,2\n' + "\n".join(map(",".join, after_open_quote)))
+    options = {"spark.sql.files.maxPartitionBytes": "50", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in options}
+    try:
+        for name, value in options.items():
+            spark.conf.set(name, value)
+        found = read_export(spark, str(tmp_path / "apps.csv")).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    found.sort(key=lambda row: row.record_id)
+    assert [(row.app, row.reviews) for row in found] == [*rows, ("open,2", None), *after_open_quote]
+    assert len({row.task for row in found}) > 1
+
+
 def test_the_first_export_with_an_app_seeds_the_first_record_of_each_name(warehouse, tmp_path):
     contents = {
         "empty.csv": b"",

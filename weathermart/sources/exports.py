@@ -1,7 +1,7 @@
 """CSV exports of the app store's catalogue.
 
 An export is one file, or a folder of files that all start with the same header and follow each other in name
-order. Fields may hold line breaks, so one task joins up the lines of a file: deliver a large export in parts.
+order. Fields may hold line breaks, also across the blocks in which Spark reads a large file.
 """
 
 from __future__ import annotations
@@ -9,7 +9,7 @@ from __future__ import annotations
 import csv
 import logging
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from weathermart.functions.text import csv_fields, leaves_quote_open, unquote
@@ -43,27 +43,32 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
 def _records(lines: DataFrame) -> DataFrame:
     """Join the lines that a quoted field spans. A quote that its file never closes reaches only to its line's end.
 
-    Whether a line ends inside quotes is either the same however it starts, or it keeps or flips the state. So the
-    state follows from the last line of the first kind and the number of flips since.
+    Each block of a file is worked out both as if it began outside quotes and as if it began inside. Only one summary
+    per block is needed to tell which holds. A record is named by the line that it follows.
     """
-    text, file = F.make_valid_utf8("value"), Window.partitionBy("file").orderBy("line")
-    so_far, earlier = (file.rowsBetween(Window.unboundedPreceding, last) for last in (0, -1))
-    whole_file = file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    opens, stays_open, odd_flips, line = map(F.col, ("opens", "stays_open", "odd_flips", "line"))
-    reset = F.last(F.when(opens == stays_open, opens != odd_flips), ignorenulls=True).over(so_far)
-    record_end = F.when(F.coalesce(reset, F.lit(False)) == odd_flips, line)
-    is_closed = line <= F.max("record_end").over(whole_file)
+    text, line = F.make_valid_utf8("value"), F.col("line")
+    block = Window.partitionBy("file", "block").orderBy("position")
+    earlier = block.rowsBetween(Window.unboundedPreceding, -1)
+    quoted = lines.select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("position"),
+        text.alias("text"),
+        leaves_quote_open(text).alias("opens"),
+        leaves_quote_open(F.concat(F.lit('"'), text)).alias("stays_open"),
+    )
+    in_blocks = (
+        _carry_quotes(quoted, block)
+        .withColumn("line", F.struct("block", F.row_number().over(block).alias("number")))
+        .withColumns({"end_outside": F.when(~F.col("opens"), line), "end_inside": F.when(~F.col("stays_open"), line)})
+        .withColumns({f"last_{end}": F.max(end).over(earlier) for end in ("end_outside", "end_inside")})
+        .withColumn("previous", F.lag(line).over(block))
+    )
+    last_end = F.when(F.col("starts_inside"), F.col("last_end_inside")).otherwise(F.col("last_end_outside"))
+    if_closed = F.when(line <= F.col("final_end"), F.coalesce(last_end, "end_before"))
     return (
-        lines.select(
-            F.col("_metadata.file_path").alias("file"),
-            F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("line"),
-            text.alias("text"),
-            leaves_quote_open(text).alias("opens"),
-            leaves_quote_open(F.concat(F.lit('"'), text)).alias("stays_open"),
-        )
-        .withColumn("odd_flips", F.count_if(opens & ~stays_open).over(so_far) % 2 == 1)
-        .withColumn("record_end", record_end)
-        .withColumn("follows", F.when(is_closed, F.max("record_end").over(earlier)).otherwise(F.lag(line).over(file)))
+        in_blocks.join(_block_starts(in_blocks).repartition("file", "block"), ["file", "block"])
+        .withColumn("follows", if_closed.otherwise(F.coalesce("previous", "line_before")))
         .where(F.col("follows").isNotNull())
         .groupBy("file", "follows")
         .agg(F.array_join(F.sort_array(F.collect_list(F.struct(line, "text")))["text"], "\n").alias("csv_text"))
@@ -71,6 +76,46 @@ def _records(lines: DataFrame) -> DataFrame:
     )
 
 
+def _block_starts(lines: DataFrame) -> DataFrame:
+    """Per block: whether it starts inside quotes, the last line and record end before it, and its file's last end."""
+    file = Window.partitionBy("file").orderBy("block")
+    earlier, whole_file = (file.rowsBetween(Window.unboundedPreceding, to) for to in (-1, Window.unboundedFollowing))
+    blocks = lines.groupBy("file", "block").agg(
+        *(F.max_by(name, "line").alias(name) for name in ("opens", "stays_open")),
+        *(F.max(name).alias(name) for name in ("line", "end_outside", "end_inside")),
+    )
+    end = F.when(F.col("starts_inside"), F.col("end_inside")).otherwise(F.col("end_outside"))
+    return (
+        _carry_quotes(blocks, file)
+        .withColumn("starts_inside", F.lag("opens", 1, False).over(file))
+        .select(
+            "file",
+            "block",
+            "starts_inside",
+            F.lag("line").over(file).alias("line_before"),
+            F.max(end).over(earlier).alias("end_before"),
+            F.max(end).over(whole_file).alias("final_end"),
+        )
+    )
+
+
+def _carry_quotes(rows: DataFrame, in_order: WindowSpec) -> DataFrame:
+    """Make ``opens`` and ``stays_open`` tell of all the text up to a row's end, instead of that row's alone.
+
+    Whether a row ends inside quotes is either the same however it starts, or it keeps or flips the state. So the
+    state follows from the last row of the first kind and the number of flips since.
+    """
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    opens, stays_open, odd_flips = map(F.col, ("opens", "stays_open", "odd_flips"))
+    starts = {"opens": F.lit(False), "stays_open": F.lit(True)}
+    return (
+        rows.withColumn("odd_flips", F.count_if(opens & ~stays_open).over(so_far) % 2 == 1)
+        .withColumn("reset", F.last(F.when(opens == stays_open, opens != odd_flips), ignorenulls=True).over(so_far))
+        .withColumns({name: F.coalesce("reset", start) != odd_flips for name, start in starts.items()})
+        .drop("odd_flips", "reset")
+    )
+
+
 def write_exports(exports: DataFrame, records: DataFrame, folder: str, parts: int | None = None) -> list[str]:
     """Turn archived headers and records back into CSV exports. Returns their paths, oldest first.
 
