@@ -3,6 +3,7 @@ import random
 import pytest
 
 from tests.llm.corpus import edited, frame_of, prose
+from weathermart.llm import line_dedup
 from weathermart.llm.line_dedup import remove_similar_lines
 
 
@@ -46,3 +47,27 @@ def test_the_threshold_null_ids_and_repeated_rows(spark):
 def test_tables_without_words_pass_through(spark, docs):
     rows = remove_similar_lines(frame_of(spark, docs)).orderBy("doc_id").collect()
     assert [(row.doc_id, row.kept_text) for row in rows] == docs
+
+
+@pytest.fixture
+def verified(monkeypatch):
+    """For each pass of the verification, how many copies of lines it was given."""
+    copies, verify = [], line_dedup._verify
+
+    def counting(texts, *settings):
+        copies.append(sum(len(row.homes) for row in texts.collect()))
+        return verify(texts, *settings)
+
+    monkeypatch.setattr(line_dedup, "_verify", counting)
+    return copies
+
+
+@pytest.mark.parametrize("crowd", [1, 20])
+def test_lines_that_only_share_common_words_are_not_fetched(spark, verified, crowd):
+    rng, words = random.Random(3), [f"w{number}" for number in range(80)]
+    lines = [" ".join(rng.sample(words, 20)) for _ in range(1200)]
+    lines += [line.rsplit(" ", 1)[0] for line in lines[:20]]
+    docs = list(enumerate(lines))
+    rows = remove_similar_lines(frame_of(spark, docs), crowd=crowd).collect()
+    assert {row.doc_id: (row.removed_lines, row.kept_text) for row in rows} == brute_force(docs, 80)
+    assert sum(verified) < 100

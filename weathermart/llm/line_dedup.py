@@ -7,7 +7,8 @@ Follows Xiao, Wang, Lin and Yu, "Efficient Similarity Joins for Near Duplicate D
    filters, and a bound on their difference from two bitmaps. Lines that such pairs connect get a common *home*.
 3. Only those lines' texts are fetched. At its home, a line is verified against earlier ones until one matches.
 
-No filter can lose a match. Pairs never leave a task, and a crowd of similar lines costs linear time.
+No filter can lose a match, and every list goes through them, however long. Pairs never leave a task, and the lines
+of a crowd of similar ones are not all compared with each other.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weathermart.llm.arrays import offsets_of, owners_of, ranges, runs, tally, unite
+from weathermart.llm.arrays import mix, offsets_of, owners_of, ranges, runs, tally, unite
 from weathermart.llm.documents import KEY, KEY_FIELDS, keyed, with_finding
 from weathermart.llm.expressions import let
 from weathermart.llm.jaccard import Threshold
@@ -58,7 +59,9 @@ _POSTING = {"word": np.int32, "position": np.int32, "set_id": np.int64, "size":
 _POSTING |= {"low_bits": np.uint64, "high_bits": np.uint64}
 _POSTINGS_PER_PART = 1 << 18
 _PAIRS_AT_ONCE = 1 << 18
-_MOST_CROWDED_WORDS = 1 << 22
+_POSTINGS_PER_CROWD_LINE = 128
+_NEIGHBOURS = 8
+_SMALLEST_CHAIN = 64
 _BYTES_PER_WEIGHT = 2000
 
 
@@ -71,8 +74,8 @@ def remove_similar_lines(
     removed. Lines without words always stay. Rows that are equal in id and text are one document, so neither is
     earlier. Every row is returned with ``removed_lines`` (numbers from 0) and ``kept_text`` (null for a null text).
 
-    ``crowd`` is the most lines that a task compares with each other, and ``counter_bits`` sizes the table of word
-    counts. They affect only the cost.
+    ``crowd`` is the most lines whose texts a task compares with each other, and sizes the blocks of the longest
+    lists. ``counter_bits`` sizes the table of word counts. They affect only the cost.
     """
     later = later_matches(docs, Threshold(percent), crowd, counter_bits)
     by_document = later.groupBy(*KEY).agg(F.sort_array(F.collect_set("line")).alias("removed_lines"))
@@ -94,7 +97,8 @@ def later_matches(docs: DataFrame, threshold: Threshold, crowd: int, counter_bit
     """The document key and ``line`` number of every line that matches an earlier one, possibly more than once."""
     spark = docs.sparkSession
     levels = spark.sparkContext.broadcast(_level(word_counts(docs, counter_bits)))
-    describe = partial(_describe_lines, levels=levels, threshold=threshold, crowd=crowd)
+    block_size = crowd * _POSTINGS_PER_CROWD_LINE
+    describe = partial(_describe_lines, levels=levels, threshold=threshold, block_size=block_size)
     lines = stage(map_batches(keyed(docs, "text"), describe, _LINES))
 
     place = F.struct(*_PLACE)
@@ -105,7 +109,7 @@ def later_matches(docs: DataFrame, threshold: Threshold, crowd: int, counter_bit
     later_copies = stage(with_first.where(place != F.col("first")).select(*_PLACE))
     discard(lines)
 
-    homes = _candidate_homes(sets, threshold, crowd).groupBy("set_id").agg(F.collect_set("home").alias("homes"))
+    homes = _candidate_homes(sets, threshold, block_size).groupBy("set_id").agg(F.collect_set("home").alias("homes"))
     candidates = stage(sets.join(homes, "set_id").select("first.*", "homes"))
     discard(sets)
 
@@ -125,7 +129,7 @@ def _level(counts: np.ndarray | int) -> np.ndarray:
     return np.ceil(5 * np.log2(np.maximum(counts, 1))).astype(np.uint8)
 
 
-def _describe_lines(batches: Batches, levels: Broadcast[np.ndarray], threshold: Threshold, crowd: int) -> Batches:
+def _describe_lines(batches: Batches, levels: Broadcast[np.ndarray], threshold: Threshold, block_size: int) -> Batches:
     """For every line with words: its place, the identity of its set, and its prefix without one-off words."""
     table = levels.value
     for batch in batches:
@@ -146,7 +150,7 @@ def _describe_lines(batches: Batches, levels: Broadcast[np.ndarray], threshold:
             prefix_owners, prefix_levels = owners_of(threshold.prefix(sizes)), rarity[ordered[in_prefix]]
             indexed = prefix_levels > 0
             prefix_offsets = offsets_of(np.bincount(prefix_owners[indexed], minlength=len(sizes)))
-            common = np.bincount(prefix_owners[indexed & (prefix_levels >= _level(crowd))], minlength=len(sizes))
+            common = np.bincount(prefix_owners[indexed & (prefix_levels >= _level(block_size))], minlength=len(sizes))
             # Each word flips one of 128 bits, so two sets differ in at least as many words as bits.
             bit = hashes >> np.uint64(32) & np.uint64(127)
             documents = owners_of(per_document)[owners[starts]]
@@ -165,64 +169,91 @@ def _describe_lines(batches: Batches, levels: Broadcast[np.ndarray], threshold:
             )
 
 
-def _candidate_homes(sets: DataFrame, threshold: Threshold, crowd: int) -> DataFrame:
+def _candidate_homes(sets: DataFrame, threshold: Threshold, block_size: int) -> DataFrame:
     """Pairs of ``set_id`` and ``home`` such that matching sets share a home.
 
-    The longest lists skip the filters, so that no task has to hold one: their word is their home.
+    A list of more than ``block_size`` sets is filtered two blocks at a time, so that no task has to hold it.
     """
     common = sets.select(F.explode(F.slice(F.reverse("prefix"), 1, F.col("n_common"))).alias("word"))
-    lengths = stage(common.groupBy("word").count().where(F.col("count") > crowd))
-    longest = lengths.orderBy(F.desc("count")).limit(min(lengths.count(), _MOST_CROWDED_WORDS))
-    crowded = sets.sparkSession.sparkContext.broadcast(longest.toArrow()["word"].to_numpy())
+    longest = common.groupBy("word").count().where(F.col("count") > block_size).toArrow().sort_by("word")
+    block_counts = -(-longest["count"].to_numpy() // block_size)
+    divided = sets.sparkSession.sparkContext.broadcast((longest["word"].to_numpy(), block_counts))
     parts = part_count(sets, sets.agg(F.sum(F.size("prefix"))).first()[0] or 0, _POSTINGS_PER_PART)
 
     def deal_postings(batches: Batches) -> Batches:
         for batch in batches:
             words, counts = batch["prefix"].flatten().to_numpy(), batch["prefix"].value_lengths().to_numpy()
-            columns = {name: batch[name].to_numpy().repeat(counts) for name in _IDENTITY}
             positions = ranges(threshold.prefix(batch["size"].to_numpy().astype(np.int64)) - counts, counts)
-            skips = np.isin(words, crowded.value)
-            positions[skips] = -1
-            routes = np.where(skips, columns["set_id"], words) % parts
-            yield deal(routes, word=words, position=positions.astype(np.int32), **columns)
+            owners = owners_of(counts)
+            postings, lists = _lists_of(words, batch["set_id"].to_numpy()[owners], *divided.value)
+            columns = {name: batch[name].to_numpy()[owners[postings]] for name in _IDENTITY}
+            yield deal(lists % parts, word=lists, position=positions[postings].astype(np.int32), **columns)
 
     schema = ", ".join(["part long", *(f"{name} binary" for name in _POSTING)])
     postings = map_batches(sets.select(*_IDENTITY, "prefix"), deal_postings, schema)
     return postings.groupBy("part").applyInArrow(lambda part: _filter_lists(part, threshold), "set_id long, home long")
 
 
+def _lists_of(
+    words: np.ndarray, set_ids: np.ndarray, divided_words: np.ndarray, block_counts: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Postings by number, and the lists they go to: their word's, or one for each pair of blocks with their own.
+
+    Lists that happen to get the same name are merged, which loses no pair.
+    """
+    is_divided = np.isin(words, divided_words)
+    whole, divided = np.flatnonzero(~is_divided), np.flatnonzero(is_divided)
+    blocks = block_counts[divided_words.searchsorted(words[divided])]
+    copies, own = divided.repeat(blocks - 1), (set_ids[divided] % blocks).repeat(blocks - 1)
+    other = (own + ranges(np.ones_like(blocks), blocks - 1)) % blocks.repeat(blocks - 1)
+    pairs = np.minimum(own, other) << 32 | np.maximum(own, other)
+    names = words[copies] ^ mix(pairs.view(np.uint64)).astype(np.int32)
+    return np.append(whole, copies), np.append(words[whole], names)
+
+
 def _filter_lists(part: pa.Table, threshold: Threshold) -> pa.Table:
     """The sets of one part that pass the filters with a partner, each with the lowest set that such pairs lead to."""
     columns = {name: dealt(part, name, kind) for name, kind in _POSTING.items()}
-    skips = columns["position"] < 0
     keys = columns["word"].astype(np.int64) << 32 | columns["size"]
-    order = np.flatnonzero(~skips)[keys[~skips].argsort()]
+    order = keys.argsort()
     keys, positions, set_ids = keys[order], columns["position"][order], columns["set_id"][order]
     sizes, low_bits, high_bits = keys & 0xFFFFFFFF, columns["low_bits"][order], columns["high_bits"][order]
 
     # In a list sorted by size, the length filter and the smaller set's positional filter leave a range of partners.
     entries = np.arange(len(keys))
     largest = threshold.largest_partner(sizes, positions).clip(0, 0xFFFFFFFF)
-    partners = (keys.searchsorted(keys - sizes + largest, "right") - entries - 1).clip(min=0)
+    ends = keys.searchsorted(keys - sizes + largest, "right")
+    most_differing = (sizes + largest) * (100 - threshold.percent) // (100 + threshold.percent)
     labels = entries.copy()
-    for start, count in zip(*runs(partners.cumsum() // _PAIRS_AT_ONCE)):
-        some = slice(start, start + count)
-        small, large = entries[some].repeat(partners[some]), ranges(entries[some] + 1, partners[some])
-        needed = threshold.overlap(sizes[small], sizes[large])
-        differing = np.bitwise_count(low_bits[small] ^ low_bits[large])
-        differing += np.bitwise_count(high_bits[small] ^ high_bits[large])
-        passes = (sizes[large] - positions[large] >= needed) & (differing <= sizes[small] + sizes[large] - 2 * needed)
-        unite(labels, small[passes], large[passes])
+
+    def connect(askers: np.ndarray, others: np.ndarray, ends: np.ndarray) -> None:
+        firsts = others.searchsorted(askers, "right")
+        partners = (others.searchsorted(ends[askers]) - firsts).clip(min=0)
+        for start, count in zip(*runs(partners.cumsum() // _PAIRS_AT_ONCE)):
+            some = slice(start, start + count)
+            small, large = askers[some].repeat(partners[some]), others[ranges(firsts[some], partners[some])]
+            differing = np.bitwise_count(low_bits[small] ^ low_bits[large])
+            differing += np.bitwise_count(high_bits[small] ^ high_bits[large])
+            close = np.flatnonzero(differing <= most_differing[small])
+            small, large, differing = small[close], large[close], differing[close]
+            needed = threshold.overlap(sizes[small], sizes[large])
+            passes = sizes[large] - positions[large] >= needed
+            passes &= differing <= sizes[small] + sizes[large] - 2 * needed
+            unite(labels, small[passes], large[passes])
+
+    # Neighbours alone chain up a crowd. A list's long chains get one home, so pairs among them need no filtering.
+    connect(entries, entries, np.minimum(ends, entries + 1 + _NEIGHBOURS))
+    is_chained = np.bincount(labels)[labels] >= _SMALLEST_CHAIN
+    chained, loose = entries[is_chained], entries[~is_chained]
+    in_one_list = np.diff(keys[chained] >> 32) == 0
+    unite(labels, chained[:-1][in_one_list], chained[1:][in_one_list])
+    connect(loose, entries, ends)
+    connect(chained, loose, ends)
 
     paired = np.flatnonzero(np.bincount(labels)[labels] > 1)
     homes = set_ids.copy()
     np.minimum.at(homes, labels[paired], set_ids[paired])
-    return pa.table(
-        {
-            "set_id": np.concatenate([set_ids[paired], columns["set_id"][skips]]),
-            "home": np.concatenate([homes[labels[paired]], columns["word"][skips]]),
-        }
-    )
+    return pa.table({"set_id": set_ids[paired], "home": homes[labels[paired]]})
 
 
 def _verify(texts: DataFrame, threshold: Threshold, crowd: int) -> DataFrame:
