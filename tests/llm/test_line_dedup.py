@@ -71,3 +71,13 @@ def test_lines_that_only_share_common_words_are_not_fetched(spark, verified, cro
     rows = remove_similar_lines(frame_of(spark, docs), crowd=crowd).collect()
     assert {row.doc_id: (row.removed_lines, row.kept_text) for row in rows} == brute_force(docs, 80)
     assert sum(verified) < 100
+
+
+def test_long_lines_with_many_homes_are_verified_a_few_homes_at_a_time(spark, verified, monkeypatch):
+    monkeypatch.setattr(line_dedup, "_FEWEST_PASS_BYTES", 1 << 20, raising=False)
+    rng, words = random.Random(4), [f"w{number}" for number in range(5000)]
+    lines = [" ".join(rng.sample(words, 500)) for _ in range(60)]
+    docs = list(enumerate(lines + [line.rsplit(" ", 30)[0] for line in lines[:5]]))
+    rows = remove_similar_lines(frame_of(spark, docs)).collect()
+    assert {row.doc_id: (row.removed_lines, row.kept_text) for row in rows} == brute_force(docs, 80)
+    assert max(verified) < 0.9 * sum(verified)

@@ -63,6 +63,8 @@ _POSTINGS_PER_CROWD_LINE = 128
 _NEIGHBOURS = 8
 _SMALLEST_CHAIN = 64
 _BYTES_PER_WEIGHT = 2000
+_PASS_BYTES_PER_WORD = 3
+_FEWEST_PASS_BYTES = 64 << 20
 
 
 def remove_similar_lines(
@@ -111,6 +113,7 @@ def later_matches(docs: DataFrame, threshold: Threshold, crowd: int, counter_bit
 
     homes = _candidate_homes(sets, threshold, block_size).groupBy("set_id").agg(F.collect_set("home").alias("homes"))
     candidates = stage(sets.join(homes, "set_id").select("first.*", "homes"))
+    words = sets.agg(F.sum("size")).first()[0] or 0
     discard(sets)
 
     wanted = candidates.groupBy(*KEY).agg(F.collect_list(F.struct("line", "homes")).alias("wanted"))
@@ -119,7 +122,7 @@ def later_matches(docs: DataFrame, threshold: Threshold, crowd: int, counter_bit
         lambda texts: F.transform("wanted", lambda line: line.withField("text", texts[line["line"]].cast("binary"))),
     )
     texts = stage(keyed(docs, "text").join(wanted, KEY).select(*KEY, F.inline(fetched)))
-    verified = _verify(texts, threshold, crowd)
+    verified = _verify_in_passes(texts, threshold, crowd, max(words * _PASS_BYTES_PER_WORD, _FEWEST_PASS_BYTES))
     discard(candidates, texts)
     return later_copies.unionByName(verified)
 
@@ -256,6 +259,21 @@ def _filter_lists(part: pa.Table, threshold: Threshold) -> pa.Table:
     return pa.table({"set_id": set_ids[paired], "home": homes[labels[paired]]})
 
 
+def _verify_in_passes(texts: DataFrame, threshold: Threshold, crowd: int, pass_bytes: int) -> DataFrame:
+    """Verify all homes, as many at a time as hold about ``pass_bytes`` of text.
+
+    A line is copied to each of its homes, and a long one, of which the bitmaps tell little, can have dozens.
+    """
+    copied_bytes = texts.agg(F.sum(F.length("text").cast("long") * F.size("homes"))).first()[0] or 0
+    passes = copied_bytes // pass_bytes + 1
+
+    def verified(number: int) -> DataFrame:
+        homes = F.filter("homes", lambda home: F.pmod(F.xxhash64(home), F.lit(passes)) == number)
+        return _verify(texts.withColumn("homes", homes), threshold, crowd)
+
+    return reduce(DataFrame.unionByName, map(verified, range(passes)))
+
+
 def _verify(texts: DataFrame, threshold: Threshold, crowd: int) -> DataFrame:
     """The places of the lines that match an earlier line of one of their homes.
 
