@@ -8,6 +8,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from weathermart import queries
+from weathermart.operators.facts import days_without_facts
 from weathermart.schemas import FACTS
 
 DAY = date(2024, 3, 1)
@@ -54,3 +55,9 @@ def test_corrections_broadcast_only_what_they_have_measured(spark, odd_tables, w
     monkeypatch.setattr("weathermart.operators.joins.BROADCAST_BYTES", -1)
     queries.by_name()["propagate_weather_corrections"](spark, odd_tables)
     assert not re.search(r"BroadcastHashJoin \[[^\]]*(city|whole)#", "".join(written).replace("xxhash64(city#", ""))
+
+
+def test_the_days_that_have_facts_are_not_broadcast(spark, plan_of):
+    pending = days_without_facts(facts_of(spark, 5), facts_of(spark, 3))
+    assert sorted(row.city for row in pending.collect()) == ["3", "4"]
+    assert "BroadcastExchange" not in plan_of(pending)

@@ -21,7 +21,7 @@ def daily_facts(days: DataFrame, categories: DataFrame) -> DataFrame:
 
 def days_without_facts(days: DataFrame, facts: DataFrame) -> DataFrame:
     """The days that have no fact at all. One fact of any category marks its whole day as done."""
-    return days.join(facts.select(*DAY_KEY).distinct(), list(DAY_KEY), "left_anti")
+    return days.join(never_broadcast(facts.select(*DAY_KEY).distinct()), list(DAY_KEY), "left_anti")
 
 
 def missing_facts(facts: DataFrame, categories: DataFrame, order: str) -> DataFrame:
