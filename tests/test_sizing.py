@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from weathermart import queries
 from weathermart.operators.facts import days_without_facts
-from weathermart.schemas import FACTS
+from weathermart.schemas import FACTS, PAYLOADS
+from weathermart.sources.dataset import load
+from weathermart.sources.service import recorded_service
 
 DAY = date(2024, 3, 1)
 
@@ -61,3 +63,8 @@ def test_the_days_that_have_facts_are_not_broadcast(spark, plan_of):
     pending = days_without_facts(facts_of(spark, 5), facts_of(spark, 3))
     assert sorted(row.city for row in pending.collect()) == ["3", "4"]
     assert "BroadcastExchange" not in plan_of(pending)
+
+
+def test_recorded_answers_are_not_broadcast(spark, odd_tables, plan_of):
+    requests = spark.range(3).select(F.col("id").alias("location_id"), F.lit(DAY).alias("run_date"))
+    assert "BroadcastExchange" not in plan_of(recorded_service(load(spark, odd_tables, PAYLOADS))(requests))

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weathermart.operators.picking import last_per_key
+from weathermart.sources.sizing import never_broadcast
 
 WeatherService = Callable[[DataFrame], DataFrame]
 
@@ -84,4 +85,4 @@ def recorded_service(payloads: DataFrame) -> WeatherService:
     )
     answers = last_per_key(recorded, ["location_id", "run_date"], ["fetched_at", "payload_id"])
     answers = answers.withColumn("error", F.lit(None).cast("string"))
-    return lambda requests: requests.join(answers, ["location_id", "run_date"], "left")
+    return lambda requests: requests.join(never_broadcast(answers), ["location_id", "run_date"], "left")
