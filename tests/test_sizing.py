@@ -68,3 +68,9 @@ def test_the_days_that_have_facts_are_not_broadcast(spark, plan_of):
 def test_recorded_answers_are_not_broadcast(spark, odd_tables, plan_of):
     requests = spark.range(3).select(F.col("id").alias("location_id"), F.lit(DAY).alias("run_date"))
     assert "BroadcastExchange" not in plan_of(recorded_service(load(spark, odd_tables, PAYLOADS))(requests))
+
+
+def test_new_facts_are_neither_ranked_nor_joined_for_their_key(spark, odd_tables, written):
+    queries.by_name()["build_daily_facts"](spark, odd_tables)
+    assert "BroadcastNestedLoopJoin" in written[-1]
+    assert not re.search("Window|LeftAnti", written[-1])

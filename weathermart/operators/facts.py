@@ -19,6 +19,12 @@ def daily_facts(days: DataFrame, categories: DataFrame) -> DataFrame:
     return fan_out(days.select(*_DAY_IN_FACT), categories, ["date", "city"]).select(*FACT_COLUMNS)
 
 
+def keyed_days(days: DataFrame) -> DataFrame:
+    """What facts record of the days, once for each city and date that are not null. Content breaks ties."""
+    complete = days.select(*_DAY_IN_FACT).dropna(subset=list(DAY_KEY))
+    return first_per_key(complete, DAY_KEY, [F.struct(*_WEATHER)])
+
+
 def days_without_facts(days: DataFrame, facts: DataFrame) -> DataFrame:
     """The days that have no fact at all. One fact of any category marks its whole day as done."""
     return days.join(never_broadcast(facts.select(*DAY_KEY).distinct()), list(DAY_KEY), "left_anti")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from weathermart.operators.apps import category_index, staged_apps
 from weathermart.operators.days import daily_weather
-from weathermart.operators.facts import daily_facts, days_without_facts
+from weathermart.operators.facts import daily_facts, days_without_facts, keyed_days
 from weathermart.operators.joins import measured
 from weathermart.operators.listings import first_listings, typed_listings
 from weathermart.operators.mart import insights
@@ -75,9 +75,13 @@ def stage_catalogue(listings: DataFrame, apps: Table, settings: Settings = DEFAU
 
 
 def extend_facts(days: News, apps: DataFrame, facts: Table) -> int:
-    """Add the facts of those of the days that have none, and return their number."""
-    pending = days_without_facts(days.rows, facts.read(days.dates))
-    return facts.insert_missing(daily_facts(pending, category_index(apps)), days.dates, days.bookmarks, arranged=True)
+    """Add the facts of those of the days that have none, and return their number.
+
+    The key is enforced on the days and the categories, so their far larger product is never sorted or joined for it.
+    """
+    pending = days_without_facts(keyed_days(days.rows), facts.read(days.dates))
+    categories = category_index(apps).dropna(subset=["category"])
+    return facts.append(daily_facts(pending, categories), days.bookmarks)
 
 
 def refresh_mart(facts: DataFrame, mart: Table, settings: Settings = DEFAULTS, **tags: Column) -> int:

@@ -155,23 +155,16 @@ class Table:
         return self.append(self.by_date(rows)) if self.is_empty else 0
 
     def insert_missing(
-        self,
-        rows: DataFrame,
-        dates: Dates | None = None,
-        bookmarks: Bookmarks | None = None,
-        *,
-        order: Order = (),
-        arranged: bool = False,
+        self, rows: DataFrame, dates: Dates | None = None, bookmarks: Bookmarks | None = None, *, order: Order = ()
     ) -> int:
         """Add, for each key that is not stored, the row that comes first by ``order``.
 
-        Give the ``dates`` that the rows lie in to look only at those. Rows that are ``arranged`` in ranges of
-        date and key are written as they lie, without a shuffle.
+        Give the ``dates`` that the rows lie in to look only at those.
         """
         rows = self._one_per_key(rows, order)
         if self._select(dates):
             rows = self._without_keys(rows, self.read(dates))
-        return self.append(rows if arranged else self.by_date(rows), bookmarks)
+        return self.append(self.by_date(rows), bookmarks)
 
     def upsert(self, rows: DataFrame, bookmarks: Bookmarks | None = None, *, order: Order = ()) -> int:
         """Store, for each key, the row that comes first by ``order``, in place of any stored one.
