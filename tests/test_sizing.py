@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from weathermart import queries
 from weathermart.operators.facts import days_without_facts
+from weathermart.plans.summary import current_summary
 from weathermart.schemas import FACTS, PAYLOADS
 from weathermart.sources.dataset import load
 from weathermart.sources.service import recorded_service
@@ -74,3 +75,10 @@ def test_new_facts_are_neither_ranked_nor_joined_for_their_key(spark, odd_tables
     queries.by_name()["build_daily_facts"](spark, odd_tables)
     assert "BroadcastNestedLoopJoin" in written[-1]
     assert not re.search("Window|LeftAnti", written[-1])
+
+
+def test_the_search_for_repeated_facts_gets_tasks_by_their_number(spark, warehouse, written, monkeypatch):
+    monkeypatch.setattr("weathermart.sources.sizing.ROWS_PER_TASK", 10)
+    warehouse.table(FACTS).seed(facts_of(spark, 120).union(facts_of(spark, 2)))
+    assert current_summary(warehouse).groupBy().sum("row_count", "duplicate_groups").first() == (122, 2)
+    assert re.search(r"hashpartitioning\(city#\d+, date#\d+, 13\), REPARTITION_BY_NUM", written[-1])
