@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from weathermart import queries
 from weathermart.operators.facts import days_without_facts
+from weathermart.operators.hours import distinct_hours
 from weathermart.plans.summary import current_summary
-from weathermart.schemas import FACTS, PAYLOADS
+from weathermart.schemas import FACTS, MEASURES, PAYLOADS
 from weathermart.sources.dataset import load
 from weathermart.sources.service import recorded_service
 
@@ -82,3 +83,12 @@ def test_the_search_for_repeated_facts_gets_tasks_by_their_number(spark, warehou
     warehouse.table(FACTS).seed(facts_of(spark, 120).union(facts_of(spark, 2)))
     assert current_summary(warehouse).groupBy().sum("row_count", "duplicate_groups").first() == (122, 2)
     assert re.search(r"hashpartitioning\(city#\d+, date#\d+, 13\), REPARTITION_BY_NUM", written[-1])
+
+
+def test_days_without_repeats_stay_unshuffled_however_many_have_some(spark, plan_of, monkeypatch):
+    monkeypatch.setattr("weathermart.operators.joins.BROADCAST_BYTES", 1000)
+    monkeypatch.setattr("weathermart.operators.hours._BITMAP_WORDS", 16, raising=False)
+    key = {"city": (F.col("id") % 800).cast("string"), "date": F.lit(DAY), "hour": F.lit(0)}
+    distinct = distinct_hours(spark.range(1000).withColumns(key | dict.fromkeys(MEASURES, F.lit(1.0))))
+    assert {row.id: row.copies for row in distinct.collect()} == {own: 1 + (own < 200) for own in range(800)}
+    assert "Union" in plan_of(distinct)

@@ -11,11 +11,14 @@ from pyspark.sql import functions as F
 
 from weathermart.functions.clock import HOURS_PER_DAY, hour_bit, on_date
 from weathermart.functions.decimals import rounded_mean, total_of, weighted_total
-from weathermart.operators.joins import measured
+from weathermart.operators.joins import broadcast_if_small
 from weathermart.schemas import DAY_KEY, HOUR_KEY, MEASURES
 from weathermart.settings import DEFAULTS, Settings
 from weathermart.sources.sizing import never_broadcast
 
+# The number of 64-bit words in a bitmap of city-days, few enough to broadcast even if all are in use.
+_BITMAP_WORDS = 1 << 19
+
 
 def plausible_temperature(settings: Settings = DEFAULTS) -> Column:
     """An hour's ``temperature_c``, or null if it is outside the sanity range."""
@@ -32,12 +35,17 @@ def hours_present(hours: DataFrame, *also_by: str) -> DataFrame:
 def distinct_hours(hours: DataFrame) -> DataFrame:
     """The first stored row of every hour, with its number of ``copies`` and whether they are ``conflicting``.
 
-    Only a day with more rows than hours can hold repeats. If such days are few, all others pass through unshuffled.
+    Only a day with more rows than hours can hold repeats. Such days are marked by their hash in a bitmap of bounded
+    size, and all days whose bit is not set pass through unshuffled.
     """
-    crowded, are_few = measured(hours_present(hours).where(F.col("rows") > F.bit_count("present")).select(*DAY_KEY))
-    if not are_few:
-        return _merge_copies(hours)
-    repeats, singles = (hours.join(F.broadcast(crowded), list(DAY_KEY), how) for how in ("left_semi", "left_anti"))
+    slot = F.when(F.col("city").isNotNull() & F.col("date").isNotNull(), F.xxhash64(*DAY_KEY))
+    word, bit = F.pmod(slot, F.lit(_BITMAP_WORDS)), F.shiftrightunsigned(slot, 58).cast("int")
+    crowded = hours_present(hours).where(F.col("rows") > F.bit_count("present"))
+    marks = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("marks")
+    bitmap = broadcast_if_small(crowded.groupBy(word.alias("word")).agg(marks))
+    marked = hours.withColumn("word", word).join(bitmap, "word", "left")
+    is_marked = F.bit_get("marks", bit).eqNullSafe(1)
+    repeats, singles = (marked.where(side).select(hours.columns) for side in (is_marked, ~is_marked))
     return _merge_copies(repeats).unionByName(singles.withColumns({"copies": F.lit(1), "conflicting": F.lit(False)}))
 
 
