@@ -8,14 +8,17 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from weathermart import queries
+from weathermart.models.fitting import logistic_chances
 from weathermart.operators.facts import days_without_facts
 from weathermart.operators.hours import distinct_hours
 from weathermart.plans.summary import current_summary
 from weathermart.schemas import FACTS, MEASURES, PAYLOADS
 from weathermart.sources.dataset import load
 from weathermart.sources.service import recorded_service
+from weathermart.sources.sizing import TASK_BYTES, small_tasks
 
 DAY = date(2024, 3, 1)
+SPLIT, SHUFFLED = "spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 
 
 @pytest.fixture
@@ -92,3 +95,32 @@ def test_days_without_repeats_stay_unshuffled_however_many_have_some(spark, plan
     distinct = distinct_hours(spark.range(1000).withColumns(key | dict.fromkeys(MEASURES, F.lit(1.0))))
     assert {row.id: row.copies for row in distinct.collect()} == {own: 1 + (own < 200) for own in range(800)}
     assert "Union" in plan_of(distinct)
+
+
+@pytest.fixture
+def task_sizes(monkeypatch):
+    """The sizes of splits and shuffle partitions under which Parquet was written."""
+    sizes, write = set(), DataFrameWriter.parquet
+
+    def recording(writer, path):
+        sizes.update(writer._spark.conf.get(name) for name in (SPLIT, SHUFFLED))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return sizes
+
+
+def test_examples_are_built_in_small_tasks(spark, task_sizes):
+    logistic_chances(spark.range(3).withColumns({"label": F.lit(0), "is_training": F.lit(False)}), [F.col("id")])
+    assert task_sizes == {str(TASK_BYTES)}
+
+
+def test_overlapping_blocks_keep_smaller_sizes_and_restore_the_session(spark):
+    session = spark.newSession()
+    session.conf.set(SPLIT, "1MB")
+    before, first, second = session.conf.getAll, small_tasks(session), small_tasks(session)
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert (session.conf.get(SPLIT), session.conf.get(SHUFFLED)) == (str(1 << 20), str(TASK_BYTES))
+    assert session.conf.getAll == before

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from weathermart.operators.joins import overall
 from weathermart.sources.scratch import materialize
+from weathermart.sources.sizing import small_tasks
 
 # Just enough shrinkage to keep constant or duplicated features from making the fit unstable.
 _REGULARISATION = 1e-3
@@ -56,7 +57,8 @@ def logistic_chances(examples: DataFrame, features: Sequence[Column]) -> DataFra
 def _scored(
     examples: DataFrame, features: Sequence[Column], estimator: LinearRegression | LogisticRegression
 ) -> DataFrame:
-    examples = materialize(examples)
+    with small_tasks(examples.sparkSession):
+        examples = materialize(examples)
     training, others = examples.where(F.col("is_training")), examples.where(~F.col("is_training"))
     if training.isEmpty():
         return others.withColumn("score", F.lit(0.0))
