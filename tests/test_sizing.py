@@ -16,6 +16,7 @@ from weathermart.schemas import FACTS, MEASURES, PAYLOADS
 from weathermart.sources.dataset import load
 from weathermart.sources.service import recorded_service
 from weathermart.sources.sizing import TASK_BYTES, small_tasks
+from weathermart.streaming.replay import replay
 
 DAY = date(2024, 3, 1)
 SPLIT, SHUFFLED = "spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes"
@@ -124,3 +125,8 @@ def test_overlapping_blocks_keep_smaller_sizes_and_restore_the_session(spark):
         first.__exit__(None, None, None)
         assert (session.conf.get(SPLIT), session.conf.get(SHUFFLED)) == (str(1 << 20), str(TASK_BYTES))
     assert session.conf.getAll == before
+
+
+def test_deliveries_are_sorted_out_in_small_tasks(spark, task_sizes):
+    replay(spark.range(0), F.col("id") % 3, lambda stream: stream.writeStream)
+    assert task_sizes == {str(TASK_BYTES)}

@@ -12,6 +12,7 @@ from weathermart.operators.joins import overall
 from weathermart.sources import files
 from weathermart.sources.landing import stream_payloads, write_payloads
 from weathermart.sources.scratch import scratch_path
+from weathermart.sources.sizing import small_tasks
 
 StreamingJob = Callable[[DataFrame], DataStreamWriter]
 
@@ -28,7 +29,8 @@ def replay(rows: DataFrame, delivery: Column, job: StreamingJob) -> None:
     """Deliver the rows as Parquet files, one value of ``delivery`` after another, and run the job on each."""
     spark = rows.sparkSession
     folder = scratch_path(spark, "replay")
-    rows.withColumn(_DELIVERY, delivery).write.partitionBy(_DELIVERY).parquet(f"{folder}/waiting")
+    with small_tasks(spark):
+        rows.withColumn(_DELIVERY, delivery).write.partitionBy(_DELIVERY).parquet(f"{folder}/waiting")
     files.make_folder(spark, f"{folder}/arrived")
     _deliver(folder, spark.readStream.schema(rows.schema).parquet(f"{folder}/arrived", recursiveFileLookup=True), job)
 

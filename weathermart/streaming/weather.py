@@ -17,6 +17,7 @@ from weathermart.operators import days, precipitation
 from weathermart.schemas import DAY_KEY, HOUR_HISTORY, STAGED_WEATHER, TableSpec
 from weathermart.settings import DEFAULTS, Settings
 from weathermart.sources.scratch import cached
+from weathermart.sources.sizing import never_broadcast
 from weathermart.sources.tables import DateRange, Table, Warehouse
 from weathermart.streaming.batches import append_once, for_each_batch
 
@@ -60,7 +61,7 @@ def keep_days(hours: DataFrame, warehouse: Warehouse, settings: Settings = DEFAU
         append_once(warehouse.table(LATE_HOURS), batch.where(is_late), batch_id)
         append_once(totals, days.code_totals(batch.where(~is_late)), batch_id)
         if news := totals.news_for(staged):
-            touched = totals.read(news.dates).join(news.rows, list(DAY_KEY), "left_semi")
+            touched = totals.read(news.dates).join(never_broadcast(news.rows), list(DAY_KEY), "left_semi")
             staged.upsert(days.days_from_totals(days.add_up_totals(touched), settings), news.bookmarks)
 
     return for_each_batch(hours, warehouse, "days", update)
