@@ -130,3 +130,8 @@ def test_overlapping_blocks_keep_smaller_sizes_and_restore_the_session(spark):
 def test_deliveries_are_sorted_out_in_small_tasks(spark, task_sizes):
     replay(spark.range(0), F.col("id") % 3, lambda stream: stream.writeStream)
     assert task_sizes == {str(TASK_BYTES)}
+
+
+def test_dated_tables_are_written_in_small_tasks(spark, warehouse, task_sizes):
+    assert warehouse.table(FACTS).replace(facts_of(spark, 3)) == 3
+    assert task_sizes == {str(TASK_BYTES)}
