@@ -135,3 +135,20 @@ def test_deliveries_are_sorted_out_in_small_tasks(spark, task_sizes):
 def test_dated_tables_are_written_in_small_tasks(spark, warehouse, task_sizes):
     assert warehouse.table(FACTS).replace(facts_of(spark, 3)) == 3
     assert task_sizes == {str(TASK_BYTES)}
+
+
+def test_a_task_with_few_dates_writes_them_side_by_side(spark, warehouse, tmp_path, monkeypatch):
+    open_files, write = [], DataFrameWriter.parquet
+
+    def recording(writer, path):
+        open_files.append(int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    facts = warehouse.table(FACTS)
+    for dates in (3, 9):
+        rows = facts_of(spark, 90).withColumn("date", F.date_add("date", F.col("city").cast("int") % dates))
+        facts.replace(facts.by_date(rows))
+        assert sorted(facts.read().select("city", "date").collect()) == sorted(rows.select("city", "date").collect())
+    assert min(open_files) > 3
+    assert len(list(tmp_path.rglob("*.parquet"))) == 3 + 9
