@@ -11,8 +11,9 @@ from weathermart import queries
 from weathermart.models.fitting import logistic_chances
 from weathermart.operators.facts import days_without_facts
 from weathermart.operators.hours import distinct_hours
+from weathermart.plans.stages import CityDays, ingest_payloads
 from weathermart.plans.summary import current_summary
-from weathermart.schemas import FACTS, MEASURES, PAYLOADS
+from weathermart.schemas import FACTS, MEASURES, PAYLOADS, RAW_WEATHER, REJECTED_PAYLOADS
 from weathermart.sources.dataset import load
 from weathermart.sources.service import recorded_service
 from weathermart.sources.sizing import TASK_BYTES, small_tasks
@@ -152,3 +153,23 @@ def test_a_task_with_few_dates_writes_them_side_by_side(spark, warehouse, tmp_pa
         assert sorted(facts.read().select("city", "date").collect()) == sorted(rows.select("city", "date").collect())
     assert min(open_files) > 3
     assert len(list(tmp_path.rglob("*.parquet"))) == 3 + 9
+
+
+def ingest(payloads, warehouse):
+    return ingest_payloads(payloads, warehouse.table(RAW_WEATHER), warehouse.table(REJECTED_PAYLOADS))
+
+
+def test_loading_on_top_of_stored_hours_does_not_broadcast_city_days(spark, odd_tables, warehouse, written):
+    payloads = load(spark, odd_tables, PAYLOADS)
+    assert ingest(payloads, warehouse) > 0
+    assert ingest(payloads, warehouse) == 0
+    assert not re.search(r"BroadcastHashJoin \[city#", "".join(written))
+
+
+def test_city_days_find_exactly_their_rows_through_a_crowded_bitmap(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("weathermart.operators.joins._SIEVE_WORDS", 2)
+    facts = warehouse.table(FACTS)
+    facts.seed(facts_of(spark, 500))
+    covered = CityDays(facts_of(spark, 50).select("city", "date"))
+    assert 50 < covered.rows_around(facts).count() < 300
+    assert sorted(int(row.city) for row in covered.rows_of(facts).collect()) == list(range(50))
