@@ -173,3 +173,8 @@ def test_city_days_find_exactly_their_rows_through_a_crowded_bitmap(spark, wareh
     covered = CityDays(facts_of(spark, 50).select("city", "date"))
     assert 50 < covered.rows_around(facts).count() < 300
     assert sorted(int(row.city) for row in covered.rows_of(facts).collect()) == list(range(50))
+
+
+def test_a_batch_broadcasts_neither_its_payloads_nor_the_hours_they_win(spark, odd_tables, warehouse, written):
+    assert ingest(load(spark, odd_tables, PAYLOADS), warehouse) > 0
+    assert not re.search(r"BroadcastHashJoin \[payload_id#", "".join(written))
