@@ -13,8 +13,9 @@ from weathermart.operators.facts import days_without_facts
 from weathermart.operators.hours import distinct_hours
 from weathermart.plans.stages import CityDays, ingest_payloads
 from weathermart.plans.summary import current_summary
-from weathermart.schemas import FACTS, MEASURES, PAYLOADS, RAW_WEATHER, REJECTED_PAYLOADS
+from weathermart.schemas import EXPORT_RECORDS, EXPORTS, FACTS, MEASURES, PAYLOADS, RAW_WEATHER, REJECTED_PAYLOADS
 from weathermart.sources.dataset import load
+from weathermart.sources.exports import write_exports
 from weathermart.sources.service import recorded_service
 from weathermart.sources.sizing import TASK_BYTES, small_tasks
 from weathermart.streaming.replay import replay
@@ -178,3 +179,15 @@ def test_city_days_find_exactly_their_rows_through_a_crowded_bitmap(spark, wareh
 def test_a_batch_broadcasts_neither_its_payloads_nor_the_hours_they_win(spark, odd_tables, warehouse, written):
     assert ingest(load(spark, odd_tables, PAYLOADS), warehouse) > 0
     assert not re.search(r"BroadcastHashJoin \[payload_id#", "".join(written))
+
+
+def test_exports_are_put_in_order_in_small_tasks(spark, odd_tables, tmp_path, monkeypatch):
+    sizes, write = [], DataFrameWriter.text
+
+    def recording(writer, path):
+        sizes.append(spark.conf.get(SHUFFLED))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "text", recording)
+    write_exports(load(spark, odd_tables, EXPORTS), load(spark, odd_tables, EXPORT_RECORDS), str(tmp_path / "exports"))
+    assert sizes == [str(TASK_BYTES)]

@@ -16,6 +16,7 @@ from weathermart.functions.text import csv_fields, leaves_quote_open, unquote
 from weathermart.operators.joins import broadcast_if_small
 from weathermart.schemas import EXPORT_HEADERS
 from weathermart.sources import files
+from weathermart.sources.sizing import small_tasks
 
 log = logging.getLogger(__name__)
 
@@ -125,16 +126,16 @@ def write_exports(exports: DataFrame, records: DataFrame, folder: str, parts: in
     ranges = [parts] if parts else []
     in_file = Window.partitionBy("export_id", "part").orderBy("record_id")
     header_line = F.when(F.row_number().over(in_file) == 1, F.col("header"))
-    (
+    lines = (
         records.repartitionByRange(*ranges, "export_id", "record_id")
         .withColumn("part", F.format_string("%09d", F.spark_partition_id()))
         .join(broadcast_if_small(exports), "export_id")
         .withColumn("text", F.concat_ws("\n", header_line, "csv_text"))
         .sortWithinPartitions("export_id", "part", "record_id")
         .select("export_id", "part", "text")
-        .write.partitionBy("export_id", "part")
-        .text(folder)
     )
+    with small_tasks(records.sparkSession):
+        lines.write.partitionBy("export_id", "part").text(folder)
     # One small row per export, just as listing their folders would give.
     oldest_first = sorted(exports.select("exported_at", "export_id").collect())
     return [f"{folder}/export_id={export.export_id}" for export in oldest_first]
