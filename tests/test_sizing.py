@@ -11,6 +11,7 @@ from weathermart import queries
 from weathermart.models.fitting import logistic_chances
 from weathermart.operators.facts import days_without_facts
 from weathermart.operators.hours import distinct_hours
+from weathermart.operators.overlaps import unseen_hours
 from weathermart.plans.stages import CityDays, ingest_payloads
 from weathermart.plans.summary import current_summary
 from weathermart.schemas import EXPORT_RECORDS, EXPORTS, FACTS, MEASURES, PAYLOADS, RAW_WEATHER, REJECTED_PAYLOADS
@@ -18,6 +19,7 @@ from weathermart.sources.dataset import load
 from weathermart.sources.exports import write_exports
 from weathermart.sources.service import recorded_service
 from weathermart.sources.sizing import TASK_BYTES, small_tasks
+from weathermart.sources.tables import Warehouse
 from weathermart.streaming.replay import replay
 
 DAY = date(2024, 3, 1)
@@ -191,3 +193,18 @@ def test_exports_are_put_in_order_in_small_tasks(spark, odd_tables, tmp_path, mo
     monkeypatch.setattr(DataFrameWriter, "text", recording)
     write_exports(load(spark, odd_tables, EXPORTS), load(spark, odd_tables, EXPORT_RECORDS), str(tmp_path / "exports"))
     assert sizes == [str(TASK_BYTES)]
+
+
+def test_payloads_are_parsed_in_as_many_tasks_as_their_size_calls_for(spark, odd_tables, tmp_path, monkeypatch):
+    session, parts = spark.newSession(), []
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1")
+
+    def recording(parsed, stored):
+        parts.append(parsed.select(F.spark_partition_id()).distinct().count())
+        return unseen_hours(parsed, stored)
+
+    monkeypatch.setattr("weathermart.sources.sizing.TASK_BYTES", 2000)
+    monkeypatch.setattr("weathermart.plans.stages.unseen_hours", recording)
+    assert ingest(load(session, odd_tables, PAYLOADS), Warehouse(session, str(tmp_path))) > 0
+    assert parts[0] > 2
